@@ -5,7 +5,6 @@ two parts: total orders per day, from a Poisson regression on the calendar, and
 of that total. Recent history counts more in both.
 """
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -32,7 +31,12 @@ MEMORY_DAYS = 20 * HALF_LIFE_DAYS
 # The orders that a pair needs before its own record counts as much as what its product and its
 # store suggest.
 PRIOR_ORDERS = 10.0
-RIDGE = 1e-4
+# How large each kind of calendar effect is expected to be, on the log scale. Features are scaled
+# by it, so that the regression's one penalty holds the weak kinds back more than the strong ones.
+YEARLY_TREND_PRIOR = 0.1
+MONTH_PRIOR = 0.03
+WEEKDAY_PRIOR = 0.3
+SEASON_PRIOR = 0.7
 
 
 def _weight(day: str, cutoff: date) -> Column:
@@ -40,12 +44,12 @@ def _weight(day: str, cutoff: date) -> Column:
 
 
 def _calendar(spark: SparkSession, first: date, last: date, cutoff: date) -> DataFrame:
-    """Each ``order_day`` of a period with its features: trend, weekday, month and season."""
+    """Each ``order_day`` of a period with its features: trend, month, weekday and season."""
     features = [
-        f"datediff(order_day, DATE '{cutoff}') / 365",
-        *(f"double(dayofweek(order_day) = {weekday})" for weekday in range(1, 8)),
-        *(f"double(month(order_day) = {month})" for month in range(1, 13)),
-        *(f"double(season = '{season}')" for season in ("ramadan", *FIXED_SEASONS)),
+        f"datediff(order_day, DATE '{cutoff}') / 365 * {YEARLY_TREND_PRIOR}",
+        *(f"IF(month(order_day) = {month}, {MONTH_PRIOR}, 0)" for month in range(1, 13)),
+        *(f"IF(dayofweek(order_day) = {day}, {WEEKDAY_PRIOR}, 0)" for day in range(1, 8)),
+        *(f"IF(season = '{name}', {SEASON_PRIOR}, 0)" for name in ("ramadan", *FIXED_SEASONS)),
     ]
     vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
     return (
@@ -68,7 +72,7 @@ def _forecast_totals(history: DataFrame, since: date, cutoff: date, orders: floa
         .withColumns({"label": F.zeroifnull("label"), "weight": _weight("order_day", cutoff)})
     )
     regression = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=RIDGE, tol=1e-4
+        family="poisson", weightCol="weight", regParam=1 / orders, tol=1e-4
     )
     horizon = _calendar(spark, cutoff, cutoff + timedelta(days=HORIZON_DAYS - 1), cutoff)
     return (
@@ -84,14 +88,15 @@ def _pair_shares(
 ) -> DataFrame:
     """Each pair's share of all orders, drawn towards its product's share times its store's."""
 
-    def sold(name: str, *key: str) -> Callable[[DataFrame], DataFrame]:
-        sums = history.groupBy(*key).agg(F.sum("weighted_orders").alias(name))
-        return lambda rows: rows.join(sums, list(key), "left").fillna(0, [name])
+    def with_orders(rows: DataFrame, name: str, key: list[str]) -> DataFrame:
+        sums = history.groupBy(key).agg(F.sum("weighted_orders").alias(name))
+        return rows.join(sums, key, "left").fillna(0, [name])
 
     pairs = assortment(
-        products.transform(sold("of_product", "product_id")),
-        stores.transform(sold("of_store", "store_id")),
-    ).transform(sold("of_pair", *PAIR))
+        with_orders(products, "of_product", ["product_id"]),
+        with_orders(stores, "of_store", ["store_id"]),
+    )
+    pairs = with_orders(pairs, "of_pair", PAIR)
     expected = F.col("of_product") * F.col("of_store") / orders
     affinity = (F.col("of_pair") + PRIOR_ORDERS) / (expected + PRIOR_ORDERS)
     return pairs.select(*PAIR, (expected * affinity / orders).alias("share"))
