@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, is_weekend, utc_date
@@ -19,8 +19,7 @@ STORE_GROUPS = 64
 
 # The planning assumptions behind the forecast.
 DEMAND_WITHOUT_HISTORY = 1.5
-RAMADAN_FACTOR = Decimal("1.75")
-WEEKEND_FACTOR = Decimal("0.75")
+SEASON_FACTORS = {"ramadan": Decimal("1.75"), "weekend": Decimal("0.75"), "weekday": Decimal(1)}
 CATEGORY_BOOSTS = {
     Decimal("1.3"): ["Food", "Grocery", "Personal Care"],
     Decimal("1.1"): ["Electronics", "Fashion"],
@@ -68,13 +67,28 @@ def over_horizon(pairs: DataFrame, first_day: date) -> DataFrame:
     return spread(pairs, *PAIR).withColumn("forecast_date", each_day(first_day, last_day))
 
 
+def _figures(ordinary_demand: Column, season_factor: Decimal) -> Column:
+    """A day's figures. Each has one decimal, and is derived from the rounded one before it."""
+    demand = F.round(ordinary_demand * season_factor, 1)
+    deviation = F.round(demand * RELATIVE_DEVIATION, 1)
+    margin = deviation * CONFIDENCE_Z
+    return F.struct(
+        demand.cast("double").alias("predicted_demand"),
+        rounded(F.greatest(demand - margin, F.lit(0)), 1).alias("lower_bound"),
+        rounded(demand + margin, 1).alias("upper_bound"),
+        F.lit(CONFIDENCE_LEVEL).alias("confidence_level"),
+        deviation.cast("double").alias("prediction_std"),
+        F.lit(float(season_factor)).alias("season_factor"),
+    )
+
+
 def plan_demand(
     products: DataFrame, stores: DataFrame, history: DataFrame, first_day: date
 ) -> DataFrame:
     """Ninety days of each pair's average demand, scaled by season and category, with bounds.
 
-    Figures are published with one decimal, and each is derived from the published one before it.
-    Plans are drawn up weekly, so ``training_date`` is the Saturday before ``first_day``.
+    There are only three kinds of day, so a pair's figures are worked out before the days multiply
+    it. Plans are drawn up weekly: ``training_date`` is the Saturday before ``first_day``.
     """
     listed = assortment(
         products.select("product_id", "product_name", "category"),
@@ -82,34 +96,27 @@ def plan_demand(
     )
     baseline = F.coalesce("avg_daily_demand", F.lit(DEMAND_WITHOUT_HISTORY))
     boost = label_of("category", CATEGORY_BOOSTS, Decimal(1))
-    pairs = listed.join(history, PAIR, "left").withColumns(
-        {"baseline": baseline, "boost": boost.cast("double"), "boosted": exact(baseline) * boost}
+    boosted = exact(baseline) * boost
+    pairs = listed.join(history, PAIR, "left").select(
+        *listed.columns,
+        baseline.alias("historical_avg_demand"),
+        boost.cast("double").alias("category_boost"),
+        *(_figures(boosted, factor).alias(kind) for kind, factor in SEASON_FACTORS.items()),
     )
-    season = first_match(
+    figures = first_match(
         [
-            (in_ramadan("forecast_date"), RAMADAN_FACTOR),
-            (is_weekend("forecast_date"), WEEKEND_FACTOR),
+            (in_ramadan("forecast_date"), F.col("ramadan")),
+            (is_weekend("forecast_date"), F.col("weekend")),
         ],
-        Decimal(1),
+        F.col("weekday"),
     )
-    demand, margin = F.col("demand"), F.col("deviation") * CONFIDENCE_Z
     last_saturday = first_day - timedelta(days=(first_day.weekday() - SATURDAY - 1) % 7 + 1)
     return (
         over_horizon(pairs, first_day)
-        .withColumn("season", season)
-        .withColumn("demand", F.round(F.col("boosted") * F.col("season"), 1))
-        .withColumn("deviation", F.round(demand * RELATIVE_DEVIATION, 1))
+        .withColumn("figures", figures)
         .select(
             *listed.columns,
-            "forecast_date",
-            demand.cast("double").alias("predicted_demand"),
-            rounded(F.greatest(demand - margin, F.lit(0)), 1).alias("lower_bound"),
-            rounded(demand + margin, 1).alias("upper_bound"),
-            F.lit(CONFIDENCE_LEVEL).alias("confidence_level"),
-            F.col("deviation").cast("double").alias("prediction_std"),
-            F.col("baseline").alias("historical_avg_demand"),
-            F.col("season").cast("double").alias("season_factor"),
-            F.col("boost").alias("category_boost"),
+            *("forecast_date", "figures.*", "historical_avg_demand", "category_boost"),
             F.lit(last_saturday).alias("training_date"),
             F.year("forecast_date").alias("year"),
             F.month("forecast_date").alias("month"),

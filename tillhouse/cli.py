@@ -17,6 +17,7 @@ from tillhouse.plans.incremental import catch_up
 from tillhouse.plans.mart import build_mart
 from tillhouse.plans.order_merge import merge_orders
 from tillhouse.plans.tables import StoredTables
+from tillhouse.session import start_session
 from tillhouse.settings import PREFIX
 from tillhouse.sources.schemas import FEEDS
 from tillhouse.storage.lakehouse import Lakehouse
@@ -38,10 +39,8 @@ def available_jobs() -> dict[str, Job]:
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    builder = SparkSession.builder.appName(f"tillhouse {arguments.command}")
-    for setting in arguments.conf:
-        builder = builder.config(*setting.split("=", 1))
-    spark = builder.getOrCreate()
+    conf = dict(setting.split("=", 1) for setting in arguments.conf)
+    spark = start_session(f"tillhouse {arguments.command}", conf)
     as_of = arguments.as_of or spark.conf.get(f"{PREFIX}as_of", datetime.now(UTC).isoformat())
     spark.conf.set(f"{PREFIX}as_of", as_of)
     return spark

@@ -1,13 +1,13 @@
 """The size and age of each table: measured once, then shared by all checks."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.exports.model_results import MODELS
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.parallel import for_each
 from tillhouse.plans.facts import order_lines
 from tillhouse.plans.tables import SourceViews, StoredTables, Tables
@@ -15,6 +15,8 @@ from tillhouse.sources.lines import ARRIVED_AT
 from tillhouse.sources.schemas import FEEDS, SNAPSHOTS
 from tillhouse.storage.lakehouse import stamp_column
 
+_NO_TIME = "timestamp(NULL)"
+
 
 class TableId(NamedTuple):
     """A table by its layer and, for bronze and silver, the name of its source."""
@@ -33,56 +35,67 @@ def in_both_layers(names: Iterable[str]) -> list[TableId]:
     return [TableId(layer, name) for name in names for layer in ("bronze", "silver")]
 
 
-def profile_tables(tables: Tables, watched: Iterable[TableId]) -> DataFrame:
+def profile_tables(tables: Tables, watched: Collection[TableId]) -> DataFrame:
     """One row per table, also an empty one: layer, source, table_name, row_count, last_update."""
+    if isinstance(tables, StoredTables):
+        load_times = for_each(tables.spark, watched, lambda table: _stored_rows(tables, table))
+    else:
+        load_times = _source_rows(tables, watched)
+    measured = (
+        union_all(load_times)
+        .groupBy("table_name")
+        .agg(F.count("*").alias("row_count"), F.max("loaded_at").alias("last_update"))
+    )
+    listed = literal_frame(
+        tables.spark,
+        [(table.table_name, *table) for table in watched],
+        "table_name string, layer string, source string",
+    )
+    return listed.join(measured, "table_name", "left").fillna(0, ["row_count"])
 
-    def profile(table: TableId) -> DataFrame:
-        if isinstance(tables, StoredTables):
-            times = _stored_load_times(tables, table)
-        else:
-            times = _source_load_times(tables, table)
-        return times.toDF("loaded_at").selectExpr(
-            f"'{table.layer}' AS layer",
-            f"'{table.name}' AS source",
-            f"'{table.table_name}' AS table_name",
-            "count(*) AS row_count",
-            "max(loaded_at) AS last_update",
-        )
 
-    return union_all(for_each(tables.spark, watched, profile))
+def _load_times(rows: DataFrame, table: TableId, time: str = _NO_TIME) -> DataFrame:
+    return rows.selectExpr(f"'{table.table_name}' AS table_name", f"{time} AS loaded_at")
 
 
-def _delivery_time(name: str) -> Column:
-    return F.col(ARRIVED_AT if name in FEEDS else SNAPSHOTS[name].version)
+def _stored_rows(tables: StoredTables, table: TableId) -> DataFrame:
+    """Bronze rows go by their source's time: a reload renews the stamps even of a dead source."""
+    if table.layer != "bronze":
+        time = stamp_column(table.layer)
+    elif table.name in FEEDS:
+        time = ARRIVED_AT
+    else:
+        time = SNAPSHOTS[table.name].version
+    return _load_times(tables.lake.read(table.layer, table.table_name), table, time)
 
 
-def _stored_load_times(tables: StoredTables, table: TableId) -> DataFrame:
-    """Bronze rows go by their source's time: a reload renews the stamps even of a dead source."""
-    rows = tables.lake.read(table.layer, table.table_name)
-    if table.layer == "bronze":
-        return rows.select(_delivery_time(table.name))
-    return rows.select(stamp_column(table.layer))
+def _source_rows(views: SourceViews, watched: Collection[TableId]) -> list[DataFrame]:
+    """A row for each row that the tables would hold. All raw feeds share one unparsed scan."""
+    raw_feeds = [table for table in watched if table.layer == "bronze" and table.name in FEEDS]
+    lines = views.landing.deliveries().where(F.col("feed").isin([name for _, name in raw_feeds]))
+    others = [table for table in watched if table not in raw_feeds]
+    return [
+        lines.selectExpr("'bronze_' || feed AS table_name", "arrived_at AS loaded_at"),
+        *for_each(views.spark, others, lambda table: _derived_rows(views, table)),
+    ]
 
 
-def _source_load_times(views: SourceViews, table: TableId) -> DataFrame:
-    """A row for each row that the table would hold, found with as little work as possible."""
+def _derived_rows(views: SourceViews, table: TableId) -> DataFrame:
+    """Only as much of a table as it takes to count its rows."""
     layer, name = table
-    if name in FEEDS and layer == "bronze":
-        return views.landing.deliveries().where(F.col("feed") == name).select("arrived_at")
     if name in FEEDS:
-        return views.accepted(name).select(ARRIVED_AT)
+        return _load_times(views.accepted(name), table, ARRIVED_AT)
     if name in MODELS:
-        rows = MODELS[name].results(views)
-    elif layer == "bronze":
-        return views.bronze(name).select(_delivery_time(name))
-    elif layer == "silver":
-        rows = views.silver(name, *SNAPSHOTS[name].key)
-    elif name == "fact_sales":
-        rows = order_lines(
+        return _load_times(MODELS[name].results(views), table)
+    if layer == "bronze":
+        return _load_times(views.bronze(name), table, SNAPSHOTS[name].version)
+    if layer == "silver":
+        return _load_times(views.silver(name, *SNAPSHOTS[name].key), table)
+    if name == "fact_sales":
+        lines = order_lines(
             views.silver("sales_orders", "order_id"),
             views.silver("payment_transactions", "payment_id", "order_id"),
             views.silver("shipping_details", "shipping_id", "order_id"),
         )
-    else:
-        rows = views.gold(name)
-    return rows.selectExpr("timestamp(NULL)")
+        return _load_times(lines, table)
+    return _load_times(views.gold(name), table)

@@ -1,8 +1,7 @@
 """Deterministic choice of one row per key.
 
 ``dropDuplicates`` keeps whichever row comes first, which changes from run to run. These
-operators choose by a total order. Both thin out each key before the shuffle, so a key with any
-number of copies sends one row per input partition. Null is a key like any other.
+operators choose by a total order. Null is a key like any other.
 """
 
 from collections.abc import Sequence
@@ -11,26 +10,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def version_order(columns: Sequence[str], key: Sequence[str], version: str) -> list[str]:
-    """The columns that rank the versions of a key: ``version``, then the rest in table order."""
-    return [version, *(name for name in columns if name != version and name not in key)]
-
-
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Per key, the row that is greatest in :func:`version_order`; null is least."""
-    ranked = ", ".join(f"`{name}`" for name in version_order(rows.columns, key, version))
-    return (
-        rows.groupBy(*key)
-        .agg(F.expr(f"max(struct({ranked})) AS _latest"))
-        .selectExpr(*(f"`{name}`" if name in key else f"_latest.`{name}`" for name in rows.columns))
-    )
-
-
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key, the first row by ``order``.
 
-    Spark plans a filter on the first row number as a group limit on both sides of the shuffle,
-    and unlike an aggregate over a struct this lets it prune the columns that nobody reads.
+    No key is ever gathered whole. Spark plans a filter on the first row number as a group limit
+    that also runs before the shuffle, so a key with any number of copies sends just one row from
+    each input partition.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
+def version_order(columns: Sequence[str], key: Sequence[str], version: str) -> list[str]:
+    """The columns that rank the versions of a key: ``version``, then the rest in table order."""
+    return sorted((name for name in columns if name not in key), key=lambda name: name != version)
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Per key, the row that is greatest in :func:`version_order`; null is least."""
+    ranked = version_order(rows.columns, key, version)
+    if not ranked:
+        return rows.distinct()
+    return first_per_key(rows, key, [F.desc_nulls_last(f"`{name}`") for name in ranked])

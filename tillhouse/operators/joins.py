@@ -24,7 +24,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
     """The values of ``key`` that have more ``rows`` than one task should be given.
 
@@ -34,7 +34,7 @@ class HotKeys:
 
     rows: DataFrame
     key: str
-    row_id: str
+    row_id: Column | str
 
     @cached_property
     def pieces(self) -> dict[Any, int]:
@@ -116,7 +116,7 @@ def _with_grid(rows: DataFrame, grids: DataFrame, key: str) -> DataFrame:
 
 
 def _piece(hot: HotKeys | None, pieces: str) -> Column:
-    return F.pmod(F.hash(hot.row_id), F.col(pieces)) if hot else F.lit(0)
+    return F.pmod(F.xxhash64(hot.row_id), F.col(pieces)).cast("int") if hot else F.lit(0)
 
 
 def _every_piece(pieces: str) -> Column:

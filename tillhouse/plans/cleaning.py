@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date_sql
 from tillhouse.functions.text import read_as_sql
@@ -119,9 +120,15 @@ CONVENTIONS = {
 
 
 def current_rows(bronze: DataFrame, name: str) -> DataFrame:
-    """A snapshot's trimmed rows: the latest version of each key, and one of the keyless rows."""
+    """A snapshot's trimmed rows: the latest version of each key, and one of the keyless rows.
+
+    The key becomes text before the shuffle, so that a later join on it needs no second one.
+    """
     source = SNAPSHOTS[name]
-    return latest_per_key(trim_text(without_metadata(bronze)), source.key, source.version)
+    numeric_key = set(source.key) & set(CONVENTIONS[name].ids.split())
+    rows = trim_text(without_metadata(bronze))
+    rows = rows.withColumns({column: F.col(column).cast("string") for column in numeric_key})
+    return latest_per_key(rows, source.key, source.version)
 
 
 def well_formed(bronze: DataFrame, name: str) -> DataFrame:

@@ -68,8 +68,9 @@ def sales(
             *"shipped_date actual_delivery delivery_days".split(),
         ),
     )
+    line_id = F.struct("order_id", "payment_id", "shipping_id")
     return (
-        _with_other_keys_and_profit(lines, dimensions)
+        _with_other_keys_and_profit(lines, dimensions, line_id)
         .withColumn("fact_sales_key", surrogate_key("order_id"))
         .select(SALES_COLUMNS)
     )
@@ -93,7 +94,7 @@ def order_totals(
         .join(shipped, "order_id", "left")
         .fillna(0, ["payments", "shipments", "gateway_fee", "shipping_cost"])
     )
-    return _with_other_keys_and_profit(totals, dimensions).select(ORDER_COLUMNS)
+    return _with_other_keys_and_profit(totals, dimensions, "order_id").select(ORDER_COLUMNS)
 
 
 def ad_spend(ads: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -150,15 +151,19 @@ def _with_customer_key(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
     return lookup(orders, customers, "customer_id", "order_id")
 
 
-def _with_other_keys_and_profit(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+def _with_other_keys_and_profit(
+    sold: DataFrame, dimensions: Dimensions, row_id: Column | str
+) -> DataFrame:
     """The small dimensions are joined last, so that their keys pass through no shuffle."""
-    rows = _with_date_key(rows, utc_date("order_date"), dimensions, "order_id")
-    for name, natural_key, *columns in (
+    rows = dated = sold.withColumn("full_date", utc_date("order_date"))
+    for name, key, *columns in (
         ("dim_products", "product_id", "product_key", "cost_price"),
         ("dim_stores", "store_id", "store_key"),
+        ("dim_date", "full_date", "date_key"),
         ("dim_payment_method", "payment_method", "payment_method_key"),
     ):
-        rows = lookup(rows, dimensions[name].select(natural_key, *columns), natural_key, "order_id")
+        members = dimensions[name].select(key, *columns)
+        rows = left_join(rows, members, key, hot_left=HotKeys(dated, key, row_id))
     goods = F.zeroifnull("cost_price") * F.col("quantity")
     handling = F.zeroifnull("gateway_fee") + F.zeroifnull("shipping_cost")
     return rows.withColumns(

@@ -1,6 +1,6 @@
 """Keep the silver orders current by merging change loads, instead of rebuilding the table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import id_range
@@ -12,52 +12,29 @@ from tillhouse.sources.schemas import DATABASE_TABLES
 from tillhouse.storage.lakehouse import Lakehouse, stamp_column
 from tillhouse.storage.upserts import UpsertTable
 
+SNAPSHOT_LOAD = "snapshot"
+
 _NAME = "sales_orders"
 _SOURCE = DATABASE_TABLES[_NAME]
-_STAMP = stamp_column("silver")
 # Versions are ranked by their values as sent, so the table keeps those that cleaning changes.
-_CONVERTED = tuple(CONVENTIONS[_NAME].conversions())
-
-
-def _orders_table(lake: Lakehouse) -> UpsertTable:
-    return UpsertTable(lake, "silver", f"silver_{_NAME}", id_range("order_id"))
+_CONVERTED = [name for name in CONVENTIONS[_NAME].conversions() if name not in _SOURCE.key]
 
 
 def merge_orders(lake: Lakehouse, load: str, source_rows: DataFrame) -> None:
     """Upsert a load of source order rows, named ``load``, into ``silver_sales_orders``.
 
     A row replaces the stored one only if it is a later version, so loads may come in any order
-    and any number of times. Use either this or full rebuilds for a lakehouse, not both.
+    and any number of times; one that brings nothing new writes nothing. The first merge after a
+    daily refresh starts from that refresh's bronze snapshot.
     """
-    current = current_rows(source_rows.where("order_id IS NOT NULL"), _NAME)
-    changes = normalise(current, _NAME, carry=[f"struct({', '.join(_CONVERTED)}) AS _as_sent"])
-    changes = changes.withColumns(
-        {"_inserted_by": F.lit(None).cast("string"), "_written_by": F.lit(load)}
-    ).withColumn(_STAMP, F.current_timestamp())
     table = _orders_table(lake)
+    if not table.exists() and lake.has("bronze", f"bronze_{_NAME}"):
+        table.create(_as_stored(lake.read("bronze", f"bronze_{_NAME}"), SNAPSHOT_LOAD))
+    incoming = _as_stored(source_rows, load)
     if table.exists():
-        table.upsert(load, changes, _latest_versions)
+        table.upsert(_later_versions(incoming, table.read_near(source_rows)), _replace_orders)
     else:
-        table.create(changes.withColumn("_inserted_by", F.lit(load)))
-
-
-def _latest_versions(rows: DataFrame) -> DataFrame:
-    """Of an order's stored and incoming row the later version, and the stored one on a tie."""
-    ranked = version_order(business_columns(rows), _SOURCE.key, _SOURCE.version)
-    rank = F.struct(
-        *(f"_as_sent.{name}" if name in _CONVERTED else name for name in ranked),
-        F.isnotnull("_inserted_by"),
-    )
-    values = [name for name in rows.columns if name not in ("order_id", "_inserted_by")]
-    return (
-        rows.groupBy("order_id")
-        .agg(
-            F.max_by(F.struct(*values), rank).alias("latest"),
-            F.coalesce(F.max("_inserted_by"), F.max("_written_by")).alias("_inserted_by"),
-        )
-        .select("order_id", "latest.*", "_inserted_by")
-        .select(rows.columns)
-    )
+        table.create(incoming)
 
 
 def orders_with_outcome(lake: Lakehouse, load: str) -> DataFrame:
@@ -68,3 +45,41 @@ def orders_with_outcome(lake: Lakehouse, load: str) -> DataFrame:
         "kept",
     )
     return orders.select(*business_columns(orders), outcome.alias("outcome"))
+
+
+def _orders_table(lake: Lakehouse) -> UpsertTable:
+    return UpsertTable(lake, "silver", f"silver_{_NAME}", id_range("order_id"))
+
+
+def _as_stored(source_rows: DataFrame, load: str) -> DataFrame:
+    current = current_rows(source_rows.where("order_id IS NOT NULL"), _NAME)
+    rows = normalise(current, _NAME, carry=[f"struct({', '.join(_CONVERTED)}) AS _as_sent"])
+    return rows.withColumns(
+        {
+            "_inserted_by": F.lit(load),
+            "_written_by": F.lit(load),
+            stamp_column("silver"): F.current_timestamp(),
+        }
+    )
+
+
+def _rank(orders: DataFrame) -> Column:
+    ranked = version_order(business_columns(orders), _SOURCE.key, _SOURCE.version)
+    return F.struct(*(f"_as_sent.{name}" if name in _CONVERTED else name for name in ranked))
+
+
+def _later_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming orders that are new, or outrank the stored version."""
+    held = stored.select(
+        "order_id", _rank(stored).alias("_held_rank"), F.col("_inserted_by").alias("_held_since")
+    )
+    return (
+        incoming.join(held, "order_id", "left")
+        .where(F.isnull("_held_rank") | (_rank(incoming) > F.col("_held_rank")))
+        .withColumn("_inserted_by", F.coalesce("_held_since", "_inserted_by"))
+        .select(incoming.columns)
+    )
+
+
+def _replace_orders(stored: DataFrame, later: DataFrame) -> DataFrame:
+    return stored.join(later.select("order_id"), "order_id", "left_anti").unionByName(later)

@@ -118,8 +118,12 @@ def _columns_that_decide(table: list[str], name: str, wanted: Sequence[str]) ->
         return []
     drop_conditions = [rule.condition for rule in SILVER_RULES[name] if rule.action == "drop"]
     tested = [column for column in table if any(column in text for text in drop_conditions)]
-    last = max(table.index(column) for column in [*wanted, *tested])
-    return list(dict.fromkeys([*table[: last + 1], DATABASE_TABLES[name].version]))
+    source = DATABASE_TABLES[name]
+    versioned = {*wanted, *tested} - set(source.key)
+    if not versioned:
+        return list(source.key)
+    last = max(map(table.index, versioned))
+    return list(dict.fromkeys([*source.key, *table[: last + 1], source.version]))
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

@@ -21,11 +21,17 @@ _KEEP_BROKEN = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
 
 
 class _Reading(NamedTuple):
-    """How one format is read: the split line, then SQL for each field and for each defect."""
+    """How one format is read.
 
-    parts: Column
+    Attributes:
+        parsed: What the parser makes of a line. Its fields, as given, are in ``given``.
+        values: SQL for each typed field, null if what was given is not of that type.
+        is_broken: SQL for whether the line as a whole is defective.
+    """
+
+    parsed: dict[str, Column]
     values: dict[str, str]
-    defects: list[str]
+    is_broken: str
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -36,51 +42,61 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     Its readable fields are kept, and ``_rescued_data`` holds the whole line.
     """
     reading = _read_csv(feed) if feed.format == "csv" else _read_json(feed)
-    folders = (
-        rf"try_cast(regexp_extract(file_path, r'(?:^|/){name}=([^/]*)/') AS {kind}) AS {name}"
-        for name, kind in feed.folder_fields.items()
+    typed = lines.withColumns(reading.parsed).selectExpr(
+        "*", *(f"{value} AS {name}" for name, value in reading.values.items())
     )
+    refused = (f"(given.{name} IS NOT NULL AND {name} IS NULL)" for name in feed.fields)
+    rescued = f"CASE WHEN {' OR '.join([reading.is_broken, *refused])} THEN line END"
     # A generator keeps later filters above the parser. Through a plain projection Spark would
     # push them down, and parse the line again for each field that they mention.
-    return lines.select("*", F.inline_outer(F.array(reading.parts))).selectExpr(
-        *(f"{value} AS {name}" for name, value in reading.values.items()),
-        *folders,
-        f"CASE WHEN {' OR '.join(reading.defects)} THEN line END AS {RESCUED}",
+    fields = f"inline_outer(array(struct({', '.join(feed.fields)}, {rescued} AS {RESCUED})))"
+    return typed.selectExpr(fields, "file_path", "arrived_at", "line_id").selectExpr(
+        *feed.fields,
+        *(_folder_value(name, kind) for name, kind in feed.folder_fields.items()),
+        RESCUED,
         f"file_path AS {SOURCE_FILE}",
         f"arrived_at AS {ARRIVED_AT}",
         f"line_id AS {LINE_ID}",
     )
 
 
+def _folder_value(name: str, kind: str) -> str:
+    after_name = f"substring_index('/' || file_path, '/{name}=', -1)"
+    return f"try_cast(substring_index({after_name}, '/', 1) AS {kind}) AS {name}"
+
+
 def _read_csv(feed: Feed) -> _Reading:
     """Split into text, then convert strictly."""
-    values, defects = {}, ["_broken IS NOT NULL", "line = ''"]
-    for name, kind in feed.fields.items():
-        if kind == "string":
-            values[name] = name
-        else:
-            values[name] = read_as_sql(name, kind)
-            defects.append(f"({name} IS NOT NULL AND {values[name]} IS NULL)")
     schema = ", ".join(f"{name} string" for name in [*feed.fields, "_broken"])
-    return _Reading(F.from_csv("line", schema, CSV_DIALECT | _KEEP_BROKEN), values, defects)
+    return _Reading(
+        parsed={"given": F.from_csv("line", schema, CSV_DIALECT | _KEEP_BROKEN)},
+        values={name: read_as_sql(f"given.{name}", kind) for name, kind in feed.fields.items()},
+        is_broken="given._broken IS NOT NULL OR line = ''",
+    )
 
 
 def _read_json(feed: Feed) -> _Reading:
     """Let the parser check numbers and booleans, and check text here.
 
-    The parser would take any value for text, so text and dates are first read as variants.
+    The parser takes any value for text. Telling the kinds apart needs a second reading as
+    variants, which is five times dearer, so only a line with an unexpected bare value gets it.
     """
-    schema, values = ["_broken string"], {}
-    defects = ["_broken IS NOT NULL", r"NOT endswith(trim(TRAILING ' \t\r\n' FROM line), '}')"]
-    for name, kind in feed.fields.items():
-        if kind in ("string", "date"):
-            schema.append(f"{name} variant")
-            text = f"CASE WHEN schema_of_variant({name}) = 'STRING' THEN string({name}) END"
-            values[name] = read_as_sql(text, kind)
-            given = f"{name} IS NOT NULL AND NOT is_variant_null({name})"
-            defects.append(f"({given} AND {values[name]} IS NULL)")
-        else:
-            schema.append(f"{name} {kind}")
-            values[name] = name
-    parts = F.from_json("line", ", ".join(schema), STRICT_JSON | _KEEP_BROKEN)
-    return _Reading(parts, values, defects)
+    quoted = [name for name, kind in feed.fields.items() if kind in ("string", "date")]
+    bare = {name: kind for name, kind in feed.fields.items() if name not in quoted}
+    kinds = dict.fromkeys([*quoted, "_broken"], "string") | bare
+    unexpected_bare_value = r'"(?=\s*:\s*[^"n\s])' + "".join(f'(?<!"{name}")' for name in bare)
+
+    line = F.col("line")
+    closed = F.when(line.endswith("}") | line.rlike(r"}\s+$"), line)
+    doubtful = F.when(line.rlike(unexpected_bare_value), line)
+    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+    parsed = {
+        "given": F.from_json(closed, schema, STRICT_JSON | _KEEP_BROKEN),
+        "variants": F.from_json(doubtful, ", ".join(f"{name} variant" for name in quoted)),
+    }
+    values = {name: f"given.{name}" for name in bare}
+    for name in quoted:
+        is_text = f"variants IS NULL OR schema_of_variant(variants.{name}) = 'STRING'"
+        value = read_as_sql(f"given.{name}", feed.fields[name])
+        values[name] = f"CASE WHEN {is_text} THEN {value} END"
+    return _Reading(parsed, values, is_broken="given IS NULL OR given._broken IS NOT NULL")

@@ -40,7 +40,7 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
     """Create a small file that readers see either whole or not at all."""
     system, hidden = _locate(spark, f"{folder}/.{name}.partial")
     stream = system.create(hidden, True)

@@ -72,6 +72,10 @@ class Lakehouse:
         """Discard all progress: each stream rereads its source and replaces its table."""
         files.make_folder(self.spark, f"{self.home}/checkpoints/{self.epoch() + 1}")
 
+    def has(self, layer: str, table: str) -> bool:
+        """Whether a table has been written."""
+        return files.exists(self.spark, self.path(layer, table))
+
     def last_load(self, layer: str, table: str) -> int | None:
         """The number of the last micro-batch appended to a table, if any."""
         names = files.children(self.spark, self.path(layer, table))

@@ -6,98 +6,119 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import business_columns
 from tillhouse.storage import files
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.writes import replace_partitioned, replacing
 
 PARTITION = "_partition"
+# Changes crowd on the newest partition, so each one can be shared by at least this many writers.
+MIN_WRITERS = 16
+
+# Marker files, which Spark's readers skip like _SUCCESS.
+CREATED = "_CREATED"
 STAGED = "_STAGED"
 APPLIED = "_APPLIED"
+DISCARDED = "_DISCARDED"
 
 
 class UpsertTable:
-    """A table that is updated by rewriting only the partitions that a load touches.
+    """A table that is updated by overwriting only the partitions that a load touches.
 
-    Spark can't overwrite what it is reading, so the new content of those partitions is staged
-    first. That also makes a load safe to repeat: once staged it is never combined with the table
-    again, only copied over it, and a copy that was cut short is finished by the next call.
+    The new content of those partitions is staged first. That makes a load safe to repeat: once
+    staged it is never merged with the table again, only copied over it, and a copy that was cut
+    short is finished by the next load.
 
     Args:
         partition: An integer computed from a row, with a bounded number of values.
     """
 
     def __init__(self, lake: Lakehouse, layer: str, table: str, partition: Column) -> None:
-        self._lake = lake
         self._spark = lake.spark
-        self._layer = layer
-        self._table = table
         self._partition = partition
         self._path = lake.path(layer, table)
         self._staging = lake.state_path(f"{table}_staging")
 
     def exists(self) -> bool:
-        """Whether the table has been created."""
-        return files.exists(self._spark, f"{self._path}/_SUCCESS")
+        """Whether the table has been created, and not replaced by other means since."""
+        return files.exists(self._spark, f"{self._path}/{CREATED}")
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._lake.read(self._layer, self._table).drop(PARTITION)
+        return self._spark.read.parquet(self._path).drop(PARTITION)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions that ``rows`` belong in."""
+        self._finish_staged_load()
+        return self._read_partitions(self._partitions_of(rows))
 
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``."""
+        if self._staged_note() is not None:
+            files.create_text(self._spark, self._staging, DISCARDED)
         replace_partitioned(self._arranged(rows), self._path, PARTITION)
+        files.create_text(self._spark, self._path, CREATED)
 
     def upsert(
         self,
-        load: int | str,
         changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        load: int | None = None,
         reach: Column | None = None,
     ) -> None:
         """Apply one load.
 
         Args:
-            load: Identifies the load. Repeating the latest load has no effect.
-            changes: Rows with the table's columns. They are read more than once.
-            combine: Makes the new content from stored rows and changes, given in one frame.
+            changes: Rows with the table's columns. They are read twice.
+            merge: Makes the new content of the touched partitions from their rows and the changes.
+            load: The load's number, if merging it twice would do harm. The latest is skipped.
             reach: Selects stored rows that may change although they lie in other partitions.
         """
-        if self._finish_staged_load() == load:
+        latest = self._finish_staged_load()
+        if load is not None and load == latest:
             return
-        stored = self._lake.read(self._layer, self._table)
-        touched = self._partitions(changes)
+        touched = self._partitions_of(changes)
         if reach is not None:
-            touched |= self._partitions(stored.where(reach))
+            touched |= self._partitions_of(self._spark.read.parquet(self._path).where(reach))
         if not touched:
             return
-        affected = stored.where(F.col(PARTITION).isin(*touched)).drop(PARTITION)
-        combined = combine(affected.unionByName(changes))
-        replace_partitioned(self._arranged(combined), self._staging, PARTITION)
-        note = {"epoch": self._lake.epoch(), "load": load, "partitions": sorted(touched)}
+        merged = merge(self._read_partitions(touched), changes)
+        replace_partitioned(self._arranged(merged), self._staging, PARTITION)
+        note = {"load": load, "partitions": sorted(touched)}
         files.create_text(self._spark, self._staging, STAGED, json.dumps(note))
         self._finish_staged_load()
 
-    def _partitions(self, rows: DataFrame) -> set[int]:
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
         return {number for (number,) in rows.select(self._partition).distinct().collect()}
 
+    def _read_partitions(self, numbers: set[int]) -> DataFrame:
+        stored = self._spark.read.parquet(self._path)
+        return stored.where(F.col(PARTITION).isin(sorted(numbers))).drop(PARTITION)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Group rows into files of a good size; a large partition is split over many tasks."""
-        return rows.withColumn(PARTITION, self._partition).hint("rebalance", PARTITION)
+        writer = F.pmod(F.hash(*business_columns(rows)), F.lit(MIN_WRITERS))
+        placed = rows.withColumns({PARTITION: self._partition, "_writer": writer})
+        return placed.hint("rebalance", PARTITION, "_writer").drop("_writer")
 
-    def _finish_staged_load(self) -> int | str | None:
-        """Apply the staged load unless that has been done, and tell which load it is."""
-        staged = files.children(self._spark, self._staging)
-        if STAGED not in staged:
+    def _staged_note(self) -> dict | None:
+        names = files.children(self._spark, self._staging)
+        if STAGED not in names or DISCARDED in names:
             return None
-        note = json.loads(files.read_text(self._spark, f"{self._staging}/{STAGED}"))
-        if note["epoch"] != self._lake.epoch():
+        return json.loads(files.read_text(self._spark, f"{self._staging}/{STAGED}"))
+
+    def _finish_staged_load(self) -> int | None:
+        """Apply the staged load unless that has been done, and tell its number."""
+        note = self._staged_note()
+        if note is None:
             return None
-        if APPLIED not in staged:
+        names = files.children(self._spark, self._staging)
+        if APPLIED not in names:
             rows = self._spark.read.parquet(self._staging)
             writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(PARTITION).parquet(self._path)
-            emptied = {f"{PARTITION}={number}" for number in note["partitions"]} - set(staged)
+            emptied = {f"{PARTITION}={number}" for number in note["partitions"]} - set(names)
             for folder in emptied:
                 replacing(rows.drop(PARTITION).limit(0)).parquet(f"{self._path}/{folder}")
-            files.create_text(self._spark, self._staging, APPLIED, "")
+            files.create_text(self._spark, self._staging, APPLIED)
         return note["load"]

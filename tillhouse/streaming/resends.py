@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import micros
@@ -26,6 +26,16 @@ def keyed_settlements(lines: DataFrame) -> DataFrame:
     return well_formed(lines, FEED).where(F.isnotnull(KEY))
 
 
+def _clock_before(spark: SparkSession, path: str, load: int) -> Column:
+    """The latest ingest time so far, which is that of the last batch with any lines."""
+    for earlier in reversed(range(load)):
+        lines = spark.read.parquet(f"{path}/{LOAD}={earlier}")
+        (latest,) = lines.agg(F.max(F.unix_micros(INGESTED_AT))).first()
+        if latest is not None:
+            return F.timestamp_micros(F.lit(latest))
+    return F.lit(None)
+
+
 def suppress_resends(lake: Lakehouse, lines: DataFrame) -> None:
     """Append to ``passed_settlements`` a raw stream's lines whose key is new within the horizon.
 
@@ -40,11 +50,7 @@ def suppress_resends(lake: Lakehouse, lines: DataFrame) -> None:
     firsts_path = lake.state_path(f"{PASSED}_first_deliveries")
 
     def keep_first_deliveries(batch: DataFrame, load: int) -> None:
-        clock = None
-        if load > 0:
-            earlier = lake.spark.read.parquet(firsts_path).where(F.col(LOAD) < load)
-            (clock,) = earlier.agg(F.max(F.unix_micros(INGESTED_AT))).first()
-        ingested_at = F.greatest(ARRIVED_AT, F.timestamp_micros(F.lit(clock).cast("bigint")))
+        ingested_at = F.greatest(ARRIVED_AT, _clock_before(lake.spark, firsts_path, load))
         firsts = first_per_key(number_lines(batch), [KEY], ARRIVAL_ORDER)
         write_load(firsts.withColumn(INGESTED_AT, ingested_at), firsts_path, load)
 

@@ -73,8 +73,8 @@ def _join_visits(visits: DataFrame) -> DataFrame:
 
 def _visits_within_reach(new_visits: DataFrame) -> Column:
     """A stored visit that timed out before the earliest new event is final."""
-    (earliest,) = new_visits.agg(F.min(F.unix_seconds("started_at"))).first()
-    return F.unix_seconds("ended_at") + int(VISIT_TIMEOUT.total_seconds()) >= F.lit(earliest)
+    (oldest,) = new_visits.agg(F.min(F.unix_micros("started_at")) - micros(VISIT_TIMEOUT)).first()
+    return F.col("ended_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
 
 
 HOURLY_TRAFFIC = RunningSummary(

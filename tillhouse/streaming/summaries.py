@@ -49,11 +49,14 @@ class RunningSummary:
             changes.persist()
             try:
                 reach = self.reach(changes) if self.reach else None
-                stored.upsert(load, changes, self.combine, reach)
+                stored.upsert(changes, self._merge, load, reach)
             finally:
                 changes.unpersist()
 
         run_available(events, lake.checkpoint_path(self.table), absorb)
 
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self.combine(stored.unionByName(changes))
+
     def _stored(self, lake: Lakehouse) -> UpsertTable:
         return UpsertTable(lake, "mart", self.table, self.partition())
