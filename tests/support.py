@@ -1,14 +1,20 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results, reading plans and staging failures."""
 
+import io
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import UTC, datetime
+from itertools import count
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | duckdb.DuckDBPyRelation | pa.Table
+
 
 def utc(text: str) -> datetime:
     """The instant that an ISO time without an offset names in UTC."""
@@ -26,6 +32,27 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [value for (value,) in found] if len(columns) == 1 else found
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain()
+    return output.getvalue()
+
+
+def fail_once(owner: object, name: str, call: int = 1, after: bool = False) -> AbstractContextManager:
+    """Make one call of a function raise ``InterruptedError``, before or ``after`` its work."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*arguments: object, **options: object) -> object:
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise InterruptedError("a stop made up for the test")
+
+    return patch.object(owner, name, failing)
+
+
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A UTC session with a view on each Parquet table in ``folder``."""
     connection = duckdb.connect()
@@ -36,10 +63,9 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRelation) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Same columns, types and rows in any order; doubles may differ by the noise of summation."""
-    left = actual.toArrow()
-    right = expected.toArrow() if isinstance(expected, DataFrame) else expected.to_arrow_table()
+    left, right = _as_arrow(actual), _as_arrow(expected)
     assert _types(left) == _types(right), _types(left).items() ^ _types(right).items()
     assert left.num_rows == right.num_rows, f"{left.num_rows} rows instead of {right.num_rows}"
     # Doubles go last, so that their noise doesn't decide the order of the rows.
@@ -54,6 +80,12 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRel
             assert not differences, f"{differences} in {found}"
 
 
+def _as_arrow(rows: Rows) -> pa.Table:
+    if isinstance(rows, DataFrame):
+        return rows.toArrow()
+    return rows if isinstance(rows, pa.Table) else rows.to_arrow_table()
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).split("<")[0].split("[")[0] for field in table.schema}
 

@@ -1,5 +1,10 @@
+-- The discount is rounded in whole numbers, since a quotient of doubles can miss a tie.
 WITH priced AS (
-    SELECT *, round(((1 - current_price / original_price) * 100)::DECIMAL(38, 10), 1) AS discount
+    SELECT
+        *,
+        (original_price * 100)::HUGEINT AS cents,
+        cents - (current_price * 100)::HUGEINT AS saved,
+        sign(saved) * ((2000 * abs(saved) + cents) // (2 * cents))::BIGINT * 0.1 AS discount
     FROM silver_competitor_pricing
     WHERE current_price > 0 AND original_price > 0
 )

@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.settings import Settings
@@ -30,7 +31,15 @@ def open_landing_zone(spark: SparkSession, folder: str) -> LandingZone:
     settings = Settings.of(spark)
     if settings.landing_dir:
         return LandingFolders(spark, settings.landing_dir, settings.max_files_per_trigger)
-    return LandingArchive(spark, folder)
+    return LandingArchive(spark, folder, settings.max_files_per_trigger)
+
+
+def _file_stream(spark: SparkSession, max_files_per_trigger: int) -> DataStreamReader:
+    """By default Spark skips a file that is a week older than the newest, like a late copy."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
 
 
 def _as_pattern(folder: str, name: str) -> str:
@@ -59,12 +68,12 @@ class LandingFolders:
         return lines.selectExpr("feed", "arrived_at", "line AS content")
 
     def _lines(self, name: str, streaming: bool) -> DataFrame:
-        feed = FEEDS[name]
+        """A feed's data lines, that is, all but headers and blank ones."""
         if not streaming and not files.exists(self.spark, f"{self.root}/{name}"):
             return literal_frame(self.spark, [], LINE_SCHEMA)
-        reader = self.spark.readStream if streaming else self.spark.read
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        reader = self.spark.read
+        if streaming:
+            reader = _file_stream(self.spark, self.max_files_per_trigger)
         lines = reader.text(_as_pattern(self.root, name), recursiveFileLookup=True).selectExpr(
             "bigint(NULL) AS line_id",
             f"'{name}' AS feed",
@@ -72,13 +81,14 @@ class LandingFolders:
             "_metadata.file_modification_time AS arrived_at",
             "value AS line",
         )
-        if feed.format == "csv":
-            return lines.where(F.col("line") != ",".join(feed.fields))
-        return lines
+        return lines.where(~F.col("line").isin("", ",".join(FEEDS[name].fields)))
 
 
 def number_lines(rows: DataFrame) -> DataFrame:
-    """Fill in missing line ids, if ``rows`` carry any, with ids that rise through each file."""
+    """Fill in missing line ids, if ``rows`` carry any, with ids that rise through each file.
+
+    Call it before any shuffle: a task that reads the same split again then gives the same ids.
+    """
     if LINE_ID not in rows.columns:
         return rows
     return rows.withColumn(LINE_ID, F.coalesce(LINE_ID, F.monotonically_increasing_id()))
@@ -94,6 +104,7 @@ class LandingArchive:
 
     spark: SparkSession
     folder: str
+    max_files_per_trigger: int = 0
 
     def read(self, name: str, streaming: bool = False) -> DataFrame:
         feed = FEEDS[name]
@@ -122,6 +133,6 @@ class LandingArchive:
 
     def _table(self, name: str, schema: str, streaming: bool = False) -> DataFrame:
         if streaming:
-            path = _as_pattern(self.folder, f"{name}.parquet")
-            return self.spark.readStream.schema(schema).parquet(path)
+            reader = _file_stream(self.spark, self.max_files_per_trigger)
+            return reader.schema(schema).parquet(_as_pattern(self.folder, f"{name}.parquet"))
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
