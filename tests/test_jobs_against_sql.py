@@ -41,12 +41,13 @@ def test_job_gives_the_rows_of_its_statement(request, results, folder, job):
         assert_same_rows(results[job, folder].result(), database.sql(statement(job)))
 
 
-def test_only_models_estimates_and_the_sample_lack_a_statement():
+def test_only_jobs_with_tests_of_their_own_lack_a_statement():
     assert set(JOBS) - set(STATED_JOBS) == {
         "approx_store_visitors",
         "churn_model",
         "customer_clusters",
         "demand_model",
+        "feed_malformed_lines",
         "order_audit_sample",
         "rfm_quintile_scores",
     }

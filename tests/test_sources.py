@@ -12,6 +12,7 @@ from tillhouse.exports.feed_folders import export_feed, read_exported_feed
 from tillhouse.operators.frames import without_metadata
 from tillhouse.plans.incremental import catch_up
 from tillhouse.plans.tables import SourceViews, StoredTables
+from tillhouse.quality.malformed import feed_malformed_lines, line_defects
 from tillhouse.settings import Settings
 from tillhouse.sources.database import read_database_table
 from tillhouse.sources.landing import LandingArchive
@@ -48,6 +49,28 @@ def test_json_values_must_be_of_their_declared_kind(spark, sources):
     assert found == list(expected.values())
 
 
+def test_malformed_lines_are_counted_by_their_defects(spark, sources):
+    sources.deliver("ad_spend", {}, {"clicks": "many", "date": "2024-13-01"}, "1,2", at=NOON)
+    sources.deliver("ad_spend", {"clicks": "few"}, {"clicks": None}, "")
+    sources.deliver("social_media", {"likes": "3", "text": 7}, {"text": None}, '{"likes": 3')
+    assert values(feed_malformed_lines(spark, sources.folder)) == [
+        ("ad_spend", "clicks is no int", 2, NOON, NEXT_MORNING, "few"),
+        ("ad_spend", "date is no date", 1, NOON, NOON, "2024-13-01"),
+        ("ad_spend", "wrong number of fields", 2, NOON, NEXT_MORNING, ""),
+        ("social_media", "likes is no int", 1, NEXT_MORNING, NEXT_MORNING, "3"),
+        ("social_media", "no JSON object", 1, NEXT_MORNING, NEXT_MORNING, '{"likes": 3'),
+        ("social_media", "text is no string", 1, NEXT_MORNING, NEXT_MORNING, "7"),
+    ]
+
+
+@pytest.mark.parametrize("feed", ["competitor_pricing", "push_notifications"])
+def test_every_malformed_line_is_explained(spark, odd_folder, feed):
+    bronze = LandingArchive(spark, odd_folder).read(feed)
+    numbered = bronze.withColumn("_arrived_at", bronze["_line_id"])
+    explained = set(values(line_defects(numbered, feed), "_arrived_at"))
+    assert explained == set(values(bronze.where("_rescued_data IS NOT NULL"), "_line_id"))
+
+
 def test_a_line_is_split_once_and_other_feeds_are_skipped_in_the_scan(spark, sources, configure):
     configure("spark.sql.debug.maxToStringFields", 1000)
     plan = plan_of(SourceViews(spark, sources.folder).silver("ad_spend"))

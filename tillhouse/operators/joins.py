@@ -12,7 +12,7 @@ from tillhouse.operators.frames import literal_frame
 from tillhouse.settings import Settings
 
 # Sampled rows that stand for one task's worth of a key.
-SAMPLES_PER_PIECE = 100
+SAMPLES_PER_PIECE = 50
 # Only the heaviest keys are split, which bounds the list that is collected and broadcast. Any
 # further key holds less than 1/10,000 of the rows, and is joined whole like an ordinary one.
 MAX_HOT_KEYS = 10_000

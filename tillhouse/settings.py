@@ -54,7 +54,7 @@ class Settings:
     landing_dir: str = ""
     max_files_per_trigger: int = 0
     key_memory_hours: int = 168
-    hot_key_rows: int = 250_000
+    hot_key_rows: int = 50_000
     parallel_tables: int = 8
 
     @classmethod

@@ -17,7 +17,8 @@ ARRIVAL_ORDER = (ARRIVED_AT, LINE_ID)
 # A quote inside a quoted field is doubled; a backslash is an ordinary character.
 CSV_DIALECT = {"escape": '"'}
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_KEEP_BROKEN = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
+BROKEN = "_broken"
+_KEEP_BROKEN = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN}
 
 
 class _Reading(NamedTuple):
@@ -26,12 +27,10 @@ class _Reading(NamedTuple):
     Attributes:
         parsed: What the parser makes of a line. Its fields, as given, are in ``given``.
         values: SQL for each typed field, null if what was given is not of that type.
-        is_broken: SQL for whether the line as a whole is defective.
     """
 
     parsed: dict[str, Column]
     values: dict[str, str]
-    is_broken: str
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -45,8 +44,11 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     typed = lines.withColumns(reading.parsed).selectExpr(
         "*", *(f"{value} AS {name}" for name, value in reading.values.items())
     )
-    refused = (f"(given.{name} IS NOT NULL AND {name} IS NULL)" for name in feed.fields)
-    rescued = f"CASE WHEN {' OR '.join([reading.is_broken, *refused])} THEN line END"
+    defects = [
+        f"given IS NULL OR given.{BROKEN} IS NOT NULL",
+        *(f"(given.{name} IS NOT NULL AND {name} IS NULL)" for name in feed.fields),
+    ]
+    rescued = f"CASE WHEN {' OR '.join(defects)} THEN line END"
     # A generator keeps later filters above the parser. Through a plain projection Spark would
     # push them down, and parse the line again for each field that they mention.
     fields = f"inline_outer(array(struct({', '.join(feed.fields)}, {rescued} AS {RESCUED})))"
@@ -60,6 +62,20 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def fields_as_text(line: Column, feed: Feed) -> Column:
+    """A line's unconverted fields as a struct; see :func:`_split` for a misshapen line."""
+    return _split(line, feed.format, dict.fromkeys(feed.fields, "string"))
+
+
+def _split(line: Column, file_format: str, kinds: dict[str, str]) -> Column:
+    """A line as a struct. If the parser objects to it, that is null or has ``BROKEN`` set."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in (kinds | {BROKEN: "string"}).items())
+    if file_format == "csv":
+        return F.from_csv(F.when(line != "", line), schema, CSV_DIALECT | _KEEP_BROKEN)
+    is_closed = line.endswith("}") | line.rlike(r"}\s+$")
+    return F.from_json(F.when(is_closed, line), schema, STRICT_JSON | _KEEP_BROKEN)
+
+
 def _folder_value(name: str, kind: str) -> str:
     after_name = f"substring_index('/' || file_path, '/{name}=', -1)"
     return f"try_cast(substring_index({after_name}, '/', 1) AS {kind}) AS {name}"
@@ -67,31 +83,26 @@ def _folder_value(name: str, kind: str) -> str:
 
 def _read_csv(feed: Feed) -> _Reading:
     """Split into text, then convert strictly."""
-    schema = ", ".join(f"{name} string" for name in [*feed.fields, "_broken"])
     return _Reading(
-        parsed={"given": F.from_csv("line", schema, CSV_DIALECT | _KEEP_BROKEN)},
+        parsed={"given": fields_as_text(F.col("line"), feed)},
         values={name: read_as_sql(f"given.{name}", kind) for name, kind in feed.fields.items()},
-        is_broken="given._broken IS NOT NULL OR line = ''",
     )
 
 
 def _read_json(feed: Feed) -> _Reading:
     """Let the parser check numbers and booleans, and check text here.
 
-    The parser takes any value for text. Telling the kinds apart needs a second reading as
-    variants, which is five times dearer, so only a line with an unexpected bare value gets it.
+    The parser takes any value for text. Telling the kinds apart needs a second, much slower
+    reading as variants, so only a line with an unexpected bare value gets it.
     """
     quoted = [name for name, kind in feed.fields.items() if kind in ("string", "date")]
     bare = {name: kind for name, kind in feed.fields.items() if name not in quoted}
-    kinds = dict.fromkeys([*quoted, "_broken"], "string") | bare
     unexpected_bare_value = r'"(?=\s*:\s*[^"n\s])' + "".join(f'(?<!"{name}")' for name in bare)
 
     line = F.col("line")
-    closed = F.when(line.endswith("}") | line.rlike(r"}\s+$"), line)
     doubtful = F.when(line.rlike(unexpected_bare_value), line)
-    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
     parsed = {
-        "given": F.from_json(closed, schema, STRICT_JSON | _KEEP_BROKEN),
+        "given": _split(line, "json", dict.fromkeys(quoted, "string") | bare),
         "variants": F.from_json(doubtful, ", ".join(f"{name} variant" for name in quoted)),
     }
     values = {name: f"given.{name}" for name in bare}
@@ -99,4 +110,4 @@ def _read_json(feed: Feed) -> _Reading:
         is_text = f"variants IS NULL OR schema_of_variant(variants.{name}) = 'STRING'"
         value = read_as_sql(f"given.{name}", feed.fields[name])
         values[name] = f"CASE WHEN {is_text} THEN {value} END"
-    return _Reading(parsed, values, is_broken="given IS NULL OR given._broken IS NOT NULL")
+    return _Reading(parsed, values)

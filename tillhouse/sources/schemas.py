@@ -31,7 +31,7 @@ class Feed:
     """A source that keeps delivering files of CSV or JSON lines into dated folders.
 
     Attributes:
-        key: Tells a resent line from a new one.
+        key: Tells a resent line from a new one. Bronze counts the lines that lack its first field.
         schema: The fields of a line; for CSV, in their order.
         folders: The values that the folder names carry.
         verbatim: Text fields that are never trimmed.
