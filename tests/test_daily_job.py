@@ -57,7 +57,7 @@ def test_starting_over_replaces_streamed_tables_and_forgets_their_keys(lake, sou
         catch_up(lake, sources.folder, ["ad_spend"])
     for folder, campaigns in [(sources.folder, ["first", "second"]), (empty_folder, [])]:
         lake.start_over()
-        catch_up(lake, folder, ["ad_spend"])
+        assert values(catch_up(lake, folder, ["ad_spend"]), "silver_added") == [len(campaigns)]
         assert values(StoredTables(lake).bronze("ad_spend"), "campaign_name") == campaigns
         assert values(StoredTables(lake).silver("ad_spend"), "campaign_name") == campaigns
 

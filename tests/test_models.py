@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duckdb_over, values
+from tests.support import assert_same_rows, duckdb_over, utc, values
 from tillhouse.analytics.customer_models import (
     churn_model,
     customer_clusters,
@@ -30,6 +30,7 @@ BUYERS = """
     WHERE recency_days IS NOT NULL AND total_spend IS NOT NULL
 """
 BUYER_SCHEMA = "customer_id string, recency_days int, total_orders bigint, total_spend double"
+ORDER_SCHEMA = "customer_id string, order_date timestamp, final_amount double"
 DEMAND_CUTOFF = date(2024, 10, 3)
 
 
@@ -137,6 +138,19 @@ def test_churn_ranks_like_recency_or_better_and_beats_a_constant(spark, data_dir
     assert ((rows.churn_probability - rows.churned) ** 2).mean() < rows.churned.var(ddof=0)
 
 
+def test_churn_tells_lapsed_customers_from_steady_ones(spark):
+    months = [utc(f"{year}-{month:02}-15") for year in (2023, 2024) for month in range(1, 13)]
+    active = {f"steady {n}": months[n % 6 :] for n in range(30)}
+    active |= {f"lapsed {n}": months[: 1 + n % 9] for n in range(30)}
+    rows = [(customer, when, 100.0) for customer, times in active.items() for when in times]
+    rows += [("steady 0", None, 1.0), ("steady 1", months[5], None), ("lapsed 0", months[0], -500.0)]
+    orders = literal_frame(spark, rows, ORDER_SCHEMA)
+    chances = predict_churn(orders.select("customer_id"), orders, date(2025, 1, 1))
+    found = values(chances, "customer_id", "churned", "churn_probability")
+    assert len(found) == 60
+    assert all(name.startswith("lapsed") == gone == (chance > 0.5) for name, gone, chance in found)
+
+
 def test_later_orders_change_no_churn_probability(spark, odd_folder):
     tables = SourceViews(spark, odd_folder)
     customers, orders = tables.silver("customers", "customer_id"), customer_orders(tables)
@@ -171,6 +185,23 @@ def test_learned_demand_beats_last_years_mean_on_held_out_days(spark, data_dir):
     assert (rows.upper_bound - rows.lower_bound).mean() < 1 + 5 * by_row.predicted_demand**0.5
 
 
+def test_demand_stays_calibrated_for_large_counts_and_after_a_bulk_import(spark):
+    days = [DEMAND_CUTOFF + timedelta(offset) for offset in range(-400, 90)]
+    luck = np.random.default_rng(4).gamma(100, 0.01, len(days))
+    usual = {day: 2000 if day.weekday() == 3 else 1000 for day in days}
+    counts = [(day, int(usual[day] * factor)) for day, factor in zip(days, luck, strict=True)]
+    counts += [(DEMAND_CUTOFF - timedelta(20), 280_000), (None, 5)]
+    orders = literal_frame(spark, counts, "order_day date, n int").selectExpr(
+        "'1' AS product_id", "'1' AS store_id", "order_day", "explode(sequence(1, n))"
+    )
+    pair = literal_frame(spark, [("1", "1")], "product_id string, store_id string")
+    rows = learn_demand(pair, pair, orders, DEMAND_CUTOFF).toPandas()
+    np.testing.assert_allclose(rows.predicted_demand, rows.forecast_date.map(usual), rtol=0.15)
+    assert rows.actual_demand.between(rows.lower_bound, rows.upper_bound).mean() >= 0.9
+    error = ((rows.actual_demand - rows.predicted_demand) ** 2).mean() ** 0.5
+    assert (rows.upper_bound - rows.lower_bound).mean() < 1 + 5 * error
+
+
 def test_later_orders_change_no_demand_prediction(spark, odd_folder):
     orders = demanded(SourceViews(spark, odd_folder))
     products = literal_frame(spark, [("1",), ("2",), ("never sold",)], "product_id string")

@@ -6,6 +6,7 @@ of that total. Recent history counts more in both.
 """
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.demand import (
+    CONFIDENCE_LEVEL,
     CONFIDENCE_Z,
     HORIZON_DAYS,
     PAIR,
@@ -37,6 +39,20 @@ YEARLY_TREND_PRIOR = 0.1
 MONTH_PRIOR = 0.03
 WEEKDAY_PRIOR = 0.3
 SEASON_PRIOR = 0.7
+# A day with several times the orders of the peak season is a one-off, such as an import of old
+# orders. It says nothing about the calendar, though its orders count towards the shares.
+PEAK_QUANTILE = 0.99
+ONE_OFF_FACTOR = 3
+
+_Z = float(CONFIDENCE_Z)
+
+
+class _Volume(NamedTuple):
+    """The first day of the history, its orders weighted by age, and those of a peak day."""
+
+    since: date | None
+    orders: float
+    peak: int
 
 
 def _weight(day: str, cutoff: date) -> Column:
@@ -60,27 +76,36 @@ def _calendar(spark: SparkSession, first: date, last: date, cutoff: date) -> Dat
     )
 
 
-def _forecast_totals(history: DataFrame, since: date, cutoff: date, orders: float) -> DataFrame:
-    """Expected orders on each ``forecast_date`` of the horizon, given the weighted ``orders``."""
-    spark = history.sparkSession
-    ages = range(1, min((cutoff - since).days, MEMORY_DAYS) + 1)
-    level = orders / sum(0.5 ** (age / HALF_LIFE_DAYS) for age in ages)
-    totals = history.groupBy("order_day").agg((F.sum("orders") / level).alias("label"))
+def _forecast_totals(totals: DataFrame, volume: _Volume, cutoff: date) -> tuple[DataFrame, float]:
+    """The expected ``total`` orders on each ``forecast_date``, and their dispersion.
+
+    A count with mean m is taken to have the variance m + dispersion * m². The dispersion is the
+    least one for which the bounds would have held on 95% of last year's days, and also on 95% of
+    the horizon's days a year earlier, since some seasons are harder to predict than others.
+    """
+    spark = totals.sparkSession
+    ages = range(1, (cutoff - volume.since).days + 1)
+    level = volume.orders / sum(0.5 ** (age / HALF_LIFE_DAYS) for age in ages)
+    sold = F.zeroifnull("orders")
     training = (
-        _calendar(spark, cutoff - timedelta(days=ages[-1]), cutoff - timedelta(days=1), cutoff)
+        _calendar(spark, volume.since, cutoff - timedelta(days=1), cutoff)
         .join(totals, "order_day", "left")
-        .withColumns({"label": F.zeroifnull("label"), "weight": _weight("order_day", cutoff)})
-    )
-    regression = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=1 / orders, tol=1e-4
+        .where(sold <= ONE_OFF_FACTOR * volume.peak)
+        .withColumns({"label": sold / level, "weight": _weight("order_day", cutoff)})
     )
+    model = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=1 / volume.orders, tol=1e-4
+    ).fit(training)
+
+    total = F.col("prediction") * level
+    day = F.datediff("order_day", F.add_months(F.lit(cutoff), -12))
+    needed = (((sold - total) / _Z) ** 2 - total) / total**2
+    in_season = F.when(day < HORIZON_DAYS, needed)
+    enough = F.greatest(*(F.percentile(each, CONFIDENCE_LEVEL) for each in (needed, in_season)))
+    (dispersion,) = model.transform(training.where(day >= 0)).agg(enough).first()
     horizon = _calendar(spark, cutoff, cutoff + timedelta(days=HORIZON_DAYS - 1), cutoff)
-    return (
-        regression.fit(training)
-        .transform(horizon)
-        .select(F.col("order_day").alias("forecast_date"), F.col("prediction") * level)
-        .toDF("forecast_date", "total")
-    )
+    forecast = model.transform(horizon).select("order_day", total).toDF("forecast_date", "total")
+    return forecast, max(round(dispersion, 6), 0.0)
 
 
 def _pair_shares(
@@ -107,28 +132,31 @@ def learn_demand(
 ) -> DataFrame:
     """Forecast ninety days from ``cutoff`` out of the orders before it, beside the actual demand.
 
-    The bounds are the central 95% of a Poisson count, by the Cornish-Fisher expansion; a plain
-    normal interval would miss the single orders of slow sellers.
+    The bounds are the central 95% of an overdispersed Poisson count. The upper one is corrected for
+    skew; a plain normal interval would miss the single orders of slow sellers.
     """
     products, stores = products.select("product_id"), stores.select("store_id")
     daily = materialize(orders.groupBy(*PAIR, "order_day").agg(F.count("*").alias("orders")))
     history = daily.where(F.datediff(F.lit(cutoff), "order_day").between(1, MEMORY_DAYS))
     history = history.withColumn("weighted_orders", F.col("orders") * _weight("order_day", cutoff))
-    since, weighted_orders = history.agg(F.min("order_day"), F.sum("weighted_orders")).first()
+    totals = history.groupBy("order_day").agg(
+        *(F.sum(name).alias(name) for name in ("orders", "weighted_orders"))
+    )
+    peak = F.percentile_approx("orders", PEAK_QUANTILE)
+    volume = _Volume(*totals.agg(F.min("order_day"), F.sum("weighted_orders"), peak).first())
 
-    if since is None:
+    if volume.since is None:
         predicted = over_horizon(assortment(products, stores), cutoff)
-        mean = F.lit(0.0)
+        mean, dispersion = F.lit(0.0), 0.0
     else:
-        shares = _pair_shares(products, stores, history, weighted_orders)
-        ninety_totals = _forecast_totals(history, since, cutoff, weighted_orders)
+        shares = _pair_shares(products, stores, history, volume.orders)
+        ninety_totals, dispersion = _forecast_totals(totals, volume, cutoff)
         predicted = over_horizon(shares, cutoff).join(F.broadcast(ninety_totals), "forecast_date")
         mean = F.round(F.col("share") * F.col("total"), 6)
 
     actual = daily.where(F.col("order_day") >= cutoff)
     actual = actual.withColumnRenamed("order_day", "forecast_date")
-    z = float(CONFIDENCE_Z)
-    margin, skew = F.sqrt(mean) * z, (z * z - 1) / 6
+    margin, skew = F.sqrt(mean + mean**2 * dispersion) * _Z, (_Z**2 - 1) / 6
     return predicted.join(actual, [*PAIR, "forecast_date"], "left").select(
         *PAIR,
         "forecast_date",

@@ -9,6 +9,7 @@ from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.plans.bronze import ingest
 from tillhouse.plans.silver import clean
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.streaming.triggers import last_finished_batch
 
 _LAYERS = ("bronze", "silver")
 
@@ -19,7 +20,7 @@ def catch_up(lake: Lakehouse, folder: str, feeds: Sequence[str]) -> DataFrame:
     Returns one row per feed with the rows that this run added to its bronze and silver table.
     """
     loaded = {
-        (layer, feed): lake.last_load(layer, f"{layer}_{feed}")
+        (layer, feed): last_finished_batch(lake.spark, lake.checkpoint_path(f"{layer}_{feed}"))
         for layer in _LAYERS
         for feed in feeds
     }

@@ -9,11 +9,12 @@ from tillhouse.sources.landing import open_landing_zone
 def measure_duplicates(deliveries: DataFrame) -> DataFrame:
     """Per feed, the lines that repeat another line's ``content`` exactly.
 
-    Lines are compared by their SHA-256, so the shuffle carries 32 bytes however long they are.
+    Long lines are compared by their SHA-256, so the shuffle carries at most 32 bytes for each.
     """
+    content = F.col("content").cast("binary")
+    fingerprint = F.when(F.length(content) < 32, content).otherwise(F.unhex(F.sha2(content, 256)))
     counts = deliveries.groupBy("feed").agg(
-        F.count("*").alias("total_rows"),
-        F.count_distinct(F.unhex(F.sha2("content", 256))).alias("distinct_rows"),
+        F.count("*").alias("total_rows"), F.count_distinct(fingerprint).alias("distinct_rows")
     )
     duplicates = F.col("total_rows") - F.col("distinct_rows")
     return counts.withColumns(

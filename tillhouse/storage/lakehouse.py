@@ -76,12 +76,6 @@ class Lakehouse:
         """Whether a table has been written."""
         return files.exists(self.spark, self.path(layer, table))
 
-    def last_load(self, layer: str, table: str) -> int | None:
-        """The number of the last micro-batch appended to a table, if any."""
-        names = files.children(self.spark, self.path(layer, table))
-        loads = (name.removeprefix(f"{LOAD}=") for name in names if name.startswith(LOAD))
-        return max(map(int, loads), default=None)
-
     def read(self, layer: str, table: str, after_load: int | None = None) -> DataFrame:
         """A table's rows, or only those appended after a given micro-batch."""
         path = self.path(layer, table)

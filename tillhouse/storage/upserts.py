@@ -64,30 +64,35 @@ class UpsertTable:
         changes: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         load: int | None = None,
-        reach: Column | None = None,
+        reach: Callable[[DataFrame], Column] | None = None,
     ) -> None:
         """Apply one load.
 
         Args:
-            changes: Rows with the table's columns. They are read twice.
+            changes: Rows with the table's columns.
             merge: Makes the new content of the touched partitions from their rows and the changes.
             load: The load's number, if merging it twice would do harm. The latest is skipped.
-            reach: Selects stored rows that may change although they lie in other partitions.
+            reach: Given the changes, selects stored rows in other partitions that they may affect.
         """
         latest = self._finish_staged_load()
         if load is not None and load == latest:
             return
-        touched = self._partitions_of(changes)
-        if reach is not None:
-            touched |= self._partitions_of(self._spark.read.parquet(self._path).where(reach))
-        if not touched:
-            return
-        merged = merge(self._read_partitions(touched), changes)
-        replace_partitioned(self._arranged(merged), self._staging, PARTITION)
-        note = {"load": load, "partitions": sorted(touched)}
-        files.create_text(self._spark, self._staging, STAGED, json.dumps(note))
+        changes.persist()
+        try:
+            touched = self._partitions_of(changes)
+            if reach:
+                touched |= self._partitions_of(self.read().where(reach(changes)))
+            if touched:
+                self._stage(merge(self._read_partitions(touched), changes), touched, load)
+        finally:
+            changes.unpersist()
         self._finish_staged_load()
 
+    def _stage(self, rows: DataFrame, partitions: set[int], load: int | None) -> None:
+        replace_partitioned(self._arranged(rows), self._staging, PARTITION)
+        note = {"load": load, "partitions": sorted(partitions)}
+        files.create_text(self._spark, self._staging, STAGED, json.dumps(note))
+
     def _partitions_of(self, rows: DataFrame) -> set[int]:
         return {number for (number,) in rows.select(self._partition).distinct().collect()}
 

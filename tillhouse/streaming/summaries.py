@@ -45,13 +45,8 @@ class RunningSummary:
             changes = self.combine(self.lift(seen.admit(number_lines(batch), load)))
             if load <= 0:
                 stored.create(changes)
-                return
-            changes.persist()
-            try:
-                reach = self.reach(changes) if self.reach else None
-                stored.upsert(changes, self._merge, load, reach)
-            finally:
-                changes.unpersist()
+            else:
+                stored.upsert(changes, self._merge, load, self.reach)
 
         run_available(events, lake.checkpoint_path(self.table), absorb)
 

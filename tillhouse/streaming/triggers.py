@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import literal_frame
 from tillhouse.storage import files
@@ -14,6 +14,12 @@ NO_DATA_YET = -1
 _CALLBACK_SETUP = Lock()
 
 
+def last_finished_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the last batch that a stream has handled, or ``NO_DATA_YET``."""
+    names = files.children(spark, f"{checkpoint}/commits")
+    return max((int(name) for name in names if name.isdigit()), default=NO_DATA_YET)
+
+
 def run_available(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
@@ -29,5 +35,5 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
-    if not files.children(stream.sparkSession, f"{checkpoint}/commits"):
+    if last_finished_batch(stream.sparkSession, checkpoint) == NO_DATA_YET:
         handle(literal_frame(stream.sparkSession, [], stream.schema), NO_DATA_YET)
