@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import os
 import shutil
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -310,6 +311,8 @@ class Sources:
     def __init__(self, folder: Path) -> None:
         self.folder = str(folder)
         self._file_numbers = count()
+        # Streams take files by modification time, so no two may share one.
+        self._clock = count(NOON.timestamp())
         self._line_ids = count(10**9)
         for table in _TABLES:
             (folder / f"{table}.parquet").mkdir(parents=True)
@@ -322,7 +325,9 @@ class Sources:
 
     def append(self, table: str, rows: Sequence[Mapping[str, object]]) -> None:
         """Add whole rows to a table."""
-        pq.write_table(pa.Table.from_pylist(rows, _schema(table)), self._next_file(table))
+        path = self._next_file(table)
+        pq.write_table(pa.Table.from_pylist(rows, _schema(table)), path)
+        os.utime(path, (next(self._clock),) * 2)
 
     def add(self, table: str, *changes: Mapping[str, object]) -> None:
         """Add the table's typical row once for each set of changes."""

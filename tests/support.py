@@ -39,7 +39,9 @@ def plan_of(rows: DataFrame) -> str:
     return output.getvalue()
 
 
-def fail_once(owner: object, name: str, call: int = 1, after: bool = False) -> AbstractContextManager:
+def fail_once(
+    owner: object, name: str, call: int = 1, after: bool = False
+) -> AbstractContextManager:
     """Make one call of a function raise ``InterruptedError``, before or ``after`` its work."""
     original, calls = getattr(owner, name), count(1)
 
@@ -70,7 +72,10 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert left.num_rows == right.num_rows, f"{left.num_rows} rows instead of {right.num_rows}"
     # Doubles go last, so that their noise doesn't decide the order of the rows.
     names = sorted(left.column_names, key=lambda name: _types(left)[name] == "double")
-    for found, wanted in zip(_rows(left, names), _rows(right, names), strict=True):
+    left, right = _ordered(left, names), _ordered(right, names)
+    if left.columns == right.columns:
+        return
+    for found, wanted in zip(_tuples(left), _tuples(right), strict=True):
         if found != wanted:
             differences = {
                 name: pair
@@ -90,10 +95,13 @@ def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).split("<")[0].split("[")[0] for field in table.schema}
 
 
-def _rows(table: pa.Table, names: list[str]) -> Iterable[tuple]:
+def _ordered(table: pa.Table, names: list[str]) -> pa.Table:
     sortable = [name for name in names if not pa.types.is_list(table[name].type)]
-    ordered = table.sort_by([(name, "ascending") for name in sortable])
-    return zip(*(ordered[name].to_pylist() for name in names), strict=True)
+    return table.select(names).sort_by([(name, "ascending") for name in sortable])
+
+
+def _tuples(table: pa.Table) -> Iterable[tuple]:
+    return zip(*(column.to_pylist() for column in table.columns), strict=True)
 
 
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:

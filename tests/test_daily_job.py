@@ -41,6 +41,15 @@ def test_a_refresh_builds_a_lakehouse_that_sql_and_reports_can_use(
         assert_same_rows(registered, database.sql(statement("fact_sales")))
 
 
+def test_layers_can_be_built_one_by_one(lake, sources, configure, tmp_path):
+    sources.add("stores", {}, {})
+    target = ["--lake", str(tmp_path / "lake"), "--only"]
+    assert cli.main(["bronze", "--source", sources.folder, *target, "stores"]) == 0
+    assert cli.main(["silver", *target, "stores"]) == 0
+    assert cli.main(["gold", *target, "dim_stores"]) == 0
+    assert values(lake.read("gold", "dim_stores"), "store_id", "region_zone") == [("1", "Central")]
+
+
 def test_a_failed_stage_stops_the_later_ones(lake, empty_folder):
     with patch.object(daily, "SOURCES", ["stores"]):
         with patch.object(daily, "clean", side_effect=InterruptedError):

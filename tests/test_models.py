@@ -101,7 +101,8 @@ def test_clusters_do_not_depend_on_row_order(spark, odd_folder):
 def test_few_distinct_customers_fill_as_many_clusters_as_they_can(spark, points):
     kinds = [0] * 200 + list(range(points))
     rows = [(str(number), 7, 1 + kind, 10.0**kind) for number, kind in enumerate(kinds)]
-    found = set(values(with_clusters(literal_frame(spark, rows, BUYER_SCHEMA)), "log_orders", "cluster"))
+    clustered = with_clusters(literal_frame(spark, rows, BUYER_SCHEMA))
+    found = set(values(clustered, "log_orders", "cluster"))
     assert len(found) == points
     assert len({cluster for _, cluster in found}) == min(points, 5)
 
@@ -120,7 +121,9 @@ def test_churn_measures_come_from_before_the_cutoff(spark, odd_folder):
             count(*) FILTER (past) AS total_orders,
             coalesce(sum(final_amount::DECIMAL) FILTER (past), 0)::DOUBLE AS total_spend,
             (count(*) FILTER (NOT past AND year(day) = 2024) = 0)::INTEGER AS churned
-        FROM (SELECT *, order_date::DATE AS day, day < '2024-07-01' AS past FROM silver_sales_orders)
+        FROM (
+            SELECT *, order_date::DATE AS day, day < '2024-07-01' AS past FROM silver_sales_orders
+        )
         SEMI JOIN silver_customers USING (customer_id)
         GROUP BY customer_id
         HAVING total_orders > 0
@@ -143,8 +146,8 @@ def test_churn_tells_lapsed_customers_from_steady_ones(spark):
     active = {f"steady {n}": months[n % 6 :] for n in range(30)}
     active |= {f"lapsed {n}": months[: 1 + n % 9] for n in range(30)}
     rows = [(customer, when, 100.0) for customer, times in active.items() for when in times]
-    rows += [("steady 0", None, 1.0), ("steady 1", months[5], None), ("lapsed 0", months[0], -500.0)]
-    orders = literal_frame(spark, rows, ORDER_SCHEMA)
+    odd = [("steady 0", None, 1.0), ("steady 1", months[5], None), ("lapsed 0", months[0], -500.0)]
+    orders = literal_frame(spark, rows + odd, ORDER_SCHEMA)
     chances = predict_churn(orders.select("customer_id"), orders, date(2025, 1, 1))
     found = values(chances, "customer_id", "churned", "churn_probability")
     assert len(found) == 60
@@ -156,7 +159,8 @@ def test_later_orders_change_no_churn_probability(spark, odd_folder):
     customers, orders = tables.silver("customers", "customer_id"), customer_orders(tables)
     history = orders.where(F.col("order_date") < midnight(date(2024, 7, 1)))
     seeing_all, seeing_history = (
-        predict_churn(customers, seen, date(2025, 1, 1)).drop("churned") for seen in (orders, history)
+        predict_churn(customers, seen, date(2025, 1, 1)).drop("churned")
+        for seen in (orders, history)
     )
     assert_same_rows(seeing_all, seeing_history)
 

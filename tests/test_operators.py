@@ -69,10 +69,13 @@ def _keyed(spark, counts, row_id):
     return literal_frame(spark, list(enumerate(keys)), f"{row_id} int, key string")
 
 
-@pytest.mark.parametrize(("split_left", "split_right"), [(True, False), (False, True), (True, True)])
+@pytest.mark.parametrize(
+    ("split_left", "split_right"), [(True, False), (False, True), (True, True)]
+)
 def test_splitting_hot_keys_changes_no_row(spark, nothing_is_small, split_left, split_right):
-    left = _keyed(spark, {"both": 50, "left": 70, "right": 2, "alone": 45, "cold": 1, None: 60}, "l")
-    right = _keyed(spark, {"both": 65, "left": 2, "right": 21, "stray": 30, None: 50}, "r")
+    left_counts = {"both": 50, "left": 70, "right": 2, "alone": 45, "cold": 1, None: 60}
+    right_counts = {"both": 65, "left": 2, "right": 21, "stray": 30, None: 50}
+    left, right = _keyed(spark, left_counts, "l"), _keyed(spark, right_counts, "r")
     joined = left_join(
         left,
         right,
@@ -111,12 +114,13 @@ def _spans_one_by_one(events):
 def test_spans_are_the_same_whole_or_in_instalments(spark):
     draw = random.Random(2).randrange
     events = [
-        (draw(3), NOON + timedelta(minutes=15 * draw(200), microseconds=draw(2))) for _ in range(300)
+        (draw(3), NOON + timedelta(minutes=15 * draw(200), microseconds=draw(2)))
+        for _ in range(300)
     ]
 
     def as_spans(some):
-        rows = [(owner, time, time, 1) for owner, time in some]
-        return literal_frame(spark, rows, "id int, started_at timestamp, ended_at timestamp, n long")
+        schema = "id int, started_at timestamp, ended_at timestamp, n bigint"
+        return literal_frame(spark, [(owner, time, time, 1) for owner, time in some], schema)
 
     def merged(spans):
         return merge_spans(spans, "id", GAP, ["n"])

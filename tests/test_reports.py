@@ -69,8 +69,8 @@ def test_a_quote_is_carried_forward_but_never_back(spark, sources):
 
 def test_every_outcome_of_reconciliation(spark, sources):
     sources.add("sales_orders", *({"order_id": number} for number in range(1, 6)))
-    paid = [1, 1, 2, 3, 4]
-    sources.add("payment_transactions", *({"payment_id": n, "order_id": o} for n, o in enumerate(paid)))
+    for number, order in enumerate([1, 1, 2, 3, 4]):
+        sources.add("payment_transactions", {"payment_id": number, "order_id": order})
     for number, (order, amount) in enumerate([(1, 115.02), (2, 115.03), (3, 1), (3, 2), (5, 115)]):
         line = {"gateway_transaction_id": number, "merchant_order_id": order, "amount": amount}
         sources.deliver("payment_settlements", line)

@@ -194,10 +194,8 @@ def test_quarantine_holds_whole_rows_with_the_rules_they_break(spark, lake, sour
 
 def test_faults_that_show_only_in_a_group_mark_all_its_records(spark, sources):
     scans = [("1", 1), ("1", 2), ("1", None), (None, 1), (None, 2), ("2", 1), ("2", None)]
-    sources.deliver(
-        "shipping_manifests",
-        *({"scan_id": n, "order_id": order, "weight_kg": kg} for n, (order, kg) in enumerate(scans)),
-    )
+    lines = ({"scan_id": n, "order_id": key, "weight_kg": kg} for n, (key, kg) in enumerate(scans))
+    sources.deliver("shipping_manifests", *lines)
     sources.add("clickstream", *({"event_id": name, "event_type": "search"} for name in "ab"))
     sources.deliver("push_notifications", {}, {"notification_id": "N-2", "customer_id": None})
     faults = feed_faults_supply(spark, sources.folder)

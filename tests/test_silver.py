@@ -35,7 +35,8 @@ def test_an_older_valid_version_never_stands_in_for_a_newer_invalid_one(lake, so
     )
     ingest(lake, sources.folder, ["customers"])
     clean(lake, ["customers"])
-    bronze, silver = lake.read("bronze", "bronze_customers"), lake.read("silver", "silver_customers")
+    bronze = lake.read("bronze", "bronze_customers")
+    silver = lake.read("silver", "silver_customers")
     assert values(silver, "customer_id", "email") == [("2", "a@b.co")]
     assert bronze.count() == 5
     assert bronze.columns[-2:] == ["_source_system", "_bronze_timestamp"]

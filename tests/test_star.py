@@ -47,7 +47,8 @@ def _add_two_orders(sources):
     sources.add("products", {})
     orphan = {"order_id": 2, "product_id": 9, "order_status": "Refunded", "order_date": None}
     sources.add("sales_orders", {"order_status": "returned"}, orphan)
-    sources.add("payment_transactions", {"payment_id": 9}, {"payment_id": 10, "payment_method": "x"})
+    by_voucher = {"payment_id": 10, "payment_method": "voucher"}
+    sources.add("payment_transactions", {"payment_id": 9}, by_voucher)
     sources.add("shipping_details", *({"shipping_id": number} for number in range(3)))
 
 

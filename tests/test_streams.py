@@ -87,6 +87,16 @@ def test_a_resend_passes_only_once_its_key_is_forgotten(lake, sources):
     assert passed == [("a", 0), ("a", 160), ("b", 150), ("straggler", 5)]
 
 
+def test_the_first_delivery_passes_when_one_run_takes_several_batches(lake, sources):
+    feed, keys = "payment_settlements", [str(number) for number in range(20)]
+    for minutes in (1, 2):
+        lines = [{"gateway_transaction_id": key, "amount": minutes} for key in keys * minutes]
+        sources.deliver(feed, *lines, at=NOON + timedelta(minutes=minutes))
+    landing = LandingArchive(lake.spark, sources.folder, max_files_per_trigger=1)
+    suppress_resends(lake, landing.read(feed, streaming=True))
+    assert values(lake.read("mart", PASSED), "amount") == [1] * len(keys)
+
+
 def _counts(spark, *keys):
     return literal_frame(spark, [(key, 1) for key in keys], "key int, n bigint")
 

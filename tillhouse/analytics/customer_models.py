@@ -167,9 +167,7 @@ def predict_churn(customers: DataFrame, orders: DataFrame, today: date) -> DataF
     """
     cutoff = _months_before(today, CHURN_MONTHS)
     standings = materialize(
-        orders.select(
-            "customer_id", utc_date("order_date").alias("day"), exact("final_amount").alias("amount")
-        )
+        orders.withColumns({"day": utc_date("order_date"), "amount": exact("final_amount")})
         .groupBy("customer_id")
         .agg(
             _standing(_months_before(cutoff, CHURN_MONTHS), cutoff).alias("training"),

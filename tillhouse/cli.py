@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 import tillhouse
 from tillhouse.monitoring.run import run_health_checks
-from tillhouse.plans.daily import refresh
+from tillhouse.plans.bronze import ingest
+from tillhouse.plans.daily import SOURCES, refresh
+from tillhouse.plans.gold import build_star
 from tillhouse.plans.incremental import catch_up
 from tillhouse.plans.mart import build_mart
 from tillhouse.plans.order_merge import merge_orders
+from tillhouse.plans.silver import clean
+from tillhouse.plans.star import GOLD_TABLES
 from tillhouse.plans.tables import StoredTables
 from tillhouse.session import start_session
 from tillhouse.settings import PREFIX
@@ -64,6 +68,21 @@ def _refresh(arguments: argparse.Namespace) -> int:
     return _conclude(verdict)
 
 
+def _bronze(arguments: argparse.Namespace) -> None:
+    """Ingest sources into their bronze tables."""
+    ingest(_lakehouse(arguments), arguments.source, arguments.only)
+
+
+def _silver(arguments: argparse.Namespace) -> None:
+    """Clean bronze tables into their silver tables."""
+    clean(_lakehouse(arguments), arguments.only)
+
+
+def _gold(arguments: argparse.Namespace) -> None:
+    """Rebuild dimensions and facts from the silver tables."""
+    build_star(_lakehouse(arguments), arguments.only)
+
+
 def _monitor(arguments: argparse.Namespace) -> int:
     """Check a lakehouse's health; a FAIL verdict ends with status 1."""
     return _conclude(run_health_checks(_lakehouse(arguments)))
@@ -71,7 +90,7 @@ def _monitor(arguments: argparse.Namespace) -> int:
 
 def _catch_up(arguments: argparse.Namespace) -> None:
     """Add newly delivered files to the bronze and silver tables of the feeds."""
-    catch_up(_lakehouse(arguments), arguments.source, list(FEEDS)).orderBy("feed").show()
+    catch_up(_lakehouse(arguments), arguments.source, arguments.only).orderBy("feed").show()
 
 
 def _mart(arguments: argparse.Namespace) -> None:
@@ -105,6 +124,14 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _choice_of(names: Sequence[str]) -> argparse.ArgumentParser:
+    choice = argparse.ArgumentParser(add_help=False)
+    choice.add_argument(
+        "--only", nargs="+", choices=names, default=names, metavar="NAME", help="any of %(choices)s"
+    )
+    return choice
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--as-of", help="ISO time that counts as now (default: the clock)")
@@ -125,7 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("refresh", _refresh, session, source, lake)
     daily.add_argument("--incremental", action="store_true", help="keep the streams' progress")
     daily.add_argument("--register", action="store_true", help="add the tables to the catalog")
-    command("catch-up", _catch_up, session, source, lake)
+    command("bronze", _bronze, session, source, lake, _choice_of(SOURCES))
+    command("silver", _silver, session, lake, _choice_of(SOURCES))
+    command("gold", _gold, session, lake, _choice_of(GOLD_TABLES))
+    command("catch-up", _catch_up, session, source, lake, _choice_of(tuple(FEEDS)))
     command("monitor", _monitor, session, lake)
     command("mart", _mart, session, lake)
     merge = command("merge-orders", _merge_orders, session, lake)

@@ -129,7 +129,8 @@ def check_filter_rates(profile: DataFrame) -> DataFrame:
     )
     lost = F.col("bronze_rows") - F.col("silver_rows")
     percent = F.try_divide(lost * 100, "bronze_rows")
-    by_design = (F.col("source") == "competitor_pricing") & (percent > FILTERED_SCRAPES_EXPECTED_PCT)
+    is_scraped = F.col("source") == "competitor_pricing"
+    by_design = is_scraped & (percent > FILTERED_SCRAPES_EXPECTED_PCT)
     status = first_match(
         [
             (percent.isNull(), "ALERT - No data"),

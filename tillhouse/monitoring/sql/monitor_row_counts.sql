@@ -8,7 +8,8 @@ WITH counted(table_name, expected_min, row_count) AS (
     UNION ALL SELECT 'bronze_sales_orders', 1000000, count(*) FROM sales_orders
     UNION ALL SELECT 'silver_sales_orders', 1000000, count(*) FROM silver_sales_orders
     UNION ALL SELECT 'bronze_payment_transactions', 1000000, count(*) FROM payment_transactions
-    UNION ALL SELECT 'silver_payment_transactions', 1000000, count(*) FROM silver_payment_transactions
+    UNION ALL SELECT 'silver_payment_transactions', 1000000, count(*)
+        FROM silver_payment_transactions
     UNION ALL SELECT 'bronze_shipping_details', 1000000, count(*) FROM shipping_details
     UNION ALL SELECT 'silver_shipping_details', 1000000, count(*) FROM silver_shipping_details
     UNION ALL SELECT 'bronze_inventory_movements', 400000, count(*) FROM inventory_movements

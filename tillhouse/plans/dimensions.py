@@ -74,7 +74,12 @@ def customers(silver: DataFrame) -> DataFrame:
     """Customers with their sales zone. Any other region, or none, counts as Northern."""
     return silver.select(
         surrogate_key("customer_id").alias("customer_key"),
-        *"customer_id customer_name email phone city region".split(),
+        "customer_id",
+        "customer_name",
+        "email",
+        "phone",
+        "city",
+        "region",
         label_of("region", CUSTOMER_ZONES, "Northern").alias("region_zone"),
         F.col("created_at").alias("customer_since"),
         F.col("updated_at").alias("last_updated"),
@@ -88,12 +93,19 @@ def products(silver: DataFrame) -> DataFrame:
     shortages = [(stock <= 0, "Out of Stock"), (stock <= F.col("reorder_level"), "Low Stock")]
     return silver.select(
         surrogate_key("product_id").alias("product_key"),
-        *"product_id product_name category subcategory brand product_status".split(),
+        "product_id",
+        "product_name",
+        "category",
+        "subcategory",
+        "brand",
+        "product_status",
         "unit_price",
         "cost_price",
         rounded_percent(exact(price) - exact("cost_price"), price).alias("margin_pct"),
         first_match(tiers, "Luxury").alias("price_tier"),
-        *"current_stock reserved_stock reorder_level".split(),
+        "current_stock",
+        "reserved_stock",
+        "reorder_level",
         first_match(shortages, "In Stock").alias("stock_status"),
         F.col("created_at").alias("listed_at"),
         F.col("updated_at").alias("last_updated"),
@@ -104,7 +116,11 @@ def stores(silver: DataFrame) -> DataFrame:
     """Stores with their sales zone, which is "Other" outside the three main ones."""
     return silver.select(
         surrogate_key("store_id").alias("store_key"),
-        *"store_id store_name city region store_type".split(),
+        "store_id",
+        "store_name",
+        "city",
+        "region",
+        "store_type",
         label_of("region", STORE_ZONES, "Other").alias("region_zone"),
         F.col("created_at").alias("opened_at"),
         F.col("updated_at").alias("last_updated"),

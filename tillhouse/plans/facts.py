@@ -60,12 +60,22 @@ def sales(
     lines = order_lines(
         _with_customer_key(orders, dimensions),
         payments.select(
-            *"payment_id order_id payment_method payment_status settlement_status".split(),
+            "payment_id",
+            "order_id",
+            "payment_method",
+            "payment_status",
+            "settlement_status",
             "gateway_fee",
         ),
         shipments.select(
-            *"shipping_id order_id carrier shipping_status shipping_cost".split(),
-            *"shipped_date actual_delivery delivery_days".split(),
+            "shipping_id",
+            "order_id",
+            "carrier",
+            "shipping_status",
+            "shipping_cost",
+            "shipped_date",
+            "actual_delivery",
+            "delivery_days",
         ),
     )
     line_id = F.struct("order_id", "payment_id", "shipping_id")
@@ -140,6 +150,11 @@ def competitor_pricing(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
     ).select(COMPETITOR_PRICING_COLUMNS)
 
 
+def by_date(fact: DataFrame) -> DataFrame:
+    """Order each file of a fact by date, so that a dashboard on one period skips the rest."""
+    return fact.sortWithinPartitions("date_key")
+
+
 def _with_date_key(rows: DataFrame, day: Column, dimensions: Dimensions, row_id: str) -> DataFrame:
     calendar = dimensions["dim_date"].select("full_date", "date_key")
     return lookup(rows.withColumn("full_date", day), calendar, "full_date", row_id)

@@ -13,7 +13,7 @@ from tillhouse.functions.money import exact, sum_or_zero
 from tillhouse.operators.frames import literal_frame, without_metadata
 from tillhouse.operators.joins import lookup
 from tillhouse.parallel import for_each
-from tillhouse.plans.facts import Dimensions, order_totals
+from tillhouse.plans.facts import Dimensions, by_date, order_totals
 from tillhouse.plans.star import DIMENSIONS, Dimension
 from tillhouse.plans.tables import Tables, open_tables
 from tillhouse.storage.lakehouse import Lakehouse
@@ -71,7 +71,8 @@ def order_fact(tables: Tables, dimensions: Dimensions) -> DataFrame:
 
 def build_mart(lake: Lakehouse, tables: Tables) -> None:
     """Replace the mart's dimensions and its ``fact_orders``."""
-    lake.replace("mart", "fact_orders", order_fact(tables, build_dimensions(lake, tables)))
+    dimensions = build_dimensions(lake, tables)
+    lake.replace("mart", "fact_orders", by_date(order_fact(tables, dimensions)))
 
 
 def roll_up_sales(fact: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -49,9 +49,9 @@ def scan_faults(tables: Tables) -> DataFrame:
     """Faults of carrier scans, including orders whose scans disagree on the weight."""
     feed = "shipping_manifests"
     counters = _counters(tables, feed)
-    conflict = (F.min("weight_kg") != F.max("weight_kg")).alias("weight_conflict")
+    differ = F.min("weight_kg") != F.max("weight_kg")
+    conflict = (F.isnotnull("order_id") & differ).alias("weight_conflict")
     orders = tables.silver(feed).groupBy("order_id").agg(*counters.values(), conflict)
-    orders = orders.withColumn("weight_conflict", F.expr("weight_conflict AND order_id IS NOT NULL"))
     return _report_groups(orders, feed, list(counters), "weight_conflict")
 
 

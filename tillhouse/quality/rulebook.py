@@ -5,24 +5,50 @@ from tillhouse.functions.text import matches_sql
 from tillhouse.operators.rules import Rule
 from tillhouse.sources.schemas import FEEDS, SNAPSHOTS
 
+# What counts as an email address.
 EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 
 # The codes that the source systems are known to send, lower-cased.
 ORDER_STATUSES = (
-    "delivered confirmed cancelled returned pending ship_pending processing shipped refunded"
-).split()
-PAYMENT_STATUSES = "paid refunded failed processing pending completed".split()
+    "delivered",
+    "confirmed",
+    "cancelled",
+    "returned",
+    "pending",
+    "ship_pending",
+    "processing",
+    "shipped",
+    "refunded",
+)
+PAYMENT_STATUSES = ("paid", "refunded", "failed", "processing", "pending", "completed")
 SHIPPING_STATUSES = (
-    "delivered out_for_delivery pending in_transit cancelled returned shipped unknown"
-).split()
-MOVEMENT_TYPES = "stock_out stock_in return transfer sale restock adjustment".split()
-INVOICE_STATUSES = "paid pending overdue partially_paid".split()
-RETURN_STATUSES = "refunded completed approved requested rejected".split()
-SCAN_EVENTS = "picked_up in_transit out_for_delivery delivered failed_attempt returned".split()
-FUNNEL_STEPS = "page_view product_view add_to_cart checkout_start checkout_complete".split()
-SENTIMENTS = "positive negative neutral".split()
-LANGUAGES = "ar en".split()
-SEGMENTS = [
+    "delivered",
+    "out_for_delivery",
+    "pending",
+    "in_transit",
+    "cancelled",
+    "returned",
+    "shipped",
+    "unknown",
+)
+MOVEMENT_TYPES = ("stock_out", "stock_in", "return", "transfer", "sale", "restock", "adjustment")
+INVOICE_STATUSES = ("paid", "pending", "overdue", "partially_paid")
+RETURN_STATUSES = ("refunded", "completed", "approved", "requested", "rejected")
+SCAN_EVENTS = (
+    "picked_up",
+    "in_transit",
+    "out_for_delivery",
+    "delivered",
+    "failed_attempt",
+    "returned",
+)
+FUNNEL_STEPS = ("page_view", "product_view", "add_to_cart", "checkout_start", "checkout_complete")
+STOREFRONT_EVENTS = (*FUNNEL_STEPS, "search")
+SENTIMENTS = ("positive", "negative", "neutral")
+LANGUAGES = ("ar", "en")
+
+# The marketing segments that a segmentation export may name.
+SEGMENTS = (
     "Champions",
     "Loyal",
     "New",
@@ -33,7 +59,7 @@ SEGMENTS = [
     "Cant Lose",
     "At Risk",
     "Hibernating",
-]
+)
 
 # What gives automated traffic away.
 BOT_REFERRER = "bot/crawler"
@@ -44,46 +70,23 @@ AMOUNT_TOLERANCE = 0.02
 NET_AMOUNT_ADDS_UP = f"abs(net_amount - (amount - gateway_fee)) <= {AMOUNT_TOLERANCE}"
 
 
-def _present(**columns: str) -> list[Rule]:
-    """One rule per ``rule name=column``: the column has a value."""
-    return [Rule(name, f"{column} IS NOT NULL") for name, column in columns.items()]
-
-
-def _positive(**columns: str) -> list[Rule]:
-    return [Rule(name, f"{column} > 0") for name, column in columns.items()]
-
-
-def _not_negative(**columns: str) -> list[Rule]:
-    return [Rule(name, f"{column} >= 0") for name, column in columns.items()]
-
+def _fault(name: str, symptom: str) -> Rule:
+    """A rule named after a known fault. It fails only where the symptom is certain."""
+    return Rule(name, f"({symptom}) IS NOT TRUE")
 
-def _required(column: str, name: str = "pk_not_null") -> Rule:
-    return Rule(name, f"{column} IS NOT NULL", "drop")
 
-
-def _if_given(name: str, column: str, test: str) -> Rule:
-    return Rule(name, f"{column} IS NULL OR {column} {test}")
-
-
-def _among(column: str, codes: list[str]) -> str:
-    return f"{column} IN ({', '.join(map(repr, codes))})"
-
-
-def _off(amount: str, expected: str) -> str:
+def _is_off(amount: str, expected: str) -> str:
     return f"abs({exact_sql(amount)} - ({expected})) > {AMOUNT_TOLERANCE}"
 
 
-def _faults(**symptoms: str) -> list[Rule]:
-    """One rule per known fault, named after it. It fails only where the symptom is certain."""
-    return [Rule(name, f"({symptom}) IS NOT TRUE") for name, symptom in symptoms.items()]
-
-
+# Our own payment records and the gateways' reports are held to the same standard.
 _PAYOUT_RULES = [
-    *_positive(amount_positive="amount", net_positive="net_amount"),
-    *_not_negative(fee_valid="gateway_fee"),
-    *_present(method_not_null="payment_method"),
+    Rule("amount_positive", "amount > 0"),
+    Rule("fee_valid", "gateway_fee >= 0"),
+    Rule("net_positive", "net_amount > 0"),
     Rule("net_calc_valid", NET_AMOUNT_ADDS_UP),
-    _if_given("settlement_logic", "settlement_date", ">= transaction_date"),
+    Rule("settlement_logic", "settlement_date IS NULL OR settlement_date >= transaction_date"),
+    Rule("method_not_null", "payment_method IS NOT NULL"),
 ]
 
 BRONZE_RULES = {
@@ -93,161 +96,165 @@ BRONZE_RULES = {
 
 SILVER_RULES = {
     "customers": [
-        _required("customer_id"),
+        Rule("pk_not_null", "customer_id IS NOT NULL", "drop"),
         Rule("email_valid", matches_sql("email", EMAIL_PATTERN), "drop"),
         Rule("phone_valid", "length(phone) >= 7"),
-        *_present(name_not_null="customer_name", city_not_null="city", region_not_null="region"),
-        _if_given("created_not_future", "created_at", "<= :now"),
+        Rule("name_not_null", "customer_name IS NOT NULL"),
+        Rule("city_not_null", "city IS NOT NULL"),
+        Rule("region_not_null", "region IS NOT NULL"),
+        Rule("created_not_future", "created_at IS NULL OR created_at <= :now"),
     ],
     "products": [
-        _required("product_id"),
-        *_present(
-            name_not_null="product_name", category_not_null="category", brand_not_null="brand"
-        ),
-        *_positive(price_positive="unit_price", cost_positive="cost_price"),
-        *_not_negative(stock_valid="current_stock"),
+        Rule("pk_not_null", "product_id IS NOT NULL", "drop"),
+        Rule("name_not_null", "product_name IS NOT NULL"),
+        Rule("price_positive", "unit_price > 0"),
+        Rule("cost_positive", "cost_price > 0"),
         Rule("price_gte_cost", "unit_price >= cost_price"),
+        Rule("stock_valid", "current_stock >= 0"),
+        Rule("category_not_null", "category IS NOT NULL"),
+        Rule("brand_not_null", "brand IS NOT NULL"),
     ],
     "stores": [
-        _required("store_id"),
-        *_present(name_not_null="store_name", type_not_null="store_type"),
-        *_present(city_not_null="city", region_not_null="region"),
+        Rule("pk_not_null", "store_id IS NOT NULL", "drop"),
+        Rule("name_not_null", "store_name IS NOT NULL"),
+        Rule("city_not_null", "city IS NOT NULL"),
+        Rule("region_not_null", "region IS NOT NULL"),
+        Rule("type_not_null", "store_type IS NOT NULL"),
     ],
     "sales_orders": [
-        _required("order_id"),
-        *_present(customer_fk="customer_id", store_fk="store_id", product_fk="product_id"),
-        *_present(date_not_null="order_date"),
+        Rule("pk_not_null", "order_id IS NOT NULL", "drop"),
+        Rule("customer_fk", "customer_id IS NOT NULL"),
+        Rule("store_fk", "store_id IS NOT NULL"),
+        Rule("product_fk", "product_id IS NOT NULL"),
+        Rule("date_not_null", "order_date IS NOT NULL"),
         Rule("date_not_future", "order_date <= :now"),
         Rule("date_not_too_old", "order_date >= TIMESTAMP '2020-01-01T00:00:00Z'"),
-        *_positive(
-            quantity_positive="quantity", price_positive="unit_price", total_positive="total_amount"
-        ),
-        *_not_negative(discount_valid="discount_amount"),
-        Rule("status_valid", _among("order_status", ORDER_STATUSES)),
+        Rule("quantity_positive", "quantity > 0"),
+        Rule("price_positive", "unit_price > 0"),
+        Rule("total_positive", "total_amount > 0"),
+        Rule("discount_valid", "discount_amount >= 0"),
+        Rule("status_valid", f"order_status IN {ORDER_STATUSES}"),
         Rule(
             "total_calc_valid",
             "abs(total_amount - (quantity * unit_price - discount_amount)) <= total_amount * 0.05",
         ),
     ],
     "payment_transactions": [
-        _required("payment_id"),
-        *_present(order_fk="order_id"),
+        Rule("pk_not_null", "payment_id IS NOT NULL", "drop"),
+        Rule("order_fk", "order_id IS NOT NULL"),
+        Rule("status_valid", f"payment_status IN {PAYMENT_STATUSES}"),
         *_PAYOUT_RULES,
-        Rule("status_valid", _among("payment_status", PAYMENT_STATUSES)),
         Rule("txn_date_valid", "transaction_date <= :now"),
     ],
     "shipping_details": [
-        _required("shipping_id"),
-        *_present(order_fk="order_id"),
-        *_not_negative(cost_valid="shipping_cost"),
-        Rule("status_valid", _among("shipping_status", SHIPPING_STATUSES)),
-        _if_given("shipped_not_future", "shipped_date", "<= :now"),
+        Rule("pk_not_null", "shipping_id IS NOT NULL", "drop"),
+        Rule("order_fk", "order_id IS NOT NULL"),
+        Rule("cost_valid", "shipping_cost >= 0"),
+        Rule("status_valid", f"shipping_status IN {SHIPPING_STATUSES}"),
+        Rule("shipped_not_future", "shipped_date IS NULL OR shipped_date <= :now"),
         Rule("delivery_after_ship", "(actual_delivery >= shipped_date) IS NOT FALSE"),
     ],
     "inventory_movements": [
-        _required("movement_id"),
-        *_present(product_fk="product_id"),
+        Rule("pk_not_null", "movement_id IS NOT NULL", "drop"),
+        Rule("product_fk", "product_id IS NOT NULL"),
         Rule("quantity_not_zero", "quantity != 0"),
-        Rule("type_valid", _among("movement_type", MOVEMENT_TYPES)),
+        Rule("type_valid", f"movement_type IN {MOVEMENT_TYPES}"),
         Rule("date_valid", "movement_date <= :now"),
     ],
     "product_reviews": [
-        _required("review_id"),
-        *_present(product_fk="product_id", customer_fk="customer_id", order_fk="order_id"),
+        Rule("pk_not_null", "review_id IS NOT NULL", "drop"),
+        Rule("product_fk", "product_id IS NOT NULL"),
+        Rule("customer_fk", "customer_id IS NOT NULL"),
+        Rule("order_fk", "order_id IS NOT NULL"),
         Rule("rating_valid", "rating BETWEEN 1 AND 5"),
         Rule("date_valid", "review_date <= :now"),
     ],
     "ad_spend": [
-        _required("date", "date_not_null"),
+        Rule("date_not_null", "date IS NOT NULL", "drop"),
         Rule("spend_positive", "spend_sar > 0", "drop"),
         Rule("date_not_future", "date <= :today"),
-        *_not_negative(
-            impressions_valid="impressions", clicks_valid="clicks", conversions_valid="conversions"
-        ),
-        _if_given("clicks_lte_impressions", "impressions", ">= clicks"),
-        *_present(platform_not_null="platform", campaign_not_null="campaign_name"),
+        Rule("impressions_valid", "impressions >= 0"),
+        Rule("clicks_valid", "clicks >= 0"),
+        Rule("conversions_valid", "conversions >= 0"),
+        Rule("clicks_lte_impressions", "impressions IS NULL OR clicks <= impressions"),
+        Rule("platform_not_null", "platform IS NOT NULL"),
+        Rule("campaign_not_null", "campaign_name IS NOT NULL"),
     ],
     "competitor_pricing": [
-        _required("scrape_id"),
-        *_positive(price_positive="current_price"),
-        *_present(competitor_not_null="competitor_name", product_not_null="product_name"),
+        Rule("pk_not_null", "scrape_id IS NOT NULL", "drop"),
+        Rule("price_positive", "current_price > 0"),
+        Rule("original_price_valid", "original_price IS NULL OR original_price > 0"),
+        Rule("discount_valid", "(discount_percentage BETWEEN 0 AND 100) IS NOT FALSE"),
+        Rule("competitor_not_null", "competitor_name IS NOT NULL"),
+        Rule("product_not_null", "product_name IS NOT NULL"),
         Rule("scrape_date_valid", "scrape_date <= :today"),
-        _if_given("original_price_valid", "original_price", "> 0"),
-        _if_given("discount_valid", "discount_percentage", "BETWEEN 0 AND 100"),
-        _if_given("rating_valid", "rating", "BETWEEN 0 AND 5"),
+        Rule("rating_valid", "(rating BETWEEN 0 AND 5) IS NOT FALSE"),
     ],
     "exchange_rates": [
-        _required("date", "date_not_null"),
+        Rule("date_not_null", "date IS NOT NULL", "drop"),
         Rule("date_not_future", "date <= :today"),
-        *_positive(rate_positive="exchange_rate"),
-        _if_given("inverse_valid", "inverse_rate", "> 0"),
-        *_present(base_not_null="base_currency", target_not_null="target_currency"),
+        Rule("rate_positive", "exchange_rate > 0"),
+        Rule("inverse_valid", "inverse_rate IS NULL OR inverse_rate > 0"),
+        Rule("base_not_null", "base_currency IS NOT NULL"),
+        Rule("target_not_null", "target_currency IS NOT NULL"),
     ],
     "payment_settlements": [
-        _required("gateway_transaction_id"),
+        Rule("pk_not_null", "gateway_transaction_id IS NOT NULL", "drop"),
         *_PAYOUT_RULES,
-        *_present(status_not_null="status", gateway_not_null="gateway"),
         Rule("txn_date_valid", "transaction_date <= :today"),
+        Rule("status_not_null", "status IS NOT NULL"),
+        Rule("gateway_not_null", "gateway IS NOT NULL"),
     ],
     "supplier_invoices": [
-        _required("invoice_number"),
-        *_faults(
-            missing_po="po_number IS NULL",
-            bad_email="endswith(contact_email, '.invalid') OR NOT "
-            + matches_sql("contact_email", EMAIL_PATTERN),
-            wrong_total=_off(
-                "total_amount", f"{exact_sql('line_total')} + {exact_sql('vat_amount')}"
-            ),
-            wrong_vat=_off("vat_amount", f"{VAT_RATE} * {exact_sql('line_total')}"),
-            due_before_invoice="due_date < invoice_date",
-            overpaid="amount_paid > total_amount",
-            unknown_status="NOT " + _among("status", INVOICE_STATUSES),
+        Rule("pk_not_null", "invoice_number IS NOT NULL", "drop"),
+        _fault("missing_po", "po_number IS NULL"),
+        _fault(
+            "bad_email",
+            f"contact_email LIKE '%.invalid' OR NOT {matches_sql('contact_email', EMAIL_PATTERN)}",
+        ),
+        _fault(
+            "wrong_total",
+            _is_off("total_amount", f"{exact_sql('line_total')} + {exact_sql('vat_amount')}"),
         ),
+        _fault("wrong_vat", _is_off("vat_amount", f"{VAT_RATE} * {exact_sql('line_total')}")),
+        _fault("due_before_invoice", "due_date < invoice_date"),
+        _fault("overpaid", "amount_paid > total_amount"),
+        _fault("unknown_status", f"status NOT IN {INVOICE_STATUSES}"),
     ],
     "return_requests": [
-        _required("return_request_id"),
-        *_faults(
-            missing_reason="return_reason IS NULL",
-            negative_refund="refund_amount < 0",
-            resolved_before_request="resolution_date < request_date",
-            unknown_status="NOT " + _among("status", RETURN_STATUSES),
-        ),
+        Rule("pk_not_null", "return_request_id IS NOT NULL", "drop"),
+        _fault("missing_reason", "return_reason IS NULL"),
+        _fault("negative_refund", "refund_amount < 0"),
+        _fault("resolved_before_request", "resolution_date < request_date"),
+        _fault("unknown_status", f"status NOT IN {RETURN_STATUSES}"),
     ],
     "shipping_manifests": [
-        _required("scan_id"),
-        *_faults(
-            missing_tracking="tracking_number IS NULL",
-            bad_weight="weight_kg <= 0 OR weight_kg > 15",
-            unknown_event="NOT " + _among("event_type", SCAN_EVENTS),
-        ),
+        Rule("pk_not_null", "scan_id IS NOT NULL", "drop"),
+        _fault("missing_tracking", "tracking_number IS NULL"),
+        _fault("bad_weight", "weight_kg <= 0 OR weight_kg > 15"),
+        _fault("unknown_event", f"event_type NOT IN {SCAN_EVENTS}"),
     ],
     "clickstream": [
-        _required("event_id"),
-        *_faults(
-            missing_session="session_id IS NULL",
-            missing_user_agent="user_agent IS NULL",
-            bot=f"lower(referrer) = '{BOT_REFERRER}'",
-            unknown_event="NOT " + _among("event_type", [*FUNNEL_STEPS, "search"]),
-            missing_product="product_id IS NULL AND " + _among("event_type", FUNNEL_STEPS[1:]),
-        ),
+        Rule("pk_not_null", "event_id IS NOT NULL", "drop"),
+        _fault("missing_session", "session_id IS NULL"),
+        _fault("missing_user_agent", "user_agent IS NULL"),
+        _fault("bot", f"lower(referrer) = '{BOT_REFERRER}'"),
+        _fault("unknown_event", f"event_type NOT IN {STOREFRONT_EVENTS}"),
+        _fault("missing_product", f"product_id IS NULL AND event_type IN {FUNNEL_STEPS[1:]}"),
     ],
     "social_media": [
-        _required("post_id"),
-        *_faults(
-            missing_engagement="likes IS NULL OR shares IS NULL",
-            negative_engagement="likes < 0 OR shares < 0",
-            bot=f"likes = {BOT_LIKES}",
-            unknown_sentiment="NOT " + _among("sentiment", SENTIMENTS),
-            unknown_language="NOT " + _among("language", LANGUAGES),
-        ),
+        Rule("pk_not_null", "post_id IS NOT NULL", "drop"),
+        _fault("missing_engagement", "likes IS NULL OR shares IS NULL"),
+        _fault("negative_engagement", "likes < 0 OR shares < 0"),
+        _fault("bot", f"likes = {BOT_LIKES}"),
+        _fault("unknown_sentiment", f"sentiment NOT IN {SENTIMENTS}"),
+        _fault("unknown_language", f"language NOT IN {LANGUAGES}"),
     ],
     "push_notifications": [
-        _required("notification_id"),
-        *_faults(
-            missing_token="device_token IS NULL",
-            opened_undelivered="opened AND delivery_status != 'delivered'",
-            opened_before_sent="opened_at < sent_at",
-        ),
+        Rule("pk_not_null", "notification_id IS NOT NULL", "drop"),
+        _fault("missing_token", "device_token IS NULL"),
+        _fault("opened_undelivered", "opened AND delivery_status != 'delivered'"),
+        _fault("opened_before_sent", "opened_at < sent_at"),
     ],
     "customer_segmentation": [
         Rule(
@@ -257,10 +264,10 @@ SILVER_RULES = {
         ),
         Rule("total_valid", "rfm_total = recency_score + frequency_score + monetary_score"),
         Rule("churn_valid", "churn_probability BETWEEN 0 AND 1"),
-        Rule("segment_valid", _among("segment", SEGMENTS)),
+        Rule("segment_valid", f"segment IN {SEGMENTS}"),
     ],
     "demand_forecasts": [
-        *_not_negative(demand_valid="predicted_demand"),
+        Rule("demand_valid", "predicted_demand >= 0"),
         Rule("bounds_valid", "predicted_demand BETWEEN lower_bound AND upper_bound"),
         Rule("confidence_valid", "confidence_level = 0.95"),
         Rule("date_valid", "forecast_date >= training_date"),
@@ -268,19 +275,26 @@ SILVER_RULES = {
 }
 
 GOLD_RULES = {
-    "dim_date": _present(valid_date_key="date_key", valid_full_date="full_date"),
-    "dim_customers": _present(valid_customer_key="customer_key", valid_customer_id="customer_id"),
+    "dim_date": [
+        Rule("valid_date_key", "date_key IS NOT NULL"),
+        Rule("valid_full_date", "full_date IS NOT NULL"),
+    ],
+    "dim_customers": [
+        Rule("valid_customer_key", "customer_key IS NOT NULL"),
+        Rule("valid_customer_id", "customer_id IS NOT NULL"),
+    ],
     "dim_products": [
-        *_present(valid_product_key="product_key"),
-        *_not_negative(valid_unit_price="unit_price", valid_cost_price="cost_price"),
+        Rule("valid_product_key", "product_key IS NOT NULL"),
+        Rule("valid_unit_price", "unit_price >= 0"),
+        Rule("valid_cost_price", "cost_price >= 0"),
     ],
-    "dim_stores": _present(valid_store_key="store_key"),
-    "dim_payment_method": _present(valid_payment_key="payment_method_key"),
+    "dim_stores": [Rule("valid_store_key", "store_key IS NOT NULL")],
+    "dim_payment_method": [Rule("valid_payment_key", "payment_method_key IS NOT NULL")],
     "fact_sales": [
-        *_present(valid_fact_key="fact_sales_key"),
-        *_positive(valid_quantity="quantity"),
+        Rule("valid_fact_key", "fact_sales_key IS NOT NULL"),
+        Rule("valid_quantity", "quantity > 0"),
         Rule("valid_final_amount", "final_amount >= 0 OR is_refund = 1"),
     ],
-    "fact_ad_spend": _present(valid_ad_key="fact_ad_spend_key"),
-    "fact_competitor_pricing": _present(valid_competitor_key="fact_competitor_key"),
+    "fact_ad_spend": [Rule("valid_ad_key", "fact_ad_spend_key IS NOT NULL")],
+    "fact_competitor_pricing": [Rule("valid_competitor_key", "fact_competitor_key IS NOT NULL")],
 }

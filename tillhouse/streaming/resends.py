@@ -17,6 +17,7 @@ from tillhouse.streaming.triggers import run_available
 FEED = "payment_settlements"
 KEY = "gateway_transaction_id"
 PASSED = "passed_settlements"
+FIRST_DELIVERIES = "settlement_first_deliveries"
 HORIZON = timedelta(hours=1)
 INGESTED_AT = "_ingested_at"
 
@@ -44,30 +45,35 @@ def suppress_resends(lake: Lakehouse, lines: DataFrame) -> None:
 
     That operator keeps an arbitrary copy within a batch, doesn't thin out copies before its
     shuffle, and discards lines behind the watermark. So a first stream reduces each batch to its
-    first deliveries, and stamps them with an ingest time that never runs backwards.
+    first deliveries, stamps them with an ingest time that never runs backwards, and hands them
+    over one batch at a time.
     """
     settlements = keyed_settlements(lines)
-    firsts_path = lake.state_path(f"{PASSED}_first_deliveries")
+    firsts_path = lake.state_path(FIRST_DELIVERIES)
+    schema = settlements.withColumn(INGESTED_AT, F.col(ARRIVED_AT)).schema
+
+    def append(batch: DataFrame, load: int) -> None:
+        lake.append("mart", PASSED, batch, load)
+
+    def pass_unseen() -> None:
+        unseen = (
+            lake.spark.readStream.schema(schema)
+            .parquet(firsts_path)
+            .drop(LOAD)
+            .withWatermark(INGESTED_AT, f"{HORIZON.total_seconds():.0f} seconds")
+            .dropDuplicatesWithinWatermark([KEY])
+        )
+        run_available(unseen, lake.checkpoint_path(PASSED), append)
 
     def keep_first_deliveries(batch: DataFrame, load: int) -> None:
+        if load > 0:
+            pass_unseen()
         ingested_at = F.greatest(ARRIVED_AT, _clock_before(lake.spark, firsts_path, load))
         firsts = first_per_key(number_lines(batch), [KEY], ARRIVAL_ORDER)
         write_load(firsts.withColumn(INGESTED_AT, ingested_at), firsts_path, load)
 
-    def append(batch: DataFrame, load: int) -> None:
-        lake.append("mart", PASSED, batch, load)
-
-    checkpoint = lake.checkpoint_path(f"{PASSED}_first_deliveries")
-    run_available(settlements, checkpoint, keep_first_deliveries)
-    schema = settlements.withColumn(INGESTED_AT, F.col(ARRIVED_AT)).schema
-    unseen = (
-        lake.spark.readStream.schema(schema)
-        .parquet(firsts_path)
-        .drop(LOAD)
-        .withWatermark(INGESTED_AT, f"{HORIZON.total_seconds():.0f} seconds")
-        .dropDuplicatesWithinWatermark([KEY])
-    )
-    run_available(unseen, lake.checkpoint_path(PASSED), append)
+    run_available(settlements, lake.checkpoint_path(FIRST_DELIVERIES), keep_first_deliveries)
+    pass_unseen()
 
 
 def compare_deliveries(settlements: DataFrame, passed: DataFrame) -> DataFrame:
