@@ -118,6 +118,14 @@ def test_a_file_that_lands_with_an_old_modification_time_is_not_skipped(lake, la
     assert values(catch_up(lake, "", ["ad_spend"])) == [("ad_spend", 1, 1)]
 
 
+def test_a_mistyped_path_is_an_error_rather_than_an_empty_feed(lake, tmp_path, configure):
+    with pytest.raises(FileNotFoundError):
+        catch_up(lake, str(tmp_path / "no archive"), ["ad_spend"])
+    configure("spark.tillhouse.landing_dir", tmp_path / "no landing zone")
+    with pytest.raises(FileNotFoundError):
+        catch_up(lake, "", ["ad_spend"])
+
+
 def test_views_read_landing_files_like_the_streams(spark, lake, landing):
     _drop_file(landing, "ad_spend", "a.csv", [line_of("ad_spend", clicks=n) for n in (5, 1)], NOON)
     catch_up(lake, "", ["ad_spend"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_null
-from tillhouse.operators.frames import union_all, without_metadata
+from tillhouse.operators.frames import is_small, spread, union_all, without_metadata
 from tillhouse.parallel import for_each
 from tillhouse.plans.cleaning import first_deliveries
 from tillhouse.plans.tables import open_tables
@@ -35,11 +35,13 @@ CONTROL_TOTALS = {
 def export_feed(rows: DataFrame, root: str, name: str) -> None:
     """Replace ``<root>/<name>`` by ``rows``, in the feed's format and year=/month=/day= folders.
 
-    Rebalancing gives a quiet day one file, and spreads a busy one over as many as it needs.
+    Rebalancing gives a quiet day one file, and spreads a busy one over as many as it needs. A
+    small export spends its time on creating the folders, so these are shared among all cores.
     """
     feed = FEEDS[name]
     folders = list(feed.folder_fields)
-    writer = replacing(rows.hint("rebalance", *folders)).partitionBy(*folders)
+    arranged = spread(rows, *folders) if is_small(rows) else rows.hint("rebalance", *folders)
+    writer = replacing(arranged).partitionBy(*folders)
     writer.save(f"{root}/{name}", feed.format, **FORMAT_OPTIONS[feed.format])
 
 

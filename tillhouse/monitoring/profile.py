@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.exports.model_results import MODELS
+from tillhouse.analytics.demand import assortment, over_horizon
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.parallel import for_each
 from tillhouse.plans.facts import order_lines
@@ -85,8 +85,12 @@ def _derived_rows(views: SourceViews, table: TableId) -> DataFrame:
     layer, name = table
     if name in FEEDS:
         return _load_times(views.accepted(name), table, ARRIVED_AT)
-    if name in MODELS:
-        return _load_times(MODELS[name].results(views), table)
+    if name == "customer_segmentation":
+        return _load_times(views.silver("customers", "customer_id"), table)
+    if name == "demand_forecasts":
+        products = views.silver("products", "product_id")
+        pairs = assortment(products, views.silver("stores", "store_id"))
+        return _load_times(over_horizon(pairs, views.settings.today), table)
     if layer == "bronze":
         return _load_times(views.bronze(name), table, SNAPSHOTS[name].version)
     if layer == "silver":

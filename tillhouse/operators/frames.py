@@ -44,8 +44,14 @@ def trim_text(rows: DataFrame, verbatim: Collection[str] = ()) -> DataFrame:
     )
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Distribute rows over all cores ahead of a step that multiplies them.
+    """Distribute rows over all cores ahead of a step that costs far more than their size suggests.
 
     Adaptive execution sizes partitions by their input, and would leave that step to one task.
     """

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.frames import is_small, literal_frame
 from tillhouse.settings import Settings
 
 # Sampled rows that stand for one task's worth of a key.
@@ -18,12 +18,6 @@ SAMPLES_PER_PIECE = 50
 MAX_HOT_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 @dataclass(frozen=True, eq=False)
 class HotKeys:
     """The values of ``key`` that have more ``rows`` than one task should be given.
@@ -69,7 +63,7 @@ def left_join(
     searched for hot keys, and only those keys are salted. Adaptive skew handling alone is not
     enough: it can't split the right side of a left join, nor a join next to an aggregation.
     """
-    if fits_broadcast(right):
+    if is_small(right):
         return left.join(F.broadcast(right), key, "left")
     left_pieces = hot_left.pieces if hot_left else {}
     right_pieces = dict(hot_right.pieces) if hot_right else {}

@@ -24,8 +24,8 @@ def merge_orders(lake: Lakehouse, load: str, source_rows: DataFrame) -> None:
     """Upsert a load of source order rows, named ``load``, into ``silver_sales_orders``.
 
     A row replaces the stored one only if it is a later version, so loads may come in any order
-    and any number of times; one that brings nothing new writes nothing. The first merge after a
-    daily refresh starts from that refresh's bronze snapshot.
+    and any number of times; one that brings nothing new leaves the table alone. The first merge
+    after a daily refresh starts from that refresh's bronze snapshot.
     """
     table = _orders_table(lake)
     if not table.exists() and lake.has("bronze", f"bronze_{_NAME}"):

@@ -42,6 +42,12 @@ def _file_stream(spark: SparkSession, max_files_per_trigger: int) -> DataStreamR
     return reader
 
 
+def _require(spark: SparkSession, path: str) -> None:
+    """Keep a mistyped path from passing for a source that has delivered nothing."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+
+
 def _as_pattern(folder: str, name: str) -> str:
     """A glob for one name. File streams accept it even if that is a file, or not yet there."""
     return f"{folder}/{{{name}}}"
@@ -69,6 +75,7 @@ class LandingFolders:
 
     def _lines(self, name: str, streaming: bool) -> DataFrame:
         """A feed's data lines, that is, all but headers and blank ones."""
+        _require(self.spark, self.root)
         if not streaming and not files.exists(self.spark, f"{self.root}/{name}"):
             return literal_frame(self.spark, [], LINE_SCHEMA)
         reader = self.spark.read
@@ -132,7 +139,9 @@ class LandingArchive:
         return self._table("clickstream", schema, streaming)
 
     def _table(self, name: str, schema: str, streaming: bool = False) -> DataFrame:
-        if streaming:
-            reader = _file_stream(self.spark, self.max_files_per_trigger)
-            return reader.schema(schema).parquet(_as_pattern(self.folder, f"{name}.parquet"))
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        if not streaming:
+            return self.spark.read.schema(schema).parquet(path)
+        _require(self.spark, path)
+        reader = _file_stream(self.spark, self.max_files_per_trigger)
+        return reader.schema(schema).parquet(_as_pattern(self.folder, f"{name}.parquet"))

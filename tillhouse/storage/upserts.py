@@ -37,6 +37,7 @@ class UpsertTable:
         self._spark = lake.spark
         self._partition = partition
         self._path = lake.path(layer, table)
+        self._incoming = lake.state_path(f"{table}_changes")
         self._staging = lake.state_path(f"{table}_staging")
 
     def exists(self) -> bool:
@@ -69,7 +70,7 @@ class UpsertTable:
         """Apply one load.
 
         Args:
-            changes: Rows with the table's columns.
+            changes: Rows with the table's columns. They are computed once.
             merge: Makes the new content of the touched partitions from their rows and the changes.
             load: The load's number, if merging it twice would do harm. The latest is skipped.
             reach: Given the changes, selects stored rows in other partitions that they may affect.
@@ -77,16 +78,14 @@ class UpsertTable:
         latest = self._finish_staged_load()
         if load is not None and load == latest:
             return
-        changes.persist()
-        try:
-            touched = self._partitions_of(changes)
-            if reach:
-                touched |= self._partitions_of(self.read().where(reach(changes)))
-            if touched:
-                self._stage(merge(self._read_partitions(touched), changes), touched, load)
-        finally:
-            changes.unpersist()
-        self._finish_staged_load()
+        replacing(changes).parquet(self._incoming)
+        changes = self._spark.read.schema(changes.schema).parquet(self._incoming)
+        touched = self._partitions_of(changes)
+        if reach:
+            touched |= self._partitions_of(self.read().where(reach(changes)))
+        if touched:
+            self._stage(merge(self._read_partitions(touched), changes), touched, load)
+            self._finish_staged_load()
 
     def _stage(self, rows: DataFrame, partitions: set[int], load: int | None) -> None:
         replace_partitioned(self._arranged(rows), self._staging, PARTITION)
