@@ -44,7 +44,9 @@ def test_an_older_valid_version_never_stands_in_for_a_newer_invalid_one(lake, so
     assert _counts(lake, "email_valid") == (2, 2)
 
 
-def test_keys_are_remembered_between_runs_even_if_their_row_was_dropped(lake, sources):
+@pytest.mark.parametrize("small_batch", ["10MB", -1])
+def test_keys_are_remembered_even_if_their_row_was_dropped(lake, sources, configure, small_batch):
+    configure("spark.sql.autoBroadcastJoinThreshold", small_batch)
     sources.deliver("ad_spend", {"campaign_name": "Bad", "spend_sar": 0}, {"campaign_name": None})
     assert values(catch_up(lake, sources.folder, ["ad_spend"])) == [("ad_spend", 2, 1)]
 

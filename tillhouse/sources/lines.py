@@ -17,6 +17,8 @@ ARRIVAL_ORDER = (ARRIVED_AT, LINE_ID)
 # A quote inside a quoted field is doubled; a backslash is an ordinary character.
 CSV_DIALECT = {"escape": '"'}
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# On a line with more fields Spark's CSV parser fails the job, even in permissive mode.
+_MAX_CSV_FIELDS = 20_480
 BROKEN = "_broken"
 _KEEP_BROKEN = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN}
 
@@ -71,9 +73,25 @@ def _split(line: Column, file_format: str, kinds: dict[str, str]) -> Column:
     """A line as a struct. If the parser objects to it, that is null or has ``BROKEN`` set."""
     schema = ", ".join(f"{name} {kind}" for name, kind in (kinds | {BROKEN: "string"}).items())
     if file_format == "csv":
-        return F.from_csv(F.when(line != "", line), schema, CSV_DIALECT | _KEEP_BROKEN)
-    is_closed = line.endswith("}") | line.rlike(r"}\s+$")
-    return F.from_json(F.when(is_closed, line), schema, STRICT_JSON | _KEEP_BROKEN)
+        record = _without_excess(line, len(kinds))
+        return F.when(line != "", F.from_csv(record, schema, CSV_DIALECT | _KEEP_BROKEN))
+    return F.when(_is_one_json_value(line), F.from_json(line, schema, STRICT_JSON | _KEEP_BROKEN))
+
+
+def _without_excess(line: Column, fields: int) -> Column:
+    """A very long CSV line keeps its fields whole, but only the first comma of any surplus."""
+    up_to_surplus = rf'(?s)^((?:(?:"[^"]*")*+[^,]*,){{{fields}}}).*'
+    is_long = F.octet_length(line) >= _MAX_CSV_FIELDS
+    return F.when(is_long, F.regexp_replace(line, up_to_surplus, "$1")).otherwise(line)
+
+
+def _is_one_json_value(line: Column) -> Column:
+    """The parser would ignore whatever follows the first value, such as a second, glued-on line.
+
+    Only a line with braces inside it has to be read an extra time to rule that out.
+    """
+    is_alone = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    return line.rlike(r"^\{[^{}]*}\z") | is_alone
 
 
 def _folder_value(name: str, kind: str) -> str:
@@ -100,10 +118,10 @@ def _read_json(feed: Feed) -> _Reading:
     unexpected_bare_value = r'"(?=\s*:\s*[^"n\s])' + "".join(f'(?<!"{name}")' for name in bare)
 
     line = F.col("line")
-    doubtful = F.when(line.rlike(unexpected_bare_value), line)
+    as_variants = F.from_json(line, ", ".join(f"{name} variant" for name in quoted))
     parsed = {
         "given": _split(line, "json", dict.fromkeys(quoted, "string") | bare),
-        "variants": F.from_json(doubtful, ", ".join(f"{name} variant" for name in quoted)),
+        "variants": F.when(line.rlike(unexpected_bare_value), as_variants),
     }
     values = {name: f"given.{name}" for name in bare}
     for name in quoted:

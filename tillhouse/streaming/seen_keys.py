@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.frames import is_small
 from tillhouse.storage.writes import LOAD, write_load
 
 SEEN_AT = "_seen_at"
@@ -44,16 +45,20 @@ class SeenKeys:
         if load <= 0:
             return first_per_key(batch, self.key, order)
 
-        recorded = batch.sparkSession.read.schema(keys.schema).parquet(self.path)
-        (earliest,) = recorded.where(F.col(LOAD) == load).agg(F.min(SEEN_AT)).first()
-        if earliest is None:
-            return batch.limit(0)
-        remembered = recorded.where(F.col(LOAD) < load).where(
-            F.col(SEEN_AT) >= earliest - int(self.memory.total_seconds())
-        )
         # A remembered key competes as a line that came first. This takes one shuffle where an
         # anti-join would add a second, and it matches null key parts as well.
-        rivals = remembered.select(*self.key, F.lit(True).alias("_remembered"))
+        rivals = self._remembered(keys, load).select(*self.key, F.lit(True).alias("_remembered"))
         contenders = batch.unionByName(rivals, allowMissingColumns=True)
         winners = first_per_key(contenders, self.key, [F.desc("_remembered"), *order])
         return winners.where("_remembered IS NULL").drop("_remembered")
+
+    def _remembered(self, keys: DataFrame, load: int) -> DataFrame:
+        """The earlier keys that a batch may repeat. For a small one, only matches are shuffled."""
+        reader = keys.sparkSession.read.schema(keys.schema)
+        current = reader.parquet(f"{self.path}/{LOAD}={load}")
+        (oldest,) = current.agg(F.min(SEEN_AT) - int(self.memory.total_seconds())).first()
+        earlier = reader.parquet(self.path).where((F.col(LOAD) < load) & (F.col(SEEN_AT) >= oldest))
+        if not is_small(current):
+            return earlier
+        same_key = [earlier[name].eqNullSafe(current[name]) for name in self.key]
+        return earlier.join(F.broadcast(current), same_key, "left_semi")
