@@ -18,11 +18,11 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session. Its time zone is far from UTC, as no result may depend on it."""
+    """A local session that retries tasks. Its time zone is far from UTC, which must not matter."""
     session = start_session(
         "tillhouse tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.ui.enabled": "false",

@@ -21,6 +21,7 @@ ODD_TIMES = [
     "1969-12-31T23:59:59.5Z",
     "2024-02-30T12:00:00Z",
     "2024-06-01T25:00:00Z",
+    "2024-06-01T12:00:00+99:00",
     "yesterday",
 ]
 ODD_DATES = ["2023-12-31", "2024-02-29", "2025-01-02", "2099-01-01", "2023-02-29", "2024", "soon"]

@@ -5,7 +5,7 @@ SELECT
         THEN try_cast(trim(date, ' ') AS DATE) END AS date,
     exchange_rate,
     CASE WHEN trim(fetch_timestamp, ' ') SIMILAR TO
-        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)'
+        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-][01]\d:\d\d)'
         THEN try_cast(trim(fetch_timestamp, ' ') AS TIMESTAMPTZ) END AS fetch_timestamp,
     inverse_rate,
     trim(source, ' ') AS source,

@@ -8,12 +8,12 @@ SELECT
     trim(device_token, ' ') AS device_token,
     trim(title, ' ') AS title,
     CASE WHEN trim(sent_at, ' ') SIMILAR TO
-        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)'
+        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-][01]\d:\d\d)'
         THEN try_cast(trim(sent_at, ' ') AS TIMESTAMPTZ) END AS sent_at,
     lower(trim(delivery_status, ' ')) AS delivery_status,
     opened,
     CASE WHEN trim(opened_at, ' ') SIMILAR TO
-        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)'
+        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-][01]\d:\d\d)'
         THEN try_cast(trim(opened_at, ' ') AS TIMESTAMPTZ) END AS opened_at,
     year, month, day, arrived_at
 FROM parsed_push_notifications AS raw

@@ -6,7 +6,7 @@ SELECT
     lower(trim(carrier, ' ')) AS carrier,
     scan_date,
     CASE WHEN trim(scan_timestamp, ' ') SIMILAR TO
-        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)'
+        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-][01]\d:\d\d)'
         THEN try_cast(trim(scan_timestamp, ' ') AS TIMESTAMPTZ) END AS scan_timestamp,
     lower(trim(event_type, ' ')) AS event_type,
     trim(scan_location, ' ') AS scan_location,

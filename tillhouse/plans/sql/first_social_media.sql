@@ -3,7 +3,7 @@ SELECT
     trim(post_id, ' ') AS post_id,
     lower(trim(platform, ' ')) AS platform,
     CASE WHEN trim(post_timestamp, ' ') SIMILAR TO
-        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)'
+        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-][01]\d:\d\d)'
         THEN try_cast(trim(post_timestamp, ' ') AS TIMESTAMPTZ) END AS post_timestamp,
     post_date,
     trim(author_id, ' ') AS author_id,

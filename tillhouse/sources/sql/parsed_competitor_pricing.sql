@@ -2,7 +2,7 @@ SELECT
     CASE WHEN f[1] SIMILAR TO '[+-]?\d+'
         THEN try_cast(f[1] AS BIGINT) END AS scrape_id,
     CASE WHEN f[2] SIMILAR TO
-        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)'
+        '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-][01]\d:\d\d)'
         THEN try_cast(f[2] AS TIMESTAMPTZ) END AS scrape_timestamp,
     CASE WHEN f[3] SIMILAR TO '\d{4}-\d\d-\d\d'
         THEN try_cast(f[3] AS DATE) END AS scrape_date,
