@@ -41,21 +41,26 @@ def profile_tables(tables: Tables, watched: Collection[TableId]) -> DataFrame:
         load_times = for_each(tables.spark, watched, lambda table: _stored_rows(tables, table))
     else:
         load_times = _source_rows(tables, watched)
-    measured = (
-        union_all(load_times)
-        .groupBy("table_name")
-        .agg(F.count("*").alias("row_count"), F.max("loaded_at").alias("last_update"))
-    )
-    listed = literal_frame(
+    # One extra row for each table keeps the empty ones in the result.
+    extras = literal_frame(
         tables.spark,
-        [(table.table_name, *table) for table in watched],
-        "table_name string, layer string, source string",
+        [(*table, None) for table in watched],
+        "layer string, source string, loaded_at timestamp",
+    )
+    return (
+        union_all([extras, *load_times])
+        .groupBy("layer", "source")
+        .agg(
+            F.expr("IF(layer = 'gold', source, layer || '_' || source)").alias("table_name"),
+            (F.count("*") - 1).alias("row_count"),
+            F.max("loaded_at").alias("last_update"),
+        )
     )
-    return listed.join(measured, "table_name", "left").fillna(0, ["row_count"])
 
 
 def _load_times(rows: DataFrame, table: TableId, time: str = _NO_TIME) -> DataFrame:
-    return rows.selectExpr(f"'{table.table_name}' AS table_name", f"{time} AS loaded_at")
+    layer, name = table
+    return rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS source", f"{time} AS loaded_at")
 
 
 def _stored_rows(tables: StoredTables, table: TableId) -> DataFrame:
@@ -75,7 +80,7 @@ def _source_rows(views: SourceViews, watched: Collection[TableId]) -> list[DataF
     lines = views.landing.deliveries().where(F.col("feed").isin([name for _, name in raw_feeds]))
     others = [table for table in watched if table not in raw_feeds]
     return [
-        lines.selectExpr("'bronze_' || feed AS table_name", "arrived_at AS loaded_at"),
+        lines.selectExpr("'bronze' AS layer", "feed AS source", "arrived_at AS loaded_at"),
         *for_each(views.spark, others, lambda table: _derived_rows(views, table)),
     ]
 

@@ -1,7 +1,6 @@
 """Small helpers on whole DataFrames."""
 
 from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,13 @@ def literal_frame(
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, their columns matched by name."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """All rows of all frames, their columns matched by name.
+
+    They are united by halves, as Spark checks the whole plan again at every union.
+    """
+    parts = list(frames)
+    middle = len(parts) // 2
+    return union_all(parts[:middle]).unionByName(union_all(parts[middle:])) if middle else parts[0]
 
 
 def business_columns(rows: DataFrame) -> list[str]:

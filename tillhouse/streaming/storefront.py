@@ -38,10 +38,15 @@ def _month_of(instant: str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def _timed(events: DataFrame) -> DataFrame:
+    """Applied to a micro-batch, since in the stream's plan it would parse each time twice."""
+    return events.where("event_timestamp IS NOT NULL")
+
+
 def _event_hours(events: DataFrame) -> DataFrame:
     seconds = F.unix_seconds("event_timestamp")
     delay = F.unix_micros(ARRIVED_AT) - F.unix_micros("event_timestamp")
-    return events.select(
+    return _timed(events).select(
         F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start"),
         "store_id",
         _one_if(True).alias("events"),
@@ -58,7 +63,7 @@ def _add_up_hours(hours: DataFrame) -> DataFrame:
 
 
 def _event_visits(events: DataFrame) -> DataFrame:
-    return events.select(
+    return _timed(events).select(
         "user_id",
         F.col("event_timestamp").alias("started_at"),
         F.col("event_timestamp").alias("ended_at"),
@@ -85,10 +90,10 @@ VISITS = RunningSummary(
 )
 
 
-def _timed_events(clicks: DataFrame, *columns: str) -> DataFrame:
+def _events(clicks: DataFrame, *columns: str) -> DataFrame:
     wanted = ["event_id", "event_type", "event_timestamp", *columns]
     events = normalise(well_formed(clicks, "clickstream"), "clickstream", wanted)
-    return events.where("event_id IS NOT NULL AND event_timestamp IS NOT NULL")
+    return events.where("event_id IS NOT NULL")
 
 
 def _update(summary: RunningSummary, lake: Lakehouse, events: DataFrame) -> None:
@@ -100,12 +105,12 @@ def _update(summary: RunningSummary, lake: Lakehouse, events: DataFrame) -> None
 
 def update_hourly_traffic(lake: Lakehouse, clicks: DataFrame) -> None:
     """Add a stream of raw storefront events to ``hourly_traffic``, late ones to their own hour."""
-    _update(HOURLY_TRAFFIC, lake, _timed_events(clicks, "store_id", ARRIVED_AT))
+    _update(HOURLY_TRAFFIC, lake, _events(clicks, "store_id", ARRIVED_AT))
 
 
 def update_visits(lake: Lakehouse, clicks: DataFrame) -> None:
     """Add a stream of raw storefront events to ``visits``; a late one may join two visits."""
-    _update(VISITS, lake, _timed_events(clicks, "user_id").where("user_id IS NOT NULL"))
+    _update(VISITS, lake, _events(clicks, "user_id").where("user_id IS NOT NULL"))
 
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
