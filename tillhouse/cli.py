@@ -11,6 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 import tillhouse
+from tillhouse import analytics, exports, monitoring, plans, quality, streaming
 from tillhouse.monitoring.run import run_health_checks
 from tillhouse.plans.bronze import ingest
 from tillhouse.plans.daily import SOURCES, refresh
@@ -28,13 +29,19 @@ from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.streaming.run import update_stream_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
+JOB_PACKAGES = (analytics, exports, monitoring, plans, quality, streaming)
 
 
 def available_jobs() -> dict[str, Job]:
-    """Every public function of the library that takes just ``(spark, folder)``."""
+    """Every public function of the job packages that takes just ``(spark, folder)``."""
+    modules = [
+        import_module(f"{package.__name__}.{found.name}")
+        for package in JOB_PACKAGES
+        for found in pkgutil.iter_modules(package.__path__)
+    ]
     jobs = {}
-    for found in pkgutil.walk_packages(tillhouse.__path__, "tillhouse."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
             takes_folder = list(signature.parameters) == ["spark", "folder"]
             if takes_folder and signature.return_annotation is DataFrame and name[0] != "_":
