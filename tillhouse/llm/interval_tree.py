@@ -25,6 +25,10 @@ class Excerpt(NamedTuple):
     doc_id: int
     start: int
 
+    def backwards(self) -> bytes:
+        """All known bytes in front of the anchor, from the nearest to the furthest."""
+        return self.text[: self.lead][::-1] + bytes([] if self.before == DIVERSE else [self.before])
+
 
 class Suffix(NamedTuple):
     """An entry of the suffix array: for an excerpt's earliest copy, or for all its later ones."""
@@ -57,16 +61,14 @@ def suffix_arrays(excerpts: Sequence[Excerpt]) -> Iterator[list[Suffix]]:
     All occurrences of a repeat start equally far before the anchor, and it can be maximal only at
     a distance where the texts part ways. Each such distance gives one part.
     """
-    backwards = sorted(
-        {e.text[: e.lead][::-1] + bytes([e.before]) for e in excerpts if e.before != DIVERSE}
-    )
+    backwards = sorted({excerpt.backwards() for excerpt in excerpts})
     distances = {common_prefix(*neighbours) for neighbours in pairwise(backwards)}
     for distance in distances | {e.lead for e in excerpts if e.before == DIVERSE}:
         yield sorted(
-            Suffix(e.text[offset:], index, later, offset, e.text[offset - 1] if offset else e.before)
-            for index, e in enumerate(excerpts)
-            if 0 <= (offset := e.lead - distance) < e.windows
-            for later in (False, True)[: e.copies]
+            Suffix(text[offset:], index, later, offset, text[offset - 1] if offset else before)
+            for index, (_, _, lead, windows, before, text, copies, _, _) in enumerate(excerpts)
+            if 0 <= (offset := lead - distance) < windows
+            for later in (False, True)[:copies]
         )
 
 
