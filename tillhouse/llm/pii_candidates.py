@@ -36,7 +36,7 @@ NUMBER_RUN = re.compile(r"(?<!\w)[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++)*+")
 NUMBER_KINDS = {"phone": range(7, 16), "card": range(13, 20), "ssn": range(9, 10)}
 MOST_PARTS = 6
 # No form can match a text without one of these.
-ANY_SIGN = re.compile(r"[0-9@:=\[(]| dot |[A-Z]{16}")
+ANY_SIGN = re.compile(r"[0-9@:=\[(]| dot | at [\w-]++\.\w|[A-Z]{16}")
 
 # The ways in which each kind is customarily written.
 CUSTOMARY = {
