@@ -52,6 +52,14 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows
 
 
+def with_findings(wide: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts or sets with a narrow table of what a phase found out about each document.
+
+    That table grows with the corpus, so it is never broadcast. A hash join spares sorting the texts.
+    """
+    return wide.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8, with an allowance for each row, so that empty ones count."""
     return docs.agg(F.sum(F.octet_length("text") + BYTES_PER_ROW)).first()[0] or 0

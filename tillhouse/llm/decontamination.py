@@ -71,9 +71,9 @@ def find_contamination(
     contaminates but isn't listed. Other columns are ignored. No documents give no rows, and an
     empty benchmark leaves all clean.
     """
-    rows = docs.select("doc_id", "text")
-    found = _contaminated_rows(rows, benchmark, strictness)
-    return rows.join(found, _is_row(rows, found), "left").select(
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = _contaminated_rows(docs, benchmark, strictness)
+    return rows.join(found, _is_row(rows["doc_id"], rows["text_hash"], found), "left").select(
         rows["doc_id"],
         F.col("matched_tokens").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -87,7 +87,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
     found = _contaminated_rows(docs, benchmark, strictness)
-    return docs.join(found, _is_row(docs, found), "left_anti")
+    return docs.join(found, _is_row(docs["doc_id"], F.xxhash64(docs["text"]), found), "left_anti")
 
 
 def templates(rows: DataFrame, *keep: str) -> DataFrame:
@@ -109,9 +109,8 @@ def templates(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _is_row(docs: DataFrame, found: DataFrame) -> Column:
-    same_text = F.xxhash64(docs["text"]) == found["text_hash"]
-    return docs["doc_id"].eqNullSafe(found["doc_id"]) & same_text
+def _is_row(doc_id: Column, text_hash: Column, found: DataFrame) -> Column:
+    return doc_id.eqNullSafe(found["doc_id"]) & (text_hash == found["text_hash"])
 
 
 def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, strictness: Strictness) -> DataFrame:

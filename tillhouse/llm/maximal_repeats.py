@@ -35,7 +35,7 @@ from tillhouse.llm.arrays import (
     window_hashes,
     windows_within,
 )
-from tillhouse.llm.corpus import documents, end_phase
+from tillhouse.llm.corpus import documents, end_phase, with_findings
 from tillhouse.llm.interval_tree import DIVERSE, Excerpt, maximal_groups, suffix_arrays
 from tillhouse.llm.shared_keys import rows_with_shared_key
 
@@ -96,7 +96,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bounds: Bounds = Boun
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
-    return corpus.join(end_phase(spans), "doc_id", "left").mapInArrow(
+    return with_findings(corpus, end_phase(spans), "left").mapInArrow(
         _cut, f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
     )
 
@@ -158,7 +158,7 @@ def _excerpts(corpus: DataFrame, min_length: int, bounds: Bounds) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
     )
-    excerpts = corpus.join(end_phase(anchors), "doc_id").mapInArrow(
+    excerpts = with_findings(corpus, end_phase(anchors)).mapInArrow(
         partial(_cut_excerpts, min_length=min_length, branches=bounds.branches),
         "anchor long, lead int, windows int, before int, text binary, doc_id long, start int",
     )
