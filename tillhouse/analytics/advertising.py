@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day_of, is_weekend, utc_date, year_month
 from tillhouse.functions.labels import value_for
-from tillhouse.functions.money import exact, rounded_ratio, sum_or_zero
+from tillhouse.functions.money import exact, rounded_ratio, sum_or_zero, total
 from tillhouse.functions.seasons import season_of
 from tillhouse.plans.tables import open_tables
 
@@ -63,7 +63,7 @@ def spend_beside_sales(ads: DataFrame, orders: DataFrame, products: DataFrame) -
     booked = (
         orders.where("order_date IS NOT NULL AND order_status != 'cancelled'")
         .groupBy("product_id", F.trunc(utc_date("order_date"), "month").alias("date"))
-        .agg(F.count("*").alias("orders"), F.sum(exact("final_amount")).alias("booked"))
+        .agg(F.count("*").alias("orders"), total("final_amount").alias("booked"))
         .join(products.select("product_id", "category"), "product_id", "left")
         .select("date", F.lower("category").alias("category"), "orders", "booked")
     )

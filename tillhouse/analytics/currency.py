@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, in_year, utc_date, year_month
-from tillhouse.functions.money import exact, rounded, sum_or_zero
+from tillhouse.functions.money import rounded, sum_or_zero, total
 from tillhouse.plans.tables import open_tables
 
 HOME_CURRENCY = "SAR"
@@ -57,7 +57,7 @@ def convert_sales(orders: DataFrame, rates: DataFrame, year: int) -> DataFrame:
     daily = (
         orders.where(in_year("order_date", year) & F.isnotnull("final_amount"))
         .groupBy("store_id", utc_date("order_date").alias("date"))
-        .agg(F.count("*").alias("orders"), F.sum(exact("final_amount")).alias("revenue"))
+        .agg(F.count("*").alias("orders"), total("final_amount").alias("revenue"))
     )
     unconverted = F.when(F.isnull("exchange_rate"), F.col("orders")).otherwise(0)
     return (

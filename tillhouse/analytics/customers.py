@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.labels import first_match, value_for
-from tillhouse.functions.money import exact, rounded, rounded_ratio, sum_or_zero
+from tillhouse.functions.money import exact, rounded, rounded_ratio, sum_or_zero, total
 from tillhouse.plans.tables import Tables, open_tables
 
 # The limits for scores 5, 4, 3 and 2; anything else scores 1.
@@ -61,7 +61,7 @@ def measure_customers(customers: DataFrame, orders: DataFrame, today: date) -> D
 
     Orders are added up before the join, so a shared account with countless orders is one row.
     """
-    spend = F.sum(exact("final_amount"))
+    spend = total("final_amount")
     history = orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.datediff(F.lit(today), F.max(utc_date("order_date"))).alias("recency_days"),

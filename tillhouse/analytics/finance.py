@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import in_year, year_month
 from tillhouse.functions.keys import in_sample
 from tillhouse.functions.labels import first_match, label_of, value_for
-from tillhouse.functions.money import VAT_RATE, exact, rounded, sum_or_zero
+from tillhouse.functions.money import (
+    VAT_RATE,
+    exact,
+    rounded,
+    rounded_difference,
+    sum_or_zero,
+    total,
+)
 from tillhouse.plans.dimensions import PAYMENT_TYPES
 from tillhouse.plans.tables import open_tables
 from tillhouse.quality.rulebook import AMOUNT_TOLERANCE, NET_AMOUNT_ADDS_UP
@@ -35,9 +42,9 @@ def reconcile(expected: DataFrame, settlements: DataFrame) -> DataFrame:
     reported = (
         settlements.where("merchant_order_id IS NOT NULL")
         .groupBy(F.col("merchant_order_id").alias("order_id"))
-        .agg(F.count("*").alias("settlements"), F.sum(exact("amount")).alias("settled"))
+        .agg(F.count("*").alias("settlements"), total("amount").alias("settled"))
     )
-    difference = rounded(F.col("settled") - exact("final_amount"))
+    difference = rounded_difference("settled", "final_amount")
     outcome = first_match(
         [
             (F.isnull("is_expected"), "unexpected"),

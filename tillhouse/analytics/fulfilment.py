@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_year, utc_date, year_month
 from tillhouse.functions.labels import label_of
-from tillhouse.functions.money import exact, sum_or_zero
+from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.operators.joins import HotKeys, left_join, lookup
 from tillhouse.plans.tables import open_tables
 
@@ -91,7 +91,7 @@ def measure_returns(orders: DataFrame, requests: DataFrame) -> DataFrame:
     days = F.datediff("resolution_date", "request_date")
     per_order = requests.groupBy("order_id", "return_reason", "status").agg(
         F.count("*").alias("returns"),
-        F.sum(exact("refund_amount")).alias("refunded"),
+        total("refund_amount").alias("refunded"),
         F.sum(days).alias("days"),
         F.count(days).alias("resolved"),
     )
@@ -101,7 +101,7 @@ def measure_returns(orders: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(
             F.sum("returns").alias("returns"),
             sum_or_zero("refunded").alias("refunded"),
-            sum_or_zero(exact("final_amount") * F.col("returns")).alias("ordered"),
+            sum_or_zero(F.col("final_amount") * F.col("returns")).alias("ordered"),
             F.try_divide(F.sum("days"), F.sum("resolved")).alias("avg_days_to_resolve"),
         )
     )

@@ -16,7 +16,7 @@ EXACT_TYPE = "decimal(24,6)"
 
 
 def exact(amount: Column | str) -> Column:
-    """The decimal value that a number is written as; null if it is not finite."""
+    """The decimal value that a number is written as; null if it is not finite or reaches 1e18."""
     column = F.col(amount) if isinstance(amount, str) else amount
     return column.try_cast(EXACT_TYPE)
 
@@ -31,9 +31,19 @@ def rounded(value: Column, places: int = 2) -> Column:
     return F.round(value, places).cast("double")
 
 
+def total(amount: Column | str) -> Column:
+    """Aggregate: the unrounded sum of all finite amounts as a double, null if there are none.
+
+    An amount too large for a decimal has no cents to lose, and is added as it is.
+    """
+    within = F.sum(exact(amount)).cast("double")
+    beyond = F.sum(F.when(exact(amount).isNull(), _finite(amount)))
+    return F.coalesce(within + beyond, within, beyond)
+
+
 def sum_or_null(amount: Column | str) -> Column:
     """Aggregate: the sum to the cent, null if the group has no values."""
-    return rounded(F.sum(exact(amount)))
+    return rounded(total(amount))
 
 
 def sum_or_zero(amount: Column | str) -> Column:
@@ -43,9 +53,22 @@ def sum_or_zero(amount: Column | str) -> Column:
 
 def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int = 2) -> Column:
     """The exact quotient rounded half away from zero; null if the divisor is 0."""
-    return rounded(F.try_divide(exact(dividend), exact(divisor)), places)
+    by_decimals = rounded(F.try_divide(exact(dividend), exact(divisor)), places)
+    by_doubles = rounded(F.try_divide(_finite(dividend), _finite(divisor)), places)
+    return F.coalesce(by_decimals, by_doubles)
 
 
 def rounded_percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """``part`` as a percentage of ``whole``, rounded like :func:`rounded_ratio`."""
     return rounded_ratio(exact(part) * 100, whole, places)
+
+
+def rounded_difference(minuend: Column | str, subtrahend: Column | str) -> Column:
+    """The difference of two finite amounts, to the cent."""
+    by_decimals = rounded(exact(minuend) - exact(subtrahend))
+    return F.coalesce(by_decimals, _finite(minuend) - _finite(subtrahend))
+
+
+def _finite(amount: Column | str) -> Column:
+    value = (F.col(amount) if isinstance(amount, str) else amount).cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
