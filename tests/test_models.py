@@ -141,6 +141,17 @@ def test_churn_ranks_like_recency_or_better_and_beats_a_constant(spark, data_dir
     assert ((rows.churn_probability - rows.churned) ** 2).mean() < rows.churned.var(ddof=0)
 
 
+@pytest.mark.parametrize("opened", [date(2023, 9, 1), date(2024, 1, 1), date(2024, 3, 1)])
+def test_churn_is_learned_from_a_short_history_too(spark, data_dir, opened):
+    tables = SourceViews(spark, str(data_dir / "sf0.1"))
+    orders = customer_orders(tables).where(F.col("order_date") >= midnight(opened))
+    customers = tables.silver("customers", "customer_id")
+    rows = predict_churn(customers, orders, date(2025, 1, 1)).toPandas()
+    by_recency = _area_under_curve(rows.recency_days, rows.churned)
+    assert _area_under_curve(rows.churn_probability, rows.churned) >= by_recency - 0.03
+    assert ((rows.churn_probability - rows.churned) ** 2).mean() < rows.churned.var(ddof=0)
+
+
 def test_churn_tells_lapsed_customers_from_steady_ones(spark):
     months = [utc(f"{year}-{month:02}-15") for year in (2023, 2024) for month in range(1, 13)]
     active = {f"steady {n}": months[n % 6 :] for n in range(30)}
@@ -206,6 +217,17 @@ def test_demand_stays_calibrated_for_large_counts_and_after_a_bulk_import(spark)
     assert (rows.upper_bound - rows.lower_bound).mean() < 1 + 5 * error
 
 
+@pytest.mark.parametrize("years", [12, 120])
+def test_orders_of_any_age_count_towards_demand(spark, years):
+    days = [DEMAND_CUTOFF - timedelta(365 * years + offset) for offset in range(60)]
+    sold = [(product, "1", day) for day in days for product in "aaab"]
+    orders = literal_frame(spark, sold, "product_id string, store_id string, order_day date")
+    products, stores = (orders.select(name).distinct() for name in ("product_id", "store_id"))
+    rows = learn_demand(products, stores, orders, DEMAND_CUTOFF).toPandas()
+    by_product = rows.groupby("product_id").predicted_demand.mean()
+    assert 1 > by_product["a"] > by_product["b"] > 0
+
+
 def test_later_orders_change_no_demand_prediction(spark, odd_folder):
     orders = demanded(SourceViews(spark, odd_folder))
     products = literal_frame(spark, [("1",), ("2",), ("never sold",)], "product_id string")

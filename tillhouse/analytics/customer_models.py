@@ -1,10 +1,10 @@
 """Customer scores that are learned from the data: quintiles, clusters and churn."""
 
 from calendar import monthrange
-from datetime import date
+from datetime import date, timedelta
 from math import ceil
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import customer_orders, measured_customers
 from tillhouse.functions.dates import utc_date
-from tillhouse.functions.money import exact, sum_or_zero
+from tillhouse.functions.money import sum_or_zero
+from tillhouse.operators.frames import literal_frame
 from tillhouse.plans.tables import open_tables
 from tillhouse.storage.scratch import materialize
 
@@ -31,8 +32,9 @@ ACCEPTED_RESIDUAL = 0.5
 MAX_STARTS = 5
 
 CHURN_MONTHS = 6
-# Added to everyone's tenure, so that a first order yesterday doesn't read as one order a day.
-NEWCOMER_DAYS = 90
+# This share of the horizon is added to everyone's tenure, so that a first order yesterday doesn't
+# read as one order a day.
+NEWCOMER_SHARE = 0.5
 
 TRAINING_ROWS_PER_TASK = 500_000
 MIN_TRAINING_TASKS = 8
@@ -145,56 +147,72 @@ def _standing(cutoff: date, until: date) -> Column:
     return F.struct(
         F.datediff(F.lit(cutoff), F.max(F.when(past, day))).alias("recency_days"),
         F.count_if(past).alias("total_orders"),
-        sum_or_zero(F.when(past, F.col("amount"))).alias("total_spend"),
+        sum_or_zero(F.when(past, F.col("final_amount"))).alias("total_spend"),
         (F.count_if(~past & (day < until)) == 0).cast("int").alias("churned"),
         F.datediff(F.lit(cutoff), F.min(F.when(past, day))).alias("tenure_days"),
     )
 
 
-def _churn_features() -> list[Column]:
-    """Rates rather than totals, which would drift upwards between training and scoring."""
+def _churn_features(horizon_days: int) -> list[Column]:
+    """Rates rather than totals, and times relative to the horizon that is to be foreseen.
+
+    What is learned over one horizon thus carries over to a later and longer one.
+    """
     orders = F.col("total_orders")
-    daily_orders = orders / (F.col("tenure_days") + NEWCOMER_DAYS)
-    orders_missed = F.col("recency_days") * daily_orders
-    order_value = F.col("total_spend") / orders
-    return [_log("recency_days"), F.log(daily_orders), _log(orders_missed), _log(order_value)]
+    daily_orders = orders / (F.col("tenure_days") + NEWCOMER_SHARE * horizon_days)
+    return [
+        _log(F.col("recency_days") / horizon_days),
+        F.log(daily_orders * horizon_days),
+        _log(F.col("recency_days") * daily_orders),
+        _log(F.col("total_spend") / orders),
+    ]
+
+
+def _training_split(orders: DataFrame, cutoff: date) -> date:
+    """Half a year before the cutoff, or later if it takes that to have half the history behind."""
+    history = orders.where(F.col("day") < cutoff)
+    (median_age,) = history.agg(F.median(F.datediff(F.lit(cutoff), "day"))).first()
+    return max(_months_before(cutoff, CHURN_MONTHS), cutoff - timedelta(int(median_age or 1)))
+
+
+def _fit_churn(training: DataFrame, features: list[Column]) -> LogisticRegressionModel:
+    """Two average customers, one of each outcome, are a prior that lets any rows be fitted."""
+    examples, *means = training.agg(
+        F.count("*"), *(F.zeroifnull(F.round(F.avg(feature), 6)) for feature in features)
+    ).first()
+    prior = literal_frame(
+        training.sparkSession, [(0, means), (1, means)], "churned int, values array<double>"
+    )
+    rows = prior.union(_repeatable_layout(training, examples).select("churned", F.array(*features)))
+    # The penalty is a fixed prior on the coefficients, which matters less as examples grow.
+    regression = LogisticRegression(labelCol="churned", regParam=1 / (examples + 2))
+    return regression.fit(rows.select("churned", array_to_vector("values").alias("features")))
 
 
 def predict_churn(customers: DataFrame, orders: DataFrame, today: date) -> DataFrame:
     """Predict who stays away for the half year before ``today``, beside what really happened.
 
-    The model learns from the half year before that one, so it sees no order that it is judged by.
+    The model learns from the end of the history before that, so it sees no order that it is judged
+    by.
     """
     cutoff = _months_before(today, CHURN_MONTHS)
+    orders = orders.withColumn("day", utc_date("order_date"))
+    split = _training_split(orders, cutoff)
     standings = materialize(
-        orders.withColumns({"day": utc_date("order_date"), "amount": exact("final_amount")})
-        .groupBy("customer_id")
-        .agg(
-            _standing(_months_before(cutoff, CHURN_MONTHS), cutoff).alias("training"),
-            _standing(cutoff, today).alias("scoring"),
-        )
+        orders.groupBy("customer_id")
+        .agg(_standing(split, cutoff).alias("training"), _standing(cutoff, today).alias("scoring"))
         .where("scoring.total_orders > 0")
         .join(customers, "customer_id", "left_semi")
     )
     training = standings.select("customer_id", "training.*").where("total_orders > 0")
-    scoring = standings.select("customer_id", "scoring.*")
-    reported = [name for name in scoring.columns if name != "tenure_days"]
-
-    examples, leavers = training.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
-    if leavers in (0, examples):
-        # Nothing can be learned from one outcome; the rule of succession gives a cautious rate.
-        rate = (leavers + 1) / (examples + 2)
-        return scoring.select(*reported, F.lit(rate).alias("churn_probability"))
-    features = _churn_features()
-    vectors = _repeatable_layout(training, examples).select(
-        "churned", array_to_vector(F.array(*features)).alias("features")
+    model = _fit_churn(training, _churn_features((cutoff - split).days))
+    terms = zip(_churn_features((today - cutoff).days), model.coefficients.toArray(), strict=True)
+    log_odds = sum((feature * float(weight) for feature, weight in terms), F.lit(model.intercept))
+    return (
+        standings.select("customer_id", "scoring.*")
+        .withColumn("churn_probability", F.round(1 / (1 + F.exp(-log_odds)), 6))
+        .drop("tenure_days")
     )
-    # The penalty is a fixed prior on the coefficients, which matters less as examples grow.
-    model = LogisticRegression(labelCol="churned", regParam=1 / examples).fit(vectors)
-    terms = zip(features, model.coefficients.tolist(), strict=True)
-    log_odds = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
-    probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
-    return scoring.select(*reported, probability.alias("churn_probability"))
 
 
 def rfm_quintile_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,9 +27,10 @@ from tillhouse.functions.seasons import FIXED_SEASONS, season_of
 from tillhouse.plans.tables import open_tables
 from tillhouse.storage.scratch import materialize
 
-HALF_LIFE_DAYS = 180
-# After twenty half-lives a day weighs less than a millionth.
-MEMORY_DAYS = 20 * HALF_LIFE_DAYS
+# A day's weight halves in about half a year. It then falls ever more slowly and never reaches 0,
+# so that history of any age counts.
+AGE_SCALE_DAYS = 2000
+AGE_POWER = 8
 # The orders that a pair needs before its own record counts as much as what its product and its
 # store suggest.
 PRIOR_ORDERS = 10.0
@@ -39,10 +40,10 @@ YEARLY_TREND_PRIOR = 0.1
 MONTH_PRIOR = 0.03
 WEEKDAY_PRIOR = 0.3
 SEASON_PRIOR = 0.7
-# A day with several times the orders of the peak season is a one-off, such as an import of old
-# orders. It says nothing about the calendar, though its orders count towards the shares.
-PEAK_QUANTILE = 0.99
-ONE_OFF_FACTOR = 3
+# A day far busier than the peak season, such as one with an import of old orders, says little about
+# the calendar. Its weight falls with the square of its excess, which bounds its pull on the fit.
+PEAK_QUANTILE = 0.95
+PEAK_MARGIN = 2
 
 _Z = float(CONFIDENCE_Z)
 
@@ -55,14 +56,18 @@ class _Volume(NamedTuple):
     peak: int
 
 
+def _weight_at(age: Column | int) -> Column | float:
+    return (1 + age / AGE_SCALE_DAYS) ** -AGE_POWER
+
+
 def _weight(day: str, cutoff: date) -> Column:
-    return F.pow(F.lit(0.5), F.datediff(F.lit(cutoff), day) / HALF_LIFE_DAYS)
+    return _weight_at(F.datediff(F.lit(cutoff), day))
 
 
 def _calendar(spark: SparkSession, first: date, last: date, cutoff: date) -> DataFrame:
     """Each ``order_day`` of a period with its features: trend, month, weekday and season."""
     features = [
-        f"datediff(order_day, DATE '{cutoff}') / 365 * {YEARLY_TREND_PRIOR}",
+        f"asinh(datediff(order_day, DATE '{cutoff}') / 365) * {YEARLY_TREND_PRIOR}",
         *(f"IF(month(order_day) = {month}, {MONTH_PRIOR}, 0)" for month in range(1, 13)),
         *(f"IF(dayofweek(order_day) = {day}, {WEEKDAY_PRIOR}, 0)" for day in range(1, 8)),
         *(f"IF(season = '{name}', {SEASON_PRIOR}, 0)" for name in ("ramadan", *FIXED_SEASONS)),
@@ -85,16 +90,16 @@ def _forecast_totals(totals: DataFrame, volume: _Volume, cutoff: date) -> tuple[
     """
     spark = totals.sparkSession
     ages = range(1, (cutoff - volume.since).days + 1)
-    level = volume.orders / sum(0.5 ** (age / HALF_LIFE_DAYS) for age in ages)
+    level = volume.orders / sum(map(_weight_at, ages))
     sold = F.zeroifnull("orders")
+    trust = F.greatest(sold / (PEAK_MARGIN * volume.peak), F.lit(1.0)) ** -2
     training = (
         _calendar(spark, volume.since, cutoff - timedelta(days=1), cutoff)
         .join(totals, "order_day", "left")
-        .where(sold <= ONE_OFF_FACTOR * volume.peak)
-        .withColumns({"label": sold / level, "weight": _weight("order_day", cutoff)})
+        .withColumns({"label": sold / level, "weight": trust * _weight("order_day", cutoff)})
     )
     model = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=1 / volume.orders, tol=1e-4
+        family="poisson", weightCol="weight", regParam=1 / (1 + volume.orders), tol=1e-4
     ).fit(training)
 
     total = F.col("prediction") * level
@@ -137,7 +142,7 @@ def learn_demand(
     """
     products, stores = products.select("product_id"), stores.select("store_id")
     daily = materialize(orders.groupBy(*PAIR, "order_day").agg(F.count("*").alias("orders")))
-    history = daily.where(F.datediff(F.lit(cutoff), "order_day").between(1, MEMORY_DAYS))
+    history = daily.where(F.col("order_day") < cutoff)
     history = history.withColumn("weighted_orders", F.col("orders") * _weight("order_day", cutoff))
     totals = history.groupBy("order_day").agg(
         *(F.sum(name).alias(name) for name in ("orders", "weighted_orders"))
@@ -152,7 +157,8 @@ def learn_demand(
         shares = _pair_shares(products, stores, history, volume.orders)
         ninety_totals, dispersion = _forecast_totals(totals, volume, cutoff)
         predicted = over_horizon(shares, cutoff).join(F.broadcast(ninety_totals), "forecast_date")
-        mean = F.round(F.col("share") * F.col("total"), 6)
+        # Single precision drops the last digits, which depend on the order of summation.
+        mean = (F.col("share") * F.col("total")).cast("float").cast("double")
 
     actual = daily.where(F.col("order_day") >= cutoff)
     actual = actual.withColumnRenamed("order_day", "forecast_date")
