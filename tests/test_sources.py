@@ -177,6 +177,15 @@ def test_a_database_table_is_read_in_parallel_key_ranges():
     assert "made-up" not in repr(Settings.of(session))
 
 
+def test_the_driver_and_further_properties_go_with_every_connection():
+    session = _session_with_database(key_bounds=(3, 900))
+    session.conf["spark.tillhouse.jdbc_driver"] = "org.postgresql.Driver"
+    session.conf["spark.tillhouse.jdbc_properties"] = "sslmode=require&fetchsize=50"
+    read_database_table(session, "unused", "sales_orders")
+    wanted = {"driver": "org.postgresql.Driver", "sslmode": "require", "fetchsize": "50"}
+    assert all(wanted.items() <= call.kwargs.items() for call in session.read.load.call_args_list)
+
+
 def test_a_database_table_without_keys_is_read_in_one_piece():
     session = _session_with_database(key_bounds=(None, None))
     read_database_table(session, "unused", "stores")

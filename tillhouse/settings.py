@@ -30,10 +30,13 @@ class Settings:
         source_system: Label put on rows copied from the operational database.
         jdbc_url, jdbc_user, jdbc_password: The operational database. Without a URL its tables
             are read from Parquet extracts.
+        jdbc_driver: The driver's class, if the URL doesn't tell it.
+        jdbc_properties: Further connection properties, like ``sslmode=require&loginTimeout=9``.
         jdbc_connections: Parallel connections per database table.
         landing_dir: Folder that feeds deliver their files to. Without it the delivered lines are
             read from archive tables.
         max_files_per_trigger: Landing files per micro-batch; 0 takes all that are waiting.
+        max_batch_bytes: Bronze bytes per micro-batch, for the streams that take them in portions.
         key_memory_hours: How long after ingest a silver stream still recognises a resent line.
         hot_key_rows: Rows of one join key that one task may be given before the key is split.
         parallel_tables: Tables of one stage that are built at the same time.
@@ -50,9 +53,12 @@ class Settings:
     jdbc_url: str = field(default="", repr=False)
     jdbc_user: str = ""
     jdbc_password: str = field(default="", repr=False)
+    jdbc_driver: str = ""
+    jdbc_properties: str = field(default="", repr=False)
     jdbc_connections: int = 8
     landing_dir: str = ""
     max_files_per_trigger: int = 0
+    max_batch_bytes: int = 64 << 30
     key_memory_hours: int = 168
     hot_key_rows: int = 50_000
     parallel_tables: int = 8

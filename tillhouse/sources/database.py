@@ -1,5 +1,7 @@
 """Full reads of the operational database, over JDBC or from Parquet extracts of it."""
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.settings import Settings
@@ -17,9 +19,10 @@ def read_over_jdbc(spark: SparkSession, settings: Settings, name: str) -> DataFr
     The bounds only set the width of the ranges: Spark still reads null keys, and keys that are
     added outside the bounds in the meantime.
     """
-    credentials = {"user": settings.jdbc_user, "password": settings.jdbc_password}
-    connection = {"url": settings.jdbc_url, "fetchsize": "10000"}
-    connection |= {option: value for option, value in credentials.items() if value}
+    connection = {"fetchsize": "10000", **dict(parse_qsl(settings.jdbc_properties))}
+    for option in ("url", "user", "password", "driver"):
+        if value := getattr(settings, f"jdbc_{option}"):
+            connection[option] = value
     (key,) = DATABASE_TABLES[name].key
     bounds = f"SELECT min({key}) AS lowest, max({key}) AS highest FROM {name}"
     lowest, highest = spark.read.load(format="jdbc", query=bounds, **connection).first()
