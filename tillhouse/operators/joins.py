@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from math import ceil
+from math import ceil, isqrt
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,8 @@ SAMPLES_PER_PIECE = 50
 # Only the heaviest keys are split, which bounds the list that is collected and broadcast. Any
 # further key holds less than 1/10,000 of the rows, and is joined whole like an ordinary one.
 MAX_HOT_KEYS = 10_000
+# How many rows a join may make of each row that a task may be given for one key.
+FAN_OUT = 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -23,12 +25,14 @@ class HotKeys:
     """The values of ``key`` that have more ``rows`` than one task should be given.
 
     ``row_id`` tells the rows of one key apart. They are dealt out by its hash, so a task that is
-    run again deals them out the same way.
+    run again deals them out the same way. If the rows are to be ``multiplied`` by many others of
+    their key, it is the product of two pieces that has to suit a task.
     """
 
     rows: DataFrame
     key: str
     row_id: Column | str
+    multiplied: bool = False
 
     @cached_property
     def pieces(self) -> dict[Any, int]:
@@ -37,6 +41,8 @@ class HotKeys:
         This is estimated from a sample. It decides only where rows are joined, never which.
         """
         rows_per_piece = Settings.of(self.rows.sparkSession).hot_key_rows
+        if self.multiplied:
+            rows_per_piece = isqrt(FAN_OUT * rows_per_piece)
         samples_per_piece = min(SAMPLES_PER_PIECE, rows_per_piece)
         heaviest = (
             self.rows.select(self.key)
@@ -62,8 +68,10 @@ def left_join(
     A right side of a checked size is broadcast. Otherwise the sides that may be skewed are
     searched for hot keys, and only those keys are salted. Adaptive skew handling alone is not
     enough: it can't split the right side of a left join, nor a join next to an aggregation.
+    A broadcast splits nothing, so it isn't used for a side whose hot keys multiply the rows.
     """
-    if is_small(right):
+    fans_out = bool(hot_right and hot_right.multiplied and hot_right.pieces.keys() - {None})
+    if is_small(right) and not fans_out:
         return left.join(F.broadcast(right), key, "left")
     left_pieces = hot_left.pieces if hot_left else {}
     right_pieces = dict(hot_right.pieces) if hot_right else {}
@@ -86,6 +94,10 @@ def left_join(
         .withColumn("_row", _piece(hot_left, "_rows"))
         .withColumn("_column", _every_piece("_columns"))
     )
+    if fans_out:
+        # Adaptive execution goes by the size of the input, and would give all cells to one task.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted_left = salted_left.repartition(tasks, key, "_row", "_column")
     salted_right = (
         _with_grid(right, grids, key)
         .withColumn("_row", _every_piece("_rows"))
