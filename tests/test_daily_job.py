@@ -10,6 +10,7 @@ from tillhouse import cli
 from tillhouse.plans import daily
 from tillhouse.plans.incremental import catch_up
 from tillhouse.plans.tables import StoredTables
+from tillhouse.quality.faults import GROUP_FAULTS
 from tillhouse.quality.rulebook import BRONZE_RULES, GOLD_RULES, SILVER_RULES
 from tillhouse.settings import Settings
 from tillhouse.statements import statement
@@ -31,13 +32,13 @@ def test_a_refresh_builds_a_lakehouse_that_sql_and_reports_can_use(
 
     books = (BRONZE_RULES, SILVER_RULES, GOLD_RULES)
     rule_count = sum(len(rules) for book in books for rules in book.values())
-    assert Lakehouse(spark, root).rule_log.read().count() == rule_count
+    assert Lakehouse(spark, root).rule_log.read().count() == rule_count + len(GROUP_FAULTS)
 
     assert cli.main(["mart", "--lake", root, *AS_OF]) == 0
     assert cli.main(["run", "return_rates", "--source", root, "--output", report, *AS_OF]) == 0
     with duckdb_over(odd_folder) as database:
         assert_same_rows(spark.read.parquet(report), database.sql(statement("return_rates")))
-        registered = spark.table("star.fact_sales").drop("_gold_timestamp")
+        registered = spark.table("star.fact_sales").drop("_gold_timestamp", "_month")
         assert_same_rows(registered, database.sql(statement("fact_sales")))
 
 

@@ -41,6 +41,14 @@ def test_sums_lose_no_cent_beside_large_amounts(spark):
     assert values(rows.where("x IS NULL").agg(sum_or_zero("x"), sum_or_null("x"))) == [(0, None)]
 
 
+def test_no_finite_amount_is_too_large_for_a_sum_or_a_ratio(spark):
+    amounts = [(4e18,), (1e300,), (-1e300,), (5.0,), (float("inf"),), (float("nan"),)]
+    rows = literal_frame(spark, amounts, "x double")
+    assert values(rows.where("x != 1e300 AND x != -1e300").agg(sum_or_zero("x"))) == [(4e18,)]
+    assert values(rows.where("x > 0").agg(sum_or_zero("x"))) == [(1e300,)]
+    assert values(rows.where("x = 4e18").select(rounded_ratio("x", F.lit(2)))) == [(2e18,)]
+
+
 def test_days_and_years_are_those_of_utc(apply):
     instants = [utc("1969-12-31T23:59:59.5"), utc("2024-01-01T00:00"), utc("2025-01-01T00:00")]
     assert apply(utc_date("x"), instants, "timestamp") == [instant.date() for instant in instants]
@@ -102,5 +110,10 @@ def test_a_composite_key_leaves_nulls_out(spark):
 
 
 def test_neighbouring_ids_share_a_partition(apply):
-    ids = ["1", "9999999", "10000000", "no number", None]
-    assert apply(id_range("x"), ids, "string") == [0, 0, 1, -1, -1]
+    ids = ["1", "1023", "1024", "1000000", "1040000", "1000000000"]
+    assert apply(id_range("x"), ids, "string") == [0, 0, 1, 31, 31, 988]
+
+
+def test_ids_that_are_no_numbers_are_spread_over_partitions_of_their_own(apply):
+    partitions = apply(id_range("x"), [None, *(f"order {n}" for n in range(99))], "string")
+    assert max(partitions) < 0 and len(set(partitions)) > 10

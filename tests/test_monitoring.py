@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from tests.samples import progress_details
 from tests.support import records, values
 from tillhouse.monitoring.checks import (
     MINIMUM_ROWS,
@@ -10,7 +11,7 @@ from tillhouse.monitoring.checks import (
     check_row_counts,
 )
 from tillhouse.monitoring.verdict import judge_health
-from tillhouse.monitoring.violations import check_rule_violations
+from tillhouse.monitoring.violations import check_rule_violations, monitor_rule_violations
 from tillhouse.operators.frames import literal_frame
 from tillhouse.settings import Settings
 
@@ -116,3 +117,11 @@ def test_violations_alert_above_five_percent_within_a_day(spark):
         ("above limit", 5, "ALERT"),
         ("at limit", 5, "WARNING"),
     ]
+
+
+def test_only_valid_json_counts_as_a_violation(spark, sources):
+    valid = progress_details({"name": "rule", "passed_records": 1, "failed_records": 1})
+    # These are damaged on purpose.
+    invalid = [valid.replace('"', "'"), f"{valid} junk", valid + valid, valid[:-1], None]
+    sources.add("flow_events", *({"details": details} for details in [f" {valid} ", *invalid]))
+    assert values(monitor_rule_violations(spark, sources.folder), "total_failed") == [1]

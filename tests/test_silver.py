@@ -4,16 +4,18 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.samples import NEXT_MORNING, NOON
-from tests.support import assert_same_rows, fail_once, plan_of, values
+from tests.support import assert_same_rows, fail_once, plan_of, utc, values
 from tillhouse.operators.frames import literal_frame
 from tillhouse.plans.bronze import ingest
 from tillhouse.plans.incremental import catch_up
 from tillhouse.plans.order_merge import merge_orders, orders_with_outcome
-from tillhouse.plans.silver import clean
+from tillhouse.plans.silver import backfill, clean
 from tillhouse.plans.tables import SourceViews, StoredTables
 from tillhouse.quality.counts import rule_totals
+from tillhouse.quality.faults import GROUP_FAULTS, feed_faults
 from tillhouse.sources.database import read_extract
 from tillhouse.storage.rule_log import RuleLog
 from tillhouse.streaming.seen_keys import SeenKeys
@@ -116,6 +118,42 @@ def test_a_merge_continues_from_the_last_rebuild(spark, lake, sources):
     ]
 
 
+def test_a_merge_after_a_backfill_keeps_all_orders_and_most_files(spark, lake, data_dir):
+    folder = str(data_dir / "sf0.1")
+    backfill(lake, SourceViews(spark, folder), ["sales_orders"])
+    count = StoredTables(lake).silver("sales_orders").count()
+    order = read_extract(spark, folder, "sales_orders").orderBy(F.desc("order_id")).limit(1)
+    versions = []
+    for year in (2098, 2099):
+        change = {"quantity": F.lit(year), "updated_at": F.lit(utc(f"{year}-01-01"))}
+        merge_orders(lake, "hourly", order.withColumns(change))
+        merged = StoredTables(lake).silver("sales_orders")
+        assert (merged.count(), merged.where(f"quantity = {year}").count()) == (count, 1)
+        versions.append(set(merged.inputFiles()))
+    assert len(versions[0] & versions[1]) > 0.8 * len(versions[0])
+
+
+def test_logged_counts_equal_the_fault_report_after_each_run(spark, lake, sources):
+    def logged_group_faults():
+        catch_up(lake, sources.folder, list(GROUP_FAULTS))
+        logged = rule_totals(lake, "silver").where("action = 'warn'")
+        logged = logged.selectExpr("rule", "failed_records", "failed_records + passed_records")
+        report = feed_faults(SourceViews(spark, sources.folder), *GROUP_FAULTS)
+        assert values(logged) == values(report, "fault", "faulty_rows", "records")
+        failed = dict(values(logged, "rule", "failed_records"))
+        return [failed[fault.name] for fault in GROUP_FAULTS.values()]
+
+    sources.add("customers", {})
+    ingest(lake, sources.folder, ["customers"])
+    sources.deliver("shipping_manifests", {})
+    sources.add("clickstream", {"event_type": "search"})
+    sources.deliver("push_notifications", {}, {"notification_id": "N-2", "customer_id": "7"})
+    assert logged_group_faults() == [0, 1, 1]
+    sources.deliver("shipping_manifests", {"scan_id": 2, "weight_kg": 9})
+    sources.add("clickstream", {"event_id": "E-2"})
+    assert logged_group_faults() == [2, 0, 1]
+
+
 def test_a_narrow_view_reads_fewer_columns_for_the_same_rows(spark, odd_folder):
     views, columns = SourceViews(spark, odd_folder), ("order_id", "payment_method")
     narrow = views.silver("payment_transactions", *columns)

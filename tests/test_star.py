@@ -2,8 +2,12 @@
 
 from hashlib import md5
 
-from tests.support import assert_same_rows, values
-from tillhouse.plans.mart import build_mart
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, plan_of, values
+from tillhouse.plans.facts import order_lines
+from tillhouse.plans.mart import build_dimensions, build_mart, order_fact
 from tillhouse.plans.star import DIMENSIONS
 from tillhouse.plans.tables import SourceViews
 
@@ -96,3 +100,29 @@ def test_sales_are_the_same_when_nothing_is_broadcast_and_keys_are_split(
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.tillhouse.hot_key_rows", 50)
     assert_same_rows(SourceViews(spark, odd_folder).gold("fact_sales"), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", -1])
+def test_the_lines_of_one_order_are_spread_over_many_tasks(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    configure("spark.tillhouse.hot_key_rows", 1000)
+    payments, shipments = (
+        spark.range(900).selectExpr("string(id DIV 900) AS order_id", f"string(id) AS {key}")
+        for key in ("payment_id", "shipping_id")
+    )
+    lines = order_lines(payments.select("order_id").limit(1), payments, shipments)
+    rows_per_task = values(lines.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows_per_task) == 900 * 900
+    assert max(rows_per_task) < 900 * 900 / 3
+
+
+def test_orders_are_shuffled_once_by_their_id_and_once_by_customer(
+    spark, lake, odd_folder, configure
+):
+    views = SourceViews(spark, odd_folder)
+    dimensions = build_dimensions(lake, views)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(order_fact(views, dimensions))
+    orders_payments_and_shipments, orders_and_customers = 3, 2
+    assert plan.count("Exchange hashpartitioning(order_id") == orders_payments_and_shipments
+    assert plan.count("Exchange hashpartitioning(customer_id") == orders_and_customers

@@ -1,24 +1,27 @@
 """Stream-fed tables don't depend on batch boundaries, arrival order or failures."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.samples import NOON
 from tests.support import assert_same_rows, duckdb_over, fail_once, utc, values
-from tillhouse.operators.frames import literal_frame, without_metadata
+from tillhouse.operators.frames import literal_frame
 from tillhouse.plans.bronze import ingest
 from tillhouse.sources.landing import LandingArchive
 from tillhouse.statements import statement
 from tillhouse.storage import files
 from tillhouse.storage.upserts import UpsertTable
-from tillhouse.streaming.parcels import SHIPMENT_STATUS, update_shipment_status
+from tillhouse.streaming.parcels import shipment_status, update_shipment_status
 from tillhouse.streaming.resends import PASSED, suppress_resends
 from tillhouse.streaming.run import update_stream_tables
 from tillhouse.streaming.storefront import HOURLY_TRAFFIC, VISITS, update_visits
+from tillhouse.streaming.triggers import last_finished_batch
 
 INSTALMENTS = 3
 
@@ -35,7 +38,7 @@ def test_several_runs_give_the_tables_of_a_single_one(lake, sources, odd_folder)
     clicks = pq.read_table(f"{odd_folder}/clickstream.parquet").to_pylist()
     random.Random(3).shuffle(clicks)
     lines = pq.read_table(f"{odd_folder}/landing_csv.parquet").to_pylist()
-    lines.sort(key=lambda line: (line["arrived_at"], line["line_id"]))
+    random.Random(4).shuffle(lines)
     for number in range(INSTALMENTS):
         sources.append("clickstream", _instalment(clicks, number))
         sources.append("landing_csv", _instalment(lines, number))
@@ -43,13 +46,13 @@ def test_several_runs_give_the_tables_of_a_single_one(lake, sources, odd_folder)
         update_stream_tables(lake)
 
     summaries = {
-        "stream_hourly_traffic": HOURLY_TRAFFIC,
-        "stream_visitor_sessions": VISITS,
-        "stream_shipment_status": SHIPMENT_STATUS,
+        "stream_hourly_traffic": HOURLY_TRAFFIC.read(lake),
+        "stream_visitor_sessions": VISITS.read(lake),
+        "stream_shipment_status": shipment_status(lake).read(),
     }
     with duckdb_over(odd_folder) as database:
         for name, summary in summaries.items():
-            assert_same_rows(without_metadata(summary.read(lake)), database.sql(statement(name)))
+            assert_same_rows(summary, database.sql(statement(name)))
         keys = {key for key, *_ in database.sql(statement("stream_dedup_horizon")).fetchall()}
     assert set(values(lake.read("mart", PASSED), "gateway_transaction_id")) == keys
 
@@ -73,10 +76,47 @@ def test_neither_a_late_scan_nor_a_changed_resend_overwrites_the_status(lake, so
     for scans in ([delivered], [{"scan_id": 1}, resend]):
         sources.deliver(feed, *scans)
         update_shipment_status(lake, _stream(lake, sources, feed))
-    status = SHIPMENT_STATUS.read(lake)
+    status = shipment_status(lake).read()
     assert values(status, "status", "picked_up_at", "scans") == [("delivered", NOON, 2)]
 
 
+@pytest.mark.parametrize("failing_step", [2, 3])
+def test_a_first_delivery_that_is_read_late_takes_the_place_of_its_resend(
+    lake, sources, failing_step
+):
+    feed = "shipping_manifests"
+    sources.deliver(feed, {"order_id": "900000", "event_type": "delivered"})
+    update_shipment_status(lake, _stream(lake, sources, feed))
+    sources.deliver(feed, {"order_id": "1"}, at=NOON)
+    with fail_once(UpsertTable, "upsert", failing_step), pytest.raises(StreamingQueryException):
+        update_shipment_status(lake, _stream(lake, sources, feed))
+    update_shipment_status(lake, _stream(lake, sources, feed))
+    status = shipment_status(lake).read()
+    assert values(status, "order_id", "status", "scans") == [("1", "picked_up", 1)]
+
+
+def test_a_very_old_click_rewrites_only_the_month_that_it_reaches(lake, sources):
+    def files_after(*times):
+        sources.add("clickstream", *({"event_id": at, "event_timestamp": at} for at in times))
+        update_visits(lake, _stream(lake, sources, "clickstream"))
+        return set(VISITS.read(lake).inputFiles())
+
+    before = files_after(*(f"2024-{month:02}-10T12:00:00Z" for month in range(1, 7)))
+    rewritten = before - files_after("2024-01-10T12:20:00Z", "2024-05-10T12:00:00Z")
+    assert [path.split("/")[-2] for path in rewritten] == ["_partition=202401"]
+    assert values(VISITS.read(lake), "events") == [1, 1, 1, 1, 1, 2]
+
+
+def test_a_backlog_is_taken_in_portions_with_the_same_result(lake, sources):
+    for ids in ("ab", "bc"):
+        sources.add("clickstream", *({"event_id": event_id} for event_id in ids))
+        ingest(lake, sources.folder, ["clickstream"])
+    lake.settings = replace(lake.settings, max_batch_bytes=1)
+    update_visits(lake, lake.read_stream("bronze", "bronze_clickstream", in_portions=True))
+    assert last_finished_batch(lake.spark, lake.checkpoint_path("visits")) >= 1
+    assert values(VISITS.read(lake), "events") == [3]
+
+
 def test_a_resend_passes_only_once_its_key_is_forgotten(lake, sources):
     feed = "payment_settlements"
     for key, minutes in [("a", 0), ("a", 60), ("b", 150), ("a", 160), ("straggler", 5)]:
@@ -130,6 +170,14 @@ def test_an_interrupted_upsert_counts_once_when_repeated(spark, table, call, aft
     assert values(table.read()) == [(1, 2), (2, 1)]
 
 
+@pytest.mark.parametrize("move", [1, 2, 3, 4])
+def test_an_upsert_that_stops_between_two_partitions_is_finished_by_the_next(spark, table, move):
+    with fail_once(files, "move", move), pytest.raises(InterruptedError):
+        table.upsert(_counts(spark, 1, 2), _add_up, load=1)
+    table.upsert(_counts(spark, 1, 2), _add_up, load=1)
+    assert values(table.read()) == [(1, 2), (2, 2)]
+
+
 def test_a_table_that_is_started_afresh_forgets_earlier_loads(spark, table):
     table.upsert(_counts(spark, 1), _add_up, load=1)
     table.create(_counts(spark, 2))

@@ -41,6 +41,11 @@ def year_month(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def date_number(day: Column) -> Column:
+    """A date as a number, like 20240131."""
+    return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
 def is_weekend(day: Column | str) -> Column:
     """Whether a date falls on the Saudi weekend."""
     return F.dayofweek(day).isin(*WEEKEND_DAYS)

@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SAMPLE_RESOLUTION = 1_000_000
-IDS_PER_RANGE = 10_000_000
-ID_RANGES = 1024
+IDS_IN_FIRST_RANGE = 1024
+ID_RANGES = 4096
+TEXT_ID_PARTITIONS = 16
 
 
 def surrogate_key(column: str) -> Column:
@@ -24,10 +25,10 @@ def in_sample(key: str, share: float) -> Column:
 
 
 def id_range(key: str) -> Column:
-    """A partition number that consecutive ids share; -1 for text that is no number.
+    """A partition number that consecutive ids share. Text that is no number gets a negative one.
 
-    Changes concern recent ids, so a table partitioned this way is updated in few partitions.
+    Changes concern recent ids, so a table partitioned this way is updated in few partitions. Ranges
+    widen as ids grow: a million ids lie in 32 of them, and a billion in a thousand.
     """
-    return F.expr(
-        f"coalesce(int(pmod(try_cast({key} AS bigint) DIV {IDS_PER_RANGE}, {ID_RANGES})), -1)"
-    )
+    by_number = f"floor(sqrt(abs(try_cast({key} AS bigint) / {IDS_IN_FIRST_RANGE}))) % {ID_RANGES}"
+    return F.expr(f"int(coalesce({by_number}, -1 - pmod(hash({key}), {TEXT_ID_PARTITIONS})))")

@@ -6,14 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.demand import assortment, over_horizon
+from tillhouse.exports.model_results import MODELS
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.parallel import for_each
-from tillhouse.plans.facts import order_lines
-from tillhouse.plans.tables import SourceViews, StoredTables, Tables
+from tillhouse.plans.star import FACTS, silver_sources
+from tillhouse.plans.tables import SharedViews, SourceViews, StoredTables, Tables
 from tillhouse.sources.lines import ARRIVED_AT
 from tillhouse.sources.schemas import FEEDS, SNAPSHOTS
-from tillhouse.storage.lakehouse import stamp_column
+from tillhouse.storage.rule_log import LAST_ARRIVAL
 
 _NO_TIME = "timestamp(NULL)"
 
@@ -36,75 +36,76 @@ def in_both_layers(names: Iterable[str]) -> list[TableId]:
 
 
 def profile_tables(tables: Tables, watched: Collection[TableId]) -> DataFrame:
-    """One row per table, also an empty one: layer, source, table_name, row_count, last_update."""
-    if isinstance(tables, StoredTables):
-        load_times = for_each(tables.spark, watched, lambda table: _stored_rows(tables, table))
-    else:
-        load_times = _source_rows(tables, watched)
-    # One extra row for each table keeps the empty ones in the result.
-    extras = literal_frame(
+    """One row per table, also an empty one: layer, source, table_name, row_count, last_update.
+
+    Rows go by their source's time, since a reload renews the stamps even of a dead source.
+    """
+    stored = isinstance(tables, StoredTables)
+    parts = _stored_rows(tables, watched) if stored else _source_rows(tables, watched)
+    wanted = literal_frame(
         tables.spark,
-        [(*table, None) for table in watched],
-        "layer string, source string, loaded_at timestamp",
+        [(*table, table.table_name) for table in watched],
+        "layer string, source string, table_name string",
     )
-    return (
-        union_all([extras, *load_times])
+    measured = (
+        union_all(parts)
         .groupBy("layer", "source")
-        .agg(
-            F.expr("IF(layer = 'gold', source, layer || '_' || source)").alias("table_name"),
-            (F.count("*") - 1).alias("row_count"),
-            F.max("loaded_at").alias("last_update"),
-        )
+        .agg(F.sum("rows").alias("row_count"), F.max("loaded_at").alias("last_update"))
     )
+    return wanted.join(measured, ["layer", "source"], "left").fillna(0, ["row_count"])
 
 
 def _load_times(rows: DataFrame, table: TableId, time: str = _NO_TIME) -> DataFrame:
     layer, name = table
-    return rows.selectExpr(f"'{layer}' AS layer", f"'{name}' AS source", f"{time} AS loaded_at")
+    return rows.selectExpr(
+        f"'{layer}' AS layer", f"'{name}' AS source", "1 AS rows", f"{time} AS loaded_at"
+    )
 
 
-def _stored_rows(tables: StoredTables, table: TableId) -> DataFrame:
-    """Bronze rows go by their source's time: a reload renews the stamps even of a dead source."""
-    if table.layer != "bronze":
-        time = stamp_column(table.layer)
-    elif table.name in FEEDS:
-        time = ARRIVED_AT
-    else:
-        time = SNAPSHOTS[table.name].version
-    return _load_times(tables.lake.read(table.layer, table.table_name), table, time)
+def _stored_rows(tables: StoredTables, watched: Collection[TableId]) -> list[DataFrame]:
+    """Silver keeps no arrival times, so those come from what its loads have logged."""
+
+    def rows_of(table: TableId) -> DataFrame:
+        time = _NO_TIME
+        if table.layer == "bronze":
+            time = ARRIVED_AT if table.name in FEEDS else SNAPSHOTS[table.name].version
+        return _load_times(tables.lake.read(table.layer, table.table_name), table, time)
+
+    arrivals = (
+        tables.lake.rule_log.current()
+        .where("layer = 'silver'")
+        .selectExpr(
+            "layer",
+            "replace(table_name, 'silver_') AS source",
+            "0 AS rows",
+            f"timestamp_micros({LAST_ARRIVAL}) AS loaded_at",
+        )
+    )
+    return [arrivals, *for_each(tables.spark, watched, rows_of)]
 
 
 def _source_rows(views: SourceViews, watched: Collection[TableId]) -> list[DataFrame]:
-    """A row for each row that the tables would hold. All raw feeds share one unparsed scan."""
+    """The rows of each table, from the job that builds it. Raw feeds share one unparsed scan."""
+    facts = [name for _, name in watched if name in FACTS]
+    gold = [name for fact in facts for name in (fact, *FACTS[fact].dimensions)]
+    views = SharedViews(views, silver_sources(gold))
     raw_feeds = [table for table in watched if table.layer == "bronze" and table.name in FEEDS]
     lines = views.landing.deliveries().where(F.col("feed").isin([name for _, name in raw_feeds]))
     others = [table for table in watched if table not in raw_feeds]
-    return [
-        lines.selectExpr("'bronze' AS layer", "feed AS source", "arrived_at AS loaded_at"),
-        *for_each(views.spark, others, lambda table: _derived_rows(views, table)),
-    ]
+    raw_rows = lines.selectExpr(
+        "'bronze' AS layer", "feed AS source", "1 AS rows", "arrived_at AS loaded_at"
+    )
+    return [raw_rows, *for_each(views.spark, others, lambda table: _derived_rows(views, table))]
 
 
 def _derived_rows(views: SourceViews, table: TableId) -> DataFrame:
-    """Only as much of a table as it takes to count its rows."""
     layer, name = table
     if name in FEEDS:
         return _load_times(views.accepted(name), table, ARRIVED_AT)
-    if name == "customer_segmentation":
-        return _load_times(views.silver("customers", "customer_id"), table)
-    if name == "demand_forecasts":
-        products = views.silver("products", "product_id")
-        pairs = assortment(products, views.silver("stores", "store_id"))
-        return _load_times(over_horizon(pairs, views.settings.today), table)
+    if name in MODELS:
+        return _load_times(MODELS[name].results(views), table)
     if layer == "bronze":
         return _load_times(views.bronze(name), table, SNAPSHOTS[name].version)
     if layer == "silver":
         return _load_times(views.silver(name, *SNAPSHOTS[name].key), table)
-    if name == "fact_sales":
-        lines = order_lines(
-            views.silver("sales_orders", "order_id"),
-            views.silver("payment_transactions", "payment_id", "order_id"),
-            views.silver("shipping_details", "shipping_id", "order_id"),
-        )
-        return _load_times(lines, table)
     return _load_times(views.gold(name), table)

@@ -22,22 +22,20 @@ TABLE_PROFILE = "table_profile"
 def run_health_checks(lake: Lakehouse, events: DataFrame | None = None) -> dict:
     """Store each check's report in the ops layer, then emit the verdict and return it.
 
-    Rule violations come from the lakehouse's own rule metrics and from ``events``, the event log
-    of any other pipelines.
+    ``events`` is the event log of other pipelines. It says nothing about the tables here, so its
+    violations are a report of their own.
     """
     now = lake.settings.as_of
     lake.replace("ops", TABLE_PROFILE, profile_tables(StoredTables(lake), MINIMUM_ROWS))
     profile = lake.read("ops", TABLE_PROFILE)
-    rule_counts = lake.rule_log.read()
-    if events is not None:
-        logged_elsewhere = rule_counts_in_events(events)
-        rule_counts = rule_counts.unionByName(logged_elsewhere, allowMissingColumns=True)
     reports = {
-        "rule_violations": check_rule_violations(rule_counts, now),
+        "rule_violations": check_rule_violations(lake.rule_log.current(), now),
         "freshness": check_freshness(profile, now),
         "row_counts": check_row_counts(profile),
         "filter_rates": check_filter_rates(profile),
         "health_verdict": judge_health(profile, now),
     }
+    if events is not None:
+        reports["other_rule_violations"] = check_rule_violations(rule_counts_in_events(events), now)
     for_each(lake.spark, reports, lambda name: lake.replace("ops", name, reports[name]))
     return emit_verdict(without_metadata(lake.read("ops", "health_verdict")))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import rounded_percent
-from tillhouse.settings import Settings
+from tillhouse.plans.tables import StoredTables, open_tables
 from tillhouse.sources.database import read_extract
+from tillhouse.sources.lines import BROKEN, parse_json
 
 EVENT_LOG = "flow_events"
 LOOKBACK = timedelta(hours=24)
@@ -23,7 +24,7 @@ DETAILS_SCHEMA = """
 
 def rule_counts_in_events(events: DataFrame) -> DataFrame:
     """Unpack the JSON event log of other pipelines into rows like those of the rule metrics."""
-    details = F.from_json("details", DETAILS_SCHEMA)
+    details = parse_json(F.col("details"), f"{DETAILS_SCHEMA}, {BROKEN} string")
     return (
         events.where("event_type = 'flow_progress'")
         .select("*", F.inline(details["flow_progress"]["data_quality"]["expectations"]))
@@ -55,6 +56,13 @@ def check_rule_violations(rule_counts: DataFrame, now: datetime) -> DataFrame:
 
 
 def monitor_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules that failed in the last 24 hours of the event log; above 5% is an alert."""
-    rule_counts = rule_counts_in_events(read_extract(spark, folder, EVENT_LOG))
-    return check_rule_violations(rule_counts, Settings.of(spark).as_of)
+    """The rules that failed in the last 24 hours of loads; above 5% is an alert.
+
+    A lakehouse is judged by its own rule metrics, and a folder of sources by its event log.
+    """
+    tables = open_tables(spark, folder)
+    if isinstance(tables, StoredTables):
+        rule_counts = tables.lake.rule_log.current()
+    else:
+        rule_counts = rule_counts_in_events(read_extract(spark, folder, EVENT_LOG))
+    return check_rule_violations(rule_counts, tables.settings.as_of)

@@ -36,10 +36,15 @@ def rule_counters(rules: Sequence[Rule], as_of: datetime) -> list[Column]:
     return [F.count("*").alias(TESTED), *passes]
 
 
-def drop_failing(rows: DataFrame, rules: Sequence[Rule], as_of: datetime) -> DataFrame:
-    """The rows that meet every rule whose action is ``drop``."""
+def is_kept(rules: Sequence[Rule], as_of: datetime) -> Column:
+    """Whether a row meets every rule whose action is ``drop``."""
     required = [rule.holds_sql(as_of) for rule in rules if rule.action == "drop"]
-    return rows.where(" AND ".join(required)) if required else rows
+    return F.expr(" AND ".join(required) or "true")
+
+
+def drop_failing(rows: DataFrame, rules: Sequence[Rule], as_of: datetime) -> DataFrame:
+    """The rows that no rule drops."""
+    return rows.where(is_kept(rules, as_of))
 
 
 def broken_rules(rules: Sequence[Rule], as_of: datetime) -> Column:

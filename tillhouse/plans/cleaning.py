@@ -14,7 +14,7 @@ from tillhouse.functions.dates import utc_date_sql
 from tillhouse.functions.text import read_as_sql
 from tillhouse.operators.dedup import first_per_key, latest_per_key
 from tillhouse.operators.frames import business_columns, trim_text, without_metadata
-from tillhouse.sources.lines import ARRIVAL_ORDER, RESCUED, SOURCE_FILE
+from tillhouse.sources.lines import ARRIVAL_ORDER, LINE_HASH, RESCUED, SOURCE_FILE
 from tillhouse.sources.schemas import FEEDS, SNAPSHOTS
 
 
@@ -133,7 +133,7 @@ def current_rows(bronze: DataFrame, name: str) -> DataFrame:
 
 def well_formed(bronze: DataFrame, name: str) -> DataFrame:
     """A feed's trimmed lines without the malformed ones, for a batch or a stream."""
-    readable = bronze.where(f"{RESCUED} IS NULL").drop(RESCUED, SOURCE_FILE)
+    readable = bronze.where(f"{RESCUED} IS NULL").drop(RESCUED, SOURCE_FILE, LINE_HASH)
     return trim_text(readable, FEEDS[name].verbatim)
 
 

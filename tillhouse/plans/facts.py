@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.keys import composite_key, surrogate_key
 from tillhouse.functions.labels import first_match
-from tillhouse.functions.money import exact, rounded, rounded_percent, rounded_ratio, sum_or_null
+from tillhouse.functions.money import (
+    exact,
+    rounded,
+    rounded_difference,
+    rounded_percent,
+    rounded_ratio,
+    sum_or_null,
+)
 from tillhouse.operators.joins import HotKeys, left_join, lookup
 
 Dimensions = Mapping[str, DataFrame]
@@ -44,8 +51,9 @@ COMPETITOR_PRICING_COLUMNS = """
 
 def order_lines(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
     """One row per order, payment and shipment; an order that lacks either stays, with nulls."""
-    crowded_payments = HotKeys(payments.where("order_id IS NOT NULL"), "order_id", "payment_id")
-    crowded_shipments = HotKeys(shipments, "order_id", "shipping_id")
+    payments = payments.where("order_id IS NOT NULL")
+    crowded_payments = HotKeys(payments, "order_id", "payment_id", multiplied=True)
+    crowded_shipments = HotKeys(shipments, "order_id", "shipping_id", multiplied=True)
     paid = left_join(orders, payments, "order_id", hot_right=crowded_payments)
     return left_join(paid, shipments, "order_id", crowded_payments, crowded_shipments)
 
@@ -58,7 +66,7 @@ def sales(
     An order's amounts repeat on each of its lines; sum them over :func:`order_totals` instead.
     """
     lines = order_lines(
-        _with_customer_key(orders, dimensions),
+        _with_customer_key(orders, dimensions, orders),
         payments.select(
             "payment_id",
             "order_id",
@@ -99,12 +107,13 @@ def order_totals(
         F.count("*").alias("shipments"), sum_or_null("shipping_cost").alias("shipping_cost")
     )
     totals = (
-        _with_customer_key(orders, dimensions)
-        .join(paid, "order_id", "left")
+        orders.join(paid, "order_id", "left")
         .join(shipped, "order_id", "left")
         .fillna(0, ["payments", "shipments", "gateway_fee", "shipping_cost"])
     )
-    return _with_other_keys_and_profit(totals, dimensions, "order_id").select(ORDER_COLUMNS)
+    # Orders are still hashed by their id up to here, so customers cost the only further shuffle.
+    keyed = _with_customer_key(totals, dimensions, orders)
+    return _with_other_keys_and_profit(keyed, dimensions, "order_id").select(ORDER_COLUMNS)
 
 
 def ad_spend(ads: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -118,7 +127,7 @@ def ad_spend(ads: DataFrame, dimensions: Dimensions) -> DataFrame:
             "cost_per_conversion": F.when(
                 F.col("conversions") > 0, rounded_ratio("spend_sar", "conversions")
             ),
-            "net_revenue_sar": rounded(exact("revenue_sar") - exact("spend_sar")),
+            "net_revenue_sar": rounded_difference("revenue_sar", "spend_sar"),
         }
     )
     dated = _with_date_key(measured, F.col("date"), dimensions, "fact_ad_spend_key")
@@ -138,32 +147,26 @@ def competitor_pricing(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
     matched = lookup(dated.withColumn("match_name", match_name), catalog, "match_name", "scrape_id")
 
     theirs, ours = F.col("current_price"), F.col("our_unit_price")
-    difference = exact(theirs) - exact(ours)
     positions = [(theirs < ours, "We are more expensive"), (theirs > ours, "We are cheaper")]
     return matched.withColumns(
         {
             "fact_competitor_key": composite_key("scrape_id", "competitor_id"),
-            "price_diff_sar": rounded(difference),
-            "price_diff_pct": rounded_percent(difference, ours),
+            "price_diff_sar": rounded_difference(theirs, ours),
+            "price_diff_pct": rounded_percent(exact(theirs) - exact(ours), ours),
             "competitive_position": first_match(positions, "Same price"),
         }
     ).select(COMPETITOR_PRICING_COLUMNS)
 
 
-def by_date(fact: DataFrame) -> DataFrame:
-    """Order each file of a fact by date, so that a dashboard on one period skips the rest."""
-    return fact.sortWithinPartitions("date_key")
-
-
 def _with_date_key(rows: DataFrame, day: Column, dimensions: Dimensions, row_id: str) -> DataFrame:
     calendar = dimensions["dim_date"].select("full_date", "date_key")
     return lookup(rows.withColumn("full_date", day), calendar, "full_date", row_id)
 
 
-def _with_customer_key(orders: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Customers are the one dimension that grows, so they are joined while rows are narrow."""
+def _with_customer_key(rows: DataFrame, dimensions: Dimensions, orders: DataFrame) -> DataFrame:
+    """Customers are the one dimension that grows. The ``orders`` show which of them are hot."""
     customers = dimensions["dim_customers"].select("customer_id", "customer_key")
-    return lookup(orders, customers, "customer_id", "order_id")
+    return left_join(rows, customers, "customer_id", HotKeys(orders, "customer_id", "order_id"))
 
 
 def _with_other_keys_and_profit(

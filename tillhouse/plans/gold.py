@@ -3,9 +3,9 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.parallel import for_each
-from tillhouse.plans.facts import by_date
 from tillhouse.plans.silver import backfill
 from tillhouse.plans.star import DIMENSIONS, FACTS, GOLD_TABLES, silver_sources
 from tillhouse.plans.tables import SourceViews, StoredTables
@@ -18,8 +18,8 @@ def build_star(lake: Lakehouse, names: Collection[str] = GOLD_TABLES) -> None:
     stored = StoredTables(lake)
 
     def build(name: str) -> None:
-        rows = stored.derive_gold(name)
-        lake.replace("gold", name, by_date(rows) if name in FACTS else rows, GOLD_RULES[name])
+        dated_by = F.col("date_key") if name in FACTS else None
+        lake.replace("gold", name, stored.derive_gold(name), GOLD_RULES[name], dated_by)
 
     for kind in (DIMENSIONS, FACTS):
         for_each(lake.spark, [name for name in kind if name in names], build)

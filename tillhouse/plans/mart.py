@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.functions.labels import first_match
-from tillhouse.functions.money import exact, sum_or_zero
+from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.frames import literal_frame, without_metadata
 from tillhouse.operators.joins import lookup
 from tillhouse.parallel import for_each
-from tillhouse.plans.facts import Dimensions, by_date, order_totals
+from tillhouse.plans.facts import Dimensions, order_totals
 from tillhouse.plans.star import DIMENSIONS, Dimension
-from tillhouse.plans.tables import Tables, open_tables
+from tillhouse.plans.tables import StoredTables, Tables, open_tables
 from tillhouse.storage.lakehouse import Lakehouse
 
 UNKNOWN_KEY = -1
@@ -72,7 +72,7 @@ def order_fact(tables: Tables, dimensions: Dimensions) -> DataFrame:
 def build_mart(lake: Lakehouse, tables: Tables) -> None:
     """Replace the mart's dimensions and its ``fact_orders``."""
     dimensions = build_dimensions(lake, tables)
-    lake.replace("mart", "fact_orders", by_date(order_fact(tables, dimensions)))
+    lake.replace("mart", "fact_orders", order_fact(tables, dimensions), dated_by=F.col("date_key"))
 
 
 def roll_up_sales(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -85,8 +85,8 @@ def roll_up_sales(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         *attributes,
         "is_refund",
         F.nullif("customer_key", F.lit(str(UNKNOWN_KEY))).alias("customer_key"),
-        exact("final_amount").alias("revenue"),
-        exact("estimated_profit").alias("profit"),
+        F.col("final_amount").alias("revenue"),
+        F.col("estimated_profit").alias("profit"),
     )
     level = first_match(
         [(F.grouping("year_month") == 1, "total"), (F.grouping("region_zone") == 1, "month")],
@@ -115,7 +115,13 @@ def fact_orders_unknown_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales dashboard: orders, customers, revenue and profit with monthly and grand totals."""
+    """The sales dashboard: orders, customers, revenue and profit with monthly and grand totals.
+
+    A lakehouse that has a mart is reported as of that mart's last build.
+    """
     tables = open_tables(spark, folder)
+    if isinstance(tables, StoredTables) and tables.lake.has("mart", "fact_orders"):
+        stored = {name: tables.lake.read("mart", name) for name in DASHBOARD_ATTRIBUTES}
+        return roll_up_sales(tables.lake.read("mart", "fact_orders"), stored)
     dimensions = build_dimensions(Lakehouse.scratch(spark), tables)
     return roll_up_sales(order_fact(tables, dimensions), dimensions)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import id_range
 from tillhouse.functions.labels import first_match
 from tillhouse.operators.dedup import version_order
-from tillhouse.operators.frames import business_columns
+from tillhouse.operators.frames import business_columns, without_metadata
 from tillhouse.plans.cleaning import CONVENTIONS, current_rows, normalise
 from tillhouse.sources.schemas import DATABASE_TABLES
 from tillhouse.storage.lakehouse import Lakehouse, stamp_column
@@ -25,12 +25,17 @@ def merge_orders(lake: Lakehouse, load: str, source_rows: DataFrame) -> None:
 
     A row replaces the stored one only if it is a later version, so loads may come in any order
     and any number of times; one that brings nothing new leaves the table alone. The first merge
-    after a daily refresh starts from that refresh's bronze snapshot.
+    after a daily refresh starts from that refresh's bronze snapshot, and in a lakehouse without
+    bronze from the silver rows.
     """
-    table = _orders_table(lake)
-    if not table.exists() and lake.has("bronze", f"bronze_{_NAME}"):
-        table.create(_as_stored(lake.read("bronze", f"bronze_{_NAME}"), SNAPSHOT_LOAD))
-    incoming = _as_stored(source_rows, load)
+    table, incoming = _orders_table(lake), _as_stored(source_rows, load)
+    if not table.exists():
+        if lake.has("bronze", f"bronze_{_NAME}"):
+            table.create(_as_stored(lake.read("bronze", f"bronze_{_NAME}"), SNAPSHOT_LOAD))
+        elif lake.has("silver", f"silver_{_NAME}"):
+            as_sent = F.struct(*_CONVERTED).cast(incoming.schema["_as_sent"].dataType)
+            cleaned = without_metadata(lake.read("silver", f"silver_{_NAME}"))
+            table.create(_stamped(cleaned.withColumn("_as_sent", as_sent), SNAPSHOT_LOAD))
     if table.exists():
         table.upsert(_later_versions(incoming, table.read_near(source_rows)), _replace_orders)
     else:
@@ -54,6 +59,10 @@ def _orders_table(lake: Lakehouse) -> UpsertTable:
 def _as_stored(source_rows: DataFrame, load: str) -> DataFrame:
     current = current_rows(source_rows.where("order_id IS NOT NULL"), _NAME)
     rows = normalise(current, _NAME, carry=[f"struct({', '.join(_CONVERTED)}) AS _as_sent"])
+    return _stamped(rows, load)
+
+
+def _stamped(rows: DataFrame, load: str) -> DataFrame:
     return rows.withColumns(
         {
             "_inserted_by": F.lit(load),

@@ -7,12 +7,14 @@ run only handles what has been ingested since the last one.
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillhouse.functions.dates import date_number, utc_date
 from tillhouse.parallel import for_each
 from tillhouse.plans.bronze import ingest
-from tillhouse.plans.cleaning import current_rows, normalise, well_formed
+from tillhouse.plans.cleaning import normalise, well_formed
 from tillhouse.plans.tables import SourceViews, StoredTables
+from tillhouse.quality.faults import GROUP_FAULTS, log_group_fault
 from tillhouse.quality.rulebook import SILVER_RULES
 from tillhouse.sources.lines import ARRIVAL_ORDER, ARRIVED_AT
 from tillhouse.sources.schemas import FEEDS
@@ -20,11 +22,18 @@ from tillhouse.storage.lakehouse import Lakehouse, stamp_column
 from tillhouse.streaming.seen_keys import SeenKeys
 from tillhouse.streaming.triggers import run_available
 
+# The large tables that reports read by period are partitioned by the month of these times.
+DATED_BY = {"sales_orders": "order_date", "clickstream": "event_timestamp"}
+
+
+def _date_of(name: str) -> Column | None:
+    return date_number(utc_date(DATED_BY[name])) if name in DATED_BY else None
+
 
 def clean_snapshot(lake: Lakehouse, name: str) -> None:
     """Replace a snapshot source's silver table by the current rows of its bronze table."""
-    current = current_rows(lake.read("bronze", f"bronze_{name}"), name)
-    lake.replace("silver", f"silver_{name}", normalise(current, name), SILVER_RULES[name])
+    rows = StoredTables(lake).candidates(name)
+    lake.replace("silver", f"silver_{name}", rows, SILVER_RULES[name], _date_of(name))
 
 
 def clean_feed(lake: Lakehouse, name: str) -> None:
@@ -39,11 +48,12 @@ def clean_feed(lake: Lakehouse, name: str) -> None:
     )
 
     def append(batch: DataFrame, load: int) -> None:
-        rows = normalise(seen.admit(batch, load), name)
-        lake.append("silver", table, rows, load, SILVER_RULES[name])
+        rows = normalise(seen.admit(batch, load), name, carry=[ARRIVED_AT])
+        lake.append("silver", table, rows, load, SILVER_RULES[name], _date_of(name))
 
-    lines = well_formed(lake.read_stream("bronze", f"bronze_{name}"), name)
-    run_available(lines, lake.checkpoint_path(table), append)
+    # Copies of an event are equal. Other resends may differ, so they must compete in one batch.
+    lines = lake.read_stream("bronze", f"bronze_{name}", in_portions=name == "clickstream")
+    run_available(well_formed(lines, name), lake.checkpoint_path(table), append)
 
 
 def clean(lake: Lakehouse, names: Iterable[str]) -> None:
@@ -52,6 +62,7 @@ def clean(lake: Lakehouse, names: Iterable[str]) -> None:
     def clean_one(name: str) -> None:
         if name in FEEDS:
             clean_feed(lake, name)
+            log_group_fault(lake, name)
         else:
             clean_snapshot(lake, name)
 
@@ -62,8 +73,7 @@ def backfill(lake: Lakehouse, sources: SourceViews, names: Iterable[str]) -> Non
     """Write silver tables straight from the sources, for a lakehouse that keeps no bronze."""
 
     def backfill_one(name: str) -> None:
-        rows = sources.candidates(name).drop(ARRIVED_AT)
-        lake.replace("silver", f"silver_{name}", rows, SILVER_RULES[name])
+        lake.replace("silver", f"silver_{name}", sources.candidates(name), SILVER_RULES[name])
 
     for_each(lake.spark, names, backfill_one)
 
@@ -71,7 +81,8 @@ def backfill(lake: Lakehouse, sources: SourceViews, names: Iterable[str]) -> Non
 def cleaned_in_scratch(spark: SparkSession, folder: str, *names: str) -> Lakehouse:
     """A scratch lakehouse in which the named sources have been taken through bronze to silver."""
     lake = Lakehouse.scratch(spark)
-    ingest(lake, folder, names)
+    lookups = (GROUP_FAULTS[name].needs for name in names if name in GROUP_FAULTS)
+    ingest(lake, folder, set(names).union(*lookups))
     clean(lake, names)
     return lake
 

@@ -5,12 +5,13 @@ production and straight on a folder of source extracts for one-off work.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import without_metadata
 from tillhouse.operators.rules import drop_failing
+from tillhouse.parallel import for_each
 from tillhouse.plans.cleaning import current_rows, first_deliveries, normalise
 from tillhouse.plans.star import DIMENSIONS, FACTS
 from tillhouse.quality.rulebook import SILVER_RULES
@@ -21,6 +22,7 @@ from tillhouse.sources.lines import ARRIVED_AT
 from tillhouse.sources.schemas import DATABASE_TABLES, FEEDS
 from tillhouse.storage import files
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.scratch import materialize
 
 
 class Tables(ABC):
@@ -41,6 +43,15 @@ class Tables(ABC):
     def gold(self, name: str) -> DataFrame:
         """A dimension or fact."""
 
+    def candidates(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows that the silver rules are tested on; those of a feed keep their arrival time."""
+        bronze = self.bronze(name)
+        if name in FEEDS:
+            return normalise(first_deliveries(bronze, name), name, carry=[ARRIVED_AT])
+        needed = _columns_that_decide(bronze.columns, name, columns)
+        narrowed = bronze.select(needed) if needed else bronze
+        return normalise(current_rows(narrowed, name), name, needed)
+
     def derive_gold(self, name: str) -> DataFrame:
         """Work out a dimension or fact from the silver tables and dimensions found here."""
         if name in DIMENSIONS:
@@ -77,14 +88,14 @@ class SourceViews(Tables):
         self.spark = spark
         self.settings = Settings.of(spark)
         self.landing = open_landing_zone(spark, folder)
-        self._folder = folder
+        self.folder = folder
         self._opened: dict[str, DataFrame] = {}
 
     def bronze(self, name: str) -> DataFrame:
         if name in FEEDS:
             return self.landing.read(name)
         if name not in self._opened:
-            self._opened[name] = read_database_table(self.spark, self._folder, name)
+            self._opened[name] = read_database_table(self.spark, self.folder, name)
         return self._opened[name]
 
     def silver(self, name: str, *columns: str) -> DataFrame:
@@ -94,20 +105,32 @@ class SourceViews(Tables):
     def gold(self, name: str) -> DataFrame:
         return self.derive_gold(name)
 
-    def candidates(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
-        """The rows that the silver rules are tested on; those of a feed keep their arrival time."""
-        bronze = self.bronze(name)
-        if name in FEEDS:
-            return normalise(first_deliveries(bronze, name), name, carry=[ARRIVED_AT])
-        needed = _columns_that_decide(bronze.columns, name, columns)
-        narrowed = bronze.select(needed) if needed else bronze
-        return normalise(current_rows(narrowed, name), name, needed)
-
     def accepted(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
         """The candidates that no rule drops."""
         return drop_failing(self.candidates(name, columns), SILVER_RULES[name], self.settings.as_of)
 
 
+class SharedViews(SourceViews):
+    """Source views for work that reads the same tables many times.
+
+    The named silver tables, and the dimensions made from them, are worked out once beforehand.
+    """
+
+    def __init__(self, views: SourceViews, names: Collection[str]) -> None:
+        super().__init__(views.spark, views.folder)
+        cleaned = for_each(self.spark, names, lambda name: materialize(views.accepted(name)))
+        self._shared = dict(zip(names, cleaned, strict=True))
+        dimensions = [name for name in DIMENSIONS if DIMENSIONS[name].source in names]
+        built = for_each(self.spark, dimensions, lambda name: materialize(self.derive_gold(name)))
+        self._shared |= zip(dimensions, built, strict=True)
+
+    def accepted(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        return self._shared[name] if name in self._shared else super().accepted(name, columns)
+
+    def gold(self, name: str) -> DataFrame:
+        return self._shared[name] if name in self._shared else super().gold(name)
+
+
 def _columns_that_decide(table: list[str], name: str, wanted: Sequence[str]) -> list[str]:
     """The source columns that the values of ``wanted`` depend on; empty if that may be all.
 

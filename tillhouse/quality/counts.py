@@ -3,6 +3,8 @@
 All rules of a table see the same rows: one per key, the null key included, before any is dropped.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,45 +12,52 @@ from tillhouse.parallel import for_each
 from tillhouse.plans.gold import build_star
 from tillhouse.plans.silver import backfill, cleaned_in_scratch
 from tillhouse.plans.star import DIMENSIONS, FACTS, GOLD_TABLES, silver_sources
-from tillhouse.plans.tables import SourceViews, StoredTables
+from tillhouse.plans.tables import StoredTables, Tables, open_tables
 from tillhouse.quality.rulebook import BRONZE_RULES, GOLD_RULES, SILVER_RULES
 from tillhouse.sources.schemas import DATABASE_TABLES, FEEDS
 from tillhouse.storage.lakehouse import Lakehouse
 
 
 def rule_totals(lake: Lakehouse, layer: str) -> DataFrame:
-    """The counts of each rule of a layer, added up over all logged loads."""
+    """The counts of each rule of a layer, added up over the loads that its tables consist of."""
     return (
-        lake.rule_log.read()
+        lake.rule_log.current()
         .where(F.col("layer") == layer)
         .groupBy("table_name", "rule", "action")
         .agg(*(F.sum(name).alias(name) for name in ("passed_records", "failed_records")))
     )
 
 
-def _audited(spark: SparkSession, folder: str, *names: str) -> DataFrame:
-    lake, sources = Lakehouse.scratch(spark), SourceViews(spark, folder)
+def _logged(
+    tables: Tables, layer: str, names: Iterable[str], run: Callable[[], Lakehouse]
+) -> DataFrame:
+    """The counts in a lakehouse's own log; for sources, those that ``run`` logs."""
+    lake = tables.lake if isinstance(tables, StoredTables) else run()
+    prefix = "" if layer == "gold" else f"{layer}_"
+    return rule_totals(lake, layer).where(F.col("table_name").isin([prefix + n for n in names]))
+
+
+def _audited(spark: SparkSession, folder: str, *names: str, layer: str = "silver") -> DataFrame:
+    tables = open_tables(spark, folder)
+    rows = tables.bronze if layer == "bronze" else tables.candidates
+    rules = BRONZE_RULES if layer == "bronze" else SILVER_RULES
 
-    def audit(name: str) -> None:
-        lake.audit("silver", f"silver_{name}", sources.candidates(name), SILVER_RULES[name])
+    def audit() -> Lakehouse:
+        lake = Lakehouse.scratch(spark)
+        for_each(spark, names, lambda n: lake.audit(layer, f"{layer}_{n}", rows(n), rules[n]))
+        return lake
 
-    for_each(spark, names, audit)
-    return rule_totals(lake, "silver")
+    return _logged(tables, layer, names, audit)
 
 
 def _streamed(spark: SparkSession, folder: str, *names: str) -> DataFrame:
-    return rule_totals(cleaned_in_scratch(spark, folder, *names), "silver")
+    tables = open_tables(spark, folder)
+    return _logged(tables, "silver", names, lambda: cleaned_in_scratch(spark, folder, *names))
 
 
 def quality_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with and without a key in every database table and feed, as delivered."""
-    lake, sources = Lakehouse.scratch(spark), SourceViews(spark, folder)
-
-    def audit(name: str) -> None:
-        lake.audit("bronze", f"bronze_{name}", sources.bronze(name), BRONZE_RULES[name])
-
-    for_each(spark, [*DATABASE_TABLES, *FEEDS], audit)
-    return rule_totals(lake, "bronze")
+    return _audited(spark, folder, *DATABASE_TABLES, *FEEDS, layer="bronze")
 
 
 def quality_master_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,12 +97,14 @@ def quality_settlements_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts for the five dimensions and three facts."""
-    lake = Lakehouse.scratch(spark)
-    backfill(lake, SourceViews(spark, folder), silver_sources(GOLD_TABLES))
-    build_star(lake, DIMENSIONS)
+    tables = open_tables(spark, folder)
 
-    def audit(name: str) -> None:
-        lake.audit("gold", name, StoredTables(lake).derive_gold(name), GOLD_RULES[name])
+    def build() -> Lakehouse:
+        lake = Lakehouse.scratch(spark)
+        backfill(lake, tables, silver_sources(GOLD_TABLES))
+        build_star(lake, DIMENSIONS)
+        derive = StoredTables(lake).derive_gold
+        for_each(spark, FACTS, lambda n: lake.audit("gold", n, derive(n), GOLD_RULES[n]))
+        return lake
 
-    for_each(spark, FACTS, audit)
-    return rule_totals(lake, "gold")
+    return _logged(tables, "gold", GOLD_TABLES, build)

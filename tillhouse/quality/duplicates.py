@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.landing import open_landing_zone
+from tillhouse.operators.frames import union_all
+from tillhouse.plans.tables import StoredTables, open_tables
+from tillhouse.sources.lines import LINE_HASH
+from tillhouse.sources.schemas import FEEDS
 
 
 def measure_duplicates(deliveries: DataFrame) -> DataFrame:
@@ -22,6 +25,19 @@ def measure_duplicates(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _stored_deliveries(tables: StoredTables) -> DataFrame:
+    """Bronze doesn't keep a line's text, so its key and a hash of the text stand for it."""
+    return union_all(
+        tables.bronze(name).select(
+            F.lit(name).alias("feed"), F.to_json(F.struct(*feed.key, LINE_HASH)).alias("content")
+        )
+        for name, feed in FEEDS.items()
+    )
+
+
 def feed_duplicate_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each feed's lines that are exact copies; a corrected resend is none."""
-    return measure_duplicates(open_landing_zone(spark, folder).deliveries())
+    tables = open_tables(spark, folder)
+    if isinstance(tables, StoredTables):
+        return measure_duplicates(_stored_deliveries(tables))
+    return measure_duplicates(tables.landing.deliveries())

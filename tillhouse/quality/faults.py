@@ -4,12 +4,18 @@ Faults of a single row are the feed's warning rules. Three more show only in a g
 those the feed is counted per group first, so that it is still read just once.
 """
 
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.tables import Tables, open_tables
+from tillhouse.operators.rules import TESTED, Rule
+from tillhouse.plans.tables import StoredTables, Tables, open_tables
 from tillhouse.quality.rulebook import SILVER_RULES
+from tillhouse.storage.lakehouse import Lakehouse
 
 
 def _counters(tables: Tables, feed: str) -> dict[str, Column]:
@@ -32,65 +38,87 @@ def _report(totals: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _report_groups(groups: DataFrame, feed: str, counted: list[str], fault: str) -> DataFrame:
-    """Add up per-group counts; every record of a group marked in column ``fault`` has it."""
-    counts = {name: F.col(name) for name in counted}
-    counts[fault] = F.when(F.col(fault), F.col("records"))
-    sums = (F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items())
-    return _report(groups.agg(*sums), feed)
+def _orders_of_scans(tables: Tables, counters: Iterable[Column]) -> DataFrame:
+    """Faulty if an order's scans disagree on the weight."""
+    conflict = F.isnotnull("order_id") & (F.min("weight_kg") != F.max("weight_kg"))
+    orders = tables.silver("shipping_manifests").groupBy("order_id")
+    return orders.agg(*counters, conflict.alias("faulty"))
 
 
-def row_faults(tables: Tables, feed: str) -> DataFrame:
-    """The faults that single rows of a feed show."""
-    return _report(tables.silver(feed).agg(*_counters(tables, feed).values()), feed)
+def _sessions_of_clicks(tables: Tables, counters: Iterable[Column]) -> DataFrame:
+    """Faulty if a session never viewed a page."""
+    orphan = F.isnotnull("session_id") & (F.count_if(F.col("event_type") == "page_view") == 0)
+    return tables.silver("clickstream").groupBy("session_id").agg(*counters, orphan.alias("faulty"))
 
 
-def scan_faults(tables: Tables) -> DataFrame:
-    """Faults of carrier scans, including orders whose scans disagree on the weight."""
-    feed = "shipping_manifests"
-    counters = _counters(tables, feed)
-    differ = F.min("weight_kg") != F.max("weight_kg")
-    conflict = (F.isnotnull("order_id") & differ).alias("weight_conflict")
-    orders = tables.silver(feed).groupBy("order_id").agg(*counters.values(), conflict)
-    return _report_groups(orders, feed, list(counters), "weight_conflict")
+def _recipients_of_notifications(tables: Tables, counters: Iterable[Column]) -> DataFrame:
+    """Faulty if the customer database never held a recipient."""
+    known = tables.bronze("customers").selectExpr("string(customer_id)", "true AS known").distinct()
+    return (
+        tables.silver("push_notifications")
+        .groupBy("customer_id")
+        .agg(*counters)
+        .join(known, "customer_id", "left")
+        .withColumn("faulty", F.isnotnull("customer_id") & F.isnull("known"))
+    )
 
 
-def click_faults(tables: Tables) -> DataFrame:
-    """Faults of storefront events, including those of sessions that never viewed a page."""
-    feed = "clickstream"
-    counters = _counters(tables, feed)
-    page_views = F.count_if(F.col("event_type") == "page_view").alias("page_views")
-    sessions = tables.silver(feed).groupBy("session_id").agg(*counters.values(), page_views)
-    orphan = F.isnotnull("session_id") & (F.col("page_views") == 0)
-    sessions = sessions.withColumn("orphan_event", orphan)
-    return _report_groups(sessions, feed, list(counters), "orphan_event")
+class GroupFault(NamedTuple):
+    """A fault that all records of a group have; finding it may need another bronze table."""
 
+    name: str
+    groups: Callable[[Tables, Iterable[Column]], DataFrame]
+    needs: tuple[str, ...] = ()
 
-def notification_faults(tables: Tables) -> DataFrame:
-    """Faults of notifications, including recipients that the customer database never held."""
-    feed = "push_notifications"
-    counters = _counters(tables, feed)
-    known = tables.bronze("customers").selectExpr("string(customer_id)", "true AS known").distinct()
-    recipients = (
-        tables.silver(feed)
-        .groupBy("customer_id")
-        .agg(*counters.values())
-        .join(known, "customer_id", "left")
-        .withColumn("unknown_customer", F.isnotnull("customer_id") & F.isnull("known"))
+
+GROUP_FAULTS = {
+    "shipping_manifests": GroupFault("weight_conflict", _orders_of_scans),
+    "clickstream": GroupFault("orphan_event", _sessions_of_clicks),
+    "push_notifications": GroupFault(
+        "unknown_customer", _recipients_of_notifications, needs=("customers",)
+    ),
+}
+
+
+def _totals(tables: Tables, feed: str, counters: dict[str, Column]) -> DataFrame:
+    """One row with the ``counters`` over a whole feed, and with its group fault if it has one."""
+    if feed not in GROUP_FAULTS:
+        return tables.silver(feed).agg(*counters.values())
+    fault = GROUP_FAULTS[feed]
+    counts = {name: F.col(name) for name in counters}
+    counts[fault.name] = F.when(F.col("faulty"), F.col("records"))
+    sums = (F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items())
+    return fault.groups(tables, counters.values()).agg(*sums)
+
+
+def feed_faults(tables: Tables, *feeds: str) -> DataFrame:
+    """One row per feed and known fault."""
+    return union_all(
+        _report(_totals(tables, feed, _counters(tables, feed)), feed) for feed in feeds
     )
-    return _report_groups(recipients, feed, list(counters), "unknown_customer")
+
+
+def log_group_fault(lake: Lakehouse, feed: str) -> None:
+    """Log a feed's group fault, if it has one, as a total over its silver table.
+
+    A later row can mend or spoil a group, so the counts of single loads wouldn't add up.
+    """
+    fault = GROUP_FAULTS.get(feed)
+    if fault and all(lake.has("bronze", f"bronze_{name}") for name in fault.needs):
+        counters = {"records": F.count("*").alias("records")}
+        records, faulty = _totals(StoredTables(lake), feed, counters).first()
+        rules = [Rule(fault.name, "NOT faulty")]
+        counts = {TESTED: records, fault.name: records - faulty}
+        lake.rule_log.add("silver", f"silver_{feed}", uuid4().hex, rules, counts, supersedes=True)
 
 
 def feed_faults_supply(spark: SparkSession, folder: str) -> DataFrame:
     """Count each known fault in supplier invoices, return requests and carrier scans."""
     tables = open_tables(spark, folder)
-    reports = [row_faults(tables, feed) for feed in ("supplier_invoices", "return_requests")]
-    return union_all([*reports, scan_faults(tables)])
+    return feed_faults(tables, "supplier_invoices", "return_requests", "shipping_manifests")
 
 
 def feed_faults_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Count each known fault in storefront events, social media posts and notifications."""
     tables = open_tables(spark, folder)
-    return union_all(
-        [click_faults(tables), row_faults(tables, "social_media"), notification_faults(tables)]
-    )
+    return feed_faults(tables, "clickstream", "social_media", "push_notifications")

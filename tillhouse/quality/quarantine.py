@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rules import broken_rules
-from tillhouse.plans.tables import SourceViews
+from tillhouse.plans.tables import open_tables
 from tillhouse.quality.rulebook import SILVER_RULES
 from tillhouse.storage.lakehouse import Lakehouse
 
@@ -28,7 +28,7 @@ def quarantine(lake: Lakehouse, name: str, candidates: DataFrame) -> DataFrame:
 
 def quarantine_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the orders that break a rule, and list them with the rules they break."""
-    candidates = SourceViews(spark, folder).candidates("sales_orders")
+    candidates = open_tables(spark, folder).candidates("sales_orders")
     return quarantine(Lakehouse.scratch(spark), "sales_orders", candidates).select(
         "order_id", "order_date", "order_status", "total_amount", "broken_rules", "dropped"
     )

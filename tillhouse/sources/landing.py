@@ -9,7 +9,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.settings import Settings
-from tillhouse.sources.lines import ARRIVED_AT, LINE_ID, RESCUED, SOURCE_FILE, parse_lines
+from tillhouse.sources.lines import (
+    ARRIVED_AT,
+    LINE_HASH,
+    LINE_ID,
+    RESCUED,
+    SOURCE_FILE,
+    parse_lines,
+)
 from tillhouse.sources.schemas import FEEDS
 from tillhouse.storage import files
 
@@ -123,6 +130,7 @@ class LandingArchive:
                 f"_metadata.file_path AS {SOURCE_FILE}",
                 f"received_at AS {ARRIVED_AT}",
                 f"0L AS {LINE_ID}",
+                f"0L AS {LINE_HASH}",
             )
         lines = self._table(f"landing_{feed.format}", LINE_SCHEMA, streaming)
         return parse_lines(lines.where(f"feed = '{name}'"), feed)

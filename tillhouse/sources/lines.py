@@ -12,6 +12,8 @@ RESCUED = "_rescued_data"
 SOURCE_FILE = "_source_file"
 ARRIVED_AT = "_arrived_at"
 LINE_ID = "_line_id"
+# Tells apart lines that are spelled differently but have the same values.
+LINE_HASH = "_line_hash"
 ARRIVAL_ORDER = (ARRIVED_AT, LINE_ID)
 
 # A quote inside a quoted field is doubled; a backslash is an ordinary character.
@@ -54,13 +56,15 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     # A generator keeps later filters above the parser. Through a plain projection Spark would
     # push them down, and parse the line again for each field that they mention.
     fields = f"inline_outer(array(struct({', '.join(feed.fields)}, {rescued} AS {RESCUED})))"
-    return typed.selectExpr(fields, "file_path", "arrived_at", "line_id").selectExpr(
+    hashed = f"xxhash64(line) AS {LINE_HASH}"
+    return typed.selectExpr(fields, "file_path", "arrived_at", "line_id", hashed).selectExpr(
         *feed.fields,
         *(_folder_value(name, kind) for name, kind in feed.folder_fields.items()),
         RESCUED,
         f"file_path AS {SOURCE_FILE}",
         f"arrived_at AS {ARRIVED_AT}",
         f"line_id AS {LINE_ID}",
+        LINE_HASH,
     )
 
 
@@ -75,7 +79,12 @@ def _split(line: Column, file_format: str, kinds: dict[str, str]) -> Column:
     if file_format == "csv":
         record = _without_excess(line, len(kinds))
         return F.when(line != "", F.from_csv(record, schema, CSV_DIALECT | _KEEP_BROKEN))
-    return F.when(_is_one_json_value(line), F.from_json(line, schema, STRICT_JSON | _KEEP_BROKEN))
+    return parse_json(line, schema)
+
+
+def parse_json(text: Column, schema: str) -> Column:
+    """Read strict JSON by a schema that ends with ``BROKEN``. Else it is null, or has that set."""
+    return F.when(_is_one_json_value(text), F.from_json(text, schema, STRICT_JSON | _KEEP_BROKEN))
 
 
 def _without_excess(line: Column, fields: int) -> Column:

@@ -37,6 +37,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder that is removed when the application ends."""
     path = f"{parent}/tillhouse-{uuid4().hex}"

@@ -1,22 +1,27 @@
 """The stored tables of all layers, as Parquet folders below one root."""
 
 from collections.abc import Callable, Sequence
-from typing import Self
+from typing import Self, TypeVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.rules import Rule, drop_failing, rule_counters
+from tillhouse.operators.rules import Rule, is_kept, rule_counters
 from tillhouse.settings import Settings
+from tillhouse.sources.lines import ARRIVED_AT
 from tillhouse.storage import files
-from tillhouse.storage.rule_log import RuleLog
+from tillhouse.storage.rule_log import LAST_ARRIVAL, RuleLog
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.writes import LOAD, replacing, write_load
+from tillhouse.storage.writes import LOAD, replace_partitioned, replacing
 
 LAYERS = ("bronze", "silver", "gold", "mart", "ops")
 RULE_METRICS = "rule_metrics"
+MONTH = "_month"
+PUBLISHED = "_published"
+
+Result = TypeVar("Result")
 
 
 def stamp_column(layer: str) -> str:
@@ -29,13 +34,16 @@ class Lakehouse:
 
     Every write stamps its rows, applies the table's rules and logs their counts. The counts are
     observed while the rows are written, so rules cost no pass of their own.
+
+    A table has two folders, which take turns. A new version is built in the idle one and then
+    published by a marker file, so readers see the old version until the new one is whole.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.settings = Settings.of(spark)
         self.home = f"{root.rstrip('/')}/{self.settings.catalog}"
-        self.rule_log = RuleLog(spark, self.path("ops", RULE_METRICS))
+        self.rule_log = RuleLog(spark, f"{self.folder('ops')}/{RULE_METRICS}")
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -48,8 +56,8 @@ class Lakehouse:
         return f"{self.home}/{self.settings.schema(layer)}"
 
     def path(self, layer: str, table: str) -> str:
-        """Where a table is."""
-        return f"{self.folder(layer)}/{table}"
+        """Where a table's current version is."""
+        return self._version_path(layer, table, self._version(layer, table))
 
     def export_path(self, name: str) -> str:
         """Where the files of an export go."""
@@ -74,75 +82,156 @@ class Lakehouse:
 
     def has(self, layer: str, table: str) -> bool:
         """Whether a table has been written."""
-        return files.exists(self.spark, self.path(layer, table))
+        return self._version(layer, table) > 0
 
-    def read(self, layer: str, table: str, after_load: int | None = None) -> DataFrame:
-        """A table's rows, or only those appended after a given micro-batch."""
+    def read(
+        self, layer: str, table: str, after_load: int | None = None, month: int | None = None
+    ) -> DataFrame:
+        """A table's rows; or only those after a micro-batch, or of a ``month`` like 202401."""
         path = self.path(layer, table)
         rows = self.spark.read.schema(self._schema(path)).parquet(path)
         if after_load is not None:
             rows = rows.where(F.col(LOAD) > after_load)
-        return rows.drop(LOAD)
+        if month is not None:
+            rows = rows.where(F.col(MONTH) == month)
+        return rows.drop(LOAD, MONTH)
 
-    def read_stream(self, layer: str, table: str) -> DataFrame:
-        """The rows of an appended table, as a stream."""
+    def read_stream(self, layer: str, table: str, in_portions: bool = False) -> DataFrame:
+        """The rows of an appended table, as a stream.
+
+        A job whose result doesn't depend on batches should take a backlog ``in_portions``, so that
+        a failure costs only one of them.
+        """
         path = self.path(layer, table)
-        return self.spark.readStream.schema(self._schema(path)).parquet(path).drop(LOAD)
+        reader = self.spark.readStream.schema(self._schema(path))
+        if in_portions:
+            reader = reader.option("maxBytesPerTrigger", self.settings.max_batch_bytes)
+        return reader.parquet(path).drop(LOAD)
 
-    def replace(self, layer: str, table: str, rows: DataFrame, rules: Sequence[Rule] = ()) -> None:
-        """Replace a table by ``rows``."""
-        self._write(
-            layer, table, rows, rules, uuid4().hex, lambda kept, path: replacing(kept).parquet(path)
+    def replace(
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        rules: Sequence[Rule] = (),
+        dated_by: Column | None = None,
+    ) -> None:
+        """Replace a table by ``rows``, partitioned by month if they are ``dated_by`` yyyyMMdd."""
+        counts = self.rebuild(
+            layer, table, lambda path: self._write(layer, rows, rules, dated_by, path)
         )
+        if rules:
+            self.rule_log.add(layer, table, uuid4().hex, rules, counts, supersedes=True)
 
     def append(
-        self, layer: str, table: str, rows: DataFrame, load: int, rules: Sequence[Rule] = ()
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        load: int,
+        rules: Sequence[Rule] = (),
+        dated_by: Column | None = None,
     ) -> None:
-        """Append micro-batch number ``load``. Repeating it adds neither rows nor rule counts."""
-        load_id = f"{self.epoch()}-{load}"
-        if not self.rule_log.has(layer, table, load_id):
-            self._write(
-                layer, table, rows, rules, load_id, lambda kept, path: write_load(kept, path, load)
-            )
+        """Append micro-batch number ``load``. Repeating it adds neither rows nor rule counts.
+
+        An epoch's first batch starts a new version: the old one stems from discarded progress.
+        """
+        epoch = self.epoch()
+        if self.rule_log.has(layer, table, f"{epoch}-{load}"):
+            return
+
+        def write(path: str) -> dict:
+            return self._write(layer, rows, rules, dated_by, path, f"/{LOAD}={load}")
+
+        is_first = load <= 0 and not self.rule_log.has(layer, table, f"{epoch}-{load - 1}")
+        counts = self.rebuild(layer, table, write) if is_first else write(self.path(layer, table))
+        if rules:
+            self.rule_log.add(layer, table, f"{epoch}-{load}", rules, counts, supersedes=is_first)
+
+    def rebuild(self, layer: str, table: str, write: Callable[[str], Result]) -> Result:
+        """Let ``write`` fill a table's idle folder, and publish that if it succeeds."""
+        version = self._version(layer, table) + 1
+        path = self._version_path(layer, table, version)
+        if files.exists(self.spark, path):
+            # Overwriting with no rows starts the folder afresh, as it writes no partition.
+            no_rows = self.spark.range(0).withColumn(LOAD, F.lit(0))
+            replacing(no_rows).partitionBy(LOAD).parquet(path)
+        self._schemas.pop(path, None)
+        result = write(path)
+        files.create_text(self.spark, f"{self.folder(layer)}/{table}/{PUBLISHED}", str(version))
+        name, catalog = self._name(layer, table), self.spark.catalog
+        if version > 1 and catalog.tableExists(name):
+            if catalog.getTable(name).description == self.home:
+                self._register(layer, table)
+        return result
 
     def audit(self, layer: str, table: str, rows: DataFrame, rules: Sequence[Rule]) -> None:
-        """Log the rule counts of a table's ``rows`` without storing them."""
+        """Log the rule counts of all a table's ``rows`` without storing them."""
         counts = rows.agg(*rule_counters(rules, self.settings.as_of)).first()
-        self.rule_log.add(layer, table, uuid4().hex, rules, counts.asDict())
+        self.rule_log.add(layer, table, uuid4().hex, rules, counts.asDict(), supersedes=True)
 
     def register(self) -> None:
-        """Make every stored table readable by name, as ``<catalog>.<layer name>.<table>``."""
+        """Make every stored table readable by name, as ``<catalog>.<layer name>.<table>``.
+
+        From then on the name follows each version that is published.
+        """
         for layer in LAYERS:
-            schema = f"`{self.settings.catalog}`.`{self.settings.schema(layer)}`"
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._name(layer)}")
             for table in files.children(self.spark, self.folder(layer)):
-                file_format = "json" if table == RULE_METRICS else "parquet"
-                self.spark.sql(
-                    f"CREATE OR REPLACE VIEW {schema}.`{table}` "
-                    f"AS SELECT * FROM {file_format}.`{self.path(layer, table)}`"
-                )
+                if table == RULE_METRICS or self.has(layer, table):
+                    self._register(layer, table)
+
+    def _name(self, layer: str, *table: str) -> str:
+        parts = self.settings.catalog, self.settings.schema(layer), *table
+        return ".".join(f"`{part}`" for part in parts)
+
+    def _register(self, layer: str, table: str) -> None:
+        source = f"parquet.`{self.path(layer, table)}`"
+        if table == RULE_METRICS:
+            source = f"json.`{self.rule_log.folder}`"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self._name(layer, table)} COMMENT {self.home!r} "
+            f"AS SELECT * FROM {source}"
+        )
+
+    def _version(self, layer: str, table: str) -> int:
+        names = files.children(self.spark, f"{self.folder(layer)}/{table}/{PUBLISHED}")
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
+    def _version_path(self, layer: str, table: str, version: int) -> str:
+        return f"{self.folder(layer)}/{table}/{('even', 'odd')[version % 2]}"
 
     def _schema(self, path: str) -> StructType:
         if path not in self._schemas:
-            self._schemas[path] = self.spark.read.parquet(path).drop(LOAD).schema
+            self._schemas[path] = self.spark.read.parquet(path).drop(LOAD, MONTH).schema
         return self._schemas[path]
 
     def _write(
         self,
         layer: str,
-        table: str,
         rows: DataFrame,
         rules: Sequence[Rule],
-        load_id: str,
-        save: Callable[[DataFrame, str], None],
-    ) -> None:
-        path, as_of = self.path(layer, table), self.settings.as_of
-        counts = Observation()
+        dated_by: Column | None,
+        path: str,
+        subfolder: str = "",
+    ) -> dict:
+        """Store the rows that no rule drops, and return what was observed on the way."""
+        as_of, observed = self.settings.as_of, Observation()
+        if dated_by is not None:
+            month = F.zeroifnull(dated_by / 100).cast("int")
+            rows = rows.withColumn(MONTH, month).hint("rebalance", MONTH)
         if rules:
+            kept, measures = is_kept(rules, as_of), rule_counters(rules, as_of)
+            if ARRIVED_AT in rows.columns:
+                measures.append(F.max(F.when(kept, F.unix_micros(ARRIVED_AT))).alias(LAST_ARRIVAL))
             # No shuffle lies between here and the files, so a retried task is counted once.
-            rows = drop_failing(rows.observe(counts, *rule_counters(rules, as_of)), rules, as_of)
-        stamped = rows.withColumn(stamp_column(layer), F.current_timestamp())
-        save(stamped, path)
-        self._schemas[path] = stamped.schema
-        if rules:
-            self.rule_log.add(layer, table, load_id, rules, counts.get)
+            rows = rows.observe(observed, *measures).where(kept)
+        if layer == "silver":
+            rows = rows.drop(ARRIVED_AT)
+        rows = rows.withColumn(stamp_column(layer), F.current_timestamp())
+        if dated_by is None:
+            replacing(rows).parquet(path + subfolder)
+        else:
+            replace_partitioned(rows.sortWithinPartitions(MONTH, dated_by), path + subfolder, MONTH)
+        self._schemas[path] = rows.drop(MONTH).schema
+        return observed.get if rules else {}

@@ -5,15 +5,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillhouse.operators.rules import TESTED, Rule
 from tillhouse.storage import files
 
-SCHEMA = (
-    "layer string, table_name string, rule string, action string, passed_records bigint, "
-    "failed_records bigint, load_id string, logged_at timestamp"
-)
+# When the latest of a load's kept rows was delivered, in microseconds since 1970.
+LAST_ARRIVAL = "last_arrival_micros"
+SCHEMA = f"""
+    layer string, table_name string, rule string, action string, passed_records bigint,
+    failed_records bigint, load_id string, logged_at timestamp, supersedes boolean,
+    {LAST_ARRIVAL} bigint
+"""
 
 
 @dataclass(frozen=True)
@@ -28,9 +32,18 @@ class RuleLog:
         return files.exists(self.spark, f"{self.folder}/{_file_name(layer, table, load_id)}")
 
     def add(
-        self, layer: str, table: str, load_id: str, rules: Sequence[Rule], counts: Mapping[str, int]
+        self,
+        layer: str,
+        table: str,
+        load_id: str,
+        rules: Sequence[Rule],
+        counts: Mapping[str, int],
+        supersedes: bool,
     ) -> None:
-        """Append one load's counts, as gathered by ``rule_counters``."""
+        """Append one load's counts, as gathered by ``rule_counters``.
+
+        Counts over a whole table supersede all earlier ones of their rules; others add to them.
+        """
         logged_at = datetime.now(UTC).isoformat(timespec="milliseconds")
         entries = (
             {
@@ -42,6 +55,8 @@ class RuleLog:
                 "failed_records": counts[TESTED] - counts[rule.name],
                 "load_id": load_id,
                 "logged_at": logged_at,
+                "supersedes": supersedes,
+                LAST_ARRIVAL: counts.get(LAST_ARRIVAL),
             }
             for rule in rules
         )
@@ -52,6 +67,12 @@ class RuleLog:
         """One row per load and rule, over the whole history."""
         return self.spark.read.schema(SCHEMA).json(self.folder)
 
+    def current(self) -> DataFrame:
+        """The rows that nothing has superseded, which describe the tables as they are now."""
+        per_rule = Window.partitionBy("layer", "table_name", "rule")
+        since = F.max(F.when(F.col("supersedes"), F.col("logged_at"))).over(per_rule)
+        return self.read().withColumn("since", since).where("logged_at >= since").drop("since")
+
 
 def _file_name(layer: str, table: str, load_id: str) -> str:
     return f"{layer}.{table}.{load_id}.json"

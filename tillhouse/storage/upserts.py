@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,23 +24,28 @@ DISCARDED = "_DISCARDED"
 
 
 class UpsertTable:
-    """A table that is updated by overwriting only the partitions that a load touches.
+    """A table that is updated by replacing only the partitions that a load touches.
 
     The new content of those partitions is staged first. That makes a load safe to repeat: once
-    staged it is never merged with the table again, only copied over it, and a copy that was cut
-    short is finished by the next load.
+    staged it is never merged with the table again, only moved into it, and a move that was cut
+    short is finished by the next load. The replaced partitions are kept in the state folder.
 
     Args:
         partition: An integer computed from a row, with a bounded number of values.
     """
 
     def __init__(self, lake: Lakehouse, layer: str, table: str, partition: Column) -> None:
+        self._lake, self._name = lake, (layer, table)
         self._spark = lake.spark
         self._partition = partition
-        self._path = lake.path(layer, table)
+        self._replaced = lake.state_path(f"{table}_replaced")
         self._incoming = lake.state_path(f"{table}_changes")
         self._staging = lake.state_path(f"{table}_staging")
 
+    @property
+    def _path(self) -> str:
+        return self._lake.path(*self._name)
+
     def exists(self) -> bool:
         """Whether the table has been created, and not replaced by other means since."""
         return files.exists(self._spark, f"{self._path}/{CREATED}")
@@ -57,15 +63,19 @@ class UpsertTable:
         """Start the table afresh with ``rows``."""
         if self._staged_note() is not None:
             files.create_text(self._spark, self._staging, DISCARDED)
-        replace_partitioned(self._arranged(rows), self._path, PARTITION)
-        files.create_text(self._spark, self._path, CREATED)
+
+        def write(path: str) -> None:
+            replace_partitioned(self._arranged(rows), path, PARTITION)
+            files.create_text(self._spark, path, CREATED)
+
+        self._lake.rebuild(*self._name, write)
 
     def upsert(
         self,
         changes: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         load: int | None = None,
-        reach: Callable[[DataFrame], Column] | None = None,
+        reach: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Apply one load.
 
@@ -73,7 +83,7 @@ class UpsertTable:
             changes: Rows with the table's columns. They are computed once.
             merge: Makes the new content of the touched partitions from their rows and the changes.
             load: The load's number, if merging it twice would do harm. The latest is skipped.
-            reach: Given the changes, selects stored rows in other partitions that they may affect.
+            reach: Given the changes, gives rows whose partitions they may affect as well.
         """
         latest = self._finish_staged_load()
         if load is not None and load == latest:
@@ -82,14 +92,18 @@ class UpsertTable:
         changes = self._spark.read.schema(changes.schema).parquet(self._incoming)
         touched = self._partitions_of(changes)
         if reach:
-            touched |= self._partitions_of(self.read().where(reach(changes)))
+            touched |= self._partitions_of(reach(changes))
         if touched:
             self._stage(merge(self._read_partitions(touched), changes), touched, load)
             self._finish_staged_load()
 
     def _stage(self, rows: DataFrame, partitions: set[int], load: int | None) -> None:
         replace_partitioned(self._arranged(rows), self._staging, PARTITION)
-        note = {"load": load, "partitions": sorted(partitions)}
+        written = set(files.children(self._spark, self._staging))
+        folders = sorted(f"{PARTITION}={number}" for number in partitions)
+        for emptied in set(folders) - written:
+            rows.limit(0).write.parquet(f"{self._staging}/{emptied}")
+        note = {"load": load, "folders": folders, "name": uuid4().hex}
         files.create_text(self._spark, self._staging, STAGED, json.dumps(note))
 
     def _partitions_of(self, rows: DataFrame) -> set[int]:
@@ -118,11 +132,10 @@ class UpsertTable:
             return None
         names = files.children(self._spark, self._staging)
         if APPLIED not in names:
-            rows = self._spark.read.parquet(self._staging)
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(PARTITION).parquet(self._path)
-            emptied = {f"{PARTITION}={number}" for number in note["partitions"]} - set(names)
-            for folder in emptied:
-                replacing(rows.drop(PARTITION).limit(0)).parquet(f"{self._path}/{folder}")
+            table, replaced = self._path, f"{self._replaced}/{note['name']}"
+            for folder in sorted(set(note["folders"]) & set(names)):
+                if files.exists(self._spark, f"{table}/{folder}"):
+                    files.move(self._spark, f"{table}/{folder}", f"{replaced}/{folder}")
+                files.move(self._spark, f"{self._staging}/{folder}", f"{table}/{folder}")
             files.create_text(self._spark, self._staging, APPLIED)
         return note["load"]

@@ -1,68 +1,102 @@
-"""Each order's latest parcel status, kept current from carrier scans."""
+"""Each order's latest parcel status, kept current from carrier scans.
+
+A scan may be delivered several times, with any field changed, and its first delivery counts. That
+one may be read after a later one, and must then take its place. So the winning deliveries are kept:
+by scan id, to find the one that a line competes with, and by order, to work out a status anew.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import id_range
-from tillhouse.operators.frames import without_metadata
+from tillhouse.operators.dedup import first_per_key
+from tillhouse.parallel import for_each
 from tillhouse.plans.cleaning import normalise, well_formed
-from tillhouse.sources.landing import open_landing_zone
+from tillhouse.sources.landing import number_lines, open_landing_zone
 from tillhouse.sources.lines import ARRIVAL_ORDER
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.streaming.seen_keys import SeenKeys
-from tillhouse.streaming.summaries import RunningSummary
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.upserts import UpsertTable
+from tillhouse.streaming.triggers import run_available
 
 FEED = "shipping_manifests"
+SCAN_COLUMNS = ("scan_id", "order_id", "carrier", "scan_timestamp", "event_type", "scan_location")
 
 
-def _scan_statuses(scans: DataFrame) -> DataFrame:
-    return scans.where("order_id IS NOT NULL AND scan_timestamp IS NOT NULL").selectExpr(
-        "order_id",
-        "event_type AS status",
-        "carrier",
-        "scan_location AS location",
-        "scan_timestamp AS last_scan_at",
-        "bigint(scan_id) AS _last_scan_id",
-        "CASE WHEN event_type = 'picked_up' THEN scan_timestamp END AS picked_up_at",
-        "CASE WHEN event_type = 'delivered' THEN scan_timestamp END AS delivered_at",
-        "1L AS scans",
-    )
+def shipment_status(lake: Lakehouse) -> UpsertTable:
+    """The table with one row per order."""
+    return UpsertTable(lake, "mart", "shipment_status", id_range("order_id"))
 
 
-def _latest_status(statuses: DataFrame) -> DataFrame:
-    latest = F.struct("last_scan_at", "_last_scan_id", "status", "carrier", "location")
+def latest_status(scans: DataFrame) -> DataFrame:
+    """Each order's status. It goes by scan time, so a late scan never overwrites a newer one."""
+    latest = F.struct(
+        F.col("scan_timestamp").alias("last_scan_at"),
+        F.col("scan_id").cast("bigint"),
+        F.col("event_type").alias("status"),
+        "carrier",
+        F.col("scan_location").alias("location"),
+    )
+    milestones = (
+        F.min(F.when(F.col("event_type") == event, F.col("scan_timestamp"))).alias(f"{event}_at")
+        for event in ("picked_up", "delivered")
+    )
     return (
-        statuses.groupBy("order_id")
-        .agg(
-            F.max(latest).alias("latest"),
-            F.min("picked_up_at").alias("picked_up_at"),
-            F.min("delivered_at").alias("delivered_at"),
-            F.sum("scans").alias("scans"),
+        scans.where("order_id IS NOT NULL AND scan_timestamp IS NOT NULL")
+        .groupBy("order_id")
+        .agg(F.max(latest).alias("latest"), *milestones, F.count("*").alias("scans"))
+        .select(
+            "order_id",
+            *(f"latest.{name}" for name in ("status", "carrier", "location", "last_scan_at")),
+            *("picked_up_at", "delivered_at", "scans"),
         )
-        .select("*", "latest.*")
-        .select(statuses.columns)
     )
 
 
-SHIPMENT_STATUS = RunningSummary(
-    "shipment_status", _scan_statuses, _latest_status, lambda: id_range("order_id")
-)
+def update_shipment_status(lake: Lakehouse, lines: DataFrame) -> None:
+    """Upsert a stream of raw carrier scans into ``shipment_status``, whatever their order."""
+    statuses = shipment_status(lake)
+    by_id = UpsertTable(lake, "mart", "scans_by_id", id_range("scan_id"))
+    by_order = UpsertTable(lake, "mart", "scans_by_order", id_range("order_id"))
 
+    def absorb(batch: DataFrame, load: int) -> None:
+        firsts = materialize(first_per_key(number_lines(batch), ["scan_id"], ARRIVAL_ORDER))
+        if load <= 0:
+            contents = {by_id: firsts, by_order: firsts, statuses: latest_status(firsts)}
+            for_each(lake.spark, contents, lambda table: table.create(contents[table]))
+            return
+        winners = materialize(_winners(firsts, by_id.read_near(firsts)))
+        orders = winners.select(F.explode("orders").alias("order_id"))
+        scans = winners.drop("orders")
+        # Each step can be repeated, and the winners stay the same until the last one is done.
+        by_order.upsert(scans, _replace_scans, reach=lambda _: orders)
+        renewed = latest_status(by_order.read_near(orders))
+        statuses.upsert(renewed, lambda _, changes: changes, reach=lambda _: orders)
+        by_id.upsert(scans, _replace_scans)
+
+    scans = normalise(well_formed(lines, FEED), FEED, SCAN_COLUMNS, carry=ARRIVAL_ORDER)
+    checkpoint = lake.checkpoint_path("shipment_status")
+    run_available(scans.where("scan_id IS NOT NULL"), checkpoint, absorb)
+
+
+def _winners(scans: DataFrame, stored: DataFrame) -> DataFrame:
+    """The scans that are new or arrived before the stored one, with the ``orders`` of both."""
+    arrival = F.struct(*ARRIVAL_ORDER)
+    held = stored.select("scan_id", F.struct(arrival.alias("arrival"), "order_id").alias("held"))
+    return (
+        scans.join(held, "scan_id", "left")
+        .where(F.isnull("held") | (arrival < F.col("held.arrival")))
+        .withColumn("orders", F.array_compact(F.array("order_id", "held.order_id")))
+        .drop("held")
+    )
 
-def update_shipment_status(lake: Lakehouse, lines: DataFrame) -> None:
-    """Upsert a stream of raw carrier scans into ``shipment_status``.
 
-    The status goes by scan time, so an old scan that arrives late never overwrites a newer one.
-    A resent scan may differ in any field, so scan ids are remembered for good.
-    """
-    wanted = ["scan_id", "order_id", "carrier", "scan_timestamp", "event_type", "scan_location"]
-    scans = normalise(well_formed(lines, FEED), FEED, wanted, carry=ARRIVAL_ORDER)
-    seen = SeenKeys(lake.state_path("shipment_status_keys"), ["scan_id"], order=ARRIVAL_ORDER)
-    SHIPMENT_STATUS.update(lake, scans.where("scan_id IS NOT NULL"), seen)
+def _replace_scans(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    return stored.join(winners.select("scan_id"), "scan_id", "left_anti").unionByName(winners)
 
 
 def stream_shipment_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per order: the status and place of its latest scan, and its pickup and delivery times."""
     lake = Lakehouse.scratch(spark)
     update_shipment_status(lake, open_landing_zone(spark, folder).read(FEED, streaming=True))
-    return without_metadata(SHIPMENT_STATUS.read(lake))
+    return shipment_status(lake).read()

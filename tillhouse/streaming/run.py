@@ -1,5 +1,9 @@
 """Update all stream-fed tables of a lakehouse."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from tillhouse.parallel import for_each
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.streaming import parcels, resends, storefront
@@ -15,8 +19,10 @@ STREAM_JOBS = {
 
 def update_stream_tables(lake: Lakehouse) -> None:
     """Feed each job with what has been appended to its bronze table since its last run."""
-    for_each(
-        lake.spark,
-        STREAM_JOBS,
-        lambda job: job(lake, lake.read_stream("bronze", f"bronze_{STREAM_JOBS[job]}")),
-    )
+
+    def run(job: Callable[[Lakehouse, DataFrame], None]) -> None:
+        # Which resends lie beyond the horizon depends on the batches; the summaries don't.
+        in_portions = job is not resends.suppress_resends
+        job(lake, lake.read_stream("bronze", f"bronze_{STREAM_JOBS[job]}", in_portions))
+
+    for_each(lake.spark, STREAM_JOBS, run)

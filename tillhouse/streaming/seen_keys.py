@@ -7,11 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import SECONDS_PER_DAY
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.frames import is_small
 from tillhouse.storage.writes import LOAD, write_load
 
 SEEN_AT = "_seen_at"
+SEEN_ON = "_seen_on"
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,8 @@ class SeenKeys:
         order: Decides between lines of one batch. It can be left out for exact copies.
         clock: A timestamp column. A key is remembered for at least ``memory`` by this clock,
             and for good without one.
+        whole_rows: Keep a batch's rows with their keys, so that it is evaluated only once. That
+            suits narrow rows that were costly to parse.
     """
 
     path: str
@@ -34,30 +38,47 @@ class SeenKeys:
     order: Sequence[str] = ()
     clock: str | None = None
     memory: timedelta = timedelta(0)
+    whole_rows: bool = False
 
     def admit(self, batch: DataFrame, load: int) -> DataFrame:
         """Record the keys of batch number ``load``, and return the first line of each new one."""
-        # Whole seconds rather than timestamps, so that Parquet statistics can skip old files.
-        seen_at = F.unix_seconds(self.clock) if self.clock else F.lit(0)
-        keys = batch.select(*self.key, seen_at.alias(SEEN_AT))
-        write_load(keys, self.path, load)
+        seen_at = F.zeroifnull(F.unix_seconds(self.clock)) if self.clock else F.lit(0)
+        times = {SEEN_AT: seen_at, SEEN_ON: F.floor(seen_at / SECONDS_PER_DAY)}
+        keys = batch.withColumns(times)
+        if not self.whole_rows:
+            keys = keys.select(*self.key, *times)
+        write_load(keys.sortWithinPartitions(SEEN_ON), self.path, load)
+        recorded = batch.sparkSession.read.schema(keys.schema).parquet(f"{self.path}/{LOAD}={load}")
+        if self.whole_rows:
+            batch = recorded.drop(*times)
         order = self.order or self.key
         if load <= 0:
             return first_per_key(batch, self.key, order)
 
         # A remembered key competes as a line that came first. This takes one shuffle where an
         # anti-join would add a second, and it matches null key parts as well.
-        rivals = self._remembered(keys, load).select(*self.key, F.lit(True).alias("_remembered"))
+        rivals = self._remembered(recorded, load).withColumn("_remembered", F.lit(True))
         contenders = batch.unionByName(rivals, allowMissingColumns=True)
         winners = first_per_key(contenders, self.key, [F.desc("_remembered"), *order])
         return winners.where("_remembered IS NULL").drop("_remembered")
 
-    def _remembered(self, keys: DataFrame, load: int) -> DataFrame:
-        """The earlier keys that a batch may repeat. For a small one, only matches are shuffled."""
-        reader = keys.sparkSession.read.schema(keys.schema)
-        current = reader.parquet(f"{self.path}/{LOAD}={load}")
-        (oldest,) = current.agg(F.min(SEEN_AT) - int(self.memory.total_seconds())).first()
-        earlier = reader.parquet(self.path).where((F.col(LOAD) < load) & (F.col(SEEN_AT) >= oldest))
+    def _remembered(self, recorded: DataFrame, load: int) -> DataFrame:
+        """The earlier keys that a batch may repeat. For a small one, only matches are shuffled.
+
+        Keys are stored in the order of their days, so the scan skips all days out of the batch's
+        reach. One very old line adds just its own day.
+        """
+        reach = F.col(SEEN_AT) - int(self.memory.total_seconds())
+        spans = recorded.groupBy(SEEN_ON).agg(F.min(reach)).collect()
+        days = {day for last, since in spans for day in range(since // SECONDS_PER_DAY, last + 1)}
+        oldest = min((since for _, since in spans), default=0)
+        earlier = (
+            recorded.sparkSession.read.schema(recorded.schema)
+            .parquet(self.path)
+            .where((F.col(LOAD) < load) & F.col(SEEN_ON).isin(days) & (F.col(SEEN_AT) >= oldest))
+            .select(*self.key)
+        )
+        current = recorded.select(*self.key)
         if not is_small(current):
             return earlier
         same_key = [earlier[name].eqNullSafe(current[name]) for name in self.key]

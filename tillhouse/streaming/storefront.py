@@ -76,10 +76,19 @@ def _join_visits(visits: DataFrame) -> DataFrame:
     return merge_spans(visits, "user_id", VISIT_TIMEOUT, ["events", "purchases"])
 
 
-def _visits_within_reach(new_visits: DataFrame) -> Column:
-    """A stored visit that timed out before the earliest new event is final."""
-    (oldest,) = new_visits.agg(F.min(F.unix_micros("started_at")) - micros(VISIT_TIMEOUT)).first()
-    return F.col("ended_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+def _visits_within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored visits that lie within the timeout of a new one of the same user."""
+    (oldest,) = new.agg(F.min(F.unix_micros("started_at")) - micros(VISIT_TIMEOUT)).first()
+    recent = stored.where(F.col("ended_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    touches = [
+        recent["user_id"] == new["user_id"],
+        *(
+            F.unix_micros(later["started_at"]) - F.unix_micros(earlier["ended_at"])
+            <= micros(VISIT_TIMEOUT)
+            for earlier, later in ((recent, new), (new, recent))
+        ),
+    ]
+    return recent.join(new, touches, "left_semi")
 
 
 HOURLY_TRAFFIC = RunningSummary(
@@ -98,9 +107,10 @@ def _events(clicks: DataFrame, *columns: str) -> DataFrame:
 
 def _update(summary: RunningSummary, lake: Lakehouse, events: DataFrame) -> None:
     # Copies of an event carry the same event time, so a batch only has to be checked against the
-    # ids from its own earliest event on.
+    # ids of its own days.
     path = lake.state_path(f"{summary.table}_keys")
-    summary.update(lake, events, SeenKeys(path, ["event_id"], clock="event_timestamp"))
+    seen = SeenKeys(path, ["event_id"], clock="event_timestamp", whole_rows=True)
+    summary.update(lake, events, seen)
 
 
 def update_hourly_traffic(lake: Lakehouse, clicks: DataFrame) -> None:

@@ -23,15 +23,15 @@ class RunningSummary:
         lift: Turns each event into a summary of just that event.
         combine: Merges the summaries that belong together, in any order.
         partition: The table's partition number.
-        reach: Given a batch's summaries, selects the stored rows in other partitions that they
-            may merge with.
+        reach: Given the stored summaries and a batch's, gives the stored ones that may merge with
+            those, if they can lie in other partitions.
     """
 
     table: str
     lift: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
     partition: Callable[[], Column]
-    reach: Callable[[DataFrame], Column] | None = None
+    reach: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     def read(self, lake: Lakehouse) -> DataFrame:
         """The summary as of the last run."""
@@ -41,12 +41,15 @@ class RunningSummary:
         """Fold what is new in the ``events`` stream into the table, each key in ``seen`` once."""
         stored = self._stored(lake)
 
+        def reached(changes: DataFrame) -> DataFrame:
+            return self.reach(stored.read(), changes)
+
         def absorb(batch: DataFrame, load: int) -> None:
             changes = self.combine(self.lift(seen.admit(number_lines(batch), load)))
             if load <= 0:
                 stored.create(changes)
             else:
-                stored.upsert(changes, self._merge, load, self.reach)
+                stored.upsert(changes, self._merge, load, reached if self.reach else None)
 
         run_available(events, lake.checkpoint_path(self.table), absorb)
 
