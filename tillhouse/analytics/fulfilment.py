@@ -1,6 +1,6 @@
 """Getting orders to customers, and back: scan plans, delivery times and returns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_year, utc_date, year_month
@@ -84,6 +84,7 @@ def measure_returns(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Return requests by reason, status and the month of their order, against that month's orders.
 
     Requests are added up per order before the join, so many requests on one order are one row.
+    Each order is counted with its first row of that join, so the orders are read only once.
     """
     dated = orders.where("order_date IS NOT NULL").select(
         "order_id", F.trunc(utc_date("order_date"), "month").alias("month"), "final_amount"
@@ -95,18 +96,20 @@ def measure_returns(orders: DataFrame, requests: DataFrame) -> DataFrame:
         F.sum(days).alias("days"),
         F.count(days).alias("resolved"),
     )
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy("return_reason", "status"))
     returns = (
-        per_order.join(dated, "order_id")
+        dated.join(per_order.withColumn("place", place), "order_id", "left")
         .groupBy("month", "return_reason", "status")
         .agg(
+            F.count_if(F.zeroifnull("place") <= 1).alias("orders"),
             F.sum("returns").alias("returns"),
             sum_or_zero("refunded").alias("refunded"),
             sum_or_zero(F.col("final_amount") * F.col("returns")).alias("ordered"),
             F.try_divide(F.sum("days"), F.sum("resolved")).alias("avg_days_to_resolve"),
         )
+        .withColumn("orders", F.sum("orders").over(Window.partitionBy("month")))
     )
-    monthly_orders = dated.groupBy("month").agg(F.count("*").alias("orders"))
-    return returns.join(monthly_orders, "month").select(
+    return returns.where("returns > 0").select(
         year_month("month").alias("year_month"),
         *("return_reason", "status", "returns", "orders"),
         (F.col("returns") / F.col("orders")).alias("return_rate"),

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import Self, TypeVar
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +15,7 @@ from tillhouse.sources.lines import ARRIVED_AT
 from tillhouse.storage import files
 from tillhouse.storage.rule_log import LAST_ARRIVAL, RuleLog
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.writes import LOAD, replace_partitioned, replacing
+from tillhouse.storage.writes import LOAD, replace_partitioned, write_load
 
 LAYERS = ("bronze", "silver", "gold", "mart", "ops")
 RULE_METRICS = "rule_metrics"
@@ -141,7 +142,7 @@ class Lakehouse:
             return
 
         def write(path: str) -> dict:
-            return self._write(layer, rows, rules, dated_by, path, f"/{LOAD}={load}")
+            return self._write(layer, rows, rules, dated_by, path, load)
 
         is_first = load <= 0 and not self.rule_log.has(layer, table, f"{epoch}-{load - 1}")
         counts = self.rebuild(layer, table, write) if is_first else write(self.path(layer, table))
@@ -149,20 +150,14 @@ class Lakehouse:
             self.rule_log.add(layer, table, f"{epoch}-{load}", rules, counts, supersedes=is_first)
 
     def rebuild(self, layer: str, table: str, write: Callable[[str], Result]) -> Result:
-        """Let ``write`` fill a table's idle folder, and publish that if it succeeds."""
+        """Let ``write`` replace a table's idle folder, and publish that if it succeeds."""
         version = self._version(layer, table) + 1
         path = self._version_path(layer, table, version)
-        if files.exists(self.spark, path):
-            # Overwriting with no rows starts the folder afresh, as it writes no partition.
-            no_rows = self.spark.range(0).withColumn(LOAD, F.lit(0))
-            replacing(no_rows).partitionBy(LOAD).parquet(path)
         self._schemas.pop(path, None)
         result = write(path)
         files.create_text(self.spark, f"{self.folder(layer)}/{table}/{PUBLISHED}", str(version))
-        name, catalog = self._name(layer, table), self.spark.catalog
-        if version > 1 and catalog.tableExists(name):
-            if catalog.getTable(name).description == self.home:
-                self._register(layer, table)
+        if version > 1 and self._is_registered(layer, table):
+            self._register(layer, table)
         return result
 
     def audit(self, layer: str, table: str, rows: DataFrame, rules: Sequence[Rule]) -> None:
@@ -185,6 +180,13 @@ class Lakehouse:
         parts = self.settings.catalog, self.settings.schema(layer), *table
         return ".".join(f"`{part}`" for part in parts)
 
+    def _is_registered(self, layer: str, table: str) -> bool:
+        """A view of that name may belong to another lakehouse, and the catalog may not exist."""
+        try:
+            return self.spark.catalog.getTable(self._name(layer, table)).description == self.home
+        except AnalysisException:
+            return False
+
     def _register(self, layer: str, table: str) -> None:
         source = f"parquet.`{self.path(layer, table)}`"
         if table == RULE_METRICS:
@@ -213,7 +215,7 @@ class Lakehouse:
         rules: Sequence[Rule],
         dated_by: Column | None,
         path: str,
-        subfolder: str = "",
+        load: int | None = None,
     ) -> dict:
         """Store the rows that no rule drops, and return what was observed on the way."""
         as_of, observed = self.settings.as_of, Observation()
@@ -229,9 +231,12 @@ class Lakehouse:
         if layer == "silver":
             rows = rows.drop(ARRIVED_AT)
         rows = rows.withColumn(stamp_column(layer), F.current_timestamp())
-        if dated_by is None:
-            replacing(rows).parquet(path + subfolder)
+        partitions = []
+        if dated_by is not None:
+            rows, partitions = rows.sortWithinPartitions(MONTH, dated_by), [MONTH]
+        if load is None:
+            replace_partitioned(rows, path, *partitions)
         else:
-            replace_partitioned(rows.sortWithinPartitions(MONTH, dated_by), path + subfolder, MONTH)
+            write_load(rows, path, load, *partitions)
         self._schemas[path] = rows.drop(MONTH).schema
         return observed.get if rules else {}

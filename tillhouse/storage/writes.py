@@ -13,21 +13,22 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def replace_partitioned(rows: DataFrame, path: str, partition: str) -> None:
-    """Replace a table that is partitioned by one integer column."""
-    replacing(rows).partitionBy(partition).parquet(path)
-    if not any(name.startswith(partition) for name in files.children(rows.sparkSession, path)):
+def replace_partitioned(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Replace a table that is partitioned by some integer columns, or by none."""
+    replacing(rows).partitionBy(*partitions).parquet(path)
+    if partitions and not any("=" in name for name in files.children(rows.sparkSession, path)):
         # Without rows Spark writes no file, and readers couldn't tell the table's columns.
-        rows.drop(partition).limit(0).write.parquet(f"{path}/{partition}=0")
+        folder = "/".join(f"{name}=0" for name in partitions)
+        rows.drop(*partitions).limit(0).write.parquet(f"{path}/{folder}")
 
 
-def write_load(rows: DataFrame, path: str, load: int) -> None:
+def write_load(rows: DataFrame, path: str, load: int, *partitions: str) -> None:
     """Append a stream's micro-batch to a table, as a partition of its own.
 
     A repeated batch replaces that partition, so its rows are there once. The first batch of a
     stream starts the table afresh, as anything in it stems from progress that was discarded.
     """
     if load <= 0 and files.exists(rows.sparkSession, path):
-        replace_partitioned(rows.withColumn(LOAD, F.lit(load)), path, LOAD)
+        replace_partitioned(rows.withColumn(LOAD, F.lit(load)), path, LOAD, *partitions)
     else:
-        replacing(rows).parquet(f"{path}/{LOAD}={load}")
+        replace_partitioned(rows, f"{path}/{LOAD}={load}", *partitions)
