@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 from tillhouse.llm.tokenizing import Encoder, encodes_word_by_word, tokenizer_file
 
 AWKWARD = st.sampled_from(
-    [*" \n\t\r\x0b\x1c\x00'.,1aZsé日😀Σİ\u0301\u0338=\u00a0\u0085\u2028\u3000\u1680", "  ", "'ll"]
-    + ["the", "<|endoftext|>"]
+    [*" \n\t\r\x0b\x1c\x00'.,1aZséÿ×÷ßǅ日😀Σİ\u0301\u0338=\u00a0\u0085\u2028\u3000\u1680"]
+    + ["  ", "'ll", "the", "<|endoftext|>"]
 )
 TEXTS = st.lists(st.lists(AWKWARD, max_size=30).map("".join) | st.text(), min_size=1, max_size=8)
 

@@ -9,6 +9,7 @@ from tillhouse.operators.frames import estimated_bytes, spread
 from tillhouse.storage.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SMALL_BYTES_PER_CORE = 8 << 20
 BYTES_PER_ROW = 16
 
@@ -34,7 +35,11 @@ def documents(docs: DataFrame) -> DataFrame:
 
     A null text is empty. A row without an id can't be referred to, and is no document. Rows with
     the same id are one document, with the greatest of their texts. Other columns are ignored.
+
+    Unless the session says otherwise, it is set to hand Python small batches of these long rows.
     """
+    if docs.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(ARROW_BATCH_BYTES, "4m")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     return on_all_cores(one_per_id(texts, "doc_id", "text"), "doc_id")
 
@@ -55,7 +60,7 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
 def with_findings(wide: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Join texts or sets with a narrow table of what a phase found out about each document.
 
-    That table grows with the corpus, so it is never broadcast. A hash join spares sorting the texts.
+    That table grows with the corpus, so it is never broadcast. A hash join spares sorting texts.
     """
     return wide.join(findings.hint("shuffle_hash"), "doc_id", how)
 

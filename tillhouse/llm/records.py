@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, portions, run_offsets, text_portions
+from tillhouse.llm.arrays import offsets_of, portions, run_offsets
 from tillhouse.llm.checksums import masked_crc32c
 from tillhouse.llm.corpus import documents, task_count, text_bytes
 from tillhouse.llm.tokenizing import PORTION_BYTES, Encoder, share_tokenizer
@@ -35,7 +35,7 @@ PAYLOAD_HEADER = "<qI"
 
 
 def write_records(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, text_per_shard: int = 128 << 20
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, text_per_shard: int = 48 << 20
 ) -> None:
     """Encode every document with the ``tokenizer`` file, and write a new dataset to ``path``.
 
@@ -124,9 +124,20 @@ def unframe(frames: list[bytes]) -> list[bytes]:
     return payloads
 
 
-def _serialize(doc_id: int, ids: np.ndarray) -> bytes:
-    width = 2 if ids.max() < 1 << 16 else 4
-    return struct.pack(PAYLOAD_HEADER, doc_id, width) + ids.astype(f"<u{width}").tobytes()
+def _serialized(docs: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The documents' ids and payloads, in portions of a bounded size."""
+    doc_ids, payloads, size = [], [], 0
+    for doc_id, ids in docs:
+        width = 2 if ids.max() < 1 << 16 else 4
+        header = struct.pack(PAYLOAD_HEADER, doc_id, width)
+        doc_ids.append(doc_id)
+        payloads.append(header + ids.astype(f"<u{width}").tobytes())
+        size += len(payloads[-1])
+        if size >= PORTION_BYTES:
+            yield doc_ids, payloads
+            doc_ids, payloads, size = [], [], 0
+    if doc_ids:
+        yield doc_ids, payloads
 
 
 def _deserialize(payload: bytes) -> tuple[int, bytes]:
@@ -155,14 +166,14 @@ def _write_shard(
     system.create_dir(folder)
     unfinished = f"{folder}/.{uuid4().hex}"
     with system.open_output_stream(unfinished) as stream:
-        for texts in text_portions(batches, PORTION_BYTES):
-            frames = frame([_serialize(*doc) for doc in encoder.documents([texts.rows], "doc_id")])
+        for doc_ids, payloads in _serialized(encoder.documents(batches, "doc_id")):
+            frames = frame(payloads)
             sizes = [len(found) for found in frames]
             offsets = stream.tell() + offsets_of(sizes)[:-1]
             stream.write(b"".join(frames))
             shards = np.full(len(frames), shard, np.int32)
             yield pa.record_batch(
-                {"doc_id": texts.doc_ids, "shard": shards, "offset": offsets, "size": sizes}
+                {"doc_id": doc_ids, "shard": shards, "offset": offsets, "size": sizes}
             )
     system.move(unfinished, _shard_file(folder, shard))
 

@@ -2,21 +2,26 @@
 
 import json
 import os
-from array import array
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
-from tillhouse.llm.arrays import Texts, offsets_of, ranges, text_portions
+from tillhouse.llm.arrays import Texts, offsets_of, text_portions
 
-PORTION_BYTES = 2 << 20
-REMEMBERED_PIECES = 800_000
-LONGEST_REMEMBERED_PIECE = 40
+PORTION_BYTES = 1 << 20
+# The words of this many portions are encoded together, each distinct one once.
+PORTIONS_TOGETHER = 48
+WORDS_PER_CALL = 2048
+WORDS_PER_LINE = 32
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 # First bytes of the white-space characters beyond ASCII, in UTF-8.
 WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # Preparation steps that never join or change text across the places that ``word_borders`` finds.
@@ -47,25 +52,31 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 def word_borders(texts: Texts) -> np.ndarray:
     """Places where a token surely ends.
 
-    They are the ends of the texts, the ends of ASCII letters before other ASCII, and the starts of
-    white space.
+    They are the ends of the texts, the ends of Latin letters before other ASCII, the starts of
+    white space, and the ends of single line breaks before a letter.
     """
     data = texts.data
     letter = (data | 32) - ord("a") < 26
-    blank = (data == ord(" ")) | (data - ord("\t") < 5)
+    # After the first byte of À to ÿ, all second bytes make a letter but those of × and ÷.
+    ends_letter = letter.copy()
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
     wide = np.isin(data, WIDE_BLANK_LEADS, kind="sort")
     maybe_blank = data <= ord(" ")
     maybe_blank[1:] |= wide[:-1]
     maybe_blank[2:] |= wide[:-2]
+    opens_blank = ~maybe_blank[:-1] & ((data[1:] == ord(" ")) | (data[1:] - ord("\t") < 5))
+
     border = np.zeros(len(data) + 1, bool)
-    border[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128) | ~maybe_blank[:-1] & blank[1:]
+    border[1:-1] = opens_blank | ends_letter[:-1] & ~letter[1:] & (data[1:] < 128)
+    border[2:-1] |= opens_blank[:-1] & (data[1:-1] == ord("\n")) & letter[2:]
     border[texts.offsets] = True
     return np.flatnonzero(border)
 
 
 def encodes_word_by_word(definition: str) -> bool:
-    """Whether a tokenizer is known to give a text the ids of its pieces between word borders."""
+    """Whether this is a byte-level BPE, known to give a text the ids of its pieces in turn."""
     parts = json.loads(definition)
+    model = parts["model"]
     steps = [
         step
         for stage in filter(None, (parts["normalizer"], parts["pre_tokenizer"]))
@@ -78,10 +89,47 @@ def encodes_word_by_word(definition: str) -> bool:
     return (
         all(among(WORD_LOCAL_STEPS))
         and any(among(WORD_SPLITTERS))
+        and any(among([{"type": "ByteLevel"}]))
+        and model["type"] == "BPE"
+        and not model["continuing_subword_prefix"]
+        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
         and all(token["special"] for token in parts["added_tokens"])
     )
 
 
+class LatinWords:
+    """Encodes words of Latin letters, with at most a space before them, for a byte-level model.
+
+    Preparing a word costs the library more than encoding it. Such a word is prepared letter by
+    letter, so it is spelled here, and the model gets many at once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        def prepared(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        before_a = {ord(letter): prepared(f"{letter}a") for letter in f" {LATIN_LETTERS}"}
+        self._spelling = {code: own[0][:-1] for code, own in before_a.items() if len(own) == 1}
+        self.pattern = f"^ ?[{''.join(map(chr, self._spelling)).strip()}]+$"
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit("\n")
+        suffix = tokenizer.model.end_of_word_suffix or ""
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_lengths = np.array([len(token.removesuffix(suffix)) for token in tokens])
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. A word's tokens end where their lengths add up to its own."""
+        borders = np.append(np.arange(0, len(words), WORDS_PER_LINE), len(words))
+        lines = pc.binary_join(pa.ListArray.from_arrays(borders, words), "\n").to_pylist()
+        lines = [f"{line}\n".translate(self._spelling) for line in lines]
+        found = self._model.encode_batch_fast(lines, add_special_tokens=False)
+        ids = _id_lists(found).values.to_numpy()
+        breaks = np.flatnonzero(np.frombuffer("".join(lines).encode("utf-32-le"), "<u4") == 10)
+        ends = np.searchsorted(offsets_of(self._token_lengths[ids]), breaks - np.arange(len(words)))
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+
 class Encoder:
     """A task's tokenizer. It gives the library's ids for whole texts, without special tokens.
 
@@ -89,42 +137,63 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        word_by_word = encodes_word_by_word(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = encodes_word_by_word(definition)
+        self._latin = LatinWords(self._tokenizer) if word_by_word else None
         self._end_id = end_id
-        self._known: dict[str, bytes] = {}
 
     def documents(self, batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
         """For each row, its values in ``columns`` and the ids of its text with the end id."""
-        for texts in text_portions(batches, PORTION_BYTES):
-            yield from zip(*(texts.rows[name].to_pylist() for name in columns), self._ids(texts))
-
-    def _ids(self, texts: Texts) -> list[np.ndarray]:
-        borders = word_borders(texts) if self._word_by_word else np.unique(texts.offsets)
-        pieces = pa.LargeStringArray.from_buffers(
-            len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(texts.data)
-        ).dictionary_encode()
-        encoded = self._encode(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        index = pieces.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        ids = ids[ranges(offsets_of(counts)[index], counts[index])]
-        ends = offsets_of(counts[index])[np.searchsorted(borders, texts.offsets[1:])]
-        return np.split(np.insert(ids, ends, self._end_id), ends[:-1] + np.arange(1, len(ends)))
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        found = self._tokenizer.encode_batch_fast(
-            [pieces[place] for place in new], add_special_tokens=False
+        portions = (
+            ([texts.rows[name].to_pylist() for name in columns], *self._split(texts))
+            for texts in text_portions(batches, PORTION_BYTES)
         )
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        for place, encoding in zip(new, found):
-            encoded[place] = array("I", encoding.ids).tobytes()
-            if len(pieces[place]) <= LONGEST_REMEMBERED_PIECE:
-                self._known[pieces[place]] = encoded[place]
-        return encoded
+        for first in portions:
+            others = islice(portions, PORTIONS_TOGETHER - 1 if self._latin else 0)
+            yield from self._encode_together([first, *others])
+            pa.default_memory_pool().release_unused()
+
+    def _split(self, texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct pieces of some texts, their order in the texts, and where each text ends."""
+        borders = word_borders(texts) if self._latin else np.unique(texts.offsets)
+        pieces = pa.StringArray.from_buffers(
+            len(borders) - 1, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(texts.data)
+        ).dictionary_encode()
+        order = pieces.indices.to_numpy().astype(np.min_scalar_type(len(pieces.dictionary)))
+        return pieces.dictionary, order, np.searchsorted(borders, texts.offsets[1:])
+
+    def _encode_together(self, portions: list[tuple]) -> Iterator[tuple]:
+        distinct = pa.concat_arrays([pieces for _, pieces, _, _ in portions]).dictionary_encode()
+        encoded, done = self._encode(distinct.dictionary), 0
+        for values, pieces, order, ends in portions:
+            lists = encoded.take(distinct.indices.slice(done, len(pieces))).take(order)
+            ends, done = lists.offsets.to_numpy()[ends], done + len(pieces)
+            ids = np.insert(lists.values.to_numpy(), ends, self._end_id)
+            yield from zip(*values, np.split(ids, ends[:-1] + np.arange(1, len(ends))))
+
+    def _encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece."""
+        if not self._latin or not len(pieces):
+            return self._encode_any(pieces)
+        is_latin = np.asarray(pc.match_substring_regex(pieces, self._latin.pattern))
+        others, latin = pieces.filter(~is_latin), pieces.filter(is_latin)
+        parts = [
+            encode(own.slice(start, WORDS_PER_CALL))
+            for encode, own in ((self._encode_any, others), (self._latin.encode, latin))
+            for start in range(0, len(own), WORDS_PER_CALL)
+        ]
+        places = np.where(is_latin, np.cumsum(is_latin) + np.sum(~is_latin), np.cumsum(~is_latin))
+        return pa.concat_arrays(parts).take(places - 1)
+
+    def _encode_any(self, pieces: pa.Array) -> pa.ListArray:
+        texts = pieces.to_pylist()
+        return _id_lists(self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+
+def _id_lists(encodings: list[Encoding]) -> pa.ListArray:
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
