@@ -18,7 +18,8 @@ def words_of(text: str | None) -> list[str]:
 def token_ids(corpus: Corpus, name: str, end_id: int) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
-    found = tokenizer.encode_batch([text or "" for text in corpus.values()], add_special_tokens=False)
+    texts = [text or "" for text in corpus.values()]
+    found = tokenizer.encode_batch(texts, add_special_tokens=False)
     return {doc_id: [*encoding.ids, end_id] for doc_id, encoding in zip(corpus, found)}
 
 

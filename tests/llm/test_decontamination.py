@@ -41,7 +41,7 @@ def benchmark_of(spark, items):
 
 
 @pytest.mark.parametrize("broadcast_windows", [1000, 0])
-def test_each_case_gets_its_verdict_by_either_join(spark, configure, monkeypatch, broadcast_windows):
+def test_either_join_gives_each_verdict(spark, configure, monkeypatch, broadcast_windows):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
     docs = docs_of(spark, enumerate(text for text, _, _ in CASES.values()))

@@ -33,9 +33,7 @@ def test_components_and_links_are_those_of_all_pairs(spark, shingles_per_task):
 def test_a_crowded_region_is_cut_further_within_its_task(spark):
     chance = random.Random(2)
     themes = [chance.sample(range(150), 40) for _ in range(12)]
-    corpus = {
-        doc_id: " ".join(map(str, chance.sample(chance.choice(themes), 38))) for doc_id in range(1500)
-    }
+    corpus = {i: " ".join(map(str, chance.sample(chance.choice(themes), 38))) for i in range(1500)}
     result = similarity_classes(docs_of(spark, corpus), Similarity(1, 93))
     assert values(result) == brute_force.similarity_classes(corpus, 1, 93)
 

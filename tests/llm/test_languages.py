@@ -58,7 +58,7 @@ def test_odd_rows_have_their_stated_results(spark):
     training = [*SAMPLES, *SAMPLES, (None, "zzz"), ("fr", None), ("es", "123")]
     profiles = learn_profiles(with_clashing_columns(labelled(spark, training), "gram"))
     assert profiles.languages == ["de", "en"]
-    rows = [(None, "the way"), (1, None), (2, ""), (3, "12 ½ !"), (4, "жук"), (5, "the"), (5, "the")]
+    rows = [(None, "the way"), (1, None), (2, ""), (3, "1 ½ !"), (4, "жук"), (5, "the"), (5, "the")]
     docs = with_clashing_columns(docs_of(spark, rows), "score", "lang_pred")
     found = values(identify_languages(docs, profiles), "doc_id", "lang_pred", "score")
     assert [row[1] for row in found] == ["en", "und", "und", "und", "de", "en", "en"]

@@ -20,7 +20,7 @@ def packed(docs, **options):
     return pack_sequences(docs, tokenizer_file(TOKENIZER), end_id=0, pad_id=PAD, **options)
 
 
-def unpacked(sequences: list[dict], capacity: int) -> dict[int, list[int]]:
+def unpacked(sequences: list[dict], capacity: int, pad: int = PAD) -> dict[int, list[int]]:
     """Each document's ids, put together again from well-formed sequences."""
     assert len({sequence["sequence_id"] for sequence in sequences}) == len(sequences)
     pieces = []
@@ -32,7 +32,7 @@ def unpacked(sequences: list[dict], capacity: int) -> dict[int, list[int]]:
             own = ids[piece["offset"] : used]
             pieces.append((piece["doc_id"], piece["start"], piece["doc_tokens"], own))
         assert used == sequence["n_tokens"] <= capacity
-        assert ids[used:] == ([] if used.bit_count() == 1 else [PAD] * (capacity - used))
+        assert ids[used:] == ([] if used.bit_count() == 1 else [pad] * (capacity - used))
     documents = defaultdict(list)
     for doc_id, start, _, ids in sorted(pieces):
         assert start == len(documents[doc_id])

@@ -19,7 +19,7 @@ PLAIN_FORMS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a_@..-+ (é01", "255", "256", "0007", "1.2.3.4", "a@b.c", "4111 1111 1111 1111", "+49"]
+FRAGMENTS = [*"a_@..-+ (é01", "255", "256", "007", "1.2.3.4", "a@b.c", "4111 1111 1111 1111", "+49"]
 REDACTED = {
     "😀 ann@example.com, 192.0.2.1!": "😀 <EMAIL>, <IP>!",
     "pay 4111-1111-1111-1111 or call +1 (202) 555-0143.": "pay <CARD> or call <PHONE>.",

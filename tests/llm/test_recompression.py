@@ -48,7 +48,7 @@ def test_a_passage_needs_the_full_window_in_one_document(spark):
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    result = remove_repeated_passages(odd_docs(spark, "suspects", "repeats", "n_words"))
+    result = remove_repeated_passages(odd_docs(spark, "stretches", "windows", "n_words"))
     assert values(result) == brute_force.without_repeated_passages(ODD_CORPUS, 35)
 
 

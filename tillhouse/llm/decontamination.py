@@ -91,7 +91,7 @@ def drop_contaminated(
 
 
 def templates(rows: DataFrame, *keep: str) -> DataFrame:
-    """The columns to ``keep``, with each text's lower-case ``words`` and its template's ``codes``."""
+    """The columns to ``keep``, each text's lower-case ``words``, and its template's ``codes``."""
 
     def code(token: Column, word: Column) -> Column:
         is_name = (token != word) & ~word.isin(OPENERS) & (token != F.upper(token))
@@ -188,7 +188,7 @@ def _template_key(widths: Sequence[int]) -> Column:
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """The matched ``tokens`` of an item at each of its places in a row; at most the item's length."""
+    """The matched ``tokens`` of an item, no more than it has, at each of its places in a row."""
     token = F.struct(
         (F.col("item_start") + F.col("place")).alias("position"),
         F.col("item_words")[F.col("place")].alias("expected"),

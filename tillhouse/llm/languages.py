@@ -89,7 +89,7 @@ class GramCounter:
 
 
 def learn_profiles(labelled: DataFrame, size: int = 1000, max_languages: int = 300) -> Profiles:
-    """Count the n-grams of every whole ``text`` by ``lang``, and keep each language's ``size`` best.
+    """Count the n-grams of every whole ``text`` by ``lang``, and keep each one's ``size`` best.
 
     Rows with a null language or without a letter teach nothing, and repeated rows count each time.
     N-grams of equal frequency rank in alphabetical order. More than ``max_languages`` labels are
@@ -131,10 +131,11 @@ def identify_languages(
     return on_all_cores(docs, "text").withColumns({"lang_pred": found.lang, "score": found.score})
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.2) -> DataFrame:
+def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.33) -> DataFrame:
     """The rows whose text resembles a learned language at least by ``min_score``, unchanged.
 
-    Texts that are null or have no letter always go. If nothing was learned, only they do.
+    Texts that are null or have no letter always go. If nothing was learned, only they do. The
+    default also rejects other scripts and random letters.
     """
     if not profiles.languages:
         return docs.where(text_or_empty().rlike(r"\p{L}"))

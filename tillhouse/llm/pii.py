@@ -110,7 +110,7 @@ def redact(docs: DataFrame, detector: Detector, spans: str | None = "spans") ->
 
 def _described_candidates() -> Column:
     found = candidates(text_or_empty())
-    return F.transform(found, lambda candidate: candidate.withField("features", features(candidate)))
+    return F.transform(found, lambda span: span.withField("features", features(span)))
 
 
 def _labelled_candidates(labelled: DataFrame, max_examples: int) -> DataFrame:

@@ -96,6 +96,13 @@ def passes_mod_97(iban: str) -> bool:
     return int("".join(str(int(symbol, 36)) for symbol in rotated)) % 97 == 1
 
 
+def has_valid_checksum(kind: str, value: str) -> bool:
+    """Whether a value's check digits are right, if its kind has any."""
+    if kind == "iban":
+        return passes_mod_97(value)
+    return kind != "card" or passes_luhn(digits_of(value))
+
+
 def _is_octet(digits: str) -> bool:
     return int(digits.lstrip("0")[:4] or 0) <= 255
 
@@ -146,9 +153,8 @@ def _propose(text: str) -> list[tuple]:
     found = [(*span, True, True, "", "", "") for span in sorted(certain)]
     for kind, start, end in sorted(set(loose_spans(text)) - certain):
         value = text[start:end]
-        checksum = passes_mod_97(value) if kind == "iban" else passes_luhn(digits_of(value))
         context = text[max(0, start - CONTEXT) : start], value, text[end : end + 2]
-        found.append((kind, start, end, False, checksum and kind in ("iban", "card"), *context))
+        found.append((kind, start, end, False, has_valid_checksum(kind, value), *context))
     return found
 
 

@@ -8,7 +8,7 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.pii_candidates import digits_of, passes_luhn, passes_mod_97
+from tillhouse.llm.pii_candidates import has_valid_checksum
 from tillhouse.operators.frames import literal_frame
 
 # What the placeholders of a format stand for.
@@ -91,6 +91,5 @@ def _sentence(chance: random.Random) -> tuple[str, list[dict]]:
 def _value(chance: random.Random, kind: str | None, form: str) -> str:
     while True:
         value = "".join(chance.choice(ALPHABETS.get(symbol, symbol)) for symbol in form)
-        wrong_card = kind == "card" and not passes_luhn(digits_of(value))
-        if not wrong_card and (kind != "iban" or passes_mod_97(value)):
+        if has_valid_checksum(kind, value):
             return value

@@ -166,7 +166,9 @@ class Sets:
         return rows, np.concatenate([np.zeros(0, np.int64), *self.elements])
 
 
-def _incidence(rows: np.ndarray, elements: np.ndarray, size: int, columns: np.ndarray) -> np.ndarray:
+def _incidence(
+    rows: np.ndarray, elements: np.ndarray, size: int, columns: np.ndarray
+) -> np.ndarray:
     within = (columns[0] <= elements) & (elements <= columns[-1])
     rows, elements = rows[within], elements[within]
     places = np.searchsorted(columns, elements)
