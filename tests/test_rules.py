@@ -138,7 +138,8 @@ CASES = {
         ({"product_id": None}, ""),
         ({"product_id": None, "event_type": "add_to_cart"}, "missing_product"),
         ({"session_id": None, "user_agent": None}, "missing_session missing_user_agent"),
-        ({"referrer": " Bot/Crawler", "event_type": "remove_from_cart"}, "bot unknown_event"),
+        ({"referrer": " Bot/Crawler", "event_type": "wish"}, "bot unknown_event"),
+        ({"product_id": None, "event_type": "remove_from_cart"}, "missing_product"),
     ],
 }
 

@@ -43,7 +43,8 @@ SCAN_EVENTS = (
     "returned",
 )
 FUNNEL_STEPS = ("page_view", "product_view", "add_to_cart", "checkout_start", "checkout_complete")
-STOREFRONT_EVENTS = (*FUNNEL_STEPS, "search")
+PRODUCT_EVENTS = (*FUNNEL_STEPS[1:], "remove_from_cart")
+STOREFRONT_EVENTS = ("page_view", "search", *PRODUCT_EVENTS)
 SENTIMENTS = ("positive", "negative", "neutral")
 LANGUAGES = ("ar", "en")
 
@@ -240,7 +241,7 @@ SILVER_RULES = {
         _fault("missing_user_agent", "user_agent IS NULL"),
         _fault("bot", f"lower(referrer) = '{BOT_REFERRER}'"),
         _fault("unknown_event", f"event_type NOT IN {STOREFRONT_EVENTS}"),
-        _fault("missing_product", f"product_id IS NULL AND event_type IN {FUNNEL_STEPS[1:]}"),
+        _fault("missing_product", f"product_id IS NULL AND event_type IN {PRODUCT_EVENTS}"),
     ],
     "social_media": [
         Rule("pk_not_null", "post_id IS NOT NULL", "drop"),

@@ -5,10 +5,10 @@ WITH counted AS (
         'bot': count(*) FILTER (lower(referrer) = 'bot/crawler'),
         'unknown_event': count(*) FILTER (
             event_type NOT IN ('page_view', 'search', 'product_view', 'add_to_cart',
-            'checkout_start', 'checkout_complete')),
+            'remove_from_cart', 'checkout_start', 'checkout_complete')),
         'missing_product': count(*) FILTER (
             product_id IS NULL AND event_type IN ('product_view', 'add_to_cart', 'checkout_start',
-            'checkout_complete')),
+            'checkout_complete', 'remove_from_cart')),
         'orphan_event': count(*) FILTER (
             session_id IN (SELECT session_id FROM silver_clickstream GROUP BY session_id HAVING
             count(*) FILTER (event_type = 'page_view') = 0))
