@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.samples import NOON
 from tests.support import assert_same_rows, duckdb_over, fail_once, utc, values
-from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.frames import literal_frame, without_metadata
 from tillhouse.plans.bronze import ingest
+from tillhouse.plans.silver import backfill
+from tillhouse.plans.tables import SourceViews
 from tillhouse.sources.landing import LandingArchive
 from tillhouse.statements import statement
 from tillhouse.storage import files
 from tillhouse.storage.upserts import UpsertTable
+from tillhouse.streaming.carts import ABANDONED, list_abandoned_carts, update_open_carts
 from tillhouse.streaming.parcels import shipment_status, update_shipment_status
 from tillhouse.streaming.resends import PASSED, suppress_resends
 from tillhouse.streaming.run import update_stream_tables
@@ -39,6 +42,7 @@ def test_several_runs_give_the_tables_of_a_single_one(lake, sources, odd_folder)
     random.Random(3).shuffle(clicks)
     lines = pq.read_table(f"{odd_folder}/landing_csv.parquet").to_pylist()
     random.Random(4).shuffle(lines)
+    backfill(lake, SourceViews(lake.spark, odd_folder), ["products"])
     for number in range(INSTALMENTS):
         sources.append("clickstream", _instalment(clicks, number))
         sources.append("landing_csv", _instalment(lines, number))
@@ -49,6 +53,7 @@ def test_several_runs_give_the_tables_of_a_single_one(lake, sources, odd_folder)
         "stream_hourly_traffic": HOURLY_TRAFFIC.read(lake),
         "stream_visitor_sessions": VISITS.read(lake),
         "stream_shipment_status": shipment_status(lake).read(),
+        "stream_abandoned_carts": without_metadata(lake.read("mart", ABANDONED)),
     }
     with duckdb_over(odd_folder) as database:
         for name, summary in summaries.items():
@@ -107,6 +112,20 @@ def test_a_very_old_click_rewrites_only_the_month_that_it_reaches(lake, sources)
     assert values(VISITS.read(lake), "events") == [1, 1, 1, 1, 1, 2]
 
 
+def test_a_cart_is_abandoned_after_half_an_hour_until_its_checkout_arrives(spark, lake, sources):
+    prices = literal_frame(spark, [("10", 5.0)], "product_id string, unit_price double")
+
+    def abandoned(idle, *events):
+        sources.add("clickstream", *({"event_type": e, "product_id": p} for e, p in events))
+        update_open_carts(lake, _stream(lake, sources, "clickstream"))
+        list_abandoned_carts(lake, prices, NOON + timedelta(minutes=idle))
+        return values(lake.read("mart", ABANDONED), "product_ids", "cart_value")
+
+    assert abandoned(30, *(("add_to_cart", item) for item in ("9", "10", "10", "7", None))) == []
+    assert abandoned(31, ("remove_from_cart", "7")) == [(["10", "9"], 5)]
+    assert abandoned(31, ("checkout_complete", None)) == []
+
+
 def test_a_backlog_is_taken_in_portions_with_the_same_result(lake, sources):
     for ids in ("ab", "bc"):
         sources.add("clickstream", *({"event_id": event_id} for event_id in ids))

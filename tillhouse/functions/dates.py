@@ -46,6 +46,12 @@ def date_number(day: Column) -> Column:
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def month_number(instant: str) -> Column:
+    """A timestamp's UTC month as a number, like 202401."""
+    day = utc_date(instant)
+    return F.year(day) * 100 + F.month(day)
+
+
 def is_weekend(day: Column | str) -> Column:
     """Whether a date falls on the Saudi weekend."""
     return F.dayofweek(day).isin(*WEEKEND_DAYS)

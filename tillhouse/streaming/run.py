@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from tillhouse.parallel import for_each
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.streaming import parcels, resends, storefront
+from tillhouse.streaming import carts, parcels, resends, storefront
 
 # The feed that each job reads.
 STREAM_JOBS = {
     storefront.update_hourly_traffic: "clickstream",
     storefront.update_visits: "clickstream",
+    carts.update_open_carts: "clickstream",
     parcels.update_shipment_status: parcels.FEED,
     resends.suppress_resends: resends.FEED,
 }
@@ -26,3 +27,6 @@ def update_stream_tables(lake: Lakehouse) -> None:
         job(lake, lake.read_stream("bronze", f"bronze_{STREAM_JOBS[job]}", in_portions))
 
     for_each(lake.spark, STREAM_JOBS, run)
+    if lake.has("silver", "silver_products"):
+        products = lake.read("silver", "silver_products")
+        carts.list_abandoned_carts(lake, products, lake.settings.as_of)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import micros, utc_date
+from tillhouse.functions.dates import micros, month_number
 from tillhouse.operators.spans import merge_spans
 from tillhouse.plans.cleaning import normalise, well_formed
 from tillhouse.sources.landing import open_landing_zone
@@ -33,11 +33,6 @@ def _counter(name: str) -> Column:
     return _one_if(F.col("event_type") == COUNTED_EVENTS[name]).alias(name)
 
 
-def _month_of(instant: str) -> Column:
-    day = utc_date(instant)
-    return F.year(day) * 100 + F.month(day)
-
-
 def _timed(events: DataFrame) -> DataFrame:
     """Applied to a micro-batch, since in the stream's plan it would parse each time twice."""
     return events.where("event_timestamp IS NOT NULL")
@@ -92,10 +87,10 @@ def _visits_within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 HOURLY_TRAFFIC = RunningSummary(
-    "hourly_traffic", _event_hours, _add_up_hours, lambda: _month_of("hour_start")
+    "hourly_traffic", _event_hours, _add_up_hours, lambda: month_number("hour_start")
 )
 VISITS = RunningSummary(
-    "visits", _event_visits, _join_visits, lambda: _month_of("ended_at"), _visits_within_reach
+    "visits", _event_visits, _join_visits, lambda: month_number("ended_at"), _visits_within_reach
 )
 
 
