@@ -46,6 +46,7 @@ def test_only_jobs_with_tests_of_their_own_lack_a_statement():
         "approx_store_visitors",
         "churn_model",
         "customer_clusters",
+        "daily_audit_run",
         "demand_model",
         "feed_malformed_lines",
         "order_audit_sample",

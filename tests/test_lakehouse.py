@@ -13,6 +13,8 @@ from tillhouse.plans.daily import refresh
 from tillhouse.plans.incremental import catch_up
 from tillhouse.plans.mart import build_mart
 from tillhouse.plans.tables import StoredTables
+from tillhouse.quality.counts import rule_totals
+from tillhouse.quality.quarantine import AUDITED
 from tillhouse.statements import self_contained, statement
 from tillhouse.storage.lakehouse import Lakehouse
 
@@ -49,7 +51,6 @@ def test_a_report_gives_the_same_rows_as_on_the_sources(spark, root, database, n
         ("row_counts", "monitor_row_counts"),
         ("other_rule_violations", "monitor_rule_violations"),
         ("foreign_keys", "foreign_key_check"),
-        ("quarantine_sales_orders", "quarantine_sales_orders"),
     ],
 )
 def test_the_daily_job_stores_its_inspections(spark, root, database, table, report):
@@ -58,6 +59,33 @@ def test_the_daily_job_stores_its_inspections(spark, root, database, table, repo
     assert_same_rows(stored.select(expected.column_names), expected)
 
 
+def test_the_daily_job_quarantines_orders_and_follows_their_lifecycle(spark, root, database):
+    lake = Lakehouse(spark, root)
+    expected = database.sql(statement("quarantine_sales_orders")).to_arrow_table()
+    stored = lake.read("ops", "quarantine_sales_orders").where("size(broken_rules) > 0")
+    assert_same_rows(stored.select(expected.column_names), expected)
+    lifecycle = StoredTables(lake).gold("fact_order_lifecycle")
+    assert_same_rows(lifecycle, database.sql(statement("fact_order_lifecycle")))
+
+
+def test_the_audit_adds_up_to_the_rule_counts_and_the_orphans(spark, root, odd_folder, database):
+    found = available_jobs()["daily_audit_run"](spark, odd_folder)
+
+    def sums(finding):
+        names = found.withColumn("name", F.explode(F.split(finding, ","))).where("name != ''")
+        return values(names.groupBy("table_name", "name").sum("row_count"))
+
+    audited = F.col("table_name").isin([f"silver_{name}" for name in AUDITED])
+    failed = rule_totals(Lakehouse(spark, root), "silver").where(audited)
+    failed = failed.where("failed_records > 0")
+    assert sums("broken_rules") == values(failed, "table_name", "rule", "failed_records")
+    orphans = """
+        SELECT 'silver_' || child_table, child_column, orphan_rows FROM foreign_key_check
+        WHERE orphan_rows > 0
+    """
+    assert sums("orphan_columns") == sorted(database.sql(self_contained(orphans)).fetchall())
+
+
 def test_own_violations_are_not_mixed_with_those_of_other_pipelines(spark, root, database):
     stored = without_metadata(Lakehouse(spark, root).read("ops", "rule_violations"))
     assert_same_rows(available_jobs()["monitor_rule_violations"](spark, root), stored)

@@ -290,3 +290,89 @@ def test_an_event_is_late_only_after_a_full_hour_and_counts_in_its_own(sources,
         (utc("2024-06-01T11:00"), None, 1, 0, 0, 0, 0),
         (NOON, "1", 2, 1, 1, 0, 1),
     ]
+
+
+def test_undated_movements_open_the_ledger(sources, report):
+    undated = {"movement_date": None, "quantity": 5}
+    august = {"movement_date": utc("2024-08-01T00:00"), "quantity": -(2**31)}
+    moves = numbered("movement_id", {}, {"quantity": None}, {"quantity": 1}, undated, august)
+    sources.add("inventory_movements", *moves)
+    assert values(report("stock_ledger")) == [
+        ("1", "1", None, 1, 0, 5, 0, 5),
+        ("1", "1", "2024-06", 3, 5, 1, 2, 4),
+        ("1", "1", "2024-08", 1, 4, 0, 2**31, 4 - 2**31),
+    ]
+
+
+def test_stock_is_reordered_on_the_day_that_it_reaches_its_level(sources, report):
+    toys = {"category": "Toys", "current_stock": 4, "reserved_stock": None, "reorder_level": 1}
+    products = [toys, toys | {"current_stock": None}, toys | {"current_stock": 999}]
+    sources.add("products", *numbered("product_id", *products))
+    assert values(report("replenishment_plan"))[0] == ("1", 4, 0, None, None, 0, 0)
+    sources.add("stores", {})
+    units = approx(30 * 2.6 + 16 * 1.1 + 44 * 1.5)
+    assert values(report("replenishment_plan")) == [
+        ("1", 4, units, date(2025, 1, 2), date(2025, 1, 3), 159, 4770),
+        ("2", None, units, None, None, None, None),
+        ("3", 999, units, None, None, 0, 0),
+    ]
+
+
+def test_ratings_cover_unreviewed_and_unknown_products(sources, report):
+    sources.add("products", {}, {"product_id": 2})
+    reviews = [{}, {"rating": 1, "verified_purchase": None}, {"product_id": None, "rating": 6}]
+    sources.add("product_reviews", *numbered("review_id", *reviews))
+    assert values(report("product_ratings")) == [
+        (None, None, 1, 0, 0, 0, 0, 0, 1, None, 1, 1),
+        ("1", "Test Kettle", 2, 1, 0, 0, 1, 0, 0, 2.5, 1, 0.5),
+        ("2", "Test Kettle", 0, 0, 0, 0, 0, 0, 0, None, 0, None),
+    ]
+
+
+def test_a_cancelled_order_starts_no_cohort(sources, report):
+    cancelled = {"order_date": utc("2024-01-01T00:00"), "order_status": "Cancelled"}
+    again = {"order_date": utc("2025-01-01T00:00"), "final_amount": -30.0}
+    sources.add("sales_orders", *numbered("order_id", {}, {"customer_id": 2}, cancelled, again))
+    assert values(report("customer_cohort_retention")) == [
+        ("2024-06", 0, 2, 2, 1, 2, 230, 115),
+        ("2024-06", 7, 2, 1, 0.5, 1, -30, 100),
+    ]
+
+
+def test_a_touch_serves_for_exactly_a_week_and_a_notification_wins_a_tie(sources, report):
+    second = timedelta(seconds=1)
+    times = [NOON - second, NOON, NOON + 7 * DAY + second, NOON + 7 * DAY + 2 * second, None]
+    sources.add("sales_orders", *numbered("order_id", *({"order_date": at} for at in times)))
+    sources.add("clickstream", {}, {"event_id": "Z", "event_timestamp": "2024-06-01T12:00:01Z"})
+    sources.deliver("push_notifications", {"opened_at": "2024-06-01T12:00:01Z"})
+    assert values(report("order_attribution"), "order_id", "touch_type", "touch_source") == [
+        ("1", "none", None),
+        ("2", "visit", "direct"),
+        ("3", "notification", "parcel"),
+        ("4", "none", None),
+        ("5", "none", None),
+    ]
+
+
+def test_an_orders_stage_is_its_furthest_milestone_whatever_the_dates(sources, report):
+    sources.add("sales_orders", {}, {"order_id": 2})
+    failed = {"order_id": 2, "payment_status": "failed"}
+    sources.add("payment_transactions", *numbered("payment_id", {}, {}, failed))
+    early = {"shipped_date": None, "actual_delivery": NOON - DAY}
+    sources.add("shipping_details", *numbered("shipping_id", {}, early))
+    sources.deliver("payment_settlements", {})
+    columns = "order_id paid_on days_to_ship days_to_deliver days_to_settle stage".split()
+    assert values(report("fact_order_lifecycle"), *columns) == [
+        ("1", date(2024, 6, 1), 0, -1, 2, "delivered"),
+        ("2", None, None, None, None, "ordered"),
+    ]
+
+
+def test_a_row_is_quarantined_once_and_a_keyless_one_is_no_orphan(sources, report):
+    sources.add("customers", {})
+    sources.add("sales_orders", {}, {}, {"order_id": None}, {"order_id": 2, "store_id": None})
+    assert values(report("daily_audit_run")) == [
+        ("silver_sales_orders", "", "product_id,store_id", False, 1),
+        ("silver_sales_orders", "pk_not_null", "", True, 1),
+        ("silver_sales_orders", "store_fk", "product_id", False, 1),
+    ]

@@ -1,4 +1,4 @@
-"""The daily job: bronze, silver, gold, model exports and inspections, then the health checks."""
+"""The daily job: bronze, silver, gold, model exports and the audit, then the health checks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from tillhouse.monitoring.violations import EVENT_LOG
 from tillhouse.parallel import for_each
 from tillhouse.plans.bronze import OPERATIONAL_FEEDS, ingest
 from tillhouse.plans.gold import build_star
+from tillhouse.plans.lifecycle import build_lifecycle
 from tillhouse.plans.silver import clean
 from tillhouse.plans.tables import StoredTables
-from tillhouse.quality.foreign_keys import count_orphans
-from tillhouse.quality.quarantine import quarantine
+from tillhouse.quality.quarantine import audit
 from tillhouse.sources.database import read_extract
 from tillhouse.sources.schemas import DATABASE_TABLES, FEEDS
 from tillhouse.storage import files
@@ -31,16 +31,6 @@ def refresh_models(lake: Lakehouse) -> None:
     for_each(lake.spark, MODELS, refresh_one)
 
 
-def quarantine_orders(lake: Lakehouse) -> None:
-    """Replace ``ops.quarantine_sales_orders`` by the orders that now break a rule."""
-    quarantine(lake, "sales_orders", StoredTables(lake).candidates("sales_orders"))
-
-
-def check_foreign_keys(lake: Lakehouse) -> None:
-    """Replace ``ops.foreign_keys`` by the counts of references that point to no row."""
-    lake.replace("ops", "foreign_keys", count_orphans(StoredTables(lake)))
-
-
 def refresh(lake: Lakehouse, folder: str, full: bool = True) -> dict:
     """Bring a lakehouse up to date with the sources in ``folder``, and return the health verdict.
 
@@ -52,7 +42,7 @@ def refresh(lake: Lakehouse, folder: str, full: bool = True) -> dict:
         lake.start_over()
     ingest(lake, folder, SOURCES)
     clean(lake, SOURCES)
-    stages = (build_star, refresh_models, quarantine_orders, check_foreign_keys)
+    stages = (build_star, build_lifecycle, refresh_models, audit)
     for_each(lake.spark, stages, lambda stage: stage(lake))
     has_events = files.exists(lake.spark, f"{folder}/{EVENT_LOG}.parquet")
     events = read_extract(lake.spark, folder, EVENT_LOG) if has_events else None

@@ -26,8 +26,8 @@ FOREIGN_KEYS = {
 }
 
 
-def count_orphans(tables: Tables) -> DataFrame:
-    """Per foreign key: its rows, the null ones, and the rows and values without a parent.
+def resolve_references(tables: Tables) -> DataFrame:
+    """Per foreign key, the rows of each ``orphan`` value that has no parent, and of all others.
 
     All references are counted per value before a single join with all parent keys, so each child
     table is read once and a popular parent is joined once.
@@ -40,20 +40,25 @@ def count_orphans(tables: Tables) -> DataFrame:
         for parent in dict.fromkeys(PARENTS.values())
     )
     uses, orphaned = F.col("count"), F.isnotnull("value") & F.isnull("found")
-    counts = (
+    return (
         values.groupBy("child_table", "child_column", "parent", "value")
         .count()
         .join(parents, ["parent", "value"], "left")
-        .groupBy("child_table", "child_column")
-        .agg(
-            F.sum(uses).alias("child_rows"),
-            F.sum(F.when(F.isnull("value"), uses)).alias("null_rows"),
-            F.sum(F.when(orphaned, uses)).alias("orphan_rows"),
-            F.count_if(orphaned).alias("orphan_keys"),
-        )
+        .groupBy("child_table", "child_column", F.when(orphaned, F.col("value")).alias("orphan"))
+        .agg(F.sum(uses).alias("uses"), F.sum(F.when(F.isnull("value"), uses)).alias("nulls"))
+    )
+
+
+def count_orphans(references: DataFrame) -> DataFrame:
+    """Per foreign key: its rows, the null ones, and the rows and values without a parent."""
+    counts = references.groupBy("child_table", "child_column").agg(
+        F.sum("uses").alias("child_rows"),
+        F.sum("nulls").alias("null_rows"),
+        F.sum(F.when(F.isnotnull("orphan"), F.col("uses"))).alias("orphan_rows"),
+        F.count("orphan").alias("orphan_keys"),
     )
     declared = literal_frame(
-        tables.spark,
+        references.sparkSession,
         [(child, column) for child, columns in FOREIGN_KEYS.items() for column in columns],
         "child_table string, child_column string",
     )
@@ -71,4 +76,4 @@ def _foreign_key_values(tables: Tables, child: str) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Count null and orphaned references; a parent that a rule dropped counts as missing."""
-    return count_orphans(open_tables(spark, folder))
+    return count_orphans(resolve_references(open_tables(spark, folder)))

@@ -1,31 +1,89 @@
-"""Set rows that break a rule aside, so that their owners can repair them at the source."""
+"""Set aside rows that break a rule or point to nothing, to be repaired at the source."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rules import broken_rules
-from tillhouse.plans.tables import open_tables
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.rules import broken_rules, is_kept
+from tillhouse.parallel import for_each
+from tillhouse.plans.bronze import OPERATIONAL_FEEDS
+from tillhouse.plans.silver import cleaned_in_scratch
+from tillhouse.plans.tables import StoredTables, open_tables
+from tillhouse.quality.foreign_keys import FOREIGN_KEYS, count_orphans, resolve_references
 from tillhouse.quality.rulebook import SILVER_RULES
+from tillhouse.sources.schemas import DATABASE_TABLES, FEEDS
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.scratch import materialize
+
+AUDITED = {
+    name: source
+    for name, source in (DATABASE_TABLES | FEEDS).items()
+    if name not in OPERATIONAL_FEEDS
+}
+FINDINGS = ("broken_rules", "orphan_columns")
 
 
-def quarantine(lake: Lakehouse, name: str, candidates: DataFrame) -> DataFrame:
-    """Replace ``quarantine_<name>`` by the whole rows that break a silver rule, and return it.
+def quarantine(
+    lake: Lakehouse, name: str, candidates: DataFrame, findings: Sequence[str] = FINDINGS[:1]
+) -> DataFrame:
+    """Replace ``quarantine_<name>`` by the whole rows that have any ``findings``, and return it.
 
-    ``broken_rules`` names those rules. ``dropped`` tells whether one of them keeps the row out of
-    the silver table; the other rows are in both.
+    ``broken_rules`` names the silver rules that a row breaks. ``dropped`` tells whether one of them
+    keeps the row out of the silver table; the other rows are in both.
     """
-    rules, table = SILVER_RULES[name], f"quarantine_{name}"
-    fatal = F.array(*(F.lit(rule.name) for rule in rules if rule.action == "drop"))
-    failing = (
-        candidates.withColumn("broken_rules", broken_rules(rules, lake.settings.as_of))
-        .where(F.size("broken_rules") > 0)
-        .withColumn("dropped", F.arrays_overlap("broken_rules", fatal))
+    rules, as_of, table = SILVER_RULES[name], lake.settings.as_of, f"quarantine_{name}"
+    judged = candidates.withColumns(
+        {"broken_rules": broken_rules(rules, as_of), "dropped": ~is_kept(rules, as_of)}
     )
-    lake.replace("ops", table, failing)
+    lake.replace("ops", table, judged.where(F.size(F.concat(*findings)) > 0))
     return lake.read("ops", table)
 
 
+def with_orphan_columns(candidates: DataFrame, name: str, references: DataFrame) -> DataFrame:
+    """Add the sorted names of the columns that point to no row; a row without a key has none."""
+    key = AUDITED[name].key[0]
+    rows = candidates.withColumn("orphan_columns", F.array().cast("array<string>"))
+    for column in sorted(FOREIGN_KEYS.get(name, ())):
+        orphans = references.where(
+            (F.col("child_table") == name) & (F.col("child_column") == column)
+        ).select(F.col("orphan").alias(column), "child_column")
+        found = F.array_append("orphan_columns", F.when(F.isnotnull(key), F.col("child_column")))
+        rows = lookup(rows, orphans, column, key).select(
+            *candidates.columns, F.array_compact(found).alias("orphan_columns")
+        )
+    return rows
+
+
+def audit(lake: Lakehouse) -> list[DataFrame]:
+    """Replace ``foreign_keys`` and the quarantine of each core table, and return the latter."""
+    tables = StoredTables(lake)
+    references = materialize(resolve_references(tables))
+    lake.replace("ops", "foreign_keys", count_orphans(references))
+
+    def audit_one(name: str) -> DataFrame:
+        candidates = with_orphan_columns(tables.candidates(name), name, references)
+        return quarantine(lake, name, candidates, FINDINGS)
+
+    return for_each(lake.spark, AUDITED, audit_one)
+
+
+def daily_audit_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and audit the twelve core tables, and count the quarantined rows by their findings."""
+    quarantines = audit(cleaned_in_scratch(spark, folder, *AUDITED))
+    found = union_all(
+        rows.select(
+            F.lit(f"silver_{name}").alias("table_name"),
+            *(F.array_join(finding, ",").alias(finding) for finding in FINDINGS),
+            "dropped",
+        )
+        for name, rows in zip(AUDITED, quarantines, strict=True)
+    )
+    return found.groupBy(found.columns).agg(F.count("*").alias("row_count"))
+
+
 def quarantine_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the orders that break a rule, and list them with the rules they break."""
     candidates = open_tables(spark, folder).candidates("sales_orders")
