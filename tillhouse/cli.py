@@ -58,7 +58,7 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 
 def _lakehouse(arguments: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(_session(arguments), arguments.lake)
+    return Lakehouse(_session(arguments), arguments.lake, by_name=arguments.register)
 
 
 def _conclude(verdict: dict) -> int:
@@ -101,7 +101,7 @@ def _catch_up(arguments: argparse.Namespace) -> None:
 
 
 def _mart(arguments: argparse.Namespace) -> None:
-    """Rebuild the sales mart, and update traffic, visits, parcel status and passed settlements."""
+    """Rebuild the sales mart, and update traffic, visits, carts, parcels and passed settlements."""
     lake = _lakehouse(arguments)
     build_mart(lake, StoredTables(lake))
     update_stream_tables(lake)
@@ -145,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the lakehouse")
+    lake.add_argument("--register", action="store_true", help="publish and read tables by name")
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="folder of the source tables")
 
@@ -158,7 +159,6 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("refresh", _refresh, session, source, lake)
     daily.add_argument("--incremental", action="store_true", help="keep the streams' progress")
-    daily.add_argument("--register", action="store_true", help="add the tables to the catalog")
     command("bronze", _bronze, session, source, lake, _choice_of(SOURCES))
     command("silver", _silver, session, lake, _choice_of(SOURCES))
     command("gold", _gold, session, lake, _choice_of(GOLD_TABLES))

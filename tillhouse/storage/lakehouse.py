@@ -38,11 +38,20 @@ class Lakehouse:
 
     A table has two folders, which take turns. A new version is built in the idle one and then
     published by a marker file, so readers see the old version until the new one is whole.
+
+    With ``by_name``, tables are published in Spark's catalog too, and batch jobs read them there.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        by_name: bool = False,
+        settings: Settings | None = None,
+    ) -> None:
         self.spark = spark
-        self.settings = Settings.of(spark)
+        self.by_name = by_name
+        self.settings = settings or Settings.of(spark)
         self.home = f"{root.rstrip('/')}/{self.settings.catalog}"
         self.rule_log = RuleLog(spark, f"{self.folder('ops')}/{RULE_METRICS}")
         self._schemas: dict[str, StructType] = {}
@@ -60,6 +69,11 @@ class Lakehouse:
         """Where a table's current version is."""
         return self._version_path(layer, table, self._version(layer, table))
 
+    def name(self, layer: str, *table: str) -> str:
+        """The quoted catalog name of a layer, or of a table in it."""
+        parts = self.settings.catalog, self.settings.schema(layer), *table
+        return ".".join(f"`{part}`" for part in parts)
+
     def export_path(self, name: str) -> str:
         """Where the files of an export go."""
         return f"{self.home}/exports/{name}"
@@ -89,8 +103,11 @@ class Lakehouse:
         self, layer: str, table: str, after_load: int | None = None, month: int | None = None
     ) -> DataFrame:
         """A table's rows; or only those after a micro-batch, or of a ``month`` like 202401."""
-        path = self.path(layer, table)
-        rows = self.spark.read.schema(self._schema(path)).parquet(path)
+        if self.by_name and self._is_registered(layer, table):
+            rows = self.spark.table(self.name(layer, table))
+        else:
+            path = self.path(layer, table)
+            rows = self.spark.read.schema(self._schema(path)).parquet(path)
         if after_load is not None:
             rows = rows.where(F.col(LOAD) > after_load)
         if month is not None:
@@ -156,7 +173,7 @@ class Lakehouse:
         self._schemas.pop(path, None)
         result = write(path)
         files.create_text(self.spark, f"{self.folder(layer)}/{table}/{PUBLISHED}", str(version))
-        if version > 1 and self._is_registered(layer, table):
+        if self.by_name or (version > 1 and self._is_registered(layer, table)):
             self._register(layer, table)
         return result
 
@@ -171,19 +188,14 @@ class Lakehouse:
         From then on the name follows each version that is published.
         """
         for layer in LAYERS:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._name(layer)}")
             for table in files.children(self.spark, self.folder(layer)):
                 if table == RULE_METRICS or self.has(layer, table):
                     self._register(layer, table)
 
-    def _name(self, layer: str, *table: str) -> str:
-        parts = self.settings.catalog, self.settings.schema(layer), *table
-        return ".".join(f"`{part}`" for part in parts)
-
     def _is_registered(self, layer: str, table: str) -> bool:
         """A view of that name may belong to another lakehouse, and the catalog may not exist."""
         try:
-            return self.spark.catalog.getTable(self._name(layer, table)).description == self.home
+            return self.spark.catalog.getTable(self.name(layer, table)).description == self.home
         except AnalysisException:
             return False
 
@@ -191,10 +203,14 @@ class Lakehouse:
         source = f"parquet.`{self.path(layer, table)}`"
         if table == RULE_METRICS:
             source = f"json.`{self.rule_log.folder}`"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._name(layer, table)} COMMENT {self.home!r} "
-            f"AS SELECT * FROM {source}"
-        )
+        location = f"{self.home}/schemas/{layer}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name(layer)} LOCATION {location!r}")
+        # Replacing a view would drop it first; altering one leaves no moment without it.
+        name = self.name(layer, table)
+        command = f"CREATE OR REPLACE VIEW {name} COMMENT {self.home!r}"
+        if self._is_registered(layer, table):
+            command = f"ALTER VIEW {name}"
+        self.spark.sql(f"{command} AS SELECT * FROM {source}")
 
     def _version(self, layer: str, table: str) -> int:
         names = files.children(self.spark, f"{self.folder(layer)}/{table}/{PUBLISHED}")
