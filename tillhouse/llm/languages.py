@@ -132,16 +132,14 @@ def identify_languages(
 
 
 def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.33) -> DataFrame:
-    """The rows whose text resembles a learned language at least by ``min_score``, unchanged.
+    """The rows whose text resembles a learned language by more than ``min_score``, unchanged.
 
     Texts that are null or have no letter always go. If nothing was learned, only they do. The
     default also rejects other scripts and random letters.
     """
     if not profiles.languages:
         return docs.where(text_or_empty().rlike(r"\p{L}"))
-    found = _nearest_language(profiles, DOCUMENT_PROFILE)
-    is_known = (found.lang != UNDETERMINED) & (found.score >= min_score)
-    return on_all_cores(docs, "text").where(is_known)
+    return docs.where(_nearest_language(profiles, DOCUMENT_PROFILE).score > min_score)
 
 
 def _nearest_language(profiles: Profiles, size: int) -> Column:

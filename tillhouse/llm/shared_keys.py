@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Texts, text_portions
+from tillhouse.llm.arrays import Texts, ranges, run_offsets, text_portions
 
 ROWS_SALTED_TOGETHER = 1 << 19
 
@@ -48,9 +48,9 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _salts(key: list[np.ndarray]) -> pa.Array:
-    order = np.argsort(key[0])
-    ordered = [column[order] for column in key]
-    surplus = order[2:][np.logical_and.reduce([column[2:] == column[:-2] for column in ordered])]
+    order = np.argsort(key[0], kind="stable")
+    runs = run_offsets(*(column[order] for column in key))
+    surplus = order[ranges(0, np.diff(runs)) >= 2]
     salts = np.zeros(len(order), np.int32)
     salts[surplus] = surplus + 1
     return pa.array(salts)
