@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Texts, Words, run_offsets, text_portions, window_hashes
 from tillhouse.llm.components import component_roots
-from tillhouse.llm.corpus import documents, end_phase, has_repeated, text_or_empty
+from tillhouse.llm.corpus import documents, end_phase, has_repeated, text_or_empty, with_findings
 from tillhouse.llm.shared_keys import rows_with_shared_key
 from tillhouse.llm.voronoi import join_regions
 
@@ -70,14 +70,14 @@ def similarity_classes(
     rows give no rows. Texts are taken whole, however long, and a pair right at the threshold links.
     """
     profiles = _profiles(documents(docs), similarity)
-    candidates = profiles.where(F.col("shingles").isNotNull())
+    candidates = profiles.where("may_link")
     classes = end_phase(
-        profiles.where("may_link")
-        .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        candidates.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        )
     )
-    sets = candidates.select("doc_id", "shingles").join(classes.drop("fingerprint"), "doc_id")
-    members = _first_regions(sets, similarity).join(sets, "doc_id")
+    sets = end_phase(with_findings(candidates, classes).select("doc_id", "copies", "shingles"))
+    members = with_findings(sets, _first_regions(sets, similarity))
     links = join_regions(members, similarity.percent, count_links, shingles_per_task)
 
     roots = component_roots(links.select("doc_id", "relative")).toDF("doc_id", "root")
@@ -105,11 +105,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     If that id has several rows, the one with the greatest text and then other values stays.
     """
     classes = similarity_classes(docs, similarity, count_links=False)
-    firsts = end_phase(classes.where("doc_id = component_id").select("doc_id"))
+    surplus = end_phase(classes.where("doc_id > component_id").select("doc_id"))
+    docs = docs.where("doc_id IS NOT NULL")
     if has_repeated(docs, "doc_id"):
         best = F.max(F.struct(text_or_empty(), F.struct("*").alias("row")))
         docs = docs.groupBy("doc_id").agg(best.alias("best")).select("best.row.*")
-    return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
 def shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
@@ -134,7 +135,7 @@ def _profiles(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     )
     counts = end_phase(shared.groupBy("doc_id").agg(F.count("*").alias("shared")))
     return end_phase(
-        corpus.join(counts, "doc_id", "left").mapInArrow(
+        with_findings(corpus, counts, "left").mapInArrow(
             partial(_describe, similarity=similarity),
             "doc_id long, n_shingles long, fingerprint binary, may_link boolean, "
             "shingles array<long>",
