@@ -71,7 +71,8 @@ class RuleLog:
         """The rows that nothing has superseded, which describe the tables as they are now."""
         per_rule = Window.partitionBy("layer", "table_name", "rule")
         since = F.max(F.when(F.col("supersedes"), F.col("logged_at"))).over(per_rule)
-        return self.read().withColumn("since", since).where("logged_at >= since").drop("since")
+        entries = self.read().withColumn("since", since)
+        return entries.where("since IS NULL OR logged_at >= since").drop("since")
 
 
 def _file_name(layer: str, table: str, load_id: str) -> str:
