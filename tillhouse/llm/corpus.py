@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import estimated_bytes, spread
@@ -35,15 +35,18 @@ def documents(docs: DataFrame) -> DataFrame:
 
     A null text is empty. A row without an id can't be referred to, and is no document. Rows with
     the same id are one document, with the greatest of their texts. Other columns are ignored.
-
-    Unless the session says otherwise, it is set to hand Python small batches of these long rows.
     """
-    if docs.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
-        docs.sparkSession.conf.set(ARROW_BATCH_BYTES, "4m")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     return on_all_cores(one_per_id(texts, "doc_id", "text"), "doc_id")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session hand Python a few megabytes of text at a time, unless it has its own limit."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
+
 def text_or_empty() -> Column:
     """The column ``text``, with null read as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import run_offsets, text_portions
-from tillhouse.llm.corpus import on_all_cores, text_or_empty
+from tillhouse.llm.corpus import on_all_cores, text_or_empty, use_small_batches
 
 UNDETERMINED = "und"
 DOCUMENT_PROFILE = 300
@@ -27,7 +27,7 @@ class Profiles:
     """The ``size`` most frequent n-grams of each language.
 
     ``ranks`` has a row for each of the sorted ``grams`` and a column for each of the sorted
-    ``languages``. An n-gram that a language lacks has a rank far beyond all others.
+    ``languages``. An n-gram that a language lacks has the rank -1.
     """
 
     languages: list[str]
@@ -41,7 +41,9 @@ class Profiles:
             return UNDETERMINED, 0.0
         rows = np.minimum(np.searchsorted(self.grams, ranked_grams), len(self.grams) - 1)
         known = np.flatnonzero(self.grams[rows] == ranked_grams)
-        out_of_place = np.minimum(np.abs(self.ranks[rows[known]] - known[:, None]), self.size)
+        ranks = self.ranks[rows[known]]
+        out_of_place = np.minimum(np.abs(ranks - known[:, None]), self.size)
+        out_of_place[ranks < 0] = self.size
         distances = out_of_place.sum(axis=0) + self.size * (len(ranked_grams) - len(known))
         best = distances.argmin()
         return self.languages[best], 1 - distances[best] / (self.size * len(ranked_grams))
@@ -95,6 +97,7 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, max_languages: int = 3
     N-grams of equal frequency rank in alphabetical order. More than ``max_languages`` labels are
     refused, which bounds what is collected and sent to the tasks.
     """
+    use_small_batches(labelled.sparkSession)
     texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     entries = (
@@ -110,7 +113,7 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, max_languages: int = 3
     if len(languages) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
     grams, row = np.unique([entry.gram for entry in entries], return_inverse=True)
-    ranks = np.full((len(grams), len(languages)), np.iinfo(np.int32).max, np.int32)
+    ranks = np.full((len(grams), len(languages)), -1, np.min_scalar_type(-size))
     ranks[row, column] = [entry.rank - 1 for entry in entries]
     return Profiles(languages.tolist(), grams, ranks, size)
 

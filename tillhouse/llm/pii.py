@@ -1,34 +1,23 @@
 """Find and redact personal data: generators propose spans, and boosted trees choose among them.
 
-The trees are fitted by MLlib and then turned into a SQL expression. A document's candidates thus
-never leave its row, and redaction is one pass over the corpus without a shuffle.
+Only the generators run in Python. The trees are fitted by MLlib and then turned into a SQL
+expression, so a document's candidates never leave its row, and redaction needs no shuffle.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.corpus import end_phase, on_all_cores, text_or_empty
-from tillhouse.llm.pii_candidates import KINDS, candidates, features
+from tillhouse.llm.pii_candidates import KINDS, candidate_parts, features
 
-SPAN = pa.struct(
-    {
-        "kind": pa.string(),
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "certain": pa.bool_(),
-        "probability": pa.float64(),
-    }
-)
-REDACTION = pa.struct({"text": pa.string(), "spans": pa.list_(SPAN)})
+SPANS = "array<struct<kind: string, start: int, end: int, certain: boolean, probability: double>>"
 
 
 @dataclass(frozen=True)
@@ -84,33 +73,45 @@ def redact(docs: DataFrame, detector: Detector, spans: str | None = "spans") ->
     rows stay, and no rows give no rows. Other columns pass through with their nulls, except that
     one with the name given as ``spans`` is replaced. If that is None, no column is added.
     """
+    name = spans or f"spans_{uuid4().hex}"
+    parts = F.col(name)
+    scored = f"""
+        transform(`{name}`, part -> struct(part.start, part.text, transform(
+            part.spans,
+            candidate -> struct(
+                candidate.kind, candidate.start, candidate.end, candidate.certain,
+                if(candidate.certain, 1D, {detector.probability}) AS probability
+            )
+        ) AS spans))
+    """
 
-    @F.arrow_udf(from_arrow_type(REDACTION))
-    def apply(texts: pa.Array, accepted: pa.Array) -> pa.Array:
-        chosen = map(_without_overlaps, accepted.to_pylist())
-        rows = [(_tagged(text.as_py(), own), own) for text, own in zip(texts, chosen)]
-        return pa.array(rows, REDACTION)
+    def selected(own: Column) -> Column:
+        return _without_overlaps(F.filter(own, lambda span: detector.accepts(span)))
 
-    name = spans or f"spans_{uuid4().hex}"
-    text, found = F.col("text").cast("string"), F.col(name)
-    scored = f"""transform(`{name}`, candidate -> named_struct(
-        'kind', candidate.kind, 'start', candidate.start, 'end', candidate.end,
-        'certain', candidate.certain,
-        'probability', if(candidate.certain, 1D, {detector.probability})))"""
+    def listing_order(span: Column) -> list[Column]:
+        return [F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"]]
+
+    tagged = F.when(F.size(parts) > 0, F.array_join(F.transform(parts, _tagged), ""))
+    listed = _sorted(F.flatten(parts["spans"]), listing_order)
     redacted = (
         on_all_cores(docs, "text")
         .drop(name)
-        .withColumn(name, _described_candidates())
-        .withColumn(name, F.filter(F.expr(scored), lambda span: detector.accepts(span)))
-        .withColumn(name, apply(F.when(F.size(found) > 0, text), found))
-        .withColumns({"text": F.coalesce(found["text"], text), name: found["spans"]})
+        .withColumn(name, _described_parts())
+        .withColumn(name, _with_spans(F.expr(scored), selected))
+        .withColumns({"text": F.coalesce(tagged, F.col("text").cast("string")), name: listed})
     )
     return redacted if spans else redacted.drop(name)
 
 
-def _described_candidates() -> Column:
-    found = candidates(text_or_empty())
-    return F.transform(found, lambda span: span.withField("features", features(span)))
+def _with_spans(parts: Column, change: Callable[[Column], Column]) -> Column:
+    return F.transform(parts, lambda part: part.withField("spans", change(part["spans"])))
+
+
+def _described_parts() -> Column:
+    def described(spans: Column) -> Column:
+        return F.transform(spans, lambda span: span.withField("features", features(span)))
+
+    return _with_spans(candidate_parts(text_or_empty()), described)
 
 
 def _labelled_candidates(labelled: DataFrame, max_examples: int) -> DataFrame:
@@ -124,7 +125,7 @@ def _labelled_candidates(labelled: DataFrame, max_examples: int) -> DataFrame:
         labelled.select(text_or_empty().alias("text"), "spans")
         .orderBy(F.xxhash64("text"))
         .limit(max_examples)
-        .withColumn("candidate", F.explode(_described_candidates()))
+        .withColumn("candidate", F.explode(F.flatten(_described_parts()["spans"])))
         .where(~candidate["certain"])
         .select(
             "candidate",
@@ -161,27 +162,40 @@ def _thresholds(scored: DataFrame, precision: float) -> dict[str, float]:
     )
 
 
-def _without_overlaps(spans: list[dict]) -> list[dict]:
-    def precedence(span: dict) -> tuple:
-        length = span["end"] - span["start"]
-        return not span["certain"], -span["probability"], -length, span["start"]
-
-    taken, chosen = bytearray(max((span["end"] for span in spans), default=0)), []
-    for span in sorted(spans, key=precedence):
-        start, end = span["start"], span["end"]
-        if span["certain"] or not any(taken[start:end]):
-            taken[start:end] = b"\1" * (end - start)
-            chosen.append(span)
-    return sorted(chosen, key=lambda span: (KINDS.index(span["kind"]), span["start"]))
-
-
-def _tagged(text: str | None, spans: list[dict]) -> str | None:
-    """The text with tags for its spans. Spans that overlap share the tag of the first."""
-    if text is None:
-        return None
-    parts, done = [], 0
-    for span in sorted(spans, key=lambda span: span["start"]):
-        if span["start"] >= done:
-            parts += text[done : span["start"]], f"<{span['kind'].upper()}>"
-        done = max(done, span["end"])
-    return "".join(parts) + text[done:]
+def _sorted(spans: Column, order: Callable[[Column], list[Column]]) -> Column:
+    keyed = F.transform(spans, lambda span: F.struct(*order(span), span.alias("span")))
+    return F.sort_array(keyed)["span"]
+
+
+def _without_overlaps(spans: Column) -> Column:
+    def precedence(span: Column) -> list[Column]:
+        return [~span["certain"], -span["probability"], span["start"] - span["end"], span["start"]]
+
+    def take(taken: Column, span: Column) -> Column:
+        clash = F.exists(taken, lambda t: (t["start"] < span["end"]) & (span["start"] < t["end"]))
+        return F.when(span["certain"] | ~clash, F.array_append(taken, span)).otherwise(taken)
+
+    return F.aggregate(_sorted(spans, precedence), F.array().cast(SPANS), take)
+
+
+def _tagged(part: Column) -> Column:
+    """A part's text with tags for its spans. Spans that overlap share the tag of the first."""
+
+    def untouched(done: Column, length: Column | None = None) -> Column:
+        return F.substr(part["text"], done - part["start"] + 1, length)
+
+    def add(so_far: Column, span: Column) -> Column:
+        gap = span["start"] - so_far["done"]
+        tag = F.format_string("<%s>", F.upper(span["kind"]))
+        added = F.when(gap >= 0, F.concat(untouched(so_far["done"], gap), tag)).otherwise("")
+        return progress(F.concat(so_far["text"], added), F.greatest(so_far["done"], span["end"]))
+
+    def progress(text: Column, done: Column) -> Column:
+        return F.struct(text.alias("text"), done.alias("done"))
+
+    return F.aggregate(
+        _sorted(part["spans"], lambda span: [span["start"]]),
+        progress(F.lit(""), part["start"]),
+        add,
+        lambda so_far: F.concat(so_far["text"], untouched(so_far["done"])),
+    )

@@ -5,6 +5,7 @@ Offsets count code points, and ends are exclusive. Every pattern takes linear ti
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -63,20 +64,19 @@ HARMLESS_CUES = (
     "part|mac|rechnung|commande|pedido"
 )
 
-CANDIDATES = pa.list_(
-    pa.struct(
-        {
-            "kind": pa.string(),
-            "start": pa.int32(),
-            "end": pa.int32(),
-            "certain": pa.bool_(),
-            "checksum": pa.bool_(),
-            "before": pa.string(),
-            "value": pa.string(),
-            "after": pa.string(),
-        }
-    )
+CANDIDATE = pa.struct(
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "certain": pa.bool_(),
+        "checksum": pa.bool_(),
+        "before": pa.string(),
+        "value": pa.string(),
+        "after": pa.string(),
+    }
 )
+PART = pa.struct({"start": pa.int32(), "text": pa.string(), "spans": pa.list_(CANDIDATE)})
 
 
 def digits_of(value: str) -> str:
@@ -136,26 +136,35 @@ def loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
             yield from ((kind, start, end) for kind in NUMBER_KINDS if count in NUMBER_KINDS[kind])
 
 
-def candidates(text: Column) -> Column:
-    """All certain and loose spans of a text that isn't null, each with what surrounds it."""
+def candidate_parts(text: Column) -> Column:
+    """A text cut into parts that each have one cluster of overlapping candidates in ``spans``.
+
+    Each part can be redacted by itself. The text must not be null; without candidates it has no
+    parts.
+    """
 
-    @F.arrow_udf(from_arrow_type(CANDIDATES))
+    @F.arrow_udf(from_arrow_type(pa.list_(PART)))
     def propose(texts: pa.Array) -> pa.Array:
-        return pa.array([_propose(text.as_py()) for text in texts], CANDIDATES)
+        return pa.array([_parts(text.as_py()) for text in texts], pa.list_(PART))
 
     return propose(text)
 
 
-def _propose(text: str) -> list[tuple]:
+def _parts(text: str) -> list[tuple]:
     if not ANY_SIGN.search(text):
         return []
-    certain = set(certain_spans(text))
-    found = [(*span, True, True, "", "", "") for span in sorted(certain)]
-    for kind, start, end in sorted(set(loose_spans(text)) - certain):
-        value = text[start:end]
-        context = text[max(0, start - CONTEXT) : start], value, text[end : end + 2]
-        found.append((kind, start, end, False, has_valid_checksum(kind, value), *context))
-    return found
+    certain, clusters, ends = set(certain_spans(text)), [], [0]
+    for span in sorted(certain.union(loose_spans(text)), key=lambda span: (span[1:], span[0])):
+        kind, start, end = span
+        if start >= ends[-1]:
+            clusters.append([])
+            ends.append(end)
+        ends[-1] = max(ends[-1], end)
+        context = text[max(0, start - CONTEXT) : start], text[start:end], text[end : end + 2]
+        checksum = has_valid_checksum(kind, text[start:end])
+        clusters[-1].append((*span, span in certain, checksum, *context))
+    borders = pairwise([*ends[:-1], len(text)])
+    return [(start, text[start:end], cluster) for (start, end), cluster in zip(borders, clusters)]
 
 
 def features(candidate: Column) -> Column:

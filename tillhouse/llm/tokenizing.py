@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,7 @@ from tillhouse.llm.arrays import Texts, offsets_of, text_portions
 
 PORTION_BYTES = 1 << 20
 # The words of this many portions are encoded together, each distinct one once.
-PORTIONS_TOGETHER = 48
+PORTIONS_TOGETHER = 28
 WORDS_PER_CALL = 2048
 WORDS_PER_LINE = 32
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
@@ -155,7 +155,7 @@ class Encoder:
         )
         for first in portions:
             others = islice(portions, PORTIONS_TOGETHER - 1 if self._latin else 0)
-            yield from self._encode_together([first, *others])
+            yield from self._encode_together(chain([first], others))
             pa.default_memory_pool().release_unused()
 
     def _split(self, texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -167,12 +167,15 @@ class Encoder:
         order = pieces.indices.to_numpy().astype(np.min_scalar_type(len(pieces.dictionary)))
         return pieces.dictionary, order, np.searchsorted(borders, texts.offsets[1:])
 
-    def _encode_together(self, portions: list[tuple]) -> Iterator[tuple]:
-        distinct = pa.concat_arrays([pieces for _, pieces, _, _ in portions]).dictionary_encode()
-        encoded, done = self._encode(distinct.dictionary), 0
-        for values, pieces, order, ends in portions:
-            lists = encoded.take(distinct.indices.slice(done, len(pieces))).take(order)
-            ends, done = lists.offsets.to_numpy()[ends], done + len(pieces)
+    def _encode_together(self, portions: Iterable[tuple]) -> Iterator[tuple]:
+        rows, pieces, orders, text_ends = zip(*portions)
+        places = pairwise(offsets_of([len(own) for own in pieces]))
+        pieces = pa.concat_arrays(pieces).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        encoded = self._encode(pieces.dictionary)
+        for values, (first, last), order, ends in zip(rows, places, orders, text_ends):
+            lists = encoded.take(pieces.indices[first:last]).take(order)
+            ends = lists.offsets.to_numpy()[ends]
             ids = np.insert(lists.values.to_numpy(), ends, self._end_id)
             yield from zip(*values, np.split(ids, ends[:-1] + np.arange(1, len(ends))))
 
