@@ -8,9 +8,10 @@ Equal passages are compressed alike except near their ends. Every symbol keeps t
 context, the words that decided on its forming. A window that holds that context holds the symbol,
 and so does each copy of the window. The job has three phases:
 
-1. Every window is represented by its longest such symbol. Neighbours mostly agree, which leaves
-   about one row for ten words. A shuffle by name keeps the symbols that are shared.
-2. The windows of shared symbols are verified by 128-bit fingerprints of all their words.
+1. Every window is represented by its longest such symbol. Neighbours mostly agree, so one row
+   stands for a stretch of windows. A shuffle by name keeps the symbols that are shared.
+2. Their windows are verified by fingerprints of all their words: a whole stretch at once if it has
+   a copy, and one by one only where a symbol's stretches differ, as at the ends of a repeat.
 3. The verified windows are cut from their documents.
 """
 
@@ -22,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
@@ -37,7 +38,7 @@ from tillhouse.llm.arrays import (
     window_hashes,
     windows_within,
 )
-from tillhouse.llm.corpus import documents, end_phase
+from tillhouse.llm.corpus import documents, end_phase, with_findings
 from tillhouse.llm.shared_keys import rows_with_shared_key
 
 # Shorter symbols are shared by chance too often to reveal anything.
@@ -59,27 +60,41 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     needs memory in proportion to its longest one.
     """
     corpus = documents(docs)
-    shared_symbols = rows_with_shared_key(
+    stretches = rows_with_shared_key(
         corpus,
         partial(_representing_symbols, window=window),
-        "name long, doc_id long, start int, windows int",
+        "name long, fingerprint long, doc_id long, start int, windows int",
         key=["name"],
     )
-    suspects = _listed_by_document(shared_symbols, F.struct("start", "windows"), "suspects")
+    copied, doubtful = _compare_stretches(end_phase(stretches))
     repeated_windows = rows_with_shared_key(
-        corpus.join(suspects, "doc_id"),
+        with_findings(corpus, _listed_by_document(doubtful)),
         partial(_fingerprints, window=window),
         "high long, low long, doc_id long, start int",
         key=["high", "low"],
     )
-    repeats = _listed_by_document(repeated_windows, F.col("start"), "repeats")
-    return corpus.join(repeats, "doc_id", "left").mapInArrow(
+    repeats = copied.union(repeated_windows.select("doc_id", "start", F.lit(1)))
+    return with_findings(corpus, _listed_by_document(repeats), "left").mapInArrow(
         partial(_cut, window=window), "doc_id long, text string, n_words long, n_removed long"
     )
 
 
-def _listed_by_document(rows: DataFrame, item: Column, name: str) -> DataFrame:
-    return end_phase(rows.groupBy("doc_id").agg(F.sort_array(F.collect_list(item)).alias(name)))
+def _compare_stretches(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stretches that have a copy; and one of each kind for the symbols where some have none."""
+    kind, place = ["name", "fingerprint"], ["doc_id", "start", "windows"]
+    kinds = end_phase(
+        stretches.groupBy(kind).agg(
+            F.count("*").alias("copies"), F.min(F.struct(*place)).alias("first")
+        )
+    )
+    copied = stretches.join(kinds.where("copies > 1"), kind, "left_semi")
+    unsettled = end_phase(kinds.where("copies = 1").select("name").distinct())
+    return copied.select(place), kinds.join(unsettled, "name").select("first.*")
+
+
+def _listed_by_document(stretches: DataFrame) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct("start", "windows")))
+    return end_phase(stretches.groupBy("doc_id").agg(listed.alias("stretches")))
 
 
 class Symbols(NamedTuple):
@@ -200,13 +215,16 @@ def _greatest_covering(
 def _representing_symbols(texts: Texts, window: int) -> pa.RecordBatch:
     """One row for each stretch of windows that the same symbol represents."""
     words = Words.of(texts)
-    names, starts = interior_symbols(words.hashes(), window)
+    hashes = words.hashes()
+    names, starts = interior_symbols(hashes, window)
     text, places = windows_within(words.offsets, window)
     offsets = run_offsets(text, names[places], starts[places])
+    sums = np.cumulative_sum(window_hashes(hashes, window, seed=1)[places], include_initial=True)
     text, places = text[offsets[:-1]], places[offsets[:-1]]
     return pa.record_batch(
         {
             "name": names[places].view(np.int64),
+            "fingerprint": np.diff(sums[offsets]).view(np.int64),
             "doc_id": texts.doc_ids[text],
             "start": (places - words.offsets[text]).astype(np.int32),
             "windows": np.diff(offsets).astype(np.int32),
@@ -214,14 +232,17 @@ def _representing_symbols(texts: Texts, window: int) -> pa.RecordBatch:
     )
 
 
+def _listed_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the start of each window of the stretches that come with the texts."""
+    stretches, counts = flat_lists(texts.rows["stretches"])
+    starts, windows = (field.to_numpy() for field in stretches.flatten())
+    return np.repeat(np.repeat(np.arange(len(counts)), counts), windows), ranges(starts, windows)
+
+
 def _fingerprints(texts: Texts, window: int) -> pa.RecordBatch:
-    """One row for each suspect window."""
     words = Words.of(texts)
     hashes = words.hashes()
-    suspects, counts = flat_lists(texts.rows["suspects"])
-    windows = suspects.field("windows").to_numpy()
-    text = np.repeat(np.repeat(np.arange(len(counts)), counts), windows)
-    starts = ranges(suspects.field("start").to_numpy(), windows)
+    text, starts = _listed_windows(texts)
     places = words.offsets[text] + starts
     return pa.record_batch(
         {
@@ -236,8 +257,8 @@ def _fingerprints(texts: Texts, window: int) -> pa.RecordBatch:
 def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for texts in text_portions(batches):
         words = Words.of(texts)
-        repeats, counts = flat_lists(texts.rows["repeats"])
-        starts = np.repeat(words.offsets[:-1], counts) + repeats.to_numpy()
+        text, starts = _listed_windows(texts)
+        starts += words.offsets[text]
         changes = np.zeros(len(words.starts) + 1, np.int32)
         changes[starts] += 1
         changes[starts + window] -= 1
