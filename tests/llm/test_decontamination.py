@@ -40,10 +40,10 @@ def benchmark_of(spark, items):
     return literal_frame(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("broadcast_windows", [1000, 0])
-def test_either_join_gives_each_verdict(spark, configure, monkeypatch, broadcast_windows):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_either_join_gives_each_verdict(spark, configure, monkeypatch, broadcast_bytes):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     docs = docs_of(spark, enumerate(text for text, _, _ in CASES.values()))
     result = find_contamination(docs, benchmark_of(spark, ITEMS))
     found = values(result, "doc_id", "contaminated", "item_ids", "reparameterised")

@@ -39,8 +39,9 @@ OPENERS = """
     how if in is it its let of on she so solve suppose that the their then there these they this to
     we what when where which while who why with you
 """.split()
-# Up to this many windows of the benchmark, about 100 MB, are broadcast; more are shuffled.
-BROADCAST_WINDOWS = 300_000
+# The benchmark's windows are broadcast up to this size, and shuffled beyond it.
+BROADCAST_BYTES = 128 << 20
+WINDOW_OVERHEAD_BYTES = 320
 ROW_KEY = ("doc_id", "text_hash")
 
 
@@ -118,7 +119,8 @@ def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, strictness: Strict
     # There is a width for each length of item below the window's, so no more than a few.
     widths = [width for (width,) in items.select("width").distinct().collect()] or [1]
     index = end_phase(_item_windows(items, widths))
-    if index.count() <= BROADCAST_WINDOWS:
+    size = F.octet_length(F.array_join("item_words", "")) + WINDOW_OVERHEAD_BYTES
+    if index.agg(F.zeroifnull(F.sum(size))).first()[0] <= BROADCAST_BYTES:
         index = F.broadcast(index)
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))

@@ -102,14 +102,14 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component of ``similarity_classes``, the row with the smallest id, with all columns.
 
-    If that id has several rows, the one with the greatest text and then other values stays.
+    If that id has several rows, the one with the greatest text stays, and then the greatest JSON.
     """
     classes = similarity_classes(docs, similarity, count_links=False)
     surplus = end_phase(classes.where("doc_id > component_id").select("doc_id"))
     docs = docs.where("doc_id IS NOT NULL")
     if has_repeated(docs, "doc_id"):
-        best = F.max(F.struct(text_or_empty(), F.struct("*").alias("row")))
-        docs = docs.groupBy("doc_id").agg(best.alias("best")).select("best.row.*")
+        best = F.max_by(F.struct("*"), F.struct(text_or_empty(), F.to_json(F.struct("*"))))
+        docs = docs.groupBy("doc_id").agg(best.alias("best")).select("best.*")
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
