@@ -1,6 +1,6 @@
 """Array helpers for the work inside tasks: text buffers, words, ranges and hashes."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,9 +23,8 @@ def combine(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return mixed
 
 
-def slide(operation, values: np.ndarray, width: int) -> np.ndarray:
-    """Fold every ``width`` consecutive values into one, from halves that may overlap."""
-    covered = 1
+def slide(operation: Callable, values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """From values for every ``covered`` places, one for every ``width``, by overlapping halves."""
     while covered < width:
         step = min(covered, width - covered)
         values = operation(values[:-step], values[step:])
@@ -38,6 +37,18 @@ def window_hashes(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     return slide(combine, combine(values, seed << 32 | width), width)
 
 
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """A view of the eight bytes from each place on, as a number; zeros follow the last byte."""
+    return np.ndarray(len(data), "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+
+
+def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive bytes."""
+    loaded = min(width, 8)
+    values = eight_bytes_at(data)[: max(0, len(data) - loaded + 1)] << 8 * (8 - loaded)
+    return slide(combine, combine(values, width), width, covered=loaded)
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -98,7 +109,7 @@ class Texts:
         return self.rows["doc_id"].to_numpy()
 
 
-def text_portions(batches: Iterable[pa.RecordBatch], size: int = 1 << 18) -> Iterator[Texts]:
+def text_portions(batches: Iterable[pa.RecordBatch], size: int = 1 << 17) -> Iterator[Texts]:
     """The rows in portions of about ``size`` bytes of text, which bounds a task's arrays."""
     for batch in batches:
         yield from map(Texts.of, portions(batch, np.diff(Texts.of(batch).offsets), size))
@@ -129,13 +140,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
-        padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
         counts = (lengths + 7) >> 3
         skipped = ranges(0, counts) << 3
         remaining = (np.repeat(lengths, counts) - skipped).astype(np.uint64)
-        chunks = eight_bytes_at[np.repeat(self.starts, counts) + skipped]
+        chunks = eight_bytes_at(self.data)[np.repeat(self.starts, counts) + skipped]
         chunks <<= (8 - np.minimum(remaining, 8)) << 3
         sums = np.cumulative_sum(combine(chunks, remaining), include_initial=True)
         return np.diff(sums[offsets_of(counts)])

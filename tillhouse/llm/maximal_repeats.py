@@ -26,14 +26,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import (
     Texts,
+    byte_window_hashes,
     combine,
     flat_lists,
     offsets_of,
     run_offsets,
     slide,
     text_portions,
-    window_hashes,
-    windows_within,
 )
 from tillhouse.llm.corpus import documents, end_phase, with_findings
 from tillhouse.llm.interval_tree import DIVERSE, Excerpt, maximal_groups, suffix_arrays
@@ -151,9 +150,10 @@ def _excerpts(corpus: DataFrame, min_length: int, bounds: Bounds) -> DataFrame:
     )
     branches = (F.min("approach") != F.max("approach")) | (F.min("start") == 0)
     branching = shared.groupBy("anchor").agg(branches.alias("branches")).where("branches")
-    anchor = F.struct("start", "windows", "lead", "anchor", "branches")
+    name = F.when(F.col("branches"), F.col("anchor")).otherwise(0).alias("anchor")
+    anchor = F.struct("start", "windows", "lead", name, "branches")
     anchors = (
-        shared.join(end_phase(branching), "anchor", "left")
+        shared.join(end_phase(branching).hint("shuffle_hash"), "anchor", "left")
         .fillna(False, "branches")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
@@ -204,11 +204,14 @@ def _anchors(texts: Texts, min_length: int) -> pa.RecordBatch:
     """
     size = min(LONGEST_ANCHOR, (min_length + 1) // 2)
     choices = min_length - size + 1
-    names = window_hashes(texts.data.astype(np.uint64), size)
+    names = byte_window_hashes(texts.data, size)
     least = slide(np.minimum, names << 32 | np.arange(len(names), dtype=np.uint64), choices)
-    text, starts = windows_within(texts.offsets, min_length)
-    offsets = run_offsets(least[starts])
-    text, starts = text[offsets[:-1]], starts[offsets[:-1]]
+    # Stretches also end where windows begin to reach into the next text, and where that starts.
+    overhangs = texts.offsets[1:] - min_length + 1
+    borders = np.sort(np.concatenate((run_offsets(least), texts.offsets, overhangs.clip(0))))
+    text = np.searchsorted(texts.offsets[1:-1], borders[:-1], side="right")
+    valid = (borders[:-1] < borders[1:]) & (borders[:-1] < overhangs[text])
+    text, starts, windows = text[valid], borders[:-1][valid], np.diff(borders)[valid]
     places = least[starts].astype(np.uint32).astype(np.int64)
     approach = (places - starts).astype(np.uint64)
     for step in range(-1, choices, size):
@@ -219,7 +222,7 @@ def _anchors(texts: Texts, min_length: int) -> pa.RecordBatch:
             "approach": approach.view(np.int64),
             "doc_id": texts.doc_ids[text],
             "start": (starts - texts.offsets[text]).astype(np.int32),
-            "windows": np.diff(offsets).astype(np.int32),
+            "windows": windows.astype(np.int32),
             "lead": (places - starts).astype(np.int32),
         }
     )
