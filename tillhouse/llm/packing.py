@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillhouse.llm.corpus import documents, task_count, text_bytes
 from tillhouse.llm.tokenizing import Encoder, share_tokenizer
 
-TEXT_PER_TASK = 128 << 20
+TEXT_PER_TASK = 48 << 20
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 SEQUENCES = pa.schema(
     {
