@@ -63,7 +63,8 @@ def similarity_classes(
     The component is the smallest id that links lead to. Words end at ASCII white space, and A to Z
     are lower-cased. A text of fewer words than a shingle is one shingle. Shingles are compared by
     64-bit hashes. Pairs are never listed, but counting the links of different near copies does
-    compare them all; without ``count_links`` a huge group of them costs about linear time.
+    compare them all. Without ``count_links``, only those members of a huge group that link to none
+    of its central pivots are compared with the rest.
 
     A text that is null or has no words links to nothing. Rows without an id are left out, and rows
     with the same id are one document with the greatest text. Other columns are ignored, and no
