@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import estimated_bytes, spread
+from tillhouse.operators.frames import estimated_bytes, is_small, spread
 from tillhouse.storage.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -14,20 +14,29 @@ SMALL_BYTES_PER_CORE = 8 << 20
 BYTES_PER_ROW = 16
 
 
-def has_repeated(rows: DataFrame, key: str) -> bool:
-    """Whether two rows have the same ``key``; only that column is read."""
-    return not rows.groupBy(key).count().where("count > 1").isEmpty()
+def one_per_id(rows: DataFrame, key: str, best: Column | None = None) -> DataFrame:
+    """One row for each ``key`` that isn't null: the greatest, or the struct that ``best`` picks.
 
+    The keys are checked first, by themselves. While the repeated ones are few enough to broadcast,
+    only their rows are shuffled. The choice is stored, so later phases don't make it again.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
+        return rows
+    best = F.max(F.struct("*")) if best is None else best
 
-def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """The columns ``key`` and ``value``, with the greatest value of each key that isn't null.
+    def chosen(rivals: DataFrame) -> DataFrame:
+        return end_phase(rivals.groupBy(key).agg(best.alias("best")).select("best.*"))
 
-    The keys are checked first, so the values are shuffled only if some key does repeat.
-    """
-    identified = rows.select(key, value).where(F.col(key).isNotNull())
-    if has_repeated(identified, key):
-        return identified.groupBy(key).agg(F.max(value).alias(value))
-    return identified
+    repeated = end_phase(repeated)
+    if not is_small(repeated):
+        return chosen(rows)
+    single, rivals = (
+        rows.join(F.broadcast(repeated), rows[key] == repeated[key], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(chosen(rivals))
 
 
 def documents(docs: DataFrame) -> DataFrame:
@@ -38,7 +47,7 @@ def documents(docs: DataFrame) -> DataFrame:
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return on_all_cores(one_per_id(texts, "doc_id", "text"), "doc_id")
+    return on_all_cores(one_per_id(texts, "doc_id"), "doc_id")
 
 
 def use_small_batches(spark: SparkSession) -> None:

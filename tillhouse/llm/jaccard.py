@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Texts, Words, run_offsets, text_portions, window_hashes
 from tillhouse.llm.components import component_roots
-from tillhouse.llm.corpus import documents, end_phase, has_repeated, text_or_empty, with_findings
+from tillhouse.llm.corpus import documents, end_phase, one_per_id, text_or_empty, with_findings
 from tillhouse.llm.shared_keys import rows_with_shared_key
 from tillhouse.llm.voronoi import join_regions
 
@@ -107,10 +107,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     classes = similarity_classes(docs, similarity, count_links=False)
     surplus = end_phase(classes.where("doc_id > component_id").select("doc_id"))
-    docs = docs.where("doc_id IS NOT NULL")
-    if has_repeated(docs, "doc_id"):
-        best = F.max_by(F.struct("*"), F.struct(text_or_empty(), F.to_json(F.struct("*"))))
-        docs = docs.groupBy("doc_id").agg(best.alias("best")).select("best.*")
+    best = F.max_by(F.struct("*"), F.struct(text_or_empty(), F.to_json(F.struct("*"))))
+    docs = one_per_id(docs, "doc_id", best)
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 

@@ -95,7 +95,7 @@ def sufficient_entries(lists: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return end_phase(one_per_id(typed.where(F.forall("vector", F.isnotnull)), "vec_id", "vector"))
+    return end_phase(one_per_id(typed.where(F.forall("vector", F.isnotnull)), "vec_id"))
 
 
 @dataclass(frozen=True)
