@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import end_phase, on_all_cores, text_or_empty
+from tillhouse.llm.sieve import sieved_join
 
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}|[%$€£¥°]"
 # In a template, a slot is one of these codes, and any other word is its hash.
@@ -39,7 +40,7 @@ OPENERS = """
     how if in is it its let of on she so solve suppose that the their then there these they this to
     we what when where which while who why with you
 """.split()
-# The benchmark's windows are broadcast up to this size, and shuffled beyond it.
+# The benchmark's windows are broadcast up to this size, and only a sieve of them beyond it.
 BROADCAST_BYTES = 128 << 20
 WINDOW_OVERHEAD_BYTES = 320
 ROW_KEY = ("doc_id", "text_hash")
@@ -119,9 +120,6 @@ def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, strictness: Strict
     # There is a width for each length of item below the window's, so no more than a few.
     widths = [width for (width,) in items.select("width").distinct().collect()] or [1]
     index = end_phase(_item_windows(items, widths))
-    size = F.octet_length(F.array_join("item_words", "")) + WINDOW_OVERHEAD_BYTES
-    if index.agg(F.zeroifnull(F.sum(size))).first()[0] <= BROADCAST_BYTES:
-        index = F.broadcast(index)
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     shapes = templates(on_all_cores(rows, "doc_id"), *ROW_KEY)
@@ -129,7 +127,7 @@ def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, strictness: Strict
         *ROW_KEY, "start", _template_key(widths).alias("key"), _window_of("words").alias("words")
     )
     return end_phase(
-        _accepted(_alignments(windows.join(index, "key")), strictness)
+        _accepted(_alignments(_matches(windows, index)), strictness)
         .groupBy(*ROW_KEY)
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -139,6 +137,14 @@ def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, strictness: Strict
     )
 
 
+def _matches(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Join the windows of both sides. Those of the corpus are too many to be shuffled."""
+    size = F.octet_length(F.array_join("item_words", "")) + WINDOW_OVERHEAD_BYTES
+    if index.agg(F.zeroifnull(F.sum(size))).first()[0] <= BROADCAST_BYTES:
+        return windows.join(F.broadcast(index), "key")
+    return sieved_join(windows, index, "key", row_id="doc_id")
+
+
 def _item_templates(benchmark: DataFrame, strictness: Strictness) -> DataFrame:
     """Each item as it is written, and in lower case, where its names can't be told from words."""
     spellings = benchmark.select(
