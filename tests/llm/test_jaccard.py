@@ -1,6 +1,7 @@
 """The Jaccard join, its Voronoi regions and its components."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import LONG_TEXT, ODD_CORPUS, docs_of, edited, odd_docs, patchwork
 from tests.support import values
+from tillhouse.llm import jaccard
 from tillhouse.llm.components import component_roots
 from tillhouse.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 from tillhouse.llm.voronoi import Sets, voronoi_regions
@@ -44,6 +46,24 @@ def test_skipping_pairs_known_to_be_connected_changes_no_component(spark):
     assert values(result) == [row[:3] for row in brute_force.similarity_classes(corpus, 5, 80)]
 
 
+def test_variants_of_a_form_are_joined_as_one_set_and_lose_no_link(spark, configure):
+    configure("spark.tillhouse.hot_key_rows", 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def form(name: str, doc_id: int, fields: int) -> str:
+        return " ".join(f"{name}{i}-{doc_id}" if i < fields else f"{name}{i}" for i in range(40))
+
+    corpus = {doc_id: form("a", doc_id % 450, 1 + doc_id % 3) for doc_id in range(600)}
+    corpus |= dict.fromkeys(range(700, 900), corpus[7])
+    # These have as much in common, but too little to link. Only the last text bridges three.
+    corpus |= {doc_id: form("bc"[doc_id % 2], doc_id, 5) for doc_id in range(600, 606)}
+    corpus[606] = " ".join(form("b", 0, 0).split()[5:])
+    with patch.object(jaccard, "join_regions", wraps=jaccard.join_regions) as join:
+        result = similarity_classes(docs_of(spark, corpus), Similarity(1, 85))
+    assert values(result) == brute_force.similarity_classes(corpus, 1, 85)
+    assert len(set(values(join.call_args.args[0], "doc_id"))) <= 10
+
+
 def test_short_and_repetitive_texts_link_as_by_brute_force(spark):
     corpus = {
         doc_id: " ".join(("a", "A", "É", "é", "b")[number] for number in own)

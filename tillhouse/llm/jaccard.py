@@ -5,7 +5,9 @@ separate nothing. The first pivots are therefore chosen by content, and no step
 
 1. Two similar sets share many of their least hashes. A set too few of whose least hashes are
    shared at all has no link.
-2. Of the others, equal sets are merged.
+2. Of the others, equal sets are merged. So are variants of one text, such as a form that is filled
+   in again and again: linked sets of one size that differ only in shingles that no other set has.
+   Any further set is equally far from all of them.
 3. Two similar sets share one of their rarest shingles. The first document with such a shingle is a
    pivot, and its region has all the sets in which that shingle is among the rarest.
 4. Regions are cut by further pivots and joined, see ``voronoi``; the links are closed transitively.
@@ -27,6 +29,7 @@ from tillhouse.llm.components import component_roots
 from tillhouse.llm.corpus import documents, end_phase, one_per_id, text_or_empty, with_findings
 from tillhouse.llm.shared_keys import rows_with_shared_key
 from tillhouse.llm.voronoi import join_regions
+from tillhouse.operators.joins import lookup
 
 # One hash in this many is looked at beyond the least number that two similar sets must meet in.
 EVIDENCE_SHARE = 12
@@ -62,9 +65,9 @@ def similarity_classes(
 
     The component is the smallest id that links lead to. Words end at ASCII white space, and A to Z
     are lower-cased. A text of fewer words than a shingle is one shingle. Shingles are compared by
-    64-bit hashes. Pairs are never listed, but counting the links of different near copies does
-    compare them all. Without ``count_links``, only those members of a huge group that link to none
-    of its central pivots are compared with the rest.
+    64-bit hashes. Pairs are never listed, but counting links does compare all near copies that
+    aren't variants of one text. Without ``count_links``, only those members of a huge group that
+    link to none of its central pivots are compared with the rest.
 
     A text that is null or has no words links to nothing. Rows without an id are left out, and rows
     with the same id are one document with the greatest text. Other columns are ignored, and no
@@ -78,20 +81,17 @@ def similarity_classes(
         )
     )
     sets = end_phase(with_findings(candidates, classes).select("doc_id", "copies", "shingles"))
-    members = with_findings(sets, _first_regions(sets, similarity))
-    links = join_regions(members, similarity.percent, count_links, shingles_per_task)
-
-    roots = component_roots(links.select("doc_id", "relative")).toDF("doc_id", "root")
-    verdicts = (
-        classes.join(roots, "doc_id", "left")
-        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("others")), "doc_id", "left")
-        .select(
-            "fingerprint",
-            F.coalesce("root", "doc_id").alias("root"),
-            (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"),
-        )
+    outlines = end_phase(_outlines(sets, similarity))
+    linked = _link_outlines(sets, outlines, similarity.percent, count_links, shingles_per_task)
+
+    outlined = with_findings(classes, outlines.select("doc_id", "outline"), "left")
+    verdicts = lookup(outlined, linked, "outline", row_id="doc_id").select(
+        "fingerprint",
+        F.coalesce("root", "doc_id").alias("root"),
+        F.coalesce("links", F.col("copies") - 1).alias("links"),
     )
-    result = profiles.join(end_phase(verdicts), "fingerprint", "left").select(
+    described = profiles.select("doc_id", "n_shingles", "fingerprint")
+    result = lookup(described, end_phase(verdicts), "fingerprint", row_id="doc_id").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -172,28 +172,67 @@ def _describe(
         )
 
 
-def _first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each set, the pivot of every ``region`` that it is in, and the ``earlier`` ones of those.
+def _outlines(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each set, the pivots of its first ``regions``, and an ``outline`` that variants share.
 
     Shingles are ordered by frequency. The first one that two linked sets share is followed in both
     by enough others to make up their overlap, so the most frequent shingles place no set anywhere.
     """
-    size = F.size("shingles").cast("long")
-    shingles = sets.select("doc_id", size.alias("size"), F.explode("shingles").alias("shingle"))
+    shingles = sets.withColumn("size", F.size("shingles").cast("long")).select(
+        "doc_id", "size", F.explode("shingles").alias("shingle")
+    )
     shared = (
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("frequency"), F.min("doc_id").alias("region"))
         .where("frequency > 1")
     )
     from_last = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("region"))
-    return (
+    size, overlap = F.col("size"), F.sum("count")
+    is_rare = 100 * F.col("remaining") >= similarity.percent * size
+    variants_link = 100 * overlap >= similarity.percent * (2 * size - overlap)
+    outline = size, F.bit_xor("high"), F.bit_xor("low"), F.when(~variants_link, F.col("doc_id"))
+    placed = (
         shingles.join(end_phase(shared), "shingle")
         .groupBy("doc_id", "size", "frequency", "region")
-        .count()
-        .withColumn("remaining", F.sum("count").over(from_last))
-        .where(100 * F.col("remaining") >= similarity.percent * F.col("size"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("region")).alias("regions"))
-        .select("doc_id", "regions", F.posexplode("regions").alias("place", "region"))
-        .select("doc_id", "region", F.slice("regions", 1, F.col("place")).alias("earlier"))
+        .agg(
+            F.count("*").alias("count"),
+            F.bit_xor("shingle").alias("high"),
+            F.bit_xor(F.xxhash64("shingle")).alias("low"),
+        )
+        .withColumn("remaining", overlap.over(from_last))
+        .groupBy("doc_id", "size")
+        .agg(
+            F.sort_array(F.collect_set(F.when(is_rare, F.col("region")))).alias("regions"),
+            F.concat_ws(":", *outline).alias("outline"),
+        )
+        .where(F.size("regions") > 0)
+    )
+    return with_findings(placed.drop("size"), sets.select("doc_id", "copies"))
+
+
+def _link_outlines(
+    sets: DataFrame, outlines: DataFrame, percent: int, count_links: bool, shingles_per_task: int
+) -> DataFrame:
+    """Join one set of each ``outline``, and give the ``root`` and ``links`` of all that have it."""
+    leaders = end_phase(
+        outlines.groupBy("outline").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.sum("copies").alias("copies"),
+            F.min("regions").alias("regions"),
+        )
+    )
+    places = leaders.select("*", F.posexplode("regions").alias("place", "region")).select(
+        "doc_id", "copies", "region", F.slice("regions", 1, F.col("place")).alias("earlier")
+    )
+    members = with_findings(sets.drop("copies"), places)
+    links = join_regions(members, percent, count_links, shingles_per_task)
+    roots = component_roots(links.select("doc_id", "relative")).toDF("doc_id", "root")
+    return end_phase(
+        leaders.join(roots, "doc_id", "left")
+        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("others")), "doc_id", "left")
+        .select(
+            "outline",
+            F.coalesce("root", "doc_id").alias("root"),
+            (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("links"),
+        )
     )
