@@ -29,6 +29,7 @@ REDACTED = {
     "mine is 078-05-1120 and": "mine is <SSN> and",
     "IBAN DE89 3704 0044 0532 0130 00 it is": "IBAN <IBAN> it is",
     "use password=9f2c41d07be3a6c85d1 there": "use password=<SECRET> there",
+    'TOKEN = "9F2C41D07BE3A6C85D19F2C41D07BE3A6C85D1AB"!': 'TOKEN = "<SECRET>"!',
     "so +1 (202) 555-0143 4111111111111111 then": "so <PHONE> <CARD> then",
     "root@192.0.2.1 overlaps": "<EMAIL> overlaps",
 }
@@ -87,6 +88,25 @@ def test_personal_data_is_tagged_and_look_alikes_are_left(spark, detector):
     assert [span[:4] for span in spans] == [("email", 2, 17, True), ("ip", 19, 28, True)]
 
 
+def test_every_value_in_a_run_of_numbers_is_tagged(spark, detector):
+    # Made-up card and phone numbers.
+    cards = "4111 1111 1111 1111 5500 0000 0000 0004 4012 8888 8888 1881"
+    figures = [" ".join(map(str, range(first, first + 60))) for first in (1, 100, 1990)]
+    cases = {
+        cards: "<CARD> <CARD> <CARD>",
+        " ".join([cards] * 20): " ".join(["<CARD>"] * 60),
+        "17 4111 1111 1111 1111 12/27": "17 <CARD> 12/27",
+        "2024 4111 1111 1111 1111. 12 more": "2024 <CARD>. 12 more",
+        "01 99 00 12 34 06 39 98 56 78 02 61 91 43 21": "<PHONE> <PHONE> <PHONE>",
+        "020 7946 0018 020 7946 0321 020 7946 0654": "<PHONE> <PHONE> <PHONE>",
+        "(202) 555-0143 (202) 555-0144 (202) 555-0145": "<PHONE> <PHONE> <PHONE>",
+        "Phone: 202 555 0143 202 555 0144 202 555 0145": "Phone: <PHONE> <PHONE> <PHONE>",
+        "7 (202) 555-0143 3782 822463 10005 12/27": "7 <PHONE> <CARD> 12/27",
+    } | {text: text for text in figures}
+    result = redact(docs_of(spark, enumerate(cases)), detector)
+    assert values(result, "doc_id", "text") == list(enumerate(cases.values()))
+
+
 def test_odd_rows_have_their_stated_results(spark, detector):
     untouched = [(1, None), (2, ""), (3, "7" * 200_000), (4, "a" * 200_000 + "@")]
     rows = [(None, "a@b.cd"), *untouched, (5, "a@b.cd"), (5, "a@b.cd"), (6, f"{LONG_TEXT} a@b.cd")]

@@ -50,8 +50,10 @@ def train_detector(
     boosting = GBTClassifier(maxIter=trees, maxDepth=6, stepSize=0.5, checkpointInterval=-1, seed=0)
     training = examples.withColumn("features", array_to_vector(F.col("candidate.features")))
     margin = _as_sql(boosting.fit(training.where("NOT held_out")))
+    # Inside a lambda the trees are interpreted. Compiled, they would outgrow a Java method.
+    interpreted = f"transform(array(candidate), candidate -> {margin})[0]"
     held_out = end_phase(
-        examples.where("held_out").selectExpr("candidate.kind", "label", f"{margin} AS margin")
+        examples.where("held_out").selectExpr("candidate.kind", "label", f"{interpreted} AS margin")
     )
     line = LogisticRegression(maxIter=10, regParam=1e-3).fit(
         held_out.withColumn("features", array_to_vector(F.array("margin")))
@@ -121,12 +123,16 @@ def _labelled_candidates(labelled: DataFrame, max_examples: int) -> DataFrame:
         same_place = (span["start"] == candidate["start"]) & (span["end"] == candidate["end"])
         return same_place & (span["kind"] == candidate["kind"])
 
+    def undecided(spans: Column) -> Column:
+        # What overlaps a certain span is never taken, and would teach that its format is harmless.
+        return F.filter(spans, lambda own: ~F.exists(spans, lambda s: s.certain & _overlap(s, own)))
+
+    parts = _with_spans(_described_parts(), undecided)
     return end_phase(
         labelled.select(text_or_empty().alias("text"), "spans")
         .orderBy(F.xxhash64("text"))
         .limit(max_examples)
-        .withColumn("candidate", F.explode(F.flatten(_described_parts()["spans"])))
-        .where(~candidate["certain"])
+        .withColumn("candidate", F.explode(F.flatten(parts["spans"])))
         .select(
             "candidate",
             F.coalesce(F.exists("spans", is_candidate).cast("double"), F.lit(0.0)).alias("label"),
@@ -167,12 +173,16 @@ def _sorted(spans: Column, order: Callable[[Column], list[Column]]) -> Column:
     return F.sort_array(keyed)["span"]
 
 
+def _overlap(one: Column, other: Column) -> Column:
+    return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+
 def _without_overlaps(spans: Column) -> Column:
     def precedence(span: Column) -> list[Column]:
         return [~span["certain"], -span["probability"], span["start"] - span["end"], span["start"]]
 
     def take(taken: Column, span: Column) -> Column:
-        clash = F.exists(taken, lambda t: (t["start"] < span["end"]) & (span["start"] < t["end"]))
+        clash = F.exists(taken, lambda other: _overlap(other, span))
         return F.when(span["certain"] | ~clash, F.array_append(taken, span)).otherwise(taken)
 
     return F.aggregate(_sorted(spans, precedence), F.array().cast(SPANS), take)

@@ -5,7 +5,7 @@ Offsets count code points, and ends are exclusive. Every pattern takes linear ti
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -34,8 +34,9 @@ LOOSE_FORMS = (
     ("secret", re.compile(r"""[:=] ?["']?([^\s"',;]{6,64}+)(?![^\s"',;])""")),
 )
 NUMBER_RUN = re.compile(r"(?<!\w)[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++)*+")
+NUMBER_PART = re.compile(r"[+(]?[0-9]++(?:[()./-]++[0-9]++)*+")
 NUMBER_KINDS = {"phone": range(7, 16), "card": range(13, 20), "ssn": range(9, 10)}
-MOST_PARTS = 6
+MOST_DIGITS = max(counts[-1] for counts in NUMBER_KINDS.values())
 # No form can match a text without one of these.
 ANY_SIGN = re.compile(r"[0-9@:=\[(]| dot | at [\w-]++\.\w|[A-Z]{16}")
 
@@ -49,6 +50,11 @@ CUSTOMARY = {
     "iban": r"^[A-Z]{2}\d{2}",
     "secret": "^(AKIA|gh[pos]_|sk[-_]|xox[abp]-)",
 }
+# The usual groupings of digits, which show where a value starts and ends among other numbers.
+GROUPINGS = {
+    "card": r"[2-6]\d{3}([ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}",
+    "phone": r"(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d( \d\d){4}|0\d\d (\d{7}|\d{4} \d{4})",
+}
 # Words that announce each kind, and those that announce harmless numbers and codes.
 CUES = {
     "email": "mail|write|contact|reach|courriel|correo",
@@ -71,6 +77,8 @@ CANDIDATE = pa.struct(
         "end": pa.int32(),
         "certain": pa.bool_(),
         "checksum": pa.bool_(),
+        "in_step": pa.bool_(),
+        "lead": pa.string(),
         "before": pa.string(),
         "value": pa.string(),
         "after": pa.string(),
@@ -127,13 +135,15 @@ def loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, pattern in LOOSE_FORMS:
         yield from ((kind, *found.span(1)) for found in pattern.finditer(text))
     for run in NUMBER_RUN.finditer(text):
-        # Numbers may stand side by side, so each part is proposed, and each opening and ending.
-        parts = [part.span() for part in re.compile("[^ ]+").finditer(text, *run.span())]
-        openings = {(run.start(), end) for _, end in parts[:MOST_PARTS]}
-        endings = {(start, run.end()) for start, _ in parts[-MOST_PARTS:]}
-        for start, end in {*parts, *openings, *endings}:
-            count = len(digits_of(text[start:end]))
-            yield from ((kind, start, end) for kind in NUMBER_KINDS if count in NUMBER_KINDS[kind])
+        # Numbers may stand side by side, so a value can start and end at any part. Each part has a
+        # digit, so a stretch of more parts than a value can have digits is none.
+        parts = [part.span() for part in NUMBER_PART.finditer(text, *run.span())]
+        digits = [len(digits_of(text[start:end])) for start, end in parts]
+        for first, (start, _) in enumerate(parts):
+            reach = slice(first, first + MOST_DIGITS)
+            for (_, end), count in zip(parts[reach], accumulate(digits[reach])):
+                kinds = (kind for kind, counts in NUMBER_KINDS.items() if count in counts)
+                yield from ((kind, start, end) for kind in kinds)
 
 
 def candidate_parts(text: Column) -> Column:
@@ -154,6 +164,12 @@ def _parts(text: str) -> list[tuple]:
     if not ANY_SIGN.search(text):
         return []
     certain, clusters, ends = set(certain_spans(text)), [], [0]
+    runs = {
+        (kind, part.start()): run.span()
+        for run in NUMBER_RUN.finditer(text)
+        for part in NUMBER_PART.finditer(text, *run.span())
+        for kind in NUMBER_KINDS
+    }
     for span in sorted(certain.union(loose_spans(text)), key=lambda span: (span[1:], span[0])):
         kind, start, end = span
         if start >= ends[-1]:
@@ -162,18 +178,30 @@ def _parts(text: str) -> list[tuple]:
         ends[-1] = max(ends[-1], end)
         context = text[max(0, start - CONTEXT) : start], text[start:end], text[end : end + 2]
         checksum = has_valid_checksum(kind, text[start:end])
-        clusters[-1].append((*span, span in certain, checksum, *context))
+        # A list of like values divides evenly, and the words that lead up to it announce them all.
+        run_start, run_end = runs.get((kind, start), (start, end))
+        step = end - start + 1
+        in_step = (start - run_start) % step == (run_end - end) % step == 0
+        lead = text[max(0, run_start - CONTEXT) : run_start]
+        clusters[-1].append((*span, span in certain, checksum, in_step, lead, *context))
     borders = pairwise([*ends[:-1], len(text)])
     return [(start, text[start:end], cluster) for (start, end), cluster in zip(borders, clusters)]
 
 
 def features(candidate: Column) -> Column:
     """The numbers that describe a candidate's format and context."""
-    kind, value, before = candidate["kind"], candidate["value"], F.lower(candidate["before"])
+    kind, value, before = candidate["kind"], candidate["value"], candidate["before"]
+
+    def announced(cues: str) -> Column:
+        return F.lower(candidate["lead"]).rlike(_announces(cues))
+
     own_cue, customary = F.lit(False), F.lit(False)
     for name in KINDS:
-        own_cue = F.when(kind == name, before.rlike(_announces(CUES[name]))).otherwise(own_cue)
+        own_cue = F.when(kind == name, announced(CUES[name])).otherwise(own_cue)
         customary = F.when(kind == name, value.rlike(CUSTOMARY[name])).otherwise(customary)
+    grouped = F.lit(False)
+    for name, pattern in GROUPINGS.items():
+        grouped = F.when(kind == name, value.rlike(f"^({pattern})$")).otherwise(grouped)
     counted = ("[0-9]", "[0-9]+", "[A-Z]", "[a-z]", " ", "-", r"\.", ":")
     shapes = ("^[+(0]", "^[0-9a-fA-F-]+$", r"\b(19|20)[0-9]{2}\b")
     described = [
@@ -183,8 +211,10 @@ def features(candidate: Column) -> Column:
         F.length(value),
         customary,
         candidate["checksum"],
+        candidate["in_step"],
+        grouped & candidate["checksum"],
         own_cue,
-        before.rlike(_announces(HARMLESS_CUES)),
+        announced(HARMLESS_CUES),
         before.rlike("[0-9)] ?$") | candidate["after"].rlike("^ ?[(0-9]"),
     ]
     return F.array(*(feature.cast("double") for feature in described))

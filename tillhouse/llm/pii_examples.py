@@ -17,6 +17,7 @@ ALPHABETS = {
     "~": string.ascii_lowercase,
     "^": string.ascii_uppercase + "234567",
     "&": "0123456789abcdef",
+    "$": "0123456789ABCDEF",
     "*": string.ascii_letters + string.digits,
 }
 # Formats that show their kind by themselves.
@@ -35,8 +36,14 @@ AMBIGUOUS = {
     "email": ("~~~~~ at ~~~~~~.com",),
     "phone": ("##########", "### ### ###", "###-####", "########"),
     "ssn": ("#########",),
-    "secret": ("&" * 19, "&" * 32, "&" * 40, "*" * 10, "~~~~~~##", "*" * 24),
+    "secret": ("&" * 19, "&" * 32, "&" * 40, "$" * 40, "*" * 10, "~~~~~~##", "*" * 24),
 }
+# Formats of the values in a list, and of the harmless numbers beside them or in a row of figures.
+LISTED = {
+    "card": (*EVIDENT["card"], "4### #### #### ####", "5### #### #### ####", "6### #### #### ####"),
+    "phone": (*EVIDENT["phone"][:-1], "(###) ### ####", "0## #### ####"),
+}
+FIGURES = ("#", "1#", "3#", "2##", "7##", "1###", "9###", "8####", "1#/2#", "#.##")
 HARMLESS = (
     "20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##", "1#:3#:0#", "978-#-###-#####-#",
     "## ### ###", "#.###.###", "####.####", "#.#.####.##", "## ## ### # ## ###", "#####-####",
@@ -63,11 +70,11 @@ SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 def starter_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and its true ``spans``: personal values among look-alikes."""
     chance = random.Random(seed)
-    return literal_frame(spark, [_sentence(chance) for _ in range(count)], SCHEMA)
+    rows = [(_sentence if row % 4 else _number_list)(chance) for row in range(count)]
+    return literal_frame(spark, rows, SCHEMA)
 
 
 def _sentence(chance: random.Random) -> tuple[str, list[dict]]:
-    text, spans = " ".join(chance.choices(FILLER, k=4)) + " ", []
     kind, draw = chance.choice(list(EVIDENT)), chance.random()
     if draw < 0.3:
         cue, values = chance.choice(("", chance.choice(CUES[kind]))), [(kind, EVIDENT[kind])]
@@ -79,7 +86,32 @@ def _sentence(chance: random.Random) -> tuple[str, list[dict]]:
     else:
         formats = AMBIGUOUS.get(kind, HARMLESS) if draw < 0.8 else HARMLESS
         cue, values = chance.choice(("", chance.choice(HARMLESS_CUES))), [(None, formats)]
-    text += cue
+    return _written(chance, cue, values)
+
+
+def _number_list(chance: random.Random) -> tuple[str, list[dict]]:
+    kind, draw, length = chance.choice(list(LISTED)), chance.random(), chance.randint(1, 5)
+    cue, figure = chance.choice(("", chance.choice(CUES[kind]))), [(None, FIGURES)]
+    if draw < 0.2:
+        values = [(kind, [chance.choice(LISTED[kind])])] * length
+    elif draw < 0.6:
+        kinds = [kind, *chance.choices(list(LISTED), k=length - 1)]
+        values = [(kind, LISTED[kind]) for kind in kinds]
+        values = figure * chance.randint(0, 2) + values + figure * chance.randint(0, 2)
+    elif draw < 0.65:
+        cue = chance.choice(CUES["phone"])
+        values = figure + [("phone", ["### ### ####"])] * length + figure
+    elif draw < 0.8:
+        form = chance.choice(("### ### ####", "### ### ###", chance.choice(AMBIGUOUS["phone"])))
+        cue, values = chance.choice(CUES["phone"]), [("phone", [form])] * length
+    else:
+        cue = chance.choice(("", chance.choice(HARMLESS_CUES)))
+        values = chance.choice((figure, [(None, [chance.choice(FIGURES)])])) * (3 * length)
+    return _written(chance, cue, values)
+
+
+def _written(chance: random.Random, cue: str, values: list[tuple]) -> tuple[str, list[dict]]:
+    text, spans = " ".join(chance.choices(FILLER, k=4)) + " " + cue, []
     for kind, formats in values:
         value = _value(chance, kind, chance.choice(formats))
         if kind:
