@@ -52,6 +52,27 @@ def test_either_join_gives_each_verdict(spark, configure, monkeypatch, broadcast
     }
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_items_dense_in_values_are_found_but_tables_are_not(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+    copies = {
+        "Tom has 5 kg, Anna 3 kg and Ben 2 kg. How many kg in all?": (
+            "Omar has 7 kg, Li 4 kg and Zoe 9 kg. How many kg in all?"
+        ),
+        "Find the mean of 1 2 3 4 5 6 7 8 9": "Find the mean of 9 8 7 6 5 4 3 2 1",
+        "1 2 3 4 5 6 7 8: which number comes next?": "0 2 4 6 8 10 12 14: which number comes next?",
+        "1 2 3 4 5 6 total 7 8 9 10 11 12": "21 22 23 24 25 26 total 27 28 29 30 31 32",
+    }
+    docs = docs_of(spark, enumerate(copies.values()))
+    found = find_contamination(docs, benchmark_of(spark, list(enumerate(copies))))
+    assert values(found) == [
+        (0, True, [0], 16, True),
+        (1, True, [1], 13, True),
+        (2, True, [2], 12, True),
+        (3, False, [], 0, False),
+    ]
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     docs = odd_docs(spark, "text_hash", "item_ids", "tokens")
     items = [(8, PASSAGE), (8, PASSAGE), (9, None), (9, ""), (None, "la " * 20)]

@@ -8,6 +8,8 @@ merely has the same shape doesn't. All of it is done by SQL functions.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,9 @@ OPENERS = """
     how if in is it its let of on she so solve suppose that the their then there these they this to
     we what when where which while who why with you
 """.split()
+# A match with other values needs a literal word for so many of the tokens it must cover. With
+# fewer, it would fit any table of figures.
+TOKENS_PER_LITERAL = 4
 # The benchmark's windows are broadcast up to this size, and only a sieve of them beyond it.
 BROADCAST_BYTES = 128 << 20
 WINDOW_OVERHEAD_BYTES = 320
@@ -119,12 +124,13 @@ def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, strictness: Strict
     items = _item_templates(benchmark, strictness)
     # There is a width for each length of item below the window's, so no more than a few.
     widths = [width for (width,) in items.select("width").distinct().collect()] or [1]
-    index = end_phase(_item_windows(items, widths))
+    keys = _window_keys(widths, strictness)
+    index = end_phase(_item_windows(items, keys))
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     shapes = templates(on_all_cores(rows, "doc_id"), *ROW_KEY)
     windows = _windows(shapes.withColumn("width", F.explode(F.lit(widths)))).select(
-        *ROW_KEY, "start", _template_key(widths).alias("key"), _window_of("words").alias("words")
+        *ROW_KEY, "start", F.explode(keys).alias("key"), _window_of("words").alias("words")
     )
     return end_phase(
         _accepted(_alignments(_matches(windows, index)), strictness)
@@ -159,11 +165,11 @@ def _item_templates(benchmark: DataFrame, strictness: Strictness) -> DataFrame:
     )
 
 
-def _item_windows(items: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _item_windows(items: DataFrame, keys: Column) -> DataFrame:
     return (
         _windows(items)
         .select(
-            F.explode(F.array(_template_key(widths), F.xxhash64(_window_of("words")))).alias("key"),
+            F.explode(keys).alias("key"),
             "item_id",
             "item_hash",
             F.size("words").alias("item_tokens"),
@@ -171,6 +177,7 @@ def _item_windows(items: DataFrame, widths: Sequence[int]) -> DataFrame:
             _window_of("words").alias("item_words"),
             _window_of("codes").alias("item_codes"),
         )
+        .where(F.col("key").isNotNull())
         .distinct()
     )
 
@@ -184,15 +191,38 @@ def _window_of(column: str) -> Column:
     return F.slice(column, F.col("start") + 1, F.col("width"))
 
 
-def _template_key(widths: Sequence[int]) -> Column:
-    """A window's hash. One of mostly slots would fit any table of figures, so its values count."""
-    key = F.xxhash64(_window_of("words"))
+def _is_literal(code: Column) -> Column:
+    return ~code.isin(NUMBER, NAME, UNIT)
+
+
+def _window_keys(widths: Sequence[int], strictness: Strictness) -> Column:
+    """The hashes by which a window is joined, some of which may be null.
+
+    A template of nothing but slots would fit any table of figures. Such a window is keyed by its
+    values, and by its template with the nearest literal word on either side. Those are sought as
+    far as a shortest match around the window reaches.
+    """
+
+    def code_at(place: int) -> Column:
+        return F.get("codes", F.col("start") + place)
+
+    def anchored(codes: list[Column], places: range) -> Column:
+        around = [(F.lit(place), code_at(place)) for place in places]
+        words = [F.when(_is_literal(code), F.xxhash64(place, code)) for place, code in around]
+        return F.coalesce(*words, F.lit(None).cast("long")).bitwiseXOR(F.xxhash64(*codes))
+
+    reach, keys = strictness.min_tokens - strictness.window, F.lit(None)
     for width in widths:
-        codes = [F.col("codes")[F.col("start") + place] for place in range(width)]
-        slots = sum(code.between(NUMBER, UNIT).cast("int") for code in codes)
-        is_template = (F.col("width") == width) & (2 * slots <= width)
-        key = F.when(is_template, F.xxhash64(*codes)).otherwise(key)
-    return key
+        codes = [code_at(place) for place in range(width)]
+        has_literal = reduce(or_, map(_is_literal, codes))
+        as_template = F.array(F.xxhash64(*codes))
+        sides = (range(-1, -reach - 1, -1), range(width, width + reach))
+        # A narrower window is a whole item, which has no words around it.
+        anchors = [anchored(codes, side) for side in sides if width == strictness.window]
+        as_slots = F.array(F.xxhash64(_window_of("words")), *anchors)
+        own = F.when(has_literal, as_template).otherwise(as_slots)
+        keys = F.when(F.col("width") == width, own).otherwise(keys)
+    return keys
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
@@ -202,7 +232,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
         F.col("item_words")[F.col("place")].alias("expected"),
         "found",
     )
-    is_name = F.col("item_codes")[F.col("place")] == NAME
+    code = F.col("item_codes")[F.col("place")]
     is_verbatim = F.col("words") == F.col("item_words")
     return (
         matches.select("*", F.posexplode("words").alias("place", "found"))
@@ -210,14 +240,15 @@ def _alignments(matches: DataFrame) -> DataFrame:
         .groupBy(*ROW_KEY, "item_id", "item_hash", "item_tokens", "shift")
         .agg(
             F.collect_set(token).alias("tokens"),
-            F.collect_set(F.when(is_name, token)).alias("names"),
+            F.collect_set(F.when(code == NAME, token)).alias("names"),
+            F.size(F.collect_set(F.when(_is_literal(code), token.position))).alias("literals"),
             F.size(F.collect_set(F.when(is_verbatim, token.position))).alias("verbatim_tokens"),
         )
     )
 
 
 def _accepted(alignments: DataFrame, strictness: Strictness) -> DataFrame:
-    """Alignments that are long enough, and either verbatim or consistent in their slots."""
+    """Alignments that are long enough, and verbatim or with enough words and consistent slots."""
 
     def distinct(tokens: str, *fields: str) -> Column:
         values = F.transform(tokens, lambda token: F.xxhash64(*(token[name] for name in fields)))
@@ -226,7 +257,8 @@ def _accepted(alignments: DataFrame, strictness: Strictness) -> DataFrame:
     one_value_each = distinct("tokens", "expected", "found") == distinct("tokens", "expected")
     names_stay_apart = distinct("names", "found") == distinct("names", "expected")
     needed = F.least("item_tokens", F.lit(strictness.min_tokens))
+    enough_words = F.col("literals") * TOKENS_PER_LITERAL >= needed
     return alignments.where(
         (F.col("verbatim_tokens") >= needed)
-        | ((F.size("tokens") >= needed) & one_value_each & names_stay_apart)
+        | ((F.size("tokens") >= needed) & enough_words & one_value_each & names_stay_apart)
     )
