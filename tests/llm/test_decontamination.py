@@ -73,6 +73,18 @@ def test_items_dense_in_values_are_found_but_tables_are_not(spark, monkeypatch,
     ]
 
 
+def test_a_copy_that_capitalises_some_words_is_found(spark):
+    item = "who played the lead role in the film about {} that won the {} in {} last {}".format
+    texts = [item("Paris", "Oscar", "London", unit) for unit in ("year", "month")]
+    docs = docs_of(spark, enumerate([*texts, item("Rome", "Palm", "Cannes", "year")]))
+    benchmark = benchmark_of(spark, [(1, item("paris", "oscar", "london", "year"))])
+    assert values(find_contamination(docs, benchmark)) == [
+        (0, True, [1], 18, False),
+        (1, True, [1], 18, True),
+        (2, False, [], 0, False),
+    ]
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     docs = odd_docs(spark, "text_hash", "item_ids", "tokens")
     items = [(8, PASSAGE), (8, PASSAGE), (9, None), (9, ""), (None, "la " * 20)]

@@ -201,11 +201,18 @@ def _window_keys(widths: Sequence[int], strictness: Strictness) -> Column:
     A template of nothing but slots would fit any table of figures. Such a window is keyed by its
     values, and by its template with the nearest literal word on either side. Those are sought as
     far as a shortest match around the window reaches.
+
+    A capitalised word may be in lower case on the other side, so a window with names is also keyed
+    by the template that it has in lower case.
     """
 
     def code_at(place: int) -> Column:
         return F.get("codes", F.col("start") + place)
 
+    def lower_case_code_at(place: int) -> Column:
+        word = F.get("words", F.col("start") + place)
+        return F.when(code_at(place) == NAME, F.xxhash64(word)).otherwise(code_at(place))
+
     def anchored(codes: list[Column], places: range) -> Column:
         around = [(F.lit(place), code_at(place)) for place in places]
         words = [F.when(_is_literal(code), F.xxhash64(place, code)) for place, code in around]
@@ -221,6 +228,9 @@ def _window_keys(widths: Sequence[int], strictness: Strictness) -> Column:
         anchors = [anchored(codes, side) for side in sides if width == strictness.window]
         as_slots = F.array(F.xxhash64(_window_of("words")), *anchors)
         own = F.when(has_literal, as_template).otherwise(as_slots)
+        has_name = reduce(or_, (code == NAME for code in codes))
+        in_lower_case = F.array(F.xxhash64(*map(lower_case_code_at, range(width))))
+        own = F.concat(own, F.when(has_name, in_lower_case).otherwise(F.array()))
         keys = F.when(F.col("width") == width, own).otherwise(keys)
     return keys
 
