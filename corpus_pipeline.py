@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import end_phase
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jaccard import Similarity, drop_near_duplicates
-from tillhouse.llm.languages import keep_known_languages, learn_profiles
+from tillhouse.llm.languages import keep_known_languages, learn_min_score, learn_profiles
 from tillhouse.llm.packing import pack_sequences
 from tillhouse.llm.pii import redact, train_detector
 from tillhouse.llm.pii_examples import starter_examples
@@ -28,7 +28,8 @@ from tillhouse.session import start_session
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble one of the languages that the corpus is labelled with."""
-    return keep_known_languages(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return keep_known_languages(docs, profiles, learn_min_score(docs, profiles))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

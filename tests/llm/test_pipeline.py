@@ -71,6 +71,20 @@ def test_a_stage_keeps_the_stated_odd_rows_with_their_columns(spark, folder, doc
     assert values(kept, "doc_id", "spans") == [(doc_id, "extra") for doc_id in IDS_AFTER[name]]
 
 
+def test_unlearned_languages_in_a_learned_script_go(spark, data_dir):
+    # Made-up sentences in Dutch, Italian and Indonesian.
+    foreign = [
+        "Gisteren zijn wij met de fiets naar het dorp gereden om brood en kaas te kopen.",
+        "Ieri siamo andati in bicicletta al paese per comprare il pane e il formaggio.",
+        "Kemarin kami pergi ke desa dengan sepeda untuk membeli roti dan keju.",
+    ]
+    folder = str(data_dir / "sf0.01")
+    known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-1, text, None) for text in foreign], known.schema)
+    kept = corpus_pipeline.filter_languages(spark, known.union(added), folder)
+    assert values(kept, "doc_id") == values(known, "doc_id")
+
+
 def test_the_last_stage_packs_every_odd_document(spark, folder, docs):
     pieces = corpus_pipeline.pack(spark, docs, folder).selectExpr("inline(pieces)")
     assert set(values(pieces, "doc_id")) == set(ODD_CORPUS)

@@ -18,6 +18,8 @@ from tillhouse.llm.corpus import on_all_cores, text_or_empty, use_small_batches
 
 UNDETERMINED = "und"
 DOCUMENT_PROFILE = 300
+# Other scripts and random letters score below this.
+LEAST_SCORE = 0.33
 SPACE = ord(" ")
 CHARACTERS_AT_ONCE = 1 << 16
 
@@ -134,11 +136,30 @@ def identify_languages(
     return on_all_cores(docs, "text").withColumns({"lang_pred": found.lang, "score": found.score})
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.33) -> DataFrame:
+def learn_min_score(labelled: DataFrame, profiles: Profiles, margin: float = 0.05) -> float:
+    """A cutoff for ``keep_known_languages``: the lowest labelled score, less a relative ``margin``.
+
+    Every row with a ``lang`` and a letter counts, so short texts, which score less, are allowed
+    for. One junk or mislabelled row would open the door to all, so the cutoff is never below half
+    the median score, nor below ``LEAST_SCORE``.
+    """
+    texts = labelled.where(F.col("lang").isNotNull() & text_or_empty().rlike(r"\p{L}"))
+    scored = identify_languages(texts.select("text"), profiles)
+    # The median keeps a count for each distinct value, so rounding bounds its memory.
+    cutoff = F.greatest(
+        (1 - margin) * F.min("score"), F.median(F.round("score", 3)) / 2, F.lit(LEAST_SCORE)
+    )
+    return scored.agg(cutoff).first()[0]
+
+
+def keep_known_languages(
+    docs: DataFrame, profiles: Profiles, min_score: float = LEAST_SCORE
+) -> DataFrame:
     """The rows whose text resembles a learned language by more than ``min_score``, unchanged.
 
     Texts that are null or have no letter always go. If nothing was learned, only they do. The
-    default also rejects other scripts and random letters.
+    default also rejects other scripts and random letters, but not other languages in a learned
+    script; ``learn_min_score`` gives a stricter cutoff for those.
     """
     if not profiles.languages:
         return docs.where(text_or_empty().rlike(r"\p{L}"))
