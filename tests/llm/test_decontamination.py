@@ -1,5 +1,8 @@
 """Benchmark decontamination. The questions and names are made up for the tests."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 
 from tests.llm.corpora import LONG_TEXT, PASSAGE, docs_of, odd_docs, with_clashing_columns
@@ -111,3 +114,15 @@ def test_templates_have_typed_slots_and_need_no_python(spark):
     assert shapes.first().codes[1::2] == [decontamination.NAME, decontamination.NUMBER]
     assert shapes.first().codes[4] == decontamination.UNIT
     assert "Python" not in plan_of(shapes)
+
+
+@pytest.mark.parametrize("lengths", [[20], [5, 6, 7, 20]])
+def test_the_code_for_each_window_is_short_enough_to_be_compiled(spark, configure, capsys, lengths):
+    configure("spark.sql.adaptive.enabled", "false")
+    items = [(length, " ".join(ORIGINAL.split()[:length])) for length in lengths]
+    with patch.object(decontamination, "_alignments", wraps=decontamination._alignments) as aligned:
+        find_contamination(docs_of(spark, {1: ORIGINAL}), benchmark_of(spark, items))
+    (matches,) = aligned.call_args.args
+    matches.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000

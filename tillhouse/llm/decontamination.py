@@ -6,10 +6,7 @@ re-parameterised question replaces the same value in the same way throughout, wh
 merely has the same shape doesn't. All of it is done by SQL functions.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,13 +121,12 @@ def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, strictness: Strict
     items = _item_templates(benchmark, strictness)
     # There is a width for each length of item below the window's, so no more than a few.
     widths = [width for (width,) in items.select("width").distinct().collect()] or [1]
-    keys = _window_keys(widths, strictness)
-    index = end_phase(_item_windows(items, keys))
+    index = end_phase(_item_windows(items, strictness))
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     shapes = templates(on_all_cores(rows, "doc_id"), *ROW_KEY)
-    windows = _windows(shapes.withColumn("width", F.explode(F.lit(widths)))).select(
-        *ROW_KEY, "start", F.explode(keys).alias("key"), _window_of("words").alias("words")
+    windows = _windows(shapes, F.explode(F.lit(widths)), strictness).select(
+        *ROW_KEY, "start", "key", _window_of("words").alias("words")
     )
     return end_phase(
         _accepted(_alignments(_matches(windows, index)), strictness)
@@ -165,11 +161,11 @@ def _item_templates(benchmark: DataFrame, strictness: Strictness) -> DataFrame:
     )
 
 
-def _item_windows(items: DataFrame, keys: Column) -> DataFrame:
+def _item_windows(items: DataFrame, strictness: Strictness) -> DataFrame:
     return (
-        _windows(items)
+        _windows(items, F.col("width"), strictness)
         .select(
-            F.explode(keys).alias("key"),
+            "key",
             "item_id",
             "item_hash",
             F.size("words").alias("item_tokens"),
@@ -182,9 +178,20 @@ def _item_windows(items: DataFrame, keys: Column) -> DataFrame:
     )
 
 
-def _windows(shapes: DataFrame) -> DataFrame:
+def _windows(shapes: DataFrame, width: Column, strictness: Strictness) -> DataFrame:
+    """One row for each ``key`` of the window of each ``width`` at each ``start``."""
+
+    def in_lower_case(word: Column, code: Column) -> Column:
+        return F.when(code == NAME, F.xxhash64(word)).otherwise(code)
+
     last = F.size("codes") - F.col("width")
-    return shapes.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return (
+        shapes.withColumn("lower_case_codes", F.zip_with("words", "codes", in_lower_case))
+        .withColumn("width", width)
+        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("template", _window_of("codes"))
+        .withColumn("key", F.explode(_window_keys(strictness)))
+    )
 
 
 def _window_of(column: str) -> Column:
@@ -195,7 +202,7 @@ def _is_literal(code: Column) -> Column:
     return ~code.isin(NUMBER, NAME, UNIT)
 
 
-def _window_keys(widths: Sequence[int], strictness: Strictness) -> Column:
+def _window_keys(strictness: Strictness) -> Column:
     """The hashes by which a window is joined, some of which may be null.
 
     A template of nothing but slots would fit any table of figures. Such a window is keyed by its
@@ -204,35 +211,25 @@ def _window_keys(widths: Sequence[int], strictness: Strictness) -> Column:
 
     A capitalised word may be in lower case on the other side, so a window with names is also keyed
     by the template that it has in lower case.
-    """
-
-    def code_at(place: int) -> Column:
-        return F.get("codes", F.col("start") + place)
 
-    def lower_case_code_at(place: int) -> Column:
-        word = F.get("words", F.col("start") + place)
-        return F.when(code_at(place) == NAME, F.xxhash64(word)).otherwise(code_at(place))
+    This runs for every token of the corpus, in one generated method, which the JVM compiles only
+    up to 8,000 bytes. So windows are handled as arrays, and not spelled out place by place.
+    """
+    template = F.xxhash64("template")
 
-    def anchored(codes: list[Column], places: range) -> Column:
-        around = [(F.lit(place), code_at(place)) for place in places]
+    def anchored(places: range) -> Column:
+        around = [(F.lit(place), F.get("codes", F.col("start") + place)) for place in places]
         words = [F.when(_is_literal(code), F.xxhash64(place, code)) for place, code in around]
-        return F.coalesce(*words, F.lit(None).cast("long")).bitwiseXOR(F.xxhash64(*codes))
-
-    reach, keys = strictness.min_tokens - strictness.window, F.lit(None)
-    for width in widths:
-        codes = [code_at(place) for place in range(width)]
-        has_literal = reduce(or_, map(_is_literal, codes))
-        as_template = F.array(F.xxhash64(*codes))
-        sides = (range(-1, -reach - 1, -1), range(width, width + reach))
-        # A narrower window is a whole item, which has no words around it.
-        anchors = [anchored(codes, side) for side in sides if width == strictness.window]
-        as_slots = F.array(F.xxhash64(_window_of("words")), *anchors)
-        own = F.when(has_literal, as_template).otherwise(as_slots)
-        has_name = reduce(or_, (code == NAME for code in codes))
-        in_lower_case = F.array(F.xxhash64(*map(lower_case_code_at, range(width))))
-        own = F.concat(own, F.when(has_name, in_lower_case).otherwise(F.array()))
-        keys = F.when(F.col("width") == width, own).otherwise(keys)
-    return keys
+        return F.coalesce(*words, F.lit(None).cast("long")).bitwiseXOR(template)
+
+    # A narrower window is a whole item, which has no words around it.
+    reach = strictness.min_tokens - strictness.window
+    sides = (range(-1, -reach - 1, -1), range(strictness.window, strictness.min_tokens))
+    has_literal = (F.array_min("template") < NUMBER) | (F.array_max("template") > UNIT)
+    has_name = F.array_contains("template", NAME)
+    in_lower_case = F.when(has_name, F.xxhash64(_window_of("lower_case_codes")))
+    as_slots = F.array(F.xxhash64(_window_of("words")), *map(anchored, sides), in_lower_case)
+    return F.when(has_literal, F.array(template, in_lower_case)).otherwise(as_slots)
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
