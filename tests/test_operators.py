@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.samples import NOON
 from tests.support import assert_same_rows, plan_of, values
-from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators import dedup
+from tillhouse.operators.dedup import first_per_stored_key, latest_per_key
 from tillhouse.operators.frames import literal_frame, trim_text
 from tillhouse.operators.joins import HotKeys, left_join, lookup
 from tillhouse.operators.rules import Rule, broken_rules, drop_failing, rule_counters
@@ -38,6 +39,17 @@ def test_the_latest_version_wins_however_rows_are_spread(spark, partitions):
     assert set(latest) == set(expected.values())
 
 
+@pytest.mark.parametrize("cells", [1, dedup.BITMAP_CELLS])
+def test_stored_rows_give_the_same_choice_by_any_bitmap(spark, configure, monkeypatch, cells):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(dedup, "BITMAP_CELLS", cells)
+    rows = spark.range(530).selectExpr(
+        "nullif(id % 500, 0) AS a", "string(nullif(id % 5, 0)) AS b", "id AS version"
+    )
+    latest = latest_per_key(rows, ["a", "b"], "version", first_per_stored_key)
+    assert values(latest, "version") == list(range(30, 530))
+
+
 def test_copies_of_a_key_are_thinned_out_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 3 AS key", "id AS version")
     before_shuffle = plan_of(latest_per_key(rows, ["key"], "version")).split("Exchange")[1]

@@ -159,3 +159,23 @@ def test_a_narrow_view_reads_fewer_columns_for_the_same_rows(spark, odd_folder):
     narrow = views.silver("payment_transactions", *columns)
     assert_same_rows(narrow, views.silver("payment_transactions").select(*columns))
     assert "net_amount" not in plan_of(narrow)
+
+
+def test_stored_rows_without_a_rival_stay_in_the_task_that_reads_them(lake, sources, configure):
+    sources.add("stores", *({"store_id": n} for n in [*range(100), 0]))
+    ingest(lake, sources.folder, ["stores"])
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = StoredTables(lake).candidates("stores")
+    assert values(rows.groupBy(F.spark_partition_id()).count(), "count") == [1, 99]
+    assert_same_rows(rows, SourceViews(lake.spark, sources.folder).candidates("stores"))
+
+
+def test_tables_too_large_to_broadcast_are_cleaned_alike(spark, lake, odd_folder, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    names = ["sales_orders", "ad_spend", "clickstream"]
+    ingest(lake, odd_folder, names)
+    clean(lake, names)
+    stored, views = StoredTables(lake), SourceViews(spark, odd_folder)
+    for name in names:
+        assert_same_rows(stored.silver(name), views.silver(name))

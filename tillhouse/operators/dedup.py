@@ -4,11 +4,19 @@
 operators choose by a total order. Null is a key like any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import is_small
+
+# The 64-bit cells of the bitmap of repeated keys, which bounds the rows that are broadcast. More
+# keys only make more rows without a rival share a bit with one, and take the shuffle too.
+BITMAP_CELLS = 1 << 19
+
+Choice = Callable[[DataFrame, Sequence[str], Sequence[Column | str]], DataFrame]
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key, the first row by ``order``.
@@ -21,14 +29,45 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def first_per_stored_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`first_per_key` for rows that are cheap to read again, and the same each time.
+
+    The keys are counted by themselves, from ``keys`` if that copy of them is at hand. Only rows
+    whose key may be repeated are then sorted and shuffled; all others stay where they are read.
+    """
+    if is_small(rows):
+        return first_per_key(rows, key, order)
+    hashed = F.xxhash64(*key)
+    cell, bit = F.pmod(hashed, F.lit(BITMAP_CELLS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    bitmap = F.broadcast(
+        (rows if keys is None else keys)
+        .groupBy(*key)
+        .agg(F.count("*").alias("_copies"))
+        .where("_copies > 1")
+        .select(cell.alias("_cell"), bit.alias("_bit"))
+        .groupBy("_cell")
+        .agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+    )
+    marked = (cell == F.col("_cell")) & (F.bit_get("_bits", bit) == 1)
+    alone, rivals = (rows.join(bitmap, marked, how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(first_per_key(rivals, key, order))
+
+
 def version_order(columns: Sequence[str], key: Sequence[str], version: str) -> list[str]:
     """The columns that rank the versions of a key: ``version``, then the rest in table order."""
     return sorted((name for name in columns if name not in key), key=lambda name: name != version)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], version: str, choose: Choice = first_per_key
+) -> DataFrame:
     """Per key, the row that is greatest in :func:`version_order`; null is least."""
     ranked = version_order(rows.columns, key, version)
     if not ranked:
         return rows.distinct()
-    return first_per_key(rows, key, [F.desc_nulls_last(f"`{name}`") for name in ranked])
+    return choose(rows, key, [F.desc_nulls_last(f"`{name}`") for name in ranked])

@@ -42,6 +42,11 @@ def is_kept(rules: Sequence[Rule], as_of: datetime) -> Column:
     return F.expr(" AND ".join(required) or "true")
 
 
+def breaks_any(rules: Sequence[Rule], as_of: datetime) -> Column:
+    """Whether a row has :func:`broken_rules`, which is far cheaper to tell than their names."""
+    return ~F.expr(" AND ".join(rule.holds_sql(as_of) for rule in rules) or "true")
+
+
 def drop_failing(rows: DataFrame, rules: Sequence[Rule], as_of: datetime) -> DataFrame:
     """The rows that no rule drops."""
     return rows.where(is_kept(rules, as_of))

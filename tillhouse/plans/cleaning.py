@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date_sql
 from tillhouse.functions.text import read_as_sql
-from tillhouse.operators.dedup import first_per_key, latest_per_key
+from tillhouse.operators.dedup import Choice, first_per_key, latest_per_key
 from tillhouse.operators.frames import business_columns, trim_text, without_metadata
 from tillhouse.sources.lines import ARRIVAL_ORDER, LINE_HASH, RESCUED, SOURCE_FILE
 from tillhouse.sources.schemas import FEEDS, SNAPSHOTS
@@ -119,7 +119,7 @@ CONVENTIONS = {
 }
 
 
-def current_rows(bronze: DataFrame, name: str) -> DataFrame:
+def current_rows(bronze: DataFrame, name: str, choose: Choice = first_per_key) -> DataFrame:
     """A snapshot's trimmed rows: the latest version of each key, and one of the keyless rows.
 
     The key becomes text before the shuffle, so that a later join on it needs no second one.
@@ -128,7 +128,7 @@ def current_rows(bronze: DataFrame, name: str) -> DataFrame:
     numeric_key = set(source.key) & set(CONVENTIONS[name].ids.split())
     rows = trim_text(without_metadata(bronze))
     rows = rows.withColumns({column: F.col(column).cast("string") for column in numeric_key})
-    return latest_per_key(rows, source.key, source.version)
+    return latest_per_key(rows, source.key, source.version, choose)
 
 
 def well_formed(bronze: DataFrame, name: str) -> DataFrame:
@@ -137,9 +137,9 @@ def well_formed(bronze: DataFrame, name: str) -> DataFrame:
     return trim_text(readable, FEEDS[name].verbatim)
 
 
-def first_deliveries(bronze: DataFrame, name: str) -> DataFrame:
+def first_deliveries(bronze: DataFrame, name: str, choose: Choice = first_per_key) -> DataFrame:
     """The first well-formed line of each key of a feed, and the first one without a key."""
-    return first_per_key(well_formed(bronze, name), FEEDS[name].key, ARRIVAL_ORDER)
+    return choose(well_formed(bronze, name), FEEDS[name].key, ARRIVAL_ORDER)
 
 
 def normalise(

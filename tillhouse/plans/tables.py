@@ -9,6 +9,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.dedup import first_per_key, first_per_stored_key
 from tillhouse.operators.frames import without_metadata
 from tillhouse.operators.rules import drop_failing
 from tillhouse.parallel import for_each
@@ -30,6 +31,7 @@ class Tables(ABC):
 
     spark: SparkSession
     settings: Settings
+    _choose = staticmethod(first_per_key)
 
     @abstractmethod
     def bronze(self, name: str) -> DataFrame:
@@ -47,10 +49,10 @@ class Tables(ABC):
         """The rows that the silver rules are tested on; those of a feed keep their arrival time."""
         bronze = self.bronze(name)
         if name in FEEDS:
-            return normalise(first_deliveries(bronze, name), name, carry=[ARRIVED_AT])
+            return normalise(first_deliveries(bronze, name, self._choose), name, carry=[ARRIVED_AT])
         needed = _columns_that_decide(bronze.columns, name, columns)
         narrowed = bronze.select(needed) if needed else bronze
-        return normalise(current_rows(narrowed, name), name, needed)
+        return normalise(current_rows(narrowed, name, self._choose), name, needed)
 
     def derive_gold(self, name: str) -> DataFrame:
         """Work out a dimension or fact from the silver tables and dimensions found here."""
@@ -65,6 +67,8 @@ class Tables(ABC):
 class StoredTables(Tables):
     """The tables that were written to a lakehouse."""
 
+    _choose = staticmethod(first_per_stored_key)
+
     def __init__(self, lake: Lakehouse) -> None:
         self.lake = lake
         self.spark = lake.spark

@@ -15,6 +15,7 @@ PARENTS = {
     "order_id": "sales_orders",
     "merchant_order_id": "sales_orders",
 }
+PARENT_TABLES = tuple(dict.fromkeys(PARENTS.values()))
 
 FOREIGN_KEYS = {
     "sales_orders": ("customer_id", "product_id", "store_id"),
@@ -29,23 +30,24 @@ FOREIGN_KEYS = {
 def resolve_references(tables: Tables) -> DataFrame:
     """Per foreign key, the rows of each ``orphan`` value that has no parent, and of all others.
 
-    All references are counted per value before a single join with all parent keys, so each child
-    table is read once and a popular parent is joined once.
+    All keys and all references to them are counted per value in one aggregation. So each table is
+    read once, nothing is joined or sorted, and a popular parent sends one row from each partition.
     """
-    values = union_all(_foreign_key_values(tables, child) for child in FOREIGN_KEYS)
-    parents = union_all(
-        tables.silver(parent, *DATABASE_TABLES[parent].key)
-        .toDF("value")
-        .withColumns({"parent": F.lit(parent), "found": F.lit(True)})
-        for parent in dict.fromkeys(PARENTS.values())
-    )
-    uses, orphaned = F.col("count"), F.isnotnull("value") & F.isnull("found")
+    involved = dict.fromkeys([*PARENT_TABLES, *FOREIGN_KEYS])
+    values = union_all(_key_values(tables, table) for table in involved)
+    referrers = [_referrers(parent) for parent in PARENT_TABLES]
+    counts = [F.count_if(F.col("origin") == origin) for origin in range(max(map(len, referrers)))]
+    uses, orphan = F.col("uses"), F.when(~F.col("found"), F.col("value"))
+    referrer = F.lit(referrers)[F.col("parent")][F.col("origin")]
     return (
-        values.groupBy("child_table", "child_column", "parent", "value")
-        .count()
-        .join(parents, ["parent", "value"], "left")
-        .groupBy("child_table", "child_column", F.when(orphaned, F.col("value")).alias("orphan"))
+        values.groupBy("value", "parent")
+        .agg(F.bool_or(F.isnull("origin")).alias("found"), F.array(*counts).alias("counts"))
+        .select("value", "parent", "found", F.posexplode("counts").alias("origin", "uses"))
+        .where(uses > 0)
+        .groupBy("parent", "origin", orphan.alias("orphan"))
         .agg(F.sum(uses).alias("uses"), F.sum(F.when(F.isnull("value"), uses)).alias("nulls"))
+        .withColumns({"child_table": referrer[0], "child_column": referrer[1]})
+        .select("child_table", "child_column", "orphan", "uses", "nulls")
     )
 
 
@@ -65,12 +67,30 @@ def count_orphans(references: DataFrame) -> DataFrame:
     return declared.join(counts, ["child_table", "child_column"], "left").fillna(0)
 
 
-def _foreign_key_values(tables: Tables, child: str) -> DataFrame:
-    columns = FOREIGN_KEYS[child]
-    rows = ", ".join(f"'{column}', '{PARENTS[column]}', {column}" for column in columns)
-    return tables.silver(child, *columns).selectExpr(
-        f"'{child}' AS child_table",
-        f"stack({len(columns)}, {rows}) AS (child_column, parent, value)",
+def _referrers(parent: str) -> list[list[str]]:
+    """The table and column of each foreign key that points to ``parent``."""
+    return [
+        [child, column]
+        for child, columns in FOREIGN_KEYS.items()
+        for column in columns
+        if PARENTS[column] == parent
+    ]
+
+
+def _key_values(tables: Tables, table: str) -> DataFrame:
+    """Each key ``value`` in a table, with the number of its ``parent``.
+
+    ``origin`` is the column's place among that parent's referrers, and null for a table's own key.
+    """
+    labels = {}
+    for column in FOREIGN_KEYS.get(table, ()):
+        parent = PARENTS[column]
+        labels[column] = PARENT_TABLES.index(parent), _referrers(parent).index([table, column])
+    if table in PARENT_TABLES:
+        labels[DATABASE_TABLES[table].key[0]] = PARENT_TABLES.index(table), "int(NULL)"
+    rows = ", ".join(f"{parent}, {origin}, {column}" for column, (parent, origin) in labels.items())
+    return tables.silver(table, *labels).selectExpr(
+        f"stack({len(labels)}, {rows}) AS (parent, origin, value)"
     )
 
 

@@ -20,6 +20,7 @@ from tillhouse.storage.writes import LOAD, replace_partitioned, write_load
 LAYERS = ("bronze", "silver", "gold", "mart", "ops")
 RULE_METRICS = "rule_metrics"
 MONTH = "_month"
+DAY = "_day"
 PUBLISHED = "_published"
 
 Result = TypeVar("Result")
@@ -249,7 +250,9 @@ class Lakehouse:
         rows = rows.withColumn(stamp_column(layer), F.current_timestamp())
         partitions = []
         if dated_by is not None:
-            rows, partitions = rows.sortWithinPartitions(MONTH, dated_by), [MONTH]
+            # A sort would work out an expression again for every comparison.
+            rows = rows.withColumn(DAY, dated_by).sortWithinPartitions(MONTH, DAY).drop(DAY)
+            partitions = [MONTH]
         if load is None:
             replace_partitioned(rows, path, *partitions)
         else:

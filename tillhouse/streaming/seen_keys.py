@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import SECONDS_PER_DAY
-from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.dedup import first_per_key, first_per_stored_key
 from tillhouse.operators.frames import is_small
 from tillhouse.storage.writes import LOAD, write_load
 
@@ -53,7 +53,7 @@ class SeenKeys:
             batch = recorded.drop(*times)
         order = self.order or self.key
         if load <= 0:
-            return first_per_key(batch, self.key, order)
+            return first_per_stored_key(batch, self.key, order, recorded)
 
         # A remembered key competes as a line that came first. This takes one shuffle where an
         # anti-join would add a second, and it matches null key parts as well.
