@@ -150,3 +150,11 @@ def test_silver_is_as_fresh_as_its_latest_kept_row(lake, sources):
     catch_up(lake, sources.folder, ["ad_spend"])
     profile = profile_tables(StoredTables(lake), [TableId("silver", "ad_spend")])
     assert values(profile, "row_count", "last_update") == [(1, NOON)]
+
+
+def test_tables_are_compressed_by_zstd_unless_the_session_names_a_codec(spark, lake, configure):
+    lake.replace("ops", "numbers", spark.range(9))
+    assert lake.read("ops", "numbers").inputFiles()[0].endswith(".zstd.parquet")
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    lake.replace("ops", "numbers", spark.range(9))
+    assert lake.read("ops", "numbers").inputFiles()[0].endswith(".snappy.parquet")

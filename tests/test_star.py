@@ -1,15 +1,19 @@
 """Dimensions, facts and the sales mart, on rows whose results are worked out by hand."""
 
 from hashlib import md5
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, values
 from tillhouse.plans.facts import order_lines
+from tillhouse.plans.gold import build_star
 from tillhouse.plans.mart import build_dimensions, build_mart, order_fact
-from tillhouse.plans.star import DIMENSIONS
-from tillhouse.plans.tables import SourceViews
+from tillhouse.plans.silver import backfill
+from tillhouse.plans.star import DIMENSIONS, silver_sources
+from tillhouse.plans.tables import SourceViews, StoredTables
+from tillhouse.storage import lakehouse
 
 
 def _gold(spark, sources, name, *columns):
@@ -126,3 +130,14 @@ def test_orders_are_shuffled_once_by_their_id_and_once_by_customer(
     orders_payments_and_shipments, orders_and_customers = 3, 2
     assert plan.count("Exchange hashpartitioning(order_id") == orders_payments_and_shipments
     assert plan.count("Exchange hashpartitioning(customer_id") == orders_and_customers
+
+
+def test_surrogate_keys_pass_through_no_shuffle_on_the_way_to_storage(spark, lake, odd_folder):
+    views, names = SourceViews(spark, odd_folder), [*DIMENSIONS, "fact_sales"]
+    backfill(lake, views, silver_sources(names))
+    with patch.object(lakehouse, "replace_partitioned", wraps=lakehouse.replace_partitioned) as put:
+        build_star(lake, names)
+    after_shuffle, before_shuffle = plan_of(put.call_args.args[0]).split("REBALANCE_PARTITIONS")
+    assert after_shuffle.count("BroadcastHashJoin") == len(DIMENSIONS)
+    assert "md5" not in before_shuffle
+    assert_same_rows(StoredTables(lake).gold("fact_sales"), views.gold("fact_sales"))

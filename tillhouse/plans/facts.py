@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.dates import date_number, utc_date
 from tillhouse.functions.keys import composite_key, surrogate_key
 from tillhouse.functions.labels import first_match
 from tillhouse.functions.money import (
@@ -19,10 +19,22 @@ from tillhouse.functions.money import (
     rounded_ratio,
     sum_or_null,
 )
+from tillhouse.operators.frames import is_small
 from tillhouse.operators.joins import HotKeys, left_join, lookup
+from tillhouse.storage.writes import MONTH, by_month
 
 Dimensions = Mapping[str, DataFrame]
 
+# What a sale takes from each dimension, after the natural key that it is joined by.
+SALES_LOOKUPS = {
+    "dim_customers": ("customer_id", "customer_key"),
+    "dim_products": ("product_id", "product_key", "cost_price"),
+    "dim_stores": ("store_id", "store_key"),
+    "dim_date": ("full_date", "date_key"),
+    "dim_payment_method": ("payment_method", "payment_method_key"),
+}
+SMALL_DIMENSIONS = ("dim_products", "dim_stores", "dim_date", "dim_payment_method")
+
 SALES_COLUMNS = """
     fact_sales_key date_key customer_key product_key store_key payment_method_key order_id quantity
     order_status carrier payment_method shipping_status payment_status settlement_status
@@ -59,14 +71,24 @@ def order_lines(orders: DataFrame, payments: DataFrame, shipments: DataFrame) ->
 
 
 def sales(
-    orders: DataFrame, payments: DataFrame, shipments: DataFrame, dimensions: Dimensions
+    orders: DataFrame,
+    payments: DataFrame,
+    shipments: DataFrame,
+    dimensions: Dimensions,
+    to_store: bool = False,
 ) -> DataFrame:
     """The detailed sales fact.
 
     An order's amounts repeat on each of its lines; sum them over :func:`order_totals` instead.
+
+    Surrogate keys are long and don't compress. So lines that are meant ``to_store`` are gathered
+    by month first, and only then get the keys of the dimensions that can be broadcast.
     """
+    small = {name for name in SALES_LOOKUPS if to_store and is_small(_members(dimensions, name))}
+    gathered = small.issuperset(SMALL_DIMENSIONS)
+    customers_last = gathered and "dim_customers" in small
     lines = order_lines(
-        _with_customer_key(orders, dimensions, orders),
+        orders if customers_last else _with_customer_key(orders, dimensions, orders),
         payments.select(
             "payment_id",
             "order_id",
@@ -86,11 +108,15 @@ def sales(
             "delivery_days",
         ),
     )
+    if gathered:
+        lines = by_month(lines, date_number(utc_date("order_date")))
+    if customers_last:
+        lines = _with_customer_key(lines, dimensions, orders)
     line_id = F.struct("order_id", "payment_id", "shipping_id")
     return (
         _with_other_keys_and_profit(lines, dimensions, line_id)
         .withColumn("fact_sales_key", surrogate_key("order_id"))
-        .select(SALES_COLUMNS)
+        .select([*SALES_COLUMNS, MONTH] if gathered else SALES_COLUMNS)
     )
 
 
@@ -163,9 +189,13 @@ def _with_date_key(rows: DataFrame, day: Column, dimensions: Dimensions, row_id:
     return lookup(rows.withColumn("full_date", day), calendar, "full_date", row_id)
 
 
+def _members(dimensions: Dimensions, name: str) -> DataFrame:
+    return dimensions[name].select(*SALES_LOOKUPS[name])
+
+
 def _with_customer_key(rows: DataFrame, dimensions: Dimensions, orders: DataFrame) -> DataFrame:
     """Customers are the one dimension that grows. The ``orders`` show which of them are hot."""
-    customers = dimensions["dim_customers"].select("customer_id", "customer_key")
+    customers = _members(dimensions, "dim_customers")
     return left_join(rows, customers, "customer_id", HotKeys(orders, "customer_id", "order_id"))
 
 
@@ -174,13 +204,8 @@ def _with_other_keys_and_profit(
 ) -> DataFrame:
     """The small dimensions are joined last, so that their keys pass through no shuffle."""
     rows = dated = sold.withColumn("full_date", utc_date("order_date"))
-    for name, key, *columns in (
-        ("dim_products", "product_id", "product_key", "cost_price"),
-        ("dim_stores", "store_id", "store_key"),
-        ("dim_date", "full_date", "date_key"),
-        ("dim_payment_method", "payment_method", "payment_method_key"),
-    ):
-        members = dimensions[name].select(key, *columns)
+    for name in SMALL_DIMENSIONS:
+        members, key = _members(dimensions, name), SALES_LOOKUPS[name][0]
         rows = left_join(rows, members, key, hot_left=HotKeys(dated, key, row_id))
     goods = F.zeroifnull("cost_price") * F.col("quantity")
     handling = F.zeroifnull("gateway_fee") + F.zeroifnull("shipping_cost")

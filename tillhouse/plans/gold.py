@@ -19,7 +19,8 @@ def build_star(lake: Lakehouse, names: Collection[str] = GOLD_TABLES) -> None:
 
     def build(name: str) -> None:
         dated_by = F.col("date_key") if name in FACTS else None
-        lake.replace("gold", name, stored.derive_gold(name), GOLD_RULES[name], dated_by)
+        rows = stored.derive_gold(name, to_store=True)
+        lake.replace("gold", name, rows, GOLD_RULES[name], dated_by)
 
     for kind in (DIMENSIONS, FACTS):
         for_each(lake.spark, [name for name in kind if name in names], build)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,15 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Fact:
-    """``build`` takes the silver ``sources`` in their order, then the dimensions by name."""
+    """``build`` takes the silver ``sources`` in their order, then the dimensions by name.
+
+    ``build_to_store`` gives the same rows, and may have gathered them by month on the way.
+    """
 
     build: Callable[..., DataFrame]
     sources: tuple[str, ...]
     dimensions: tuple[str, ...]
+    build_to_store: Callable[..., DataFrame] | None = None
 
 
 DIMENSIONS = {
@@ -46,7 +51,10 @@ DIMENSIONS = {
 
 FACTS = {
     "fact_sales": Fact(
-        facts.sales, ("sales_orders", "payment_transactions", "shipping_details"), tuple(DIMENSIONS)
+        facts.sales,
+        ("sales_orders", "payment_transactions", "shipping_details"),
+        tuple(DIMENSIONS),
+        build_to_store=partial(facts.sales, to_store=True),
     ),
     "fact_ad_spend": Fact(facts.ad_spend, ("ad_spend",), ("dim_date",)),
     "fact_competitor_pricing": Fact(

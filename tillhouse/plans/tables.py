@@ -54,14 +54,15 @@ class Tables(ABC):
         narrowed = bronze.select(needed) if needed else bronze
         return normalise(current_rows(narrowed, name, self._choose), name, needed)
 
-    def derive_gold(self, name: str) -> DataFrame:
+    def derive_gold(self, name: str, to_store: bool = False) -> DataFrame:
         """Work out a dimension or fact from the silver tables and dimensions found here."""
         if name in DIMENSIONS:
             dimension = DIMENSIONS[name]
             return dimension.build(self.silver(dimension.source, *dimension.columns))
         fact = FACTS[name]
         dimensions = {dimension: self.gold(dimension) for dimension in fact.dimensions}
-        return fact.build(*(self.silver(source) for source in fact.sources), dimensions)
+        build = fact.build_to_store if to_store and fact.build_to_store else fact.build
+        return build(*(self.silver(source) for source in fact.sources), dimensions)
 
 
 class StoredTables(Tables):

@@ -15,11 +15,10 @@ from tillhouse.sources.lines import ARRIVED_AT
 from tillhouse.storage import files
 from tillhouse.storage.rule_log import LAST_ARRIVAL, RuleLog
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.writes import LOAD, replace_partitioned, write_load
+from tillhouse.storage.writes import LOAD, MONTH, by_month, replace_partitioned, write_load
 
 LAYERS = ("bronze", "silver", "gold", "mart", "ops")
 RULE_METRICS = "rule_metrics"
-MONTH = "_month"
 DAY = "_day"
 PUBLISHED = "_published"
 
@@ -237,8 +236,7 @@ class Lakehouse:
         """Store the rows that no rule drops, and return what was observed on the way."""
         as_of, observed = self.settings.as_of, Observation()
         if dated_by is not None:
-            month = F.zeroifnull(dated_by / 100).cast("int")
-            rows = rows.withColumn(MONTH, month).hint("rebalance", MONTH)
+            rows = by_month(rows, dated_by)
         if rules:
             kept, measures = is_kept(rules, as_of), rule_counters(rules, as_of)
             if ARRIVED_AT in rows.columns:

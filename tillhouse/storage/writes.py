@@ -1,11 +1,19 @@
 """Parquet writes that can be repeated after a failure."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.storage import files
 
 LOAD = "_load"
+MONTH = "_month"
+CODEC = "spark.sql.parquet.compression.codec"
+
+
+def by_month(rows: DataFrame, dated_by: Column) -> DataFrame:
+    """Label rows with the month of a yyyyMMdd date and gather them by it, unless they were."""
+    labelled = rows.withColumn(MONTH, F.zeroifnull(dated_by / 100).cast("int"))
+    return labelled if MONTH in rows.columns else labelled.hint("rebalance", MONTH)
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
@@ -14,8 +22,12 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
 
 
 def replace_partitioned(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Replace a table that is partitioned by some integer columns, or by none."""
-    replacing(rows).partitionBy(*partitions).parquet(path)
+    """Replace a table that is partitioned by some integer columns, or by none.
+
+    Unless the session names a codec, it is zstd, whose files are far smaller than the default's.
+    """
+    codec = rows.sparkSession.conf.get(CODEC, "zstd")
+    replacing(rows).partitionBy(*partitions).parquet(path, compression=codec)
     if partitions and not any("=" in name for name in files.children(rows.sparkSession, path)):
         # Without rows Spark writes no file, and readers couldn't tell the table's columns.
         folder = "/".join(f"{name}=0" for name in partitions)
